@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime, time
 from zoneinfo import ZoneInfo
 
 DEFAULT_ZONE = "Asia/Kolkata"
@@ -20,9 +20,15 @@ class RunClock:
     local_time: datetime
     zone: str = DEFAULT_ZONE
 
+    @classmethod
+    def at(cls, moment: datetime, zone: str = DEFAULT_ZONE) -> RunClock:
+        """The clock of a zone at an instant. A time without an offset is taken as local already."""
+        local = moment.astimezone(ZoneInfo(zone)) if moment.tzinfo else moment
+        return cls(local.replace(tzinfo=None), zone)
+
     @classmethod
     def now(cls, zone: str = DEFAULT_ZONE) -> RunClock:
-        return cls(datetime.now(ZoneInfo(zone)).replace(tzinfo=None), zone)
+        return cls.at(datetime.now(UTC), zone)
 
     @property
     def today(self) -> date:

@@ -6,6 +6,7 @@ import posixpath
 import re
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import cache, partial
 from io import BytesIO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
@@ -35,11 +36,14 @@ def first_sheet_records(read_part: Callable[[str], bytes]) -> list[list[str | No
             date_styles = _date_styles(fromstring(read_part(path)), namespace)
     from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iter(f"{namespace}workbookPr"))
 
+    cell_tag, value_tag = f"{namespace}c", f"{namespace}v"
+    column_index, date_text = cache(_column_index), cache(partial(_date_text, from_1904=from_1904))
+
     def cell_text(cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(_text(item, namespace) for item in cell)
-        stored = cell.findtext(f"{namespace}v")
+            return "".join([_text(item, namespace) for item in cell])
+        stored = cell.findtext(value_tag)
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -47,13 +51,14 @@ def first_sheet_records(read_part: Callable[[str], bytes]) -> list[list[str | No
         if kind == "b":
             return str(stored in ("1", "true"))
         is_date = kind == "n" and cell.get("s", "0") in date_styles
-        return _date_text(stored, from_1904) if is_date else stored
+        return date_text(stored) if is_date else stored
 
     records: list[list[str | None]] = []
     for row in _elements(read_part(sheet_path), f"{namespace}row"):
         values, column = {}, -1
-        for cell in row.iter(f"{namespace}c"):
-            column = _column_index(reference) if (reference := cell.get("r")) else column + 1
+        for cell in row.iter(cell_tag):
+            letters = cell.get("r", "").rstrip("0123456789")
+            column = column_index(letters) if letters else column + 1
             if text := cell_text(cell):
                 values[column] = text
         if values:
@@ -92,7 +97,7 @@ def _elements(xml: bytes, tag: str) -> Iterator[Element]:
 def _text(item: Element, namespace: str) -> str:
     """A plain or rich string, without its phonetic hints."""
     runs = [item, *item.findall(f"{namespace}r")]
-    return "".join(run.findtext(f"{namespace}t", "") for run in runs)
+    return "".join([run.findtext(f"{namespace}t", "") for run in runs])
 
 
 def _date_styles(styles: Element, namespace: str) -> set[str]:
@@ -104,9 +109,9 @@ def _date_styles(styles: Element, namespace: str) -> set[str]:
     return {str(index) for index, style in enumerate(cell_styles) if is_date.get(style.get("numFmtId"))}
 
 
-def _column_index(reference: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
 

@@ -23,6 +23,16 @@ def cohort_day(name: Column) -> Column:
     return F.translate(F.regexp_extract(name, _COHORT_NAME, 2), " ", "")
 
 
+def cohort_parts(name: Column) -> Column:
+    """A generator of ``week`` and ``day``, which gives no row for a name that is no cohort's.
+
+    Unlike a filter on the name, it is never moved below an aggregation, so after one the pattern
+    runs once per campaign instead of once per row.
+    """
+    parts = F.struct(cohort_week(name).alias("week"), cohort_day(name).alias("day"))
+    return F.inline(F.when(is_cohort_name(name), F.array(parts)))
+
+
 def first_number(text: Column) -> Column:
     """The first run of ASCII digits; null if there is none or it is too long for an int."""
     return F.regexp_extract(text, r"\A[^0-9]*+([0-9]{1,9}+)(?![0-9])", 1).try_cast("int")

@@ -72,7 +72,7 @@ def mail_offset_minutes(fields: Column) -> Column:
 
 
 def instant_of(wall_clock: Column, offset_minutes: Column) -> Column:
-    seconds = F.timestamp_diff("SECOND", _epoch(), wall_clock)
+    seconds = (wall_clock - _epoch()).cast("bigint")
     return F.timestamp_seconds(seconds - offset_minutes * 60)
 
 

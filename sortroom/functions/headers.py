@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.text import null_if_empty, or_empty, strip
 
-_FIRST_LINE_THAT_IS_NO_HEADER = r"(?s)(?:\A|\n)(?!From |[!-9;-~]*:|[ \t]).*"
+_HEADER_LINE = r"(?:[!-9;-~]*+:|[ \t]|From )[^\n]*+\n"
 _QUOTED_NAME_OR_COMMENT = r'"(?:[^"\\]++|\\.)*+"(?!@)|\([^()]*\)'
 
 
 def header_block(raw_message: Column) -> Column:
-    """The unfolded header lines. The body is cut off bytewise, before any pattern runs."""
-    head = F.substring_index(F.substring_index(raw_message.cast("string"), "\n\r\n", 1), "\n\n", 1)
-    return F.regexp_replace(head, rf"\r?\n(?=[ \t])|{_FIRST_LINE_THAT_IS_NO_HEADER}", "")
+    """The text before the first empty line. The body is cut off bytewise, before any pattern runs."""
+    return F.substring_index(F.substring_index(raw_message.cast("string"), "\n\r\n", 1), "\n\n", 1)
 
 
 def header_value(block: Column, name: str) -> Column:
-    """The first header of a name in a ``header_block``, ignoring case; empty if it is absent."""
-    return F.regexp_extract(block, rf"(?i)(?:\A|\n){name}:([^\n]*)", 1)
+    """The first header of a name in a ``header_block``, ignoring case, unfolded; empty if absent.
+
+    The search steps from line to line, and ends at the first line that is no header.
+    """
+    label = f"(?i:{name}):"
+    folded = F.regexp_extract(block, rf"\A(?:(?!{label}){_HEADER_LINE})*+{label}([^\n]*+(?:\n[ \t][^\n]*+)*+)", 1)
+    return F.replace(F.replace(folded, F.lit("\r\n")), F.lit("\n"))
 
 
 def bare_address(sender: Column) -> Column:

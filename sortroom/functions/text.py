@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 MISSING_TEXT = "nan"
 
+_WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier, safe for dots, spaces and backticks."""
@@ -15,7 +17,7 @@ def quoted(name: str) -> str:
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; Spark's ``trim`` only knows the space character."""
-    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def or_empty(text: Column) -> Column:
@@ -23,7 +25,7 @@ def or_empty(text: Column) -> Column:
 
 
 def null_if_empty(text: Column) -> Column:
-    return F.regexp_substr(text, F.lit("(?s).+"))
+    return F.nullif(text, F.lit(""))
 
 
 def wholly(text: Column, pattern: str) -> Column:

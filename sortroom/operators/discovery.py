@@ -59,8 +59,8 @@ def is_attachment(part: Column) -> Column:
 def _matched_parts(mail: DataFrame, feeds: Feeds, content: bool, body_text: bool) -> DataFrame:
     matches = match_mail(mail, feeds, "kind", "file_format", "file_pattern", "report_names")
     worth_parsing = F.when(F.col("kind") != INVALID, F.col("raw_message")).alias("raw_message")
-    needed = matches.select(*_CARRIED, "sent_text", "file_pattern", "report_names", worth_parsing)
-    return with_parts(needed, content, body_text)
+    for_links = ["sent_text", "report_names"] if body_text else []
+    return with_parts(matches.select(*_CARRIED, "file_pattern", *for_links, worth_parsing), content, body_text)
 
 
 def _file(**given: Column) -> Column:

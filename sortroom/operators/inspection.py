@@ -16,6 +16,9 @@ from sortroom.sources.feeds import ATTACHMENT, BUNDLE, DRIVE, INVALID, LINK, Fee
 from sortroom.sources.web import Web
 from sortroom.storage import staged
 
+# What ``conformed_rows`` needs of an inspected block.
+BLOCK_COLUMNS = ("status", "sent_at", "columns", "positions", "rows_before", "rows")
+
 
 @dataclass(frozen=True)
 class Naming:
@@ -70,9 +73,9 @@ def conformed_rows(blocks: DataFrame) -> DataFrame:
     )
 
 
-def cell(column_name: str | Column) -> Column:
+def cell(column_name: str | Column, among: str = "columns") -> Column:
     """A conformed row's value in a destination column; null if its feed has no such column."""
-    return F.get("cells", (F.array_position("columns", column_name) - 1).cast("int"))
+    return F.get("cells", (F.array_position(among, column_name) - 1).cast("int"))
 
 
 def is_usable_header(column_names: Column) -> Column:
@@ -90,12 +93,14 @@ def _with_content(files: DataFrame, feeds: Feeds, web: Web | None, ledger: DataF
 
     # Links are read twice, to list the requests and to take the answers; mail is parsed once.
     files = staged(files, "files")
-    links = mark_known(files.where(F.col("kind") != ATTACHMENT), ledger, second_key=LINK in feeds.kinds)
+    links = files.where(F.col("kind") != ATTACHMENT)
+    marked = mark_known(links, ledger, second_key=LINK in feeds.kinds, is_stored=True)
     needed_url = F.when(~F.col("is_known") & F.col("sent_at").isNotNull(), F.col("url"))
-    linked = download(links.withColumns({"has_link": F.col("url").isNotNull(), "url": needed_url}), web)
+    wanted = marked.withColumns({"has_link": F.col("url").isNotNull(), "url": needed_url})
+    linked = download(wanted, web, links.count())
     if ATTACHMENT not in feeds.kinds:
         return linked
-    attached = mark_known(files.where(F.col("kind") == ATTACHMENT), ledger, second_key=False)
+    attached = mark_known(files.where(F.col("kind") == ATTACHMENT), ledger, second_key=False, is_stored=True)
     return attached.withColumns(no_answer).unionByName(linked)
 
 

@@ -2,41 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.functions.dates import local_time
 from sortroom.operators.payloads import decode, records_of, tables_of
-from sortroom.operators.skew import distinct_for_join
+from sortroom.operators.sizing import fits_broadcast
+from sortroom.operators.skew import salted_lookup
 from sortroom.sources.feeds import Feeds
 from sortroom.storage import staged
 
 LEDGER_FILE_HEADER = "filename"
 
 
-def with_ledger_flag(files: DataFrame, ledger: DataFrame, key: Column, flag: str) -> DataFrame:
-    """Add whether the ledger holds a key for the row's feed. Keys compare exactly; null never does."""
-    entries = distinct_for_join(ledger.where(F.col("file_key").isNotNull()), "feed_id", "file_key")
-    entries = entries.toDF("_feed_id", "_key")
-    joined = files.join(entries, (F.col("feed_id") == F.col("_feed_id")) & (key == F.col("_key")), "left")
-    return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_feed_id", "_key")
+def with_key_flags(files: DataFrame, ledger: DataFrame, second_key: bool = True, is_stored: bool = False) -> DataFrame:
+    """Add ``has_key`` and ``has_other_key``: which of a file's keys its feed's ledger holds.
 
+    Keys compare exactly, and null matches nothing. Earlier tools recorded a link under either of
+    its keys. Entries that name their ``message_id`` were made here, always under ``file_key``, and
+    are matched only so; that gives the same result however the mail is cut into runs.
 
-def mark_known(files: DataFrame, ledger: DataFrame | None, second_key: bool = True) -> DataFrame:
-    """Add ``is_known``: whether the file was loaded before.
-
-    Earlier tools recorded a link under either of its two keys, so their entries are also matched
-    against ``other_key``. Entries that name their ``message_id`` were made here, always under
-    ``file_key``. Matching them only so gives the same result however the mail is cut into runs.
+    A small ledger is broadcast. A large one is joined with salt, since one name may be sent
+    endlessly; for that, ``files`` is staged unless it ``is_stored`` already.
     """
+    keyed = ledger.where(F.col("file_key").isNotNull())
+    lookups = {"file_key": keyed.selectExpr("feed_id", "file_key", "true AS has_key")}
+    if second_key:
+        inherited = keyed.where(F.col("message_id").isNull()) if "message_id" in keyed.columns else keyed
+        lookups["other_key"] = inherited.selectExpr("feed_id", "file_key AS other_key", "true AS has_other_key")
+
+    is_small = fits_broadcast(keyed)
+    flagged = files if is_small or is_stored else staged(files, "files")
+    for key, entries in lookups.items():
+        if is_small:
+            flagged = flagged.join(F.broadcast(entries.distinct()), ["feed_id", key], "left")
+        else:
+            flagged = salted_lookup(flagged, entries.distinct(), ["feed_id", key], spread_by=["message_id"])
+    has_other_key = F.col("has_other_key").isNotNull() if second_key else F.lit(False)
+    return flagged.withColumns({"has_key": F.col("has_key").isNotNull(), "has_other_key": has_other_key})
+
+
+def mark_known(files: DataFrame, ledger: DataFrame | None, second_key: bool = True, is_stored: bool = False) -> DataFrame:
+    """Add ``is_known``: whether the file was loaded before, under either key."""
     if ledger is None:
         return files.withColumn("is_known", F.lit(False))
-    marked = with_ledger_flag(files, ledger, F.col("file_key"), "is_known")
-    if not second_key:
-        return marked
-    inherited = ledger.where(F.col("message_id").isNull()) if "message_id" in ledger.columns else ledger
-    marked = with_ledger_flag(marked, inherited, F.coalesce("other_key", "file_key"), "_by_other_key")
-    return marked.withColumn("is_known", F.col("is_known") | F.col("_by_other_key")).drop("_by_other_key")
+    flagged = with_key_flags(files, ledger, second_key, is_stored)
+    return flagged.withColumn("is_known", F.expr("has_key OR has_other_key")).drop("has_key", "has_other_key")
 
 
 def parse_ledger_files(ledger_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,16 +78,9 @@ def merge_keys(ledger: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def with_both_key_flags(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Add ``has_key`` and ``has_other_key``: which of a file's keys the ledger holds."""
-    flagged = with_ledger_flag(files, ledger, F.col("file_key"), "has_key")
-    flagged = with_ledger_flag(flagged, ledger, F.coalesce("other_key", "file_key"), "has_other_key")
-    return flagged.withColumn("has_other_key", F.col("has_other_key") & F.col("other_key").isNotNull())
-
-
 def reconcile(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Count each key in the mail and in the ledger. A link counts under the key it was recorded by."""
-    mailed = with_both_key_flags(files, ledger).selectExpr(
+    mailed = with_key_flags(files, ledger).selectExpr(
         "feed_id", "IF(has_other_key AND NOT has_key, other_key, file_key) AS file_key", "received_at", "true AS is_mail"
     )
     recorded = ledger.selectExpr("feed_id", "file_key", "false AS is_mail")

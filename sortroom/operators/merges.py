@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.operators.sizing import broadcast_if_small
+from sortroom.operators.skew import aggregate_by
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest in the ``precedence`` columns, null lowest."""
-    return rows.groupBy(*keys).agg(F.max(F.struct(*precedence)).alias("winner")).select(*keys, "winner.*")
+    return aggregate_by(rows, keys, F.max(F.struct(*precedence)).alias("winner")).select(*keys, "winner.*")
 
 
 def keep_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -23,14 +24,12 @@ def keep_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], prec
     """
     version = F.struct(*precedence)
     is_stored = F.col("merge_action").isNotNull()
-    merged = (
-        stored.unionByName(changes, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.max(version).alias("winner"),
-            F.max(F.when(is_stored, version)).alias("before"),
-            F.max("merge_action").alias("merge_action"),
-        )
+    merged = aggregate_by(
+        stored.unionByName(changes, allowMissingColumns=True),
+        keys,
+        F.max(version).alias("winner"),
+        F.max(F.when(is_stored, version)).alias("before"),
+        F.max("merge_action").alias("merge_action"),
     )
     action = "CASE WHEN before IS NULL THEN 'inserted' WHEN winner > before THEN 'updated' ELSE merge_action END"
     return merged.selectExpr(*keys, "winner.*", f"{action} AS merge_action").select(stored.columns)

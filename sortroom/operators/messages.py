@@ -35,10 +35,11 @@ def with_headers(mail: DataFrame, *columns: str) -> DataFrame:
     """
     # Marked so that the optimizer evaluates it once, instead of copying it into later filters.
     decode = F.arrow_udf(_decode_encoded_values, "string").asNondeterministic()
-    values = {name: decode(header_value(F.col("_block"), HEADERS[name])) for name in columns}
+    values = {name: strip(decode(header_value(F.col("_block"), HEADERS[name]))) for name in columns}
     return (
         mail.withColumn("_block", header_block(F.col("raw_message")))
-        .withColumns({name: null_if_empty(strip(value)) for name, value in values.items()})
+        .withColumns(values)
+        .withColumns({name: null_if_empty(F.col(name)) for name in columns})
         .drop("_block")
     )
 

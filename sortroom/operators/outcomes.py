@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortroom.operators.discovery import ARRIVAL_ORDER
+from sortroom.operators.sizing import broadcast_if_small
 from sortroom.operators.skew import with_group_values
 from sortroom.sources.feeds import BUNDLE
 
@@ -51,16 +52,16 @@ def decide(items: DataFrame, tables: DataFrame, run_date: date, per_kind: bool =
     as they would if each kind were loaded alone.
     """
     placed = _with_table_history(mark_first_copies(items), ["table_name", "kind"] if per_kind else ["table_name"])
-    placed = placed.join(tables.selectExpr("table_name", "columns AS _stored_columns"), "table_name", "left")
+    stored = broadcast_if_small(tables.selectExpr("table_name", "columns AS _stored_columns"))
+    placed = placed.join(stored, "table_name", "left")
+    new_columns = "array_except(columns, coalesce(_replace_before.columns, _stored_columns, _first_load.columns))"
     outcome = F.expr(
         f"""CASE
               WHEN status != 'ok' THEN status
               WHEN NOT is_first_copy THEN 'repeat'
               WHEN is_unmapped THEN 'unmapped'
               WHEN if_exists = 'fail' AND (_stored_columns IS NOT NULL OR _load > _first_load) THEN 'refused'
-              WHEN kind = '{BUNDLE}' AND if_exists = 'append' AND size(array_except(
-                  columns, coalesce(_replace_before.columns, _stored_columns, _first_load.columns))) > 0
-                THEN 'diverted'
+              WHEN kind = '{BUNDLE}' AND if_exists = 'append' AND size({new_columns}) > 0 THEN 'diverted'
               WHEN _load < _last_replace THEN 'replaced'
               ELSE 'loaded'
             END"""
@@ -73,9 +74,10 @@ def decide(items: DataFrame, tables: DataFrame, run_date: date, per_kind: bool =
         .when(F.col("outcome").isin(*WRITTEN), F.col("table_name"))
         .alias("target_table"),
         F.expr(
-            """CASE outcome
+            f"""CASE outcome
                  WHEN 'unmapped' THEN 'the name map has no entry for ' || table_name
                  WHEN 'refused' THEN table_name || ' exists and the write mode is fail'
+                 WHEN 'diverted' THEN table_name || ' lacks ' || array_join({new_columns}, ', ')
                  ELSE error_text
                END AS error_text"""
         ),

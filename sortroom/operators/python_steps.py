@@ -43,10 +43,11 @@ def flat_map(
         return pa.RecordBatch.from_arrays(columns + pa.array(rows, row_type).flatten(), names)
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand_or_repeat = _reusing_last(expand)
         for batch in batches:
             origins, rows, weight = [], [], 0
             for origin, values in enumerate(zip(*(batch[name].to_pylist() for name in inputs))):
-                for row in expand(*values):
+                for row in expand_or_repeat(values):
                     origins.append(origin)
                     rows.append(row)
                     weight += row.get("weight", 0)
@@ -57,3 +58,23 @@ def flat_map(
                 yield assemble(batch, origins, rows)
 
     return frame.mapInArrow(expand_batches, StructType(carried + added.fields))
+
+
+def _reusing_last(expand: Callable[..., Iterable[dict]]) -> Callable[[tuple], Iterator[dict]]:
+    """Feeds that share a message put it in neighbouring rows; this decodes it once for them all."""
+    last_values, last_rows = None, []
+
+    def expand_or_repeat(values: tuple) -> Iterator[dict]:
+        nonlocal last_values, last_rows
+        if values == last_values:
+            yield from last_rows
+            return
+        last_rows, weight = [], 0
+        for row in expand(*values):
+            weight += row.get("weight", 0)
+            if weight < FLUSH_BYTES:
+                last_rows.append(row)
+            yield row
+        last_values = values if weight < FLUSH_BYTES else None
+
+    return expand_or_repeat

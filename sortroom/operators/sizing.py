@@ -16,7 +16,7 @@ MAX_BROADCAST_BYTES = 8 << 20
 MAX_CONFIG_ROWS = 10_000
 
 # Spark gives every core a share of a scan from about this many stored bytes per core on.
-_FULL_SCAN_BYTES_PER_CORE = 8 << 20
+_FULL_SCAN_BYTES_PER_CORE = 4 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -30,6 +30,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if estimated_bytes(frame) <= MAX_BROADCAST_BYTES else frame
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a table that grows with the data is still below the session's own broadcast limit."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share out a small scan whose rows are costly to decode. A large scan is never shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

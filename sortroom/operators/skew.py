@@ -16,25 +16,44 @@ from sortroom.storage import staged
 SALTS = 1024
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` for aggregates of structs or arrays, which Spark computes by sorting.
+
+    A sort compares the first eight bytes of the first key quickly and the rest slowly. Leading with
+    a hash of all keys makes the quick comparison decide, however alike the keys begin.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def with_group_values(
     rows: DataFrame,
     keys: Sequence[str],
     *aggregates: Column,
     spread_by: Sequence[str],
     extend: Callable[[DataFrame], DataFrame] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add to every row the values of its group; null for a row with a null key.
 
     The values are ``aggregates``, and whatever ``extend`` joins to the frame of one row per group.
     Rows are salted by ``spread_by``, and a group's values are copied only to the salts that its
     rows use. So a hot group is spread over many tasks, and a group of one costs one copy.
+    ``rows`` is read twice, so it should be a stored table. ``tasks`` fixes the number of partitions
+    of the result, which is otherwise left to adaptive execution.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
-    groups = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
+    groups = aggregate_by(salted, keys, F.collect_set("_salt").alias("_salt"), *aggregates)
     if extend:
         groups = extend(groups)
     copies = groups.withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    if tasks:
+        salted = salted.repartition(tasks, "_salt", *keys)
+    return salted.join(copies, ["_salt", *keys], "left").drop("_salt")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a table of any size that has one row per key. ``rows`` is read twice."""
+    return with_group_values(rows, keys, spread_by=spread_by, extend=lambda groups: groups.join(table, list(keys)))
 
 
 def in_sequence(
@@ -49,17 +68,17 @@ def in_sequence(
     """
     ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     items = staged(ranges, "ranges").withColumns(
-        {"_group": F.struct(*keys), "_item": F.struct(*order, *carry)}
+        {"_key": F.xxhash64(*keys), "_group": F.struct(*keys), "_item": F.struct(*order, *carry)}
     )
 
-    group = Window.partitionBy("_group")
+    piece_id = ["_key", "_group", "_range"]
+    group = Window.partitionBy("_key", "_group")
     ordered = group.orderBy("_range")
     corrections = (
-        items.groupBy("_group", "_range")
+        items.groupBy(*piece_id)
         .agg(F.count("*").alias("rows"), F.min("_item").alias("head"), F.max("_item").alias("tail"))
         .select(
-            "_group",
-            "_range",
+            *piece_id,
             (F.sum("rows").over(ordered) - F.col("rows")).alias("_before"),
             (F.sum("rows").over(group) - F.col("rows")).alias("_elsewhere"),
             F.min("head").over(group).alias("_first"),
@@ -69,9 +88,9 @@ def in_sequence(
         .where(F.col("_elsewhere") > 0)
     )
 
-    piece = Window.partitionBy("_group", "_range").orderBy(*order)
+    piece = Window.partitionBy(*piece_id).orderBy(*order)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return items.join(corrections, ["_group", "_range"], "left").select(
+    return items.join(corrections, piece_id, "left").select(
         *rows.columns,
         (F.row_number().over(piece) + F.zeroifnull("_before")).alias("position"),
         (F.count("*").over(whole_piece) + F.zeroifnull("_elsewhere")).alias("group_size"),
@@ -79,12 +98,3 @@ def in_sequence(
         F.coalesce(F.lag("_item").over(piece), "_previous").alias("previous"),
         F.coalesce(F.lead("_item").over(piece), "_following").alias("following"),
     )
-
-
-def distinct_for_join(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of columns, as the lookup side of a join with a skewed side.
-
-    Adaptive execution can split a hot partition only when both sides come straight from a
-    shuffle. Grouping by one struct hides the partitioning, which makes the join shuffle this side.
-    """
-    return rows.select(F.struct(*columns).alias("value")).distinct().select("value.*")

@@ -1,4 +1,4 @@
-"""Jobs that turn loaded text into typed, keyed or historical tables under ``output_dir``."""
+"""Jobs that turn orders and catalogs into typed, keyed or historical tables under ``output_dir``."""
 
 from __future__ import annotations
 
@@ -7,33 +7,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroom.functions.campaigns import spend
-from sortroom.functions.dates import iso_date, iso_or_day_first_date
+from sortroom.functions.dates import iso_or_day_first_date
 from sortroom.functions.headers import bare_address
 from sortroom.functions.names import STAMP_COLUMN
-from sortroom.functions.text import MISSING_TEXT, parse_amount, parse_count
-from sortroom.operators.discovery import ARRIVAL_ORDER, FILE_ID, discover_files
-from sortroom.operators.inspection import cell, conformed_rows, inspect_files
+from sortroom.functions.text import MISSING_TEXT, parse_amount
+from sortroom.operators.discovery import ARRIVAL_ORDER, FILE_ID
+from sortroom.operators.inspection import BLOCK_COLUMNS, cell, conformed_rows
 from sortroom.operators.merges import keep_newest, newest_per_key
-from sortroom.operators.outcomes import UNUSABLE, mark_first_copies
 from sortroom.operators.payloads import tables_of
-from sortroom.operators.skew import in_sequence
+from sortroom.operators.skew import aggregate_by, in_sequence
 from sortroom.plans.quality import inspect_archive
 from sortroom.session import run_together
 from sortroom.sinks.keyed import KeyedTable
 from sortroom.sinks.tables import write_table
-from sortroom.sources.feeds import BUNDLE, read_feeds
-from sortroom.sources.mail import read_mail
-from sortroom.sources.stats import CHANNELS, unit_cost_of
 from sortroom.sources.tables import SCHEMAS, read_table
-from sortroom.sources.web import Web, stored_web
+from sortroom.sources.web import Web
 from sortroom.storage import output_folder, staged
 
 ORDER_FIELDS = ("customer_ref", "status", "total", "order_date", "priority")
-CONVERSIONS_PREFIX = "Goal_one_"
-
-# What ``conformed_rows`` needs of a block.
-_BLOCK_COLUMNS = ("status", "sent_at", "columns", "positions", "rows_before", "rows")
 
 
 def repair_loaded_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,20 +81,21 @@ def catalog_snapshot_changes(
     so one aggregation compares all neighbouring files.
     """
     readable = inspect_archive(spark, data_dir, web, destination).where("status = 'ok'")
-    blocks = staged(readable.select(*FILE_ID, "received_at", "sender", *_BLOCK_COLUMNS), "catalogs")
+    blocks = staged(readable.select(*FILE_ID, "received_at", "sender", *BLOCK_COLUMNS), "catalogs")
     files = tables_of(blocks).select(*FILE_ID, "received_at", bare_address(F.col("sender")).alias("address"))
     neighbours = in_sequence(files, ["feed_id", "address"], ARRIVAL_ORDER).select(*FILE_ID, "position", "following")
     roles = """explode(array(
         IF(position > 1, struct(message_id, part_no, true AS is_new), NULL),
         IF(following IS NULL, NULL, struct(following.message_id, following.part_no, false AS is_new)))) AS role"""
     product = F.struct("row_no", cell("price").alias("price"), cell("stock").alias("stock"))
-    offers = conformed_rows(blocks.join(neighbours, list(FILE_ID))).select(
+    offers = conformed_rows(blocks.join(neighbours, list(FILE_ID), "left")).select(
         "feed_id", F.expr(roles), cell("sku").alias("sku"), product.alias("product")
     )
-    compared = (
-        offers.where("role IS NOT NULL AND sku IS NOT NULL")
-        .groupBy("feed_id", "role.message_id", "role.part_no", "sku")
-        .agg(F.expr("max(IF(role.is_new, NULL, product)) AS old"), F.expr("max(IF(role.is_new, product, NULL)) AS new"))
+    compared = aggregate_by(
+        offers.where("role IS NOT NULL AND sku IS NOT NULL").select("feed_id", "role.*", "sku", "product"),
+        [*FILE_ID, "sku"],
+        F.expr("max(IF(is_new, NULL, product)) AS old"),
+        F.expr("max(IF(is_new, product, NULL)) AS new"),
     )
     change_kind = """CASE
                        WHEN old IS NULL THEN 'added'
@@ -139,58 +131,3 @@ def catalog_price_history(
         "coalesce(following.begins_at, observation_count + 1) - begins_at AS observations",
     )
     return write_table(periods, f"{output_folder(spark, output_dir, 'curated')}/price_history")
-
-
-def bundle_campaign_facts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None
-) -> DataFrame:
-    """Turn the first readable copy of every mailed bundle into the typed table ``campaign_facts``.
-
-    Bundles and members that cannot be read go to ``quarantine``.
-    """
-    root = output_folder(spark, output_dir, "curated")
-    feeds = read_feeds(spark, data_dir).of_kind(BUNDLE)
-    inspected = inspect_files(discover_files(read_mail(spark, data_dir), feeds), feeds, web or stored_web(spark, data_dir))
-    member = ("feed_id", "message_id", "item_no", "file_key", "source_name")
-    blocks = staged(inspected.select(*member, "received_at", "part_no", "error_text", *_BLOCK_COLUMNS), "members")
-
-    channel = F.coalesce(*(F.when(F.col("source_name").endswith(f"_{c.name.upper()}"), c.name) for c in CHANNELS))
-    volume = F.coalesce(*(F.when(F.col("channel") == c.name, c.measures[0].cell_prefix) for c in CHANNELS))
-    conversions = F.get(F.filter("columns", lambda name: name.startswith(CONVERSIONS_PREFIX)), 0)
-    members = (
-        mark_first_copies(blocks.where("status = 'ok'"))
-        .withColumn("channel", channel)
-        .where("is_first_copy AND channel IS NOT NULL")
-        .withColumns({"volume_column": volume, "conversions_column": conversions})
-    )
-    facts = conformed_rows(members).select(
-        "feed_id",
-        "message_id",
-        F.col("item_no").alias("member_no"),
-        "row_no",
-        "source_name",
-        "channel",
-        iso_date(cell("Date")).alias("report_date"),
-        cell("Campaign_Name").alias("campaign_name"),
-        parse_count(cell(F.col("volume_column"))).alias("volume"),
-        parse_count(cell(F.col("conversions_column"))).alias("conversions"),
-        STAMP_COLUMN,
-    )
-    failures = tables_of(blocks).where(F.col("status").isin(*UNUSABLE)).selectExpr(*member, "status AS reason", "error_text")
-    writes = [partial(write_table, facts, f"{root}/campaign_facts"), partial(write_table, failures, f"{root}/quarantine")]
-    return run_together(spark, writes)[0]
-
-
-def mail_to_daily_spend(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None
-) -> DataFrame:
-    """Go from raw export notices to totals and spend per source and day; replaces ``daily_spend``."""
-    root = output_folder(spark, output_dir, "curated")
-    facts = bundle_campaign_facts(spark, data_dir, root, web).dropna(subset=["report_date", "campaign_name"])
-    days = facts.groupBy("source_name", "report_date", "channel").agg(
-        F.count_distinct("campaign_name").alias("campaign_count"),
-        F.zeroifnull(F.sum("volume")).alias("volume"),
-        F.zeroifnull(F.sum("conversions")).alias("conversions"),
-    )
-    spent = days.withColumn("daily_spent", spend(F.col("volume"), unit_cost_of(F.col("channel"))))
-    return write_table(spent, f"{root}/daily_spend")

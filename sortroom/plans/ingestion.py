@@ -27,6 +27,9 @@ from sortroom.sources.tables import read_optional_table
 from sortroom.sources.web import Web, stored_web
 from sortroom.storage import WorkFolder, output_folder
 
+# Shared drives have a job of their own. Invalid feeds take part so that their mail is reported.
+SCHEDULED_KINDS = (ATTACHMENT, LINK, BUNDLE, INVALID)
+
 
 def build_loader(data_dir: str, warehouse: Warehouse, feeds: Feeds, web: Web | None = None, **options) -> Loader:
     """A loader for some feeds, with those input tables that their kinds need."""
@@ -41,13 +44,14 @@ def build_loader(data_dir: str, warehouse: Warehouse, feeds: Feeds, web: Web | N
 def rows_held(loader: Loader) -> DataFrame:
     """The stored rows of a loader's feeds, each with its cells in its own feed's column order."""
     rows = loader.warehouse.destinations.read_all().join(loader.feeds.settings("output_columns"), "feed_id")
+    own_cells = "transform(output_columns, name -> get(cells, int(array_position(columns, name)) - 1))"
     return rows.selectExpr(
         "feed_id",
         "file_key",
         "row_no",
         "message_id",
         "table_name AS destination",
-        "transform(output_columns, name -> get(cells, int(array_position(columns, name)) - 1)) AS cells",
+        f"IF(columns = output_columns, cells, {own_cells}) AS cells",
         STAMP_COLUMN,
     )
 
@@ -176,7 +180,7 @@ def run_due_feeds(
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     feeds = read_feeds(spark, data_dir, clock, warehouse.cursors())
-    due = feeds.of_kind(ATTACHMENT, LINK, BUNDLE, INVALID).scheduled()
+    due = feeds.of_kind(*SCHEDULED_KINDS).scheduled()
     batch = build_loader(data_dir, warehouse, due, web).load(read_mail(spark, data_dir))
 
     is_written = F.col("outcome").isin(*WRITTEN)
@@ -200,10 +204,37 @@ def quarantine_failures(
     web: Web | None = None,
 ) -> DataFrame:
     """Do the scheduled run, and return what it added to the table of failures."""
-    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, ATTACHMENT, LINK, BUNDLE, INVALID)
+    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, *SCHEDULED_KINDS)
     return batch.failures()
 
 
+def failure_digest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: RunClock = DEFAULT_CLOCK,
+    web: Web | None = None,
+) -> DataFrame:
+    """Do the scheduled run, and condense what needs attention into one alert per feed and cause.
+
+    Failures are reported under the feed's destination and diverted members under their dated table,
+    each with the newest case as an example.
+    """
+    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, *SCHEDULED_KINDS)
+    cases = batch.outcomes(*FAILED, "diverted").withColumn("table_name", F.coalesce("target_table", "destination"))
+    alerts = cases.groupBy("feed_id", "table_name", F.col("outcome").alias("reason")).agg(
+        F.count("*").alias("item_count"),
+        F.min("received_at").alias("first_received_at"),
+        F.max(F.struct("received_at", "message_id", "item_no", "error_text")).alias("newest"),
+    )
+    return alerts.selectExpr(
+        "* EXCEPT (newest)",
+        "newest.received_at AS last_received_at",
+        "newest.message_id AS last_message_id",
+        "newest.error_text AS last_error_text",
+    )
+
+
 def load_audit(
     spark: SparkSession,
     data_dir: str,

@@ -14,7 +14,7 @@ from sortroom.operators.ledger import (
     merge_keys,
     parse_ledger_files,
     reconcile,
-    with_both_key_flags,
+    with_key_flags,
 )
 from sortroom.operators.sizing import spread
 from sortroom.session import run_together
@@ -60,7 +60,7 @@ def double_loaded_links(spark: SparkSession, data_dir: str, web: Web | None = No
     """
     feeds = read_feeds(spark, data_dir).of_kind(LINK)
     links = discover_files(read_mail(spark, data_dir), feeds).where("file_key != other_key")
-    doubled = with_both_key_flags(links, _ledger(spark, data_dir, None)).where("has_key AND has_other_key")
+    doubled = with_key_flags(links, _ledger(spark, data_dir, None)).where("has_key AND has_other_key")
     return inspect_files(doubled, feeds, web or stored_web(spark, data_dir), keep_rows=False).selectExpr(
         "feed_id",
         "message_id",
@@ -82,7 +82,7 @@ def import_ledger_files(spark: SparkSession, data_dir: str, output_dir: str | No
     batch = finish_open_batch(warehouse)
     keys, corrupt = parse_ledger_files(spread(read_table(spark, data_dir, "ledger_files")))
     merged = staged(merge_keys(_ledger(spark, data_dir, None), keys), "merged-ledger")
-    new_entries = mark_known(merged, warehouse.ledger(), second_key=False).where(~F.col("is_known"))
+    new_entries = merged.join(warehouse.ledger(), ["feed_id", "file_key"], "left_anti")
     failures = corrupt.selectExpr(
         "feed_id", "'corrupt_ledger' AS reason", "'ledger file ' || ledger_file_id || ': ' || error AS error_text"
     )

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortroom.functions.text import ratio
-from sortroom.operators.discovery import FILE_ID
 from sortroom.operators.matching import match_mail
 from sortroom.operators.messages import with_parts
-from sortroom.operators.payloads import records_of, tables_of
+from sortroom.operators.renames import suggest_renames
 from sortroom.operators.sizing import MAX_CONFIG_ROWS, broadcast_if_small, collect_bounded
-from sortroom.operators.skew import with_group_values
 from sortroom.plans.campaigns import VARIANT_DAY_KEYS
 from sortroom.plans.quality import inspect_archive
 from sortroom.sources.feeds import read_feeds
@@ -31,9 +29,6 @@ LEVEL_DECAY_PER_DAY = 0.85
 PRIOR_CLICKS = 20
 WORD_BUCKETS = 1 << 14
 
-# How much each kind of evidence counts towards a column mapping.
-MAPPING_WEIGHTS = {"name": 0.25, "position": 0.15, "outline": 0.2, "pattern": 0.25, "value": 0.15}
-
 
 def forecast_daily_sends(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 12, 27), horizon_days: int = 14
@@ -156,77 +151,7 @@ def _words() -> Column:
 def suggest_column_mapping(spark: SparkSession, data_dir: str, web: Web | None = None) -> DataFrame:
     """For each configured column that a file lacks, the spare header that is probably its new name.
 
-    A spare header scores by how alike the two names are, whether it stands where the column used
-    to, and how many of its cells have a value, pattern or outline that the column had in the feed's
-    earlier readable files. A header is suggested for at most one column; null means none is left.
+    Returns the ``suggested_header``, null if none is left, its ``confidence`` from 0 to 1, and the
+    scores behind that.
     """
-    readable = inspect_archive(spark, data_dir, web).where("status IN ('ok', 'missing_columns')")
-    blocks = staged(
-        readable.select(*FILE_ID, "file_key", "received_at", "status", "input_columns", "header", "rows_before", "rows"),
-        "columns",
-    )
-    failing = blocks.where("status != 'ok'").withColumn("missing", F.array_except("input_columns", "header"))
-    is_configured = F.expr("array_contains(input_columns, header_name)")
-
-    trait = ["feed_id", "missing_column", "trait", "trait_value"]
-    history = (
-        _traits(blocks.where("status = 'ok'"), is_configured)
-        .withColumnRenamed("header_name", "missing_column")
-        .groupBy(*trait)
-        .agg(F.min("received_at").alias("known_since"))
-    )
-    evidence = _traits(failing, ~is_configured).select(
-        *FILE_ID, "received_at", "header_name", F.explode("missing").alias("missing_column"), "trait", "trait_value"
-    )
-    checked = with_group_values(evidence, trait, spread_by=["message_id"], extend=lambda seen: seen.join(history, trait))
-    was_seen = F.zeroifnull((F.col("known_since") < F.col("received_at")).cast("double"))
-    shares = (
-        F.zeroifnull(F.avg(F.when(F.col("trait") == name, was_seen))).alias(f"{name}_score")
-        for name in MAPPING_WEIGHTS
-        if name != "name"
-    )
-    scored = (
-        checked.groupBy(*FILE_ID, "missing_column", F.col("header_name").alias("suggested_header"))
-        .agg(*shares)
-        .withColumn("name_score", _name_likeness(F.col("missing_column"), F.col("suggested_header")))
-        .withColumn("confidence", sum(weight * F.col(f"{name}_score") for name, weight in MAPPING_WEIGHTS.items()))
-    )
-    for claimant, rival in (("suggested_header", "missing_column"), ("missing_column", "suggested_header")):
-        best_first = Window.partitionBy(*FILE_ID, claimant).orderBy(F.desc("confidence"), rival)
-        scored = scored.withColumn("rank", F.row_number().over(best_first)).where("rank = 1").drop("rank")
-    gaps = tables_of(failing).select(*FILE_ID, "file_key", F.explode("missing").alias("missing_column"))
-    return gaps.join(scored, [*FILE_ID, "missing_column"], "left")
-
-
-def _name_likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1: the better of shared words and edit distance, ignoring case and punctuation."""
-    words = [F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0) for name in (one, other)]
-    letters = [F.array_join(name, "") for name in words]
-    shared_words = ratio(F.array_size(F.array_intersect(*words)), F.array_size(F.array_union(*words)))
-    edits = ratio(F.levenshtein(*letters), F.greatest(*map(F.length, letters)))
-    return F.greatest(shared_words, 1 - edits, F.lit(0.0))
-
-
-def _traits(blocks: DataFrame, is_wanted: Column) -> DataFrame:
-    """The position of each wanted ``header_name``, and the value, pattern and outline of its cells.
-
-    ``OD-1204`` has the pattern ``AA-9999`` and the outline ``A-9``.
-    """
-    positions = tables_of(blocks).selectExpr("*", "posexplode(header) AS (index, header_name)").where(is_wanted)
-    cells = records_of(blocks).selectExpr("*", "posexplode(cells) AS (index, value)").where("value IS NOT NULL")
-    pattern = F.col("value")
-    for characters, mark in ((r"\p{Lu}", "A"), (r"\p{Ll}", "a"), ("[0-9]", "9")):
-        pattern = F.regexp_replace(pattern, characters, mark)
-    described = (
-        cells.withColumn("header_name", F.expr("header[index]"))
-        .where(is_wanted)
-        .withColumn("pattern", pattern)
-        .withColumn("outline", F.regexp_replace("pattern", r"([Aa9])\1++", "$1"))
-        .selectExpr(
-            "*",
-            "stack(3, 'value', xxhash64(value), 'pattern', xxhash64(pattern), 'outline', xxhash64(outline))"
-            " AS (trait, trait_value)",
-        )
-    )
-    placed = positions.selectExpr("*", "'position' AS trait", "bigint(index) AS trait_value")
-    return placed.unionByName(described.select(placed.columns))
+    return suggest_renames(inspect_archive(spark, data_dir, web))

@@ -16,7 +16,7 @@ from sortroom.operators.discovery import ARRIVAL_ORDER, FILE_ID, discover_files
 from sortroom.operators.inspection import Naming, conformed_rows, inspect_files
 from sortroom.operators.matching import match_mail
 from sortroom.operators.similarity import similar_sets
-from sortroom.operators.skew import in_sequence, with_group_values
+from sortroom.operators.skew import in_sequence, salted_lookup, with_group_values
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.tables import read_optional_table
@@ -115,7 +115,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str, web: Web | Non
 
 
 def file_volume_anomalies(
-    spark: SparkSession, data_dir: str, web: Web | None = None, least_files: int = 5, deviations: float = 5
+    spark: SparkSession, data_dir: str, web: Web | None = None, least_files: int = 5, deviations: float = 5.0
 ) -> DataFrame:
     """Flag files whose row count is many median deviations from their sender's median.
 
@@ -137,7 +137,7 @@ def file_volume_anomalies(
         .groupBy(*sender, "median_rows")
         .agg(median(distance).alias("median_deviation"), F.sum("count").alias("files"))
     )
-    judged = with_group_values(files, sender, spread_by=["message_id"], extend=lambda groups: groups.join(norms, sender))
+    judged = salted_lookup(files, norms, sender, spread_by=["message_id"])
     is_anomaly = distance > deviations * F.greatest("median_deviation", F.lit(1.0))
     return judged.where(F.col("files") >= least_files).select(
         *FILE_ID, "sender_address", "row_count", "median_rows", "median_deviation", is_anomaly.alias("is_anomaly")

@@ -1,41 +1,43 @@
-"""Jobs that publish the catalogue of wide reports.
+"""Jobs that publish the catalogue of wide reports, as tabs and tables under ``output_dir``.
 
-Under ``output_dir``, every report overwrites its tab ``tabs/<journey>/<tab name>`` and, if it has a
-destination, the table ``reports/<destination>``. Rows that a cohort report cannot place go to
-``rejects/<channel>``. A report's columns depend on the data, so most jobs return it in long form.
+A report's columns depend on the data, so most jobs return it in long form: one row per cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroom.functions.campaigns import cohort_day, cohort_week, is_cohort_name
+from sortroom.functions.campaigns import cohort_parts
 from sortroom.functions.names import distinct_names
-from sortroom.operators.frames import fill_zero, pivot_sum, stringify, with_row_total
-from sortroom.operators.reports import (
-    CAMPAIGN,
-    COHORT,
-    LAYOUTS,
-    BuiltReports,
-    Report,
-    build_reports,
-    malformed_cohort_rows,
-)
+from sortroom.operators.frames import fill_zero, pivot_sum, with_row_total
+from sortroom.operators.reports import CAMPAIGN, COHORT, LAYOUTS, Report, build_reports
 from sortroom.operators.sizing import MAX_CONFIG_ROWS, broadcast_if_small, collect_bounded
 from sortroom.session import run_together
-from sortroom.sinks.tables import write_table
-from sortroom.sinks.tabs import export_tab, read_tabs
+from sortroom.sinks.publishing import publish, tab_exports, tab_folders
+from sortroom.sinks.tabs import read_tabs
 from sortroom.sources.stats import CHANNELS, EMAIL, PUSH, SMS, Channel, reportable
 from sortroom.sources.tables import read_table
-from sortroom.storage import folder_name, output_folder
+from sortroom.storage import output_folder
 
 DASHBOARD_DAYS = ("Day1", "Day10", "Day2", "Day3", "Day7")
 
 
+def read_catalogue(
+    spark: SparkSession, data_dir: str, channels: Sequence[Channel] = CHANNELS, layouts: Sequence[str] = LAYOUTS
+) -> list[Report]:
+    """The entries of ``report_specs`` for some channels and layouts, by name. Others are skipped."""
+    by_name = {channel.name: channel for channel in channels}
+    specs = collect_bounded(read_table(spark, data_dir, "report_specs"), MAX_CONFIG_ROWS, "reports")
+    return [
+        Report(**{**spec.asDict(), "channel": by_name[spec.channel]})
+        for spec in sorted(specs, key=lambda spec: spec.report_name)
+        if spec.channel in by_name and spec.layout in layouts
+    ]
+
+
 def publish_reports(
     spark: SparkSession,
     data_dir: str,
@@ -47,16 +49,16 @@ def publish_reports(
 
     With ``text_tables``, the tables hold text, as the tabs do, in all columns but Date.
     """
-    root = output_folder(spark, output_dir, "reports")
-    return _publish(spark, data_dir, root, channels, LAYOUTS, text_tables).summary()
+    stats, reports = _checked_stats(spark, data_dir, channels), read_catalogue(spark, data_dir, channels)
+    return publish(stats, reports, output_folder(spark, output_dir, "reports"), text_tables).summary()
 
 
 def export_report_tabs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export every report's tab, and return the text lines as a spreadsheet user gets them."""
     root = output_folder(spark, output_dir, "reports")
-    built = build_reports(*_catalogue(spark, data_dir, CHANNELS, LAYOUTS))
-    run_together(spark, _tab_exports(built, root))
-    lines = read_tabs(spark, f"{root}/tabs", _tab_folders(built.reports))
+    built = build_reports(_checked_stats(spark, data_dir, CHANNELS), read_catalogue(spark, data_dir))
+    run_together(spark, tab_exports(built, root))
+    lines = read_tabs(spark, f"{root}/tabs", tab_folders(built.reports))
     return lines.join(broadcast_if_small(built.layouts()), "report_name").select(
         "report_name", "line_no", "journey", "tab_name", "cells"
     )
@@ -98,68 +100,20 @@ def cohort_fixed_day_pivot(spark: SparkSession, data_dir: str, days: Sequence[st
     The days that are not listed add up in ``sent_other``.
     """
     keys = ["journey", "report_date", "week"]
-    name = F.col("campaign_name")
     stats = reportable(read_table(spark, data_dir, SMS.table))
-    totals = stats.groupBy("journey", "report_date", name).agg(F.sum("sent").alias("sent"))
-    day = F.when(cohort_day(name).isin(list(days)), cohort_day(name)).otherwise("other")
-    cohorts = totals.where(is_cohort_name(name)).withColumns({"week": cohort_week(name), "day": day})
+    totals = stats.groupBy("journey", "report_date", "campaign_name").agg(F.sum("sent").alias("sent"))
+    day = F.when(F.col("day").isin(list(days)), F.col("day")).otherwise("other")
+    cohorts = totals.select("*", cohort_parts(F.col("campaign_name"))).withColumn("day", day)
     wide = with_row_total(fill_zero(pivot_sum(cohorts, keys, "day", "sent", [*days, "other"]), keys), keys, "total_sent")
     return wide.toDF(*distinct_names(column.lower() for column in wide.columns))
 
 
-def _catalogue(
-    spark: SparkSession, data_dir: str, channels: Sequence[Channel], layouts: Sequence[str]
-) -> tuple[dict[Channel, DataFrame], list[Report]]:
-    """The checked statistics of some channels, and their catalogue entries in some layouts."""
-    by_name = {channel.name: channel for channel in channels}
-    specs = read_table(spark, data_dir, "report_specs")
-    wanted = specs.where(F.col("channel").isin(list(by_name)) & F.col("layout").isin(list(layouts)))
-    reads = [partial(read_table, spark, data_dir, channel.table, check_columns=True) for channel in channels]
-    entries, *stats = run_together(spark, [partial(collect_bounded, wanted, MAX_CONFIG_ROWS, "reports"), *reads])
-    reports = [Report(**{**entry.asDict(), "channel": by_name[entry.channel]}) for entry in entries]
-    return dict(zip(channels, stats)), sorted(reports, key=lambda report: report.report_name)
-
-
-def _publish_cells(spark: SparkSession, data_dir: str, output_dir: str | None, channel: Channel, layout: str) -> DataFrame:
-    return _publish(spark, data_dir, output_folder(spark, output_dir, "reports"), [channel], [layout]).long()
-
-
-def _publish(
-    spark: SparkSession,
-    data_dir: str,
-    root: str,
-    channels: Sequence[Channel],
-    layouts: Sequence[str],
-    text_tables: bool = False,
-) -> BuiltReports:
-    stats, reports = _catalogue(spark, data_dir, channels, layouts)
-    built = build_reports(stats, reports)
-
-    def replace_table(report: Report) -> None:
-        wide = stringify(built.wide(report), keep=["Date"]) if text_tables else built.wide(report)
-        write_table(wide, f"{root}/reports/{folder_name(report.destination)}")
-
-    def set_aside(channel: Channel) -> None:
-        if journeys := [report.journey for report in reports if report.is_cohort and report.channel == channel]:
-            write_table(malformed_cohort_rows(stats[channel], journeys), f"{root}/rejects/{channel.name}")
-
-    # Of reports that share a destination the last one stays, as if they were written in turn.
-    tables = {report.destination: report for report in built.reports if report.destination}
-    writes = [partial(replace_table, report) for report in tables.values()]
-    run_together(spark, [*(partial(set_aside, channel) for channel in channels), *_tab_exports(built, root), *writes])
-    return built
+def _checked_stats(spark: SparkSession, data_dir: str, channels: Sequence[Channel]) -> dict[Channel, DataFrame]:
+    return {channel: read_table(spark, data_dir, channel.table, check_columns=True) for channel in channels}
 
 
-def _tab_exports(built: BuiltReports, root: str) -> list[partial]:
-    folders = _tab_folders(built.reports)
-
-    def export(report: Report) -> None:
-        export_tab(built.wide(report, unique_names=False), report.keys, f"{root}/tabs/{folders[report.report_name]}")
-
-    return [partial(export, report) for report in built.reports]
-
-
-def _tab_folders(reports: Sequence[Report]) -> dict[str, str]:
-    """Each report's ``<journey>/<tab name>``, numbered where two reports claim the same tab."""
-    folders = distinct_names(f"{folder_name(report.journey)}/{folder_name(report.tab_name)}" for report in reports)
-    return {report.report_name: folder for report, folder in zip(reports, folders)}
+def _publish_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None, channel: Channel, layout: str
+) -> DataFrame:
+    stats, reports = _checked_stats(spark, data_dir, [channel]), read_catalogue(spark, data_dir, [channel], [layout])
+    return publish(stats, reports, output_folder(spark, output_dir, "reports")).long()

@@ -9,8 +9,7 @@ written; the ledger marks the batch as finished.
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,7 +19,7 @@ from sortroom.clock import RunClock
 from sortroom.operators.outcomes import FAILED, HELD, LOAD_ORDER, WRITTEN
 from sortroom.operators.sizing import collect_bounded, local_frame
 from sortroom.session import run_together
-from sortroom.sinks.destinations import MAX_TABLES, Table
+from sortroom.sinks.destinations import MAX_TABLES, Delivery, Table
 from sortroom.sinks.warehouse import ITEM_ID, RUN_SCHEMA, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -113,29 +112,19 @@ class Batch:
 
         discarded = {header.target_table for header in headers if header.replaces} | set(self.rebuilt_tables)
         tables = {name: table for name, table in before.items() if name not in discarded}
-        row_counts, routed_as = defaultdict(int), defaultdict(set)
+        deliveries: dict[str, Delivery] = {}
         for header in sorted(headers, key=lambda header: header.first_load):
             name = header.target_table
-            table = tables.get(name, Table(name, (), self.number))
-            tables[name] = replace(table, columns=tuple(dict.fromkeys([*table.columns, *header.columns])))
-            row_counts[name] += header.row_count
-            routed_as[name].add(header.table_name)
-
-        def blocks_for(names: list[str]) -> DataFrame:
-            origins = sorted(set().union(*(routed_as[name] for name in names)))
-            targets = held.where(F.col("target_table").isin(names)).select(*ITEM_ID, "target_table")
-            return blocks.where(F.col("table_name").isin(origins)).join(targets, list(ITEM_ID))
+            delivery = deliveries.setdefault(name, Delivery(tables.get(name, Table(name, (), self.number))))
+            delivery.add(header.table_name, header.columns, header.row_count)
 
         destinations.clear(discarded & before.keys())
-        destinations.write(
-            blocks_for,
-            filled=[tables[name] for name, count in row_counts.items() if count],
-            empty=[tables[name] for name, count in row_counts.items() if not count],
-            batch=self.number,
-        )
-        for name, count in row_counts.items():
-            logger.info("batch %d wrote %d rows to %s", self.number, count, name)
-            for origin in routed_as[name] - {name}:
+        targets = held.select(*ITEM_ID, "table_name", "target_table")
+        destinations.write(blocks.join(targets, [*ITEM_ID, "table_name"]), deliveries.values(), self.number)
+        for name, delivery in deliveries.items():
+            tables[name] = delivery.table
+            logger.info("batch %d wrote %d rows to %s", self.number, delivery.row_count, name)
+            for origin in delivery.routed_as - {name}:
                 logger.info("members with columns that %s lacks were diverted to %s", origin, name)
         return list(tables.values())
 

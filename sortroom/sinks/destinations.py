@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,25 @@ class Table:
         """The names in the files, where two that differ only in case cannot both stand."""
         return distinct_names(self.columns, reserved=_OWN_COLUMNS)
 
+    @property
+    def folder(self) -> str:
+        return folder_name(self.table_name)
+
+
+@dataclass
+class Delivery:
+    """What one batch adds to a table. Diverted members were ``routed_as`` another table's."""
+
+    table: Table
+    row_count: int = 0
+    routed_as: set[str] = field(default_factory=set)
+
+    def add(self, routed_as: str, columns: Sequence[str], row_count: int) -> None:
+        """Count some items in, giving the table those of their columns that it lacks."""
+        self.table = replace(self.table, columns=tuple(dict.fromkeys([*self.table.columns, *columns])))
+        self.row_count += row_count
+        self.routed_as.add(routed_as)
+
 
 class Destinations:
     """Ordinary Parquet tables at ``<root>/tables/load_table=<name>/load_batch=<number>``.
@@ -77,7 +96,7 @@ class Destinations:
             (
                 {
                     **vars(table),
-                    "load_table": folder_name(table.table_name),
+                    "load_table": table.folder,
                     "positions": [index[scan_name(name)] for name in table.stored_columns],
                 }
                 for table in tables
@@ -108,28 +127,40 @@ class Destinations:
 
         run_together(self.spark, [partial(overwrite, name) for name in table_names])
 
-    def write(self, blocks_for, filled: Collection[Table], empty: Collection[Table], batch: int) -> None:
-        """Write one batch of some tables. Doing so again leaves the same rows.
+    def write(self, blocks: DataFrame, deliveries: Collection[Delivery], batch: int) -> None:
+        """Write one batch of decoded blocks to their ``target_table``. Doing so again changes nothing.
 
-        ``blocks_for(table_names)`` gives the decoded blocks bound for those ``filled`` tables. Tables
-        with the same columns share one job. ``empty`` tables get a file that only holds the schema.
+        Cells are aligned to their table's columns by name. Tables with the same columns share one
+        job, which reads only the blocks routed to them. A table that receives no rows gets a file
+        that only holds its schema.
         """
         alike = defaultdict(list)
-        for table in filled:
-            alike[table.columns].append(table)
+        for delivery in deliveries:
+            if delivery.row_count:
+                alike[delivery.table.columns].append(delivery)
+        targets = (
+            {"target_table": table.table_name, "load_table": table.folder, "wanted": table.columns, "job": job}
+            for job, group in enumerate(alike.values())
+            for table in (delivery.table for delivery in group)
+        )
+        layouts = local_frame(self.spark, targets, "target_table string, load_table string, wanted array<string>, job int")
+        aligned = blocks.join(broadcast_if_small(layouts), "target_table").selectExpr(
+            "*", "transform(wanted, name -> get(positions, int(array_position(columns, name)) - 1)) AS picks"
+        )
 
-        def write_rows(tables: Sequence[Table]) -> None:
-            names = [table.table_name for table in tables]
-            writer = _table_rows(blocks_for(names), names, tables[0], batch).write
-            writer = writer.partitionBy("load_table", "load_batch").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.path, mode="overwrite")
+        def write_rows(job: int, group: Sequence[Delivery]) -> None:
+            routed_as = sorted({name for delivery in group for name in delivery.routed_as})
+            own = aligned.where(f"job = {job}").where(F.col("table_name").isin(routed_as))
+            writer = _table_rows(own, group[0].table, batch).write.partitionBy("load_table", "load_batch")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
         def write_schema(table: Table) -> None:
             nothing = local_frame(self.spark, [], _file_schema(table.stored_columns))
             nothing.write.parquet(f"{self.table_path(table.table_name)}/load_batch={batch}", mode="overwrite")
 
-        writes = [partial(write_rows, tables) for tables in alike.values()]
-        run_together(self.spark, writes + [partial(write_schema, table) for table in empty])
+        writes = [partial(write_rows, *numbered) for numbered in enumerate(alike.values())]
+        writes += [partial(write_schema, delivery.table) for delivery in deliveries if not delivery.row_count]
+        run_together(self.spark, writes)
 
     def publish(self, tables: Iterable[Table], batch: int) -> None:
         """Store the catalog after a batch, which is what shows its rows to ``read``."""
@@ -147,23 +178,18 @@ def _file_schema(stored_columns: Iterable[str]) -> str:
     return ", ".join([*text_columns, f"{STAMP_COLUMN} timestamp", f"load_source {_SOURCE_TYPE}"])
 
 
-def _table_rows(blocks: DataFrame, table_names: list[str], shape: Table, batch: int) -> DataFrame:
-    """Align blocks to a table's columns by name, and turn them into rows.
+def _table_rows(aligned: DataFrame, shape: Table, batch: int) -> DataFrame:
+    """Turn aligned blocks into stored rows.
 
     The rebalance moves whole blocks, and splits a large table over tasks so that files are even.
     """
-    folders = F.map_from_arrays(F.lit(table_names), F.lit([folder_name(name) for name in table_names]))
-    aligned = blocks.withColumns({"load_table": folders[F.col("target_table")], "wanted": F.lit(list(shape.columns))})
-    picks = "transform(wanted, name -> get(positions, int(array_position(columns, name)) - 1)) AS picks"
-    source = "feed_id, message_id, item_no, file_key"
     return (
-        aligned.selectExpr("load_table", *source.split(", "), "sent_at", "rows_before", "rows", picks)
-        .hint("rebalance", "load_table")
+        aligned.hint("rebalance", "load_table")
         .selectExpr("*", "posexplode(rows) AS (row_index, cells)")
         .selectExpr(
             *(f"cells[picks[{index}]]" for index in range(len(shape.columns))),
             "sent_at",
-            f"struct({source}, rows_before + row_index + 1 AS row_no)",
+            "struct(feed_id, message_id, item_no, file_key, rows_before + row_index + 1 AS row_no)",
             "load_table",
             f"bigint({batch})",
         )

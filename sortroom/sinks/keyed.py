@@ -41,18 +41,27 @@ class KeyedTable:
         return self._scan().drop("part")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``."""
+        """Replace the touched partitions by ``combine(their rows, changes)``.
+
+        ``changes`` is read twice, so stage it first if it is costly to compute.
+        """
         if not self.exists():
             self._write(combine(self.read(), changes))
             return
-        changes = staged(changes, "changes")
         partitions = changes.selectExpr(f"string({self.partition}) AS part").distinct()
         if touched := [row.part for row in collect_bounded(partitions, MAX_PARTITIONS, "touched partitions")]:
             self._write(combine(self._scan().where(F.col("part").isin(touched)).drop("part"), changes))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, each in place of the one with its key."""
-        self.merge(rows, lambda stored, changes: stored.join(changes, list(self.keys), "left_anti").unionByName(changes))
+
+        def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
+
+        if self.exists():
+            self.merge(staged(rows, "changes"), replace_rows)
+        else:
+            self._write(rows)
 
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, part string"

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 from sortroom.functions import dates
 from sortroom.functions.headers import header_block, header_value
 from sortroom.operators.sizing import spread
-from sortroom.sources.tables import parquet_path, read_table
+from sortroom.sources.tables import SCHEMAS, parquet_path, read_table
 from sortroom.storage import exists
 
+MAIL_TABLE = "mail_messages"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``mail_messages``, or else the folder of that name with ``.eml`` files."""
-    folder = f"{data_dir}/mail_messages"
-    if not exists(spark, parquet_path(data_dir, "mail_messages")) and exists(spark, folder):
+    if folder := _eml_folder(spark, data_dir):
         return read_eml_folder(spark, folder)
-    return spread(read_table(spark, data_dir, "mail_messages"))
+    return spread(read_table(spark, data_dir, MAIL_TABLE))
+
+
+def stream_mail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``read_mail``, but as a stream of the files that land there."""
+    if folder := _eml_folder(spark, data_dir):
+        return read_eml_folder(spark, folder, streaming=True)
+    # Given as a pattern, because a stream's plain path must be a folder and a table may be one file.
+    return spark.readStream.schema(SCHEMAS[MAIL_TABLE]).parquet(parquet_path(data_dir, f"{{{MAIL_TABLE}}}"))
 
 
 def read_eml_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -50,5 +58,10 @@ def read_eml_folder(spark: SparkSession, path: str, streaming: bool = False) ->
     )
 
 
+def _eml_folder(spark: SparkSession, data_dir: str) -> str | None:
+    folder = f"{data_dir}/{MAIL_TABLE}"
+    return folder if not exists(spark, parquet_path(data_dir, MAIL_TABLE)) and exists(spark, folder) else None
+
+
 def _instant(fields: Column) -> Column:
     return dates.instant_of(dates.mail_wall_clock(fields), dates.mail_offset_minutes(fields))

@@ -2,51 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sortroom.clock import DEFAULT_CLOCK, RunClock
 from sortroom.loader import Loader
+from sortroom.operators.sizing import spread
 from sortroom.plans.ingestion import build_loader, rows_held
 from sortroom.sinks.batches import Batch, finish_open_batch
 from sortroom.sinks.warehouse import Warehouse
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, LINK, read_feeds
-from sortroom.sources.mail import read_mail
+from sortroom.sources.mail import read_mail, stream_mail
 from sortroom.sources.web import Web
 from sortroom.storage import fresh_folder, output_folder
-from sortroom.streaming.replay import REPLAY_BATCHES, replay
+from sortroom.streaming.replay import REPLAY_BATCHES, replay, run_available
 
 
-def ingest_stream(mail: DataFrame, loader: Loader) -> DataStreamWriter:
+def ingest_stream(mail: DataFrame, make_loader: Callable[[], Loader]) -> DataStreamWriter:
     """Load each micro-batch of a mail stream as one warehouse batch.
 
-    The ledger, not stream state, remembers what is loaded: a watermark would forget old keys, and
-    a copy may come any time later. When Spark repeats a micro-batch after a stop, the batch that
-    was already decided for it is finished instead of being decided again.
+    ``make_loader`` is called for each, so that a long-running stream follows the config and the
+    clock. The ledger, not stream state, remembers what is loaded: a watermark would forget old
+    keys, and a copy may come any time later. When Spark repeats a micro-batch after a stop, the
+    batch that was already decided for it is finished instead of being decided again.
     """
-    warehouse = loader.warehouse
 
     def load(messages: DataFrame, epoch: int) -> None:
+        loader = replace(make_loader(), advance_cursors=False, skip_refused=True)
+        warehouse = loader.warehouse
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         run_id = f"{query_id}/{epoch}"
         last = warehouse.audit.last_batch()
         if last >= 0 and Batch.stored(warehouse, last).run_id == run_id:
             finish_open_batch(warehouse)
         else:
-            replace(loader, advance_cursors=False, skip_refused=True).load(messages, run_id)
+            loader.load(spread(messages), run_id)
 
     return mail.writeStream.foreachBatch(load)
 
 
+def watch_mail(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: RunClock = DEFAULT_CLOCK,
+    web: Web | None = None,
+    every_seconds: int = 0,
+) -> DataFrame:
+    """Load the mail files that have landed since the last call, for feeds of every kind.
+
+    With ``every_seconds`` the job keeps running and looks that often, its clock moving on with the
+    time. Returns the warehouse's items and rows so far, per feed and outcome.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
+
+    def make_loader() -> Loader:
+        now = RunClock.now(clock.zone) if every_seconds else clock
+        return build_loader(data_dir, warehouse, read_feeds(spark, data_dir, now), web)
+
+    writer, checkpoint = ingest_stream(stream_mail(spark, data_dir), make_loader), f"{warehouse.root}/checkpoint"
+    if every_seconds:
+        writer.trigger(processingTime=f"{every_seconds} seconds").start(checkpointLocation=checkpoint).awaitTermination()
+    else:
+        run_available(spark, writer, checkpoint)
+    return warehouse.audit.read().groupBy("feed_id", "destination", "outcome").agg(
+        F.count("*").alias("item_count"), F.expr("sum(IF(target_table IS NULL, 0, row_count)) AS rows_written")
+    )
+
+
 def _replay_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None, clock: RunClock, web: Web | None, kind: str, batches: int
 ) -> Loader:
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     loader = build_loader(data_dir, warehouse, read_feeds(spark, data_dir, clock).of_kind(kind), web)
     archive = (read_mail(spark, data_dir), "received_at")
-    replay([archive], lambda mail: ingest_stream(mail, loader), fresh_folder(spark, "replay"), batches)
+    replay([archive], lambda mail: ingest_stream(mail, lambda: loader), fresh_folder(spark, "replay"), batches)
     return loader
 
 

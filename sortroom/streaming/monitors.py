@@ -130,7 +130,7 @@ def stream_feed_arrivals(spark: SparkSession, data_dir: str, batches: int = REPL
     root = fresh_folder(spark, "arrivals")
     table = arrivals_table(spark, f"{root}/feed_arrivals")
     job = partial(keep_feed_arrivals, feeds=read_feeds(spark, data_dir), table=table)
-    replay([(read_mail(spark, data_dir), "received_at")], job, root, batches)
+    replay([(read_mail(spark, data_dir), "received_at")], job, root, batches, stateful=True)
     return table.read()
 
 
@@ -139,7 +139,7 @@ def stream_daily_spend(spark: SparkSession, data_dir: str, batches: int = REPLAY
     root = fresh_folder(spark, "spend")
     table = spend_table(spark, f"{root}/daily_spend")
     stats = [(read_table(spark, data_dir, channel.table), "updated_datetime") for channel in (EMAIL, SMS)]
-    replay(stats, partial(keep_daily_spend, table=table), root, batches)
+    replay(stats, partial(keep_daily_spend, table=table), root, batches, stateful=True)
     return table.read()
 
 
@@ -157,5 +157,5 @@ def stream_load_latency(spark: SparkSession, data_dir: str, batches: int = REPLA
     path = f"{root}/load_latency"
     ledger = read_optional_table(spark, data_dir, "ingest_ledger")
     job = partial(keep_load_latencies, feeds=read_feeds(spark, data_dir), path=path)
-    replay([(read_mail(spark, data_dir), "received_at"), (ledger, "loaded_at")], job, root, batches)
+    replay([(read_mail(spark, data_dir), "received_at"), (ledger, "loaded_at")], job, root, batches, stateful=True)
     return spark.read.schema(LATENCY_SCHEMA).parquet(path)

@@ -1,4 +1,4 @@
-"""Streams of files, and the replay of a stored table through a streaming job."""
+"""Run a streaming job over what has arrived, or replay stored tables through it."""
 
 from __future__ import annotations
 
@@ -9,27 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sortroom.session import run_together, session_setting
-from sortroom.sources.tables import SCHEMAS
+from sortroom.session import run_together, session_settings
 
 REPLAY_BATCHES = 3
 
 
-def read_landing_folder(spark: SparkSession, path: str, table: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, oldest first, with a table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(path)
-
-
-def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, stateful: bool = False) -> None:
     """Process all that has arrived since the checkpoint, then stop.
 
-    A stream keeps the number of state partitions that it started with, and adaptive execution
-    cannot adjust it, so it is set to the number of cores.
+    A ``stateful`` stream keeps the number of partitions that it started with, and adaptive
+    execution cannot adjust it, so it gets one per core. No job here emits rows on a watermark
+    alone, so batches without data are skipped; the next batch with data drops the old state.
     """
-    with session_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with session_settings(spark, settings if stateful else {}):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
@@ -39,6 +35,7 @@ def replay(
     job: Callable[..., DataStreamWriter],
     root: str,
     batches: int = REPLAY_BATCHES,
+    stateful: bool = False,
 ) -> None:
     """Feed stored tables to a streaming job in slices of time, as when a new stream catches up.
 
@@ -66,4 +63,4 @@ def replay(
         if writer is None:
             streams = (spark.readStream.schema(table.schema).parquet(path) for (table, _), path in zip(tables, folders))
             writer = job(*streams)
-        run_available(spark, writer, f"{root}/checkpoint")
+        run_available(spark, writer, f"{root}/checkpoint", stateful)

@@ -57,7 +57,7 @@ def write_awkward_tables(folder, seed=7):
         feeds=FEEDS,
         mail_messages=mail,
         hosted_files=list(web.values()),
-        table_name_map=[{"source_name": "Cart_EMAIL", "mapped_name": "cart"}, {"source_name": "Cart_SMS", "mapped_name": "cart"}],
+        table_name_map=[{"source_name": name, "mapped_name": "report 5"} for name in ("Cart_EMAIL", "Cart_SMS")],
         **_ledgers(rng, web),
         loaded_orders=[_order(rng) for _ in range(150)] * 2,
         **_statistics(rng),

@@ -338,9 +338,7 @@ def column_profile(archive):
 
 
 def bundle_campaign_facts(archive):
-    def count(text):
-        return int(text.removesuffix(".0")) if re.fullmatch(r"-?\d{1,18}(\.0)?", text or "", re.ASCII) else None
-
+    count = files.whole_number
     volumes = {"email": "Total_Sent", "push": "All_Platform_Impressions", "sms": "Sent"}
     for member in Run(archive.bundles).kept:
         channel = next((name for name in volumes if member.source_name.endswith("_" + name.upper())), None)

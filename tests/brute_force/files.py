@@ -108,3 +108,7 @@ def strict_date(text, pattern=r"\d{4}-\d\d-\d\d", layout="%Y-%m-%d"):
         return datetime.strptime(text, layout).date() if re.fullmatch(pattern, text or "", re.ASCII) else None
     except ValueError:
         return None
+
+
+def whole_number(text):
+    return int(text.removesuffix(".0")) if re.fullmatch(r"-?\d{1,18}(\.0)?", text or "", re.ASCII) else None

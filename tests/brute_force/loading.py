@@ -102,6 +102,15 @@ def quarantine_failures(archive):
             yield match.feed.feed_id, match.message.message_id, -1, None, match.feed.destination, "bad_config"
 
 
+def failure_digest(archive):
+    received = {message.message_id: message.received_at for message in archive.messages}
+    diverted = [(*item.ids, None, item.table_name + "2024_01_10", o) for item, o in all_outcomes(archive) if o == "diverted"]
+    alerts = defaultdict(list)
+    for feed_id, message_id, _, _, table, reason in [*quarantine_failures(archive), *diverted]:
+        alerts[feed_id, table, reason].append((received[message_id], message_id))
+    return [(*key, len(cases), min(cases)[0], *max(cases)) for key, cases in alerts.items()]
+
+
 def run_due_feeds(archive):
     failures = Counter(row[0] for row in quarantine_failures(archive))
     written = [item for item, outcome in all_outcomes(archive) if outcome in WRITTEN]

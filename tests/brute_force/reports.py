@@ -4,6 +4,10 @@ import re
 from collections import Counter
 from decimal import Decimal
 from functools import partial
+from types import SimpleNamespace
+
+from tests.brute_force.files import strict_date, whole_number
+from tests.brute_force.loading import Run
 
 # Per channel: source column, total and cell prefix of each measure.
 MEASURES = {
@@ -23,9 +27,9 @@ MEASURES = {
 COSTS = {"email": Decimal("0.02"), "sms": Decimal("0.14")}
 
 
-def wide_reports(archive):
+def wide_reports(archive, stats=None):
     """Each publishable spec with its header and its sorted rows."""
-    stats = {channel: archive.table(f"{channel}_stats") for channel in MEASURES}
+    stats = stats or {channel: archive.table(f"{channel}_stats") for channel in MEASURES}
     for spec in archive.table("report_specs"):
         if spec.channel in MEASURES and spec.layout in ("cohort", "campaign"):
             yield spec, *_wide(spec, [row for row in stats[spec.channel] if row.journey == spec.journey])
@@ -79,8 +83,22 @@ cohort_push_report = partial(_cells, "cohort", "push")
 cohort_sms_report = partial(_cells, "cohort", "sms")
 
 
-def publish_reports(archive):
-    for spec, header, rows in wide_reports(archive):
+def mail_to_reports(archive):
+    specs = {spec.report_name: spec for spec in archive.table("report_specs")}
+    report_of = {row.source_name: specs.get(row.mapped_name) for row in archive.table("table_name_map")}
+    stats = {channel: [] for channel in MEASURES}
+    for member in Run(archive.bundles).kept:
+        if member.status == "ok" and member.feed.use_name_map and (spec := report_of.get(member.source_name)):
+            for cells in member.rows:
+                row = {name.lower().replace("goal_one", "goal_1"): cell for name, cell in zip(member.columns, cells)}
+                counts = {column: whole_number(row.get(column)) for column, _, _ in MEASURES[spec.channel]}
+                keys = {"report_date": strict_date(row.get("date")), "campaign_name": row.get("campaign_name")}
+                stats[spec.channel].append(SimpleNamespace(journey=spec.journey, **keys, **counts))
+    return publish_reports(archive, stats)
+
+
+def publish_reports(archive, stats=None):
+    for spec, header, rows in wide_reports(archive, stats):
         totals = {name: sum(row[header.index(name)] or 0 for row in rows) for name in header if name not in ("Date", "Week")}
         volume, *_, conversions = (total for _, total, _ in MEASURES[spec.channel])
         conversion_total = totals.get(conversions, totals.get("Total_Goal_1_Conversions"))

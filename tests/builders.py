@@ -29,11 +29,12 @@ ARROW_TYPES = {
 
 
 def write_tables(folder, **tables):
-    """Write every input table into a folder; those not given are empty."""
+    """Write every input table into a folder; those not given are empty, and those set to None absent."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in SCHEMAS.items():
         fields = [(column, ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(","))]
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(fields)), folder / f"{name}.parquet")
+        if (rows := tables.get(name, [])) is not None:
+            pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), folder / f"{name}.parquet")
     return str(folder)
 
 

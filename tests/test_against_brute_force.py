@@ -2,7 +2,7 @@
 
 import pytest
 
-from sortroom.plans import curation, ingestion, ledger, mail, payloads, quality, reports
+from sortroom.plans import bundles, curation, ingestion, ledger, mail, payloads, quality, reports
 from sortroom.streaming import ingestion as stream_ingestion
 from sortroom.streaming import monitors
 from tests.brute_force import analysis, loading
@@ -11,7 +11,7 @@ from tests.comparing import assert_rows
 
 PAIRS = {
     name: (job, getattr(plain, name))
-    for module in (mail, payloads, quality, ledger, curation, reports, ingestion, stream_ingestion, monitors)
+    for module in (mail, payloads, quality, ledger, curation, bundles, reports, ingestion, stream_ingestion, monitors)
     for name, job in vars(module).items()
     for plain in (analysis, loading, plain_reports)
     if getattr(job, "__module__", None) == module.__name__ and not name.startswith("_") and hasattr(plain, name)
@@ -23,4 +23,4 @@ def test_job_equals_brute_force(spark, data_dir, archive, name):
     job, plain = PAIRS[name]
     expected = list(plain(archive))
     assert expected, "the input gives this job nothing to do"
-    assert_rows(job(spark, data_dir).drop("error_text"), expected)
+    assert_rows(job(spark, data_dir).drop("error_text", "last_error_text"), expected)

@@ -72,7 +72,6 @@ def test_forecast_beats_the_recent_mean(spark, large):
     for journey, _, actual, forecast, _ in rows_of(models.forecast_daily_sends(spark, large.data_dir)):
         error += abs(actual - forecast)
         baseline += abs(actual - fmean(sends[journey, FORECAST_FROM - timedelta(days=n)] for n in range(1, 29)))
-    print("forecast error against baseline", error / baseline)
     assert error <= 0.8 * baseline
 
 
@@ -110,7 +109,6 @@ def test_predictions_beat_the_training_mean(spark, sample_dir, scale):
     mean = fmean(count for key, count in totals.items() if key[3] < DECEMBER.date() and count is not None)
     pairs = [row[4:] for row in rows_of(models.predict_conversions(spark, sample_dir(scale))) if row[4] is not None]
     error, baseline = fmean(abs(actual - guess) for actual, guess in pairs), fmean(abs(actual - mean) for actual, _ in pairs)
-    print("prediction error against baseline", error / baseline)
     assert error <= 0.6 * baseline
 
 
@@ -130,7 +128,6 @@ def test_feed_suggestions_cover_all_later_mail(spark, data_dir, archive):
     assert all(suggested in taught and 0 <= confidence <= 1 for _, _, suggested, confidence in result)
     if len(labels.keys() - later.keys()) >= 500:
         accuracy = fmean(matched == suggested for _, matched, suggested, _ in result if matched in taught)
-        print("feed suggestion accuracy", accuracy)
         assert accuracy >= 0.75
 
 
