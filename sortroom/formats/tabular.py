@@ -93,7 +93,9 @@ def _archive_tables(content: bytes, first_only: bool) -> Iterator[dict]:
         return {"member_format": "csv", "records": csv_records(data)}
 
     for member_no, entry in enumerate(entries):
-        member = {"member_no": member_no, "member_name": entry.filename, "member_bytes": min(entry.file_size, 2**63 - 1)}
+        # A forged size must still fit a bigint.
+        size = min(entry.file_size, 2**63 - 1)
+        member = {"member_no": member_no, "member_name": entry.filename, "member_bytes": size}
         yield {**member, "member_format": "unreadable", **_attempt(read, entry)}
 
 

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators.skew import with_group_values
+from sortroom.operators.skew import look_up, with_group_values
 from sortroom.storage import staged
 
 # Once contraction has left at most this many edges (8 MB), one task finishes them. That saves the
-# last rounds, each of which would cost a full set of shuffles for next to no data.
+# last passes, each of which would cost a full set of shuffles for next to no data.
 FINISH_EDGES = 500_000
 
 
@@ -35,20 +35,20 @@ def _component_labels(edges: DataFrame, finish_edges: int) -> DataFrame:
     """Label each node of the edges ``a``-``b`` with one node of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into the neighbour with the least hash. A round removes a
-    constant share of the nodes whatever the graph's shape, so the rounds are logarithmic.
+    analysis", 2020): every node merges into the neighbour with the least hash. A pass removes a
+    constant share of the nodes whatever the graph's shape, so few passes are needed.
     """
     merges = []
     while not merges or edges.count() > finish_edges:
         merged = staged(_least_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merged)
-        edges = staged(_contract(edges, merged), "edges")
+        edges = staged(_between_labels(edges, merged), "edges")
 
-    labels = edges.coalesce(1).mapInArrow(_label_remaining, "node bigint, label bigint")
+    labels = staged(edges.coalesce(1).mapInArrow(_label_remaining, "node bigint, label bigint"), "labels")
     for merged in reversed(merges):
-        later = labels.toDF("label", "final_label")
-        labels = merged.join(later, "label", "left").select("node", F.coalesce("final_label", "label").alias("label"))
-    return staged(labels, "labels")
+        followed = look_up(merged, labels.toDF("label", "final_label"), ["label"], spread_by=["node"])
+        labels = staged(followed.selectExpr("node", "coalesce(final_label, label) AS label"), "labels")
+    return labels
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -57,11 +57,12 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("least.node", "least.rank").alias("label"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    """Both sides of these joins are stored tables, so adaptive execution can split a hub's edges."""
+def _between_labels(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges that remain when every node is replaced by its label."""
     for end in "ab":
-        edges = edges.join(merged.toDF(end, f"new_{end}"), end)
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+        edges = look_up(edges, merged.toDF(end, f"new_{end}"), [end], spread_by=["a", "b"])
+    remaining = edges.where("new_a != new_b")
+    return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _label_remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,4 @@
-"""Open the discovered files and judge each against its feed."""
+"""Open the discovered files and check each against its feed."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def inspect_files(
     naming: Naming = Naming(),
     keep_rows: bool = True,
 ) -> DataFrame:
-    """Fetch and decode discovered files. Returns their blocks, each with a verdict.
+    """Fetch and decode discovered files. Returns their blocks, each with a status.
 
     An item is an attachment, a linked file or a bundle member; ``item_no`` tells the items of a
     message apart, and is -1 for a bundle that fails as a whole. Its ``status`` is the first that

@@ -42,7 +42,9 @@ def with_key_flags(files: DataFrame, ledger: DataFrame, second_key: bool = True,
     return flagged.withColumns({"has_key": F.col("has_key").isNotNull(), "has_other_key": has_other_key})
 
 
-def mark_known(files: DataFrame, ledger: DataFrame | None, second_key: bool = True, is_stored: bool = False) -> DataFrame:
+def mark_known(
+    files: DataFrame, ledger: DataFrame | None, second_key: bool = True, is_stored: bool = False
+) -> DataFrame:
     """Add ``is_known``: whether the file was loaded before, under either key."""
     if ledger is None:
         return files.withColumn("is_known", F.lit(False))
@@ -81,7 +83,10 @@ def merge_keys(ledger: DataFrame, keys: DataFrame) -> DataFrame:
 def reconcile(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Count each key in the mail and in the ledger. A link counts under the key it was recorded by."""
     mailed = with_key_flags(files, ledger).selectExpr(
-        "feed_id", "IF(has_other_key AND NOT has_key, other_key, file_key) AS file_key", "received_at", "true AS is_mail"
+        "feed_id",
+        "IF(has_other_key AND NOT has_key, other_key, file_key) AS file_key",
+        "received_at",
+        "true AS is_mail",
     )
     recorded = ledger.selectExpr("feed_id", "file_key", "false AS is_mail")
     counts = (

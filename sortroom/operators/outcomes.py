@@ -113,7 +113,8 @@ def _with_table_history(items: DataFrame, table: Sequence[str]) -> DataFrame:
             F.max("last").over(slots.rowsBetween(Window.unboundedPreceding, -1)).alias("_replace_before"),
         )
     )
-    earlier_in_slot = Window.partitionBy(*table, "_slot").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    slot = Window.partitionBy(*table, "_slot").orderBy(*LOAD_ORDER)
+    earlier_in_slot = slot.rowsBetween(Window.unboundedPreceding, -1)
     return slotted.join(summaries, [*table, "_slot"], "left").withColumn(
         "_replace_before", F.coalesce(F.max("_replace").over(earlier_in_slot), "_replace_before")
     )

@@ -13,7 +13,7 @@ from sortroom.operators.skew import with_group_values
 from sortroom.sources.web import Web
 
 BLOCK_CELLS = 20_000
-LEAST_LINKS_PER_TASK, MOST_LINKS_PER_TASK = 100, 2_000
+FEW_LINKS_PER_CORE = 2_000
 
 _TABLE_FIELDS = (
     "member_no int, member_name string, member_bytes bigint, member_format string,"
@@ -24,18 +24,17 @@ _TABLE_FIELDS = (
 def download(files: DataFrame, web: Web, link_count: int) -> DataFrame:
     """Add the ``content`` behind each row's ``url``. A link is requested once, however often used.
 
-    Spark sizes tasks by bytes and would give a few thousand small files to one core, so for a low
-    ``link_count`` the tasks are sized by files instead.
+    Spark sizes tasks by bytes and would leave a few thousand small files to one core, so for a low
+    ``link_count`` the answers are dealt out to all cores.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    is_few = link_count < cores * MOST_LINKS_PER_TASK
-    return with_group_values(
+    answered = with_group_values(
         files.drop("content"),
         ["url"],
         spread_by=["message_id"],
         extend=lambda requests: web.fetch(requests.where(F.col("url").isNotNull())),
-        tasks=min(cores, link_count // LEAST_LINKS_PER_TASK + 1) if is_few else None,
     )
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return answered.repartition(min(cores, link_count)) if 1 < link_count < cores * FEW_LINKS_PER_CORE else answered
 
 
 def decode(files: DataFrame, keep_rows: bool = True) -> DataFrame:

@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.functions.campaigns import cohort_day, cohort_week, is_cohort_name, spend
@@ -44,7 +45,7 @@ class Report:
         return self.layout == COHORT
 
     @property
-    def unit_cost(self):
+    def unit_cost(self) -> Decimal | None:
         return None if self.is_cohort else self.channel.unit_cost
 
     @property
@@ -78,9 +79,8 @@ class BuiltReports:
 
     def long(self) -> DataFrame:
         """All reports with one row per cell or total; ``column_no`` counts from the Date column."""
-        return self.rows.join(broadcast_if_small(self.layouts()), "report_name").selectExpr(
-            "*", "posexplode(amounts) AS (index, amount)"
-        ).selectExpr(
+        rows = self.rows.join(broadcast_if_small(self.layouts()), "report_name")
+        return rows.selectExpr("*", "posexplode(amounts) AS (index, amount)").selectExpr(
             "report_name",
             "report_date",
             "week",
@@ -102,7 +102,7 @@ class BuiltReports:
         )
 
     def layouts(self) -> DataFrame:
-        return _layouts(self.rows, self.reports)
+        return _layouts(self.rows.sparkSession, self.reports)
 
 
 def wide_report(stats: DataFrame, channel: Channel, layout: str) -> DataFrame:
@@ -133,7 +133,7 @@ def build_reports(stats: Mapping[Channel, DataFrame], reports: Sequence[Report])
     rows = (
         cells.groupBy("report_name", "report_date", "week")
         .agg(F.map_from_entries(F.collect_list(F.struct("label", "sums"))).alias("by_label"))
-        .join(broadcast_if_small(_layouts(cells, reports)), "report_name")
+        .join(broadcast_if_small(_layouts(cells.sparkSession, reports)), "report_name")
         .withColumn("lined_up", F.expr("transform(labels, label -> try_element_at(by_label, label))"))
         .withColumn("blocks", F.expr(blocks))
         .withColumn("amounts", F.expr(with_totals))
@@ -159,7 +159,7 @@ def _cells(channel: Channel, stats: DataFrame, reports: Sequence[Report]) -> Dat
     )
     name, is_cohort = F.col("campaign_name"), F.col("is_cohort")
     return (
-        totals.join(broadcast_if_small(_layouts(stats, own)), "journey")
+        totals.join(broadcast_if_small(_layouts(stats.sparkSession, own)), "journey")
         .where(~is_cohort | is_cohort_name(name))
         .groupBy(
             "report_name",
@@ -171,7 +171,7 @@ def _cells(channel: Channel, stats: DataFrame, reports: Sequence[Report]) -> Dat
     )
 
 
-def _layouts(beside: DataFrame, reports: Sequence[Report]) -> DataFrame:
+def _layouts(spark: SparkSession, reports: Sequence[Report]) -> DataFrame:
     fields = {
         "report_name": "string",
         "journey": "string",
@@ -188,4 +188,4 @@ def _layouts(beside: DataFrame, reports: Sequence[Report]) -> DataFrame:
         for report in reports
     )
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    return local_frame(beside.sparkSession, rows, f"{schema}, measure_count int")
+    return local_frame(spark, rows, f"{schema}, measure_count int")

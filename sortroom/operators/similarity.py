@@ -81,7 +81,9 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, copies: DataFrame, scope: str) -> DataFrame:
     """Expand pairs of sets to their owners in tiles, so that no task writes all of a large pair."""
     blocks = copies.selectExpr("set_id", f"ceil(copies / {BLOCK_ROWS}) AS blocks")
-    members = owners.join(blocks, "set_id").selectExpr(scope, "set_id", "pmod(xxhash64(owner), blocks) AS block", "owner")
+    members = owners.join(blocks, "set_id").selectExpr(
+        scope, "set_id", "pmod(xxhash64(owner), blocks) AS block", "owner"
+    )
     bundles = staged(members.groupBy(scope, "set_id", "block").agg(F.collect_list("owner").alias("owners")), "owners")
     tiles = set_pairs.join(bundles.selectExpr("set_id AS set_a", scope, "owners AS owners_a"), "set_a").join(
         bundles.selectExpr("set_id AS set_b", "owners AS owners_b"), "set_b"

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortroom.operators.sizing import fits_broadcast
 from sortroom.storage import staged
 
 SALTS = 1024
@@ -31,23 +32,19 @@ def with_group_values(
     *aggregates: Column,
     spread_by: Sequence[str],
     extend: Callable[[DataFrame], DataFrame] | None = None,
-    tasks: int | None = None,
 ) -> DataFrame:
     """Add to every row the values of its group; null for a row with a null key.
 
     The values are ``aggregates``, and whatever ``extend`` joins to the frame of one row per group.
     Rows are salted by ``spread_by``, and a group's values are copied only to the salts that its
     rows use. So a hot group is spread over many tasks, and a group of one costs one copy.
-    ``rows`` is read twice, so it should be a stored table. ``tasks`` fixes the number of partitions
-    of the result, which is otherwise left to adaptive execution.
+    ``rows`` is read twice, so it should be a stored table.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     groups = aggregate_by(salted, keys, F.collect_set("_salt").alias("_salt"), *aggregates)
     if extend:
         groups = extend(groups)
     copies = groups.withColumn("_salt", F.explode("_salt"))
-    if tasks:
-        salted = salted.repartition(tasks, "_salt", *keys)
     return salted.join(copies, ["_salt", *keys], "left").drop("_salt")
 
 
@@ -56,6 +53,13 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread
     return with_group_values(rows, keys, spread_by=spread_by, extend=lambda groups: groups.join(table, list(keys)))
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Left-join a stored table with one row per key: by broadcast while it is small, else with salt."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_lookup(rows, table, keys, spread_by)
+
+
 def in_sequence(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:

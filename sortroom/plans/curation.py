@@ -60,15 +60,18 @@ def upsert_orders(
     has_id = F.col("order_id").isNotNull()
 
     loaded = read_table(spark, data_dir, "loaded_orders").replace(MISSING_TEXT, None)
-    first_load = newest_per_key(loaded.where(has_id), table.keys, precedence).withColumn("merge_action", F.lit("unchanged"))
+    first_load = newest_per_key(loaded.where(has_id), table.keys, precedence)
+    create = partial(table.create, first_load.withColumn("merge_action", F.lit("unchanged")))
 
     def read_mailed() -> DataFrame:
         rows = conformed_rows(inspect_archive(spark, data_dir, web, destination))
-        return staged(rows.select(*(cell(name).alias(name) for name in ("order_id", *ORDER_FIELDS)), STAMP_COLUMN), "orders")
+        values = (cell(name).alias(name) for name in ("order_id", *ORDER_FIELDS))
+        return staged(rows.select(*values, STAMP_COLUMN), "orders")
 
-    mailed, _ = run_together(spark, [read_mailed, partial(table.create, first_load)])
+    mailed, _ = run_together(spark, [read_mailed, create])
     merge = partial(table.merge, mailed.where(has_id), partial(keep_newest, keys=table.keys, precedence=precedence))
-    run_together(spark, [merge, partial(write_table, loaded.unionByName(mailed).where(~has_id), f"{root}/unkeyed_orders")])
+    set_aside = partial(write_table, loaded.unionByName(mailed).where(~has_id), f"{root}/unkeyed_orders")
+    run_together(spark, [merge, set_aside])
     return table.read()
 
 

@@ -62,7 +62,9 @@ def match_feeds(spark: SparkSession, data_dir: str, clock: RunClock = DEFAULT_CL
     """Search all mailboxes for all feeds, and mark the matches that a run at this clock would see."""
     feeds = read_feeds(spark, data_dir, clock)
     matches = match_mail(read_mail(spark, data_dir), feeds, "is_due", "cursor_date", sent_time=False)
-    since_cursor = F.col("cursor_date").isNull() | (F.col("cursor_date") <= local_date(F.col("received_at"), clock.zone))
+    since_cursor = F.col("cursor_date").isNull() | (
+        F.col("cursor_date") <= local_date(F.col("received_at"), clock.zone)
+    )
     return matches.select("feed_id", "message_id", "received_at", (F.col("is_due") & since_cursor).alias("in_run"))
 
 
@@ -93,10 +95,10 @@ def drive_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group messages with their replies and redeliveries. A thread is named by its smallest id."""
     messages = with_headers(read_mail(spark, data_dir), "header_id", "reply_to_id").select(
-        "message_id", "received_at", F.array("header_id", "reply_to_id").alias("references")
+        "message_id", "received_at", F.array("header_id", "reply_to_id").alias("header_ids")
     )
     threads = with_group_values(
-        linked_groups(staged(messages, "references"), "message_id", "references"),
+        linked_groups(staged(messages, "threads"), "message_id", "header_ids"),
         ["group_id"],
         F.min("message_id").alias("thread_id"),
         F.count("*").alias("thread_size"),

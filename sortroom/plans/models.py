@@ -10,11 +10,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sortroom.functions.links import link_tokens
 from sortroom.functions.text import ratio
 from sortroom.operators.matching import match_mail
 from sortroom.operators.messages import with_parts
 from sortroom.operators.renames import suggest_renames
-from sortroom.operators.sizing import MAX_CONFIG_ROWS, broadcast_if_small, collect_bounded
+from sortroom.operators.sizing import broadcast_if_small, collect_bounded
 from sortroom.plans.campaigns import VARIANT_DAY_KEYS
 from sortroom.plans.quality import inspect_archive
 from sortroom.sources.feeds import read_feeds
@@ -28,6 +29,9 @@ SEASON_WEEKS = 12
 LEVEL_DECAY_PER_DAY = 0.85
 PRIOR_CLICKS = 20
 WORD_BUCKETS = 1 << 14
+MAX_LABELS = 2_000
+# How often a word counts. File names and links say more about a report than the prose around them.
+WORD_WEIGHTS = {"body": 1, "links": 3, "files": 6}
 
 
 def forecast_daily_sends(
@@ -48,7 +52,9 @@ def forecast_daily_sends(
         .groupBy("journey")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "sent"))).alias("sends"), F.min("day").alias("since"))
         .where("since < 0")
-        .selectExpr("journey", "sends", f"explode(sequence(greatest(since, {-history_days}), {horizon_days - 1})) AS day")
+        .selectExpr(
+            "journey", "sends", f"explode(sequence(greatest(since, {-history_days}), {horizon_days - 1})) AS day"
+        )
         .selectExpr("journey", "day", "coalesce(try_element_at(sends, day), 0) AS actual_sent")
     )
 
@@ -104,7 +110,9 @@ def predict_conversions(spark: SparkSession, data_dir: str, first_day: date = da
         .join(broadcast_if_small(campaigns), campaign, "left")
     )
     rate = F.coalesce(shrunk(F.col("journey_rate")), "journey_rate", overall)
-    return scored.select(*VARIANT_DAY_KEYS, "actual_conversions", (F.col("new_clicks") * rate).alias("predicted_conversions"))
+    return scored.select(
+        *VARIANT_DAY_KEYS, "actual_conversions", (F.col("new_clicks") * rate).alias("predicted_conversions")
+    )
 
 
 def suggest_feed_for_mail(
@@ -118,34 +126,42 @@ def suggest_feed_for_mail(
     mail = read_mail(spark, data_dir)
     matches = match_mail(mail, read_feeds(spark, data_dir), sent_time=False)
     feeds_of_mail = matches.groupBy("message_id").agg(F.min("feed_id").alias("matched_feed_id"))
-    parts = with_parts(mail.drop("mailbox"), content=False)
-    words = parts.select("message_id", (F.col("received_at") < F.lit(since)).alias("is_past"), _words().alias("words"))
+    is_past = (F.col("received_at") < F.lit(since)).alias("is_past")
+    words = with_parts(mail.drop("mailbox"), content=False).select("message_id", is_past, *_words())
     messages = staged(words.join(feeds_of_mail, "message_id", "left"), "words")
 
+    repeated = (F.flatten(F.array_repeat(source, weight)) for source, weight in WORD_WEIGHTS.items())
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    messages = hashing.transform(messages.withColumn("words", F.concat(*repeated)))
     training, recent = messages.where("is_past AND matched_feed_id IS NOT NULL"), messages.where("NOT is_past")
-    known = collect_bounded(training.select("matched_feed_id").distinct(), MAX_CONFIG_ROWS, "feeds to tell apart")
+    known = collect_bounded(training.select("matched_feed_id").distinct(), MAX_LABELS, "feeds to tell apart")
     if not known:
-        return recent.selectExpr("message_id", "matched_feed_id", "bigint(NULL) AS suggested_feed_id", "0D AS confidence")
+        return recent.selectExpr("message_id", "matched_feed_id", "bigint(NULL) suggested_feed_id", "0D confidence")
+
     labels = F.lit(sorted(row.matched_feed_id for row in known)).cast("array<bigint>")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True)
-    labelled = training.withColumn("label", F.array_position(labels, F.col("matched_feed_id")) - 1)
-    model = NaiveBayes(smoothing=0.01).fit(hashing.transform(labelled))
-    return model.transform(hashing.transform(recent)).select(
+    label = F.array_position(labels, F.col("matched_feed_id")) - 1
+    model = NaiveBayes(smoothing=0.01).fit(training.withColumn("label", label))
+    # Scores are scaled back, so that a word counted several times is not taken for several clues.
+    odds = f"exp((score - scores[int(prediction)]) / {max(WORD_WEIGHTS.values())})"
+    scored = model.transform(recent).withColumn("scores", vector_to_array(F.col("rawPrediction")))
+    return scored.select(
         "message_id",
         "matched_feed_id",
         labels[F.col("prediction").cast("int")].alias("suggested_feed_id"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        F.expr(f"1 / aggregate(scores, 0D, (total, score) -> total + {odds}) AS confidence"),
     )
 
 
-def _words() -> Column:
-    """The distinct words of a message's ``parts``; those of file names are marked as such."""
-    in_field = {
-        field: F.regexp_extract_all(F.lower(F.array_join(f"parts.{field}", " ")), F.lit(r"\p{L}{3,}"), 0)
-        for field in ("body_text", "file_name")
-    }
-    marked = F.transform(in_field["file_name"], lambda word: F.concat(F.lit("file:"), word))
-    return F.array_union(in_field["body_text"], marked)
+def _words() -> list[Column]:
+    """The distinct words in each of the ``WORD_WEIGHTS`` sources of ``parts``, marked by source."""
+    body = F.array_join("parts.body_text", " ")
+    texts = {"body": body, "links": F.array_join(link_tokens(body), " "), "files": F.array_join("parts.file_name", " ")}
+
+    def words(source: str) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(F.lower(texts[source]), F.lit(r"\p{L}{3,}"), 0))
+        return F.transform(found, lambda word: F.concat(F.lit(f"{source}:"), word)).alias(source)
+
+    return [words(source) for source in WORD_WEIGHTS]
 
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str, web: Web | None = None) -> DataFrame:

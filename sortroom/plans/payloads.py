@@ -31,7 +31,9 @@ def fetch_links(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     uses = files.where(F.col("url").isNotNull()).groupBy("url").agg(F.count("*").alias("use_count"))
     requests = staged(uses, "requests")
     answers = (web or stored_web(spark, data_dir)).fetch(requests.select("url"))
-    described = answers.withColumns({"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)})
+    described = answers.withColumns(
+        {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
+    )
     stored = write_table(described, f"{output_folder(spark, output_dir, 'links')}/downloads")
     return requests.join(stored, "url", "left").select(
         "url", "use_count", "http_status", F.col("sha256").isNotNull().alias("fetched"), "size_bytes", "sha256"

@@ -73,9 +73,9 @@ def header_versions(spark: SparkSession, data_dir: str, web: Web | None = None)
         F.min(F.struct(*ARRIVAL_ORDER)).alias("first_file"),
         F.max("received_at").alias("last_seen"),
     )
-    return versions.select(
+    return in_sequence(versions, ["feed_id"], ["first_file"]).select(
         "feed_id",
-        F.row_number().over(Window.partitionBy("feed_id").orderBy("first_file")).alias("version_no"),
+        F.col("position").cast("int").alias("version_no"),
         "header",
         "file_count",
         F.col("first_file.received_at").alias("first_seen"),
@@ -124,7 +124,9 @@ def file_volume_anomalies(
     """
     sender = ["feed_id", "sender_address"]
     readable = inspect_archive(spark, data_dir, web, keep_rows=False).where("status = 'ok'")
-    files = staged(readable.select(*FILE_ID, bare_address(F.col("sender")).alias("sender_address"), "row_count"), "volumes")
+    files = staged(
+        readable.select(*FILE_ID, bare_address(F.col("sender")).alias("sender_address"), "row_count"), "volumes"
+    )
     distance = F.abs(F.col("row_count") - F.col("median_rows"))
 
     def median(value: Column) -> Column:
@@ -137,9 +139,9 @@ def file_volume_anomalies(
         .groupBy(*sender, "median_rows")
         .agg(median(distance).alias("median_deviation"), F.sum("count").alias("files"))
     )
-    judged = salted_lookup(files, norms, sender, spread_by=["message_id"])
+    compared = salted_lookup(files, norms, sender, spread_by=["message_id"])
     is_anomaly = distance > deviations * F.greatest("median_deviation", F.lit(1.0))
-    return judged.where(F.col("files") >= least_files).select(
+    return compared.where(F.col("files") >= least_files).select(
         *FILE_ID, "sender_address", "row_count", "median_rows", "median_deviation", is_anomaly.alias("is_anomaly")
     )
 
@@ -183,7 +185,11 @@ def file_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         spread_by=["message_id"],
     )
     return compared.where("differing != first.differing").selectExpr(
-        *FILE_ID, "conflict_kind", "file_key", "first.message_id AS first_message_id", "first.file_key AS first_file_key"
+        *FILE_ID,
+        "conflict_kind",
+        "file_key",
+        "first.message_id AS first_message_id",
+        "first.file_key AS first_file_key",
     )
 
 

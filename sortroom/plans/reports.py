@@ -104,7 +104,8 @@ def cohort_fixed_day_pivot(spark: SparkSession, data_dir: str, days: Sequence[st
     totals = stats.groupBy("journey", "report_date", "campaign_name").agg(F.sum("sent").alias("sent"))
     day = F.when(F.col("day").isin(list(days)), F.col("day")).otherwise("other")
     cohorts = totals.select("*", cohort_parts(F.col("campaign_name"))).withColumn("day", day)
-    wide = with_row_total(fill_zero(pivot_sum(cohorts, keys, "day", "sent", [*days, "other"]), keys), keys, "total_sent")
+    cells = fill_zero(pivot_sum(cohorts, keys, "day", "sent", [*days, "other"]), keys)
+    wide = with_row_total(cells, keys, "total_sent")
     return wide.toDF(*distinct_names(column.lower() for column in wide.columns))
 
 

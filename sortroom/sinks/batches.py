@@ -101,7 +101,7 @@ class Batch:
             F.bool_or(F.col("if_exists") == "replace").alias("replaces"),
             F.sum("row_count").alias("row_count"),
         )
-        headers, before, blocks = run_together(
+        headers, tables, blocks = run_together(
             self.warehouse.spark,
             [
                 lambda: collect_bounded(headers, MAX_TABLES, "distinct table headers in one batch"),
@@ -110,15 +110,13 @@ class Batch:
             ],
         )
 
-        discarded = {header.target_table for header in headers if header.replaces} | set(self.rebuilt_tables)
-        tables = {name: table for name, table in before.items() if name not in discarded}
-        deliveries: dict[str, Delivery] = {}
+        replaced = {header.target_table for header in headers if header.replaces} | set(self.rebuilt_tables)
+        deliveries = {name: Delivery(Table(name, (), self.number), replaces=True) for name in replaced & tables.keys()}
         for header in sorted(headers, key=lambda header: header.first_load):
             name = header.target_table
             delivery = deliveries.setdefault(name, Delivery(tables.get(name, Table(name, (), self.number))))
             delivery.add(header.table_name, header.columns, header.row_count)
 
-        destinations.clear(discarded & before.keys())
         targets = held.select(*ITEM_ID, "table_name", "target_table")
         destinations.write(blocks.join(targets, [*ITEM_ID, "table_name"]), deliveries.values(), self.number)
         for name, delivery in deliveries.items():
@@ -126,7 +124,8 @@ class Batch:
             logger.info("batch %d wrote %d rows to %s", self.number, delivery.row_count, name)
             for origin in delivery.routed_as - {name}:
                 logger.info("members with columns that %s lacks were diverted to %s", origin, name)
-        return list(tables.values())
+        # A rebuilt table that no file filled has no columns left, and counts as absent.
+        return [table for table in tables.values() if table.columns]
 
 
 def finish_open_batch(warehouse: Warehouse) -> int:

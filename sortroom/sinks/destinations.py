@@ -45,9 +45,13 @@ class Table:
 
 @dataclass
 class Delivery:
-    """What one batch adds to a table. Diverted members were ``routed_as`` another table's."""
+    """What one batch writes to a table, and whether that ``replaces`` rows of earlier batches.
+
+    ``routed_as`` names the tables that the items were first bound for, which differ if diverted.
+    """
 
     table: Table
+    replaces: bool = False
     row_count: int = 0
     routed_as: set[str] = field(default_factory=set)
 
@@ -117,33 +121,25 @@ class Destinations:
             )
         )
 
-    def clear(self, table_names: Iterable[str]) -> None:
-        """Overwrite tables with nothing, as the first half of the write mode replace."""
-        nothing = local_frame(self.spark, [], f"{_file_schema([])}, load_batch bigint")
-
-        def overwrite(table_name: str) -> None:
-            writer = nothing.write.partitionBy("load_batch").option("partitionOverwriteMode", "static")
-            writer.parquet(self.table_path(table_name), mode="overwrite")
-
-        run_together(self.spark, [partial(overwrite, name) for name in table_names])
-
     def write(self, blocks: DataFrame, deliveries: Collection[Delivery], batch: int) -> None:
         """Write one batch of decoded blocks to their ``target_table``. Doing so again changes nothing.
 
         Cells are aligned to their table's columns by name. Tables with the same columns share one
-        job, which reads only the blocks routed to them. A table that receives no rows gets a file
-        that only holds its schema.
+        job, which reads only the blocks routed to them; a table that is replaced has its own. A
+        table that receives no rows gets a file that only holds its schema.
         """
         alike = defaultdict(list)
         for delivery in deliveries:
-            if delivery.row_count:
-                alike[delivery.table.columns].append(delivery)
+            if delivery.row_count or delivery.replaces:
+                alike[delivery.table.table_name if delivery.replaces else delivery.table.columns].append(delivery)
         targets = (
             {"target_table": table.table_name, "load_table": table.folder, "wanted": table.columns, "job": job}
             for job, group in enumerate(alike.values())
             for table in (delivery.table for delivery in group)
         )
-        layouts = local_frame(self.spark, targets, "target_table string, load_table string, wanted array<string>, job int")
+        layouts = local_frame(
+            self.spark, targets, "target_table string, load_table string, wanted array<string>, job int"
+        )
         aligned = blocks.join(broadcast_if_small(layouts), "target_table").selectExpr(
             "*", "transform(wanted, name -> get(positions, int(array_position(columns, name)) - 1)) AS picks"
         )
@@ -151,8 +147,13 @@ class Destinations:
         def write_rows(job: int, group: Sequence[Delivery]) -> None:
             routed_as = sorted({name for delivery in group for name in delivery.routed_as})
             own = aligned.where(f"job = {job}").where(F.col("table_name").isin(routed_as))
-            writer = _table_rows(own, group[0].table, batch).write.partitionBy("load_table", "load_batch")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+            rows = _table_rows(own, group[0].table, batch)
+            if group[0].replaces:
+                writer = rows.drop("load_table").write.option("partitionOverwriteMode", "static")
+                writer.parquet(self.table_path(group[0].table.table_name), "overwrite", ["load_batch"])
+            else:
+                writer = rows.write.option("partitionOverwriteMode", "dynamic")
+                writer.parquet(self.path, "overwrite", ["load_table", "load_batch"])
 
         def write_schema(table: Table) -> None:
             nothing = local_frame(self.spark, [], _file_schema(table.stored_columns))

@@ -65,10 +65,13 @@ class KeyedTable:
 
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, part string"
-        return self.spark.read.schema(schema).parquet(self.path) if self.exists() else local_frame(self.spark, [], schema)
+        if not self.exists():
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _write(self, rows: DataFrame) -> None:
         # The rebalance splits a hot partition over tasks, and packs small ones into one file each.
         columns = StructType.fromDDL(self.schema).names
         placed = rows.selectExpr(*columns, f"string({self.partition}) AS part").hint("rebalance", "part")
-        placed.write.partitionBy("part").option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        writer = placed.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")

@@ -35,11 +35,8 @@ class BatchTable:
 
     def write(self, frame: DataFrame, batch: int) -> None:
         """Store the table's columns of a frame; those that the frame lacks are null."""
-        present = set(frame.columns)
-        columns = [
-            f"CAST({field.name if field.name in present else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(self.schema)
-        ]
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+        columns = (f"CAST({name if name in frame.columns else 'NULL'} AS {types[name]}) AS {name}" for name in types)
         writer = frame.selectExpr(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(batch), mode="overwrite")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sortroom.functions.text import MISSING_TEXT
 from sortroom.operators.payloads import decode, records_of
@@ -43,7 +42,6 @@ def read_tabs(spark: SparkSession, root: str, folders: Mapping[str, str]) -> Dat
     files = reader.load([f"{root}/{folder}" for folder in folders.values()]).selectExpr(
         "substring_index(substring_index(path, '/', -3), '/', 2) AS folder", "content", "'csv' AS file_format"
     )
-    lines = records_of(decode(files), with_header=True)
-    return lines.join(broadcast_if_small(local_frame(spark, names, "report_name string, folder string")), "folder").select(
-        "report_name", F.col("row_no").alias("line_no"), F.expr("transform(cells, cell -> coalesce(cell, '')) AS cells")
-    )
+    reports = broadcast_if_small(local_frame(spark, names, "report_name string, folder string"))
+    lines = records_of(decode(files), with_header=True).join(reports, "folder")
+    return lines.selectExpr("report_name", "row_no AS line_no", "transform(cells, cell -> coalesce(cell, '')) AS cells")

@@ -66,7 +66,8 @@ def watch_mail(
 
     writer, checkpoint = ingest_stream(stream_mail(spark, data_dir), make_loader), f"{warehouse.root}/checkpoint"
     if every_seconds:
-        writer.trigger(processingTime=f"{every_seconds} seconds").start(checkpointLocation=checkpoint).awaitTermination()
+        query = writer.trigger(processingTime=f"{every_seconds} seconds").start(checkpointLocation=checkpoint)
+        query.awaitTermination()
     else:
         run_available(spark, writer, checkpoint)
     return warehouse.audit.read().groupBy("feed_id", "destination", "outcome").agg(
@@ -75,7 +76,13 @@ def watch_mail(
 
 
 def _replay_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None, clock: RunClock, web: Web | None, kind: str, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    clock: RunClock,
+    web: Web | None,
+    kind: str,
+    batches: int,
 ) -> Loader:
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     loader = build_loader(data_dir, warehouse, read_feeds(spark, data_dir, clock).of_kind(kind), web)

@@ -113,7 +113,12 @@ def keep_load_latencies(
         .dropna()
         .withWatermark("loaded_at", disorder)
         .dropDuplicates()
-        .selectExpr("feed_id AS entry_feed", "file_key AS entry_key", "loaded_at", f"explode(sequence(0, {salts - 1})) AS entry_salt")
+        .selectExpr(
+            "feed_id AS entry_feed",
+            "file_key AS entry_key",
+            "loaded_at",
+            f"explode(sequence(0, {salts - 1})) AS entry_salt",
+        )
     )
     is_its_entry = F.expr(
         "feed_id = entry_feed AND file_key = entry_key AND salt = entry_salt"

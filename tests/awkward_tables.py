@@ -36,10 +36,29 @@ FEEDS = [
 ]
 DAYS = [datetime(2023, 10, 28, tzinfo=UTC) + timedelta(days=n) for n in (0, 1, 3, 4, 20, 40, 69, 70, 72, 73)]
 TIMES = [timedelta(hours=18, minutes=30, seconds=n) for n in (-1, 0, 0.5, 20, 4000)]
+DELAYS = [timedelta(seconds=n) for n in (0, 0, -5, 3600, 3601, 200_000)]
+ZONES = [timezone(timedelta(minutes=n)) for n in (0, 0, 330, -210)]
 CORRUPT = [b"", b'Id,Total\n1,"open', "Id,Total\n1,2".encode("utf-16"), b"Id\n1,2", b"PK\x03\x04cut off"]
 CAMPAIGNS = [
-    *(None, "", "A: Week 1 & Day 2", "A: Week 1 & Day 10", "B:Week 1&day 2", "a & b:&", "A: W 2 & Day 1-b", "A: W 2 &Day 1_b"),
-    *("A:W:1&2", "A:W1&2&3", 'Say "hi", v2.1 🎁', "two\nlines", "ｚ:Week 1234567890&Day 1", "a: week 1 & day 2", "back`tick\\"),
+    *(
+        None,
+        "",
+        "A: Week 1 & Day 2",
+        "A: Week 1 & Day 10",
+        "B:Week 1&day 2",
+        "a & b:&",
+        "A: W 2 & Day 1-b",
+        "A: W 2 &Day 1_b",
+    ),
+    *(
+        "A:W:1&2",
+        "A:W1&2&3",
+        'Say "hi", v2.1 🎁',
+        "two\nlines",
+        "ｚ:Week 1234567890&Day 1",
+        "a: week 1 & day 2",
+        "back`tick\\",
+    ),
 ]
 
 
@@ -65,10 +84,12 @@ def write_awkward_tables(folder, seed=7):
 
 
 def _headers(rng, received_at):
-    sent = received_at - timedelta(seconds=rng.choice([0, 0, -5, 3600, 3601, 200_000]))
-    zone = timezone(timedelta(minutes=rng.choice([0, 0, 330, -210])))
+    sent = received_at - rng.choice(DELAYS)
+    zone = rng.choice(ZONES)
     return {
-        "From": rng.choice(["a@shop.example", '"Shop, B" <B@Shop.example>', "Çà <a@shop.example>", "x@else.example", None]),
+        "From": rng.choice(
+            ["a@shop.example", '"Shop, B" <B@Shop.example>', "Çà <a@shop.example>", "x@else.example", None]
+        ),
         "Subject": rng.choice(["Alpha report", "alpha", "Re: beta", "gamma"]),
         "Date": format_datetime(sent.astimezone(zone)) if rng.random() < 0.93 else None,
         "Message_ID": rng.choice([f"<{rng.randrange(400)}@shop.example>"] * 5 + [None]),
@@ -97,7 +118,9 @@ def _attachments(rng, _):
 
 def _host(rng, web, url, payload, media_type):
     if rng.random() < 0.93:
-        web.setdefault(url, hosted(url, rng.choice([payload] * 20 + [None]), rng.choice([200] * 12 + [403]), media_type))
+        web.setdefault(
+            url, hosted(url, rng.choice([payload] * 20 + [None]), rng.choice([200] * 12 + [403]), media_type)
+        )
 
 
 def _link(rng, web):
@@ -105,7 +128,9 @@ def _link(rng, web):
     _host(rng, web, url, _payload(rng), "text/csv")
     _host(rng, web, f"{url}&as=xlsx", _payload(rng, workbook_bytes), "application/x.spreadsheetml.sheet")
     text = rng.choice([f"Get <{url}> now", url, url, "none", f"http://help.example/ {url}"])
-    return {"text": text, "html": rng.choice([f'<a href="http://help.example/">x</a> <a href="{url}">y</a>', url, None])}
+    return {
+        "text": text, "html": rng.choice([f'<a href="http://help.example/">x</a> <a href="{url}">y</a>', url, None])
+    }
 
 
 def _bundle(rng, web):
@@ -114,22 +139,31 @@ def _bundle(rng, web):
         extras = [[], [], ["Clicks"], ["clicks"], ["Message Body", "30 Day (₹)"], ["sent"], ["%"], ["load table"]]
         header = rng.choice([[], [""], ["Unnamed: 0"]]) + base[: rng.choice([3, 5, 5])] + rng.choice(extras)
         values = {"Date": ["2024-01-05", "2024-01-06", "2024-1-6"], "Campaign Name": ["A", "a", ""]}
-        rows = [[rng.choice(values.get(name, ["120.0", "-75", "nan", ""])) for name in header] for _ in range(rng.randrange(4))]
+        rows = [
+            [rng.choice(values.get(name, ["120.0", "-75", "nan", ""])) for name in header]
+            for _ in range(rng.randrange(4))
+        ]
         return rng.choice([csv_bytes(header, *rows)] * 5 + [workbook_bytes(header, *rows), CORRUPT[1]])
 
     paths = ["x/", "x/Cart_-_EMAIL_1.csv", "Cart_SMS_1.v2_b.csv", "v1.0/Win_PUSH_2", "summary.csv", "é =%_SMS_1.csv"]
     url = f"https://dl.example/{rng.randrange(3)}/file/{rng.randrange(40)}.zip"
     members = [(path, b"" if path == "x/" else member()) for path in rng.sample(paths, rng.randrange(6))]
     _host(rng, web, url, rng.choice([zip_bytes(*members)] * 12 + [CORRUPT[-1]]), "application/zip")
-    return {"html": rng.choice([f"Your profile: Nightly <br>{url}<br> ok"] * 8 + ["Nightly, no link", f"Weekly {url} x"])}
+    return {
+        "html": rng.choice([f"Your profile: Nightly <br>{url}<br> ok"] * 8 + ["Nightly, no link", f"Weekly {url} x"])
+    }
 
 
 def _ledgers(rng, web):
     link_keys = [url.rpartition("/")[2] for url in web if not url.endswith("xlsx")]
+    sent_times = [day + time - delay for day in DAYS[::2] for time in TIMES for delay in DELAYS[1:]]
     entries = [
-        *((rng.randrange(1, 9), rng.choice([f"sales_{rng.randrange(9)}.csv", "sales_1.csv ", None])) for _ in range(40)),
+        *(
+            (rng.randrange(1, 9), rng.choice([f"sales_{rng.randrange(9)}.csv", "sales_1.csv ", None]))
+            for _ in range(40)
+        ),
         *((rng.choice([11, 12, 12, 16, 17, 99]), key) for key in rng.sample(link_keys, 40)),
-        *((12, f"sales{day + time}") for day in DAYS[2:] for time in TIMES),
+        *((12, f"sales{sent.astimezone(zone)}") for sent in sent_times for zone in ZONES[1:]),
         *((12, f"sales.csv?day={day}") for day in range(10)),
     ]
     times = [None, *(day + TIMES[1] + timedelta(hours=hours) for day in DAYS for hours in (0, 96))]
@@ -147,7 +181,9 @@ def _order(rng):
         "order_id": ["1", "2", "007", "7", "old", "nan", "", None],
         "customer_ref": ["GUEST", "nan", None],
         "status": ["new", "New", ""],
-        "total": ["48.0", "1,204.505", "-0.005", "0.004999", "1e3", " 1", "1.", "9" * 16 + ".995", "0" * 50 + "1." + "4" * 50],
+        "total": [
+            "48.0", "1,204.505", "-0.005", "0.004999", "1e3", " 1", "1.", "9" * 16 + ".995", "0" * 50 + "1." + "4" * 50
+        ],
         "order_date": ["2024-01-05", "05/01/2024", "31/02/2024", "2024-1-5", "2024-01-05\n", "nan"],
         "priority": ["low", None],
         "updated_datetime": [DAYS[0], DAYS[-1] + timedelta(days=rng.choice([0, 0, 0, 0, 9]))],
@@ -162,7 +198,9 @@ def _statistics(rng):
                 "campaign_name": rng.choice(CAMPAIGNS),
                 "journey": rng.choice(["base", "all", "a/b"]),
                 "variant_id": rng.choice([1, 2, None]),
-                "report_date": rng.choice([None, *(date(2023, 11, 25) + timedelta(days=n) for n in (0, 1, 6, 7, 13, 14, 35))]),
+                "report_date": rng.choice(
+                    [None, *(date(2023, 11, 25) + timedelta(days=n) for n in (0, 1, 6, 7, 13, 14, 35))]
+                ),
                 "updated_datetime": datetime(2023, 12, 1, tzinfo=UTC) + timedelta(days=rng.choice([-2, -1, 0, 9])),
                 **{name: rng.choice([None, 0, -70, 49, 50, 1234]) for name in measures},
             }
@@ -178,10 +216,16 @@ def _statistics(rng):
     ]
     return {
         "email_stats": rows("total_sent", "total_open", "total_clicks", "goal_1_click_through_converted_users"),
-        "push_stats": rows("all_platform_impressions", "all_platform_clicks", "goal_1_click_through_converted_users_all_platform"),
+        "push_stats": rows(
+            "all_platform_impressions", "all_platform_clicks", "goal_1_click_through_converted_users_all_platform"
+        ),
         "sms_stats": rows("sent", "goal_1_conversions"),
         "report_specs": [
-            {"report_name": f"report {n}", "tab_name": spec[1], **dict(zip(("journey", "channel", "layout", "destination"), spec))}
+            {
+                "report_name": f"report {n}",
+                "tab_name": spec[1],
+                **dict(zip(("journey", "channel", "layout", "destination"), spec)),
+            }
             for n, spec in enumerate(specs)
         ],
     }

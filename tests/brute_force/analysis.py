@@ -73,9 +73,9 @@ def mail_headers(archive):
 
 
 def mail_parts(archive):
-    for message in archive.messages:
-        for p in message.parts:
-            yield message.message_id, p.part_no, p.content_type, p.disposition, p.file_name, *described(p.content), p.body_text
+    for m in archive.messages:
+        for p in m.parts:
+            yield m.message_id, p.part_no, p.content_type, p.disposition, p.file_name, *described(p.content), p.body_text
 
 
 def match_feeds(archive):
@@ -148,7 +148,9 @@ def sanitize_headers(archive):
 
 
 def route_bundle_members(archive):
-    return [(*item.ids, item.source_name, item.table_name, item.status) for file in archive.bundles for item in file.items]
+    return [
+        (*item.ids, item.source_name, item.table_name, item.status) for file in archive.bundles for item in file.items
+    ]
 
 
 def row_count(file):
@@ -197,7 +199,9 @@ def reconcile_ledger(archive):
     for file in archive.single_files + archive.bundles:
         key, other = (file.feed.feed_id, file.file_key), (file.feed.feed_id, file.other_key)
         if file.file_key is not None:
-            arrivals[other if key not in archive.ledger and other in archive.ledger else key].append(file.message.received_at)
+            arrivals[
+                other if key not in archive.ledger and other in archive.ledger else key
+            ].append(file.message.received_at)
     entries = Counter((row.feed_id, row.file_key) for row in archive.table("ingest_ledger"))
     for key in archive.ledger | set(arrivals):
         found_in = "ledger_only" if not arrivals[key] else "both" if entries[key] else "mail_only"
@@ -206,8 +210,9 @@ def reconcile_ledger(archive):
 
 def double_loaded_links(archive):
     for file in archive.links:
-        if len({(file.feed.feed_id, file.file_key), (file.feed.feed_id, file.other_key)} & archive.ledger) == 2:
-            yield *file.ids[:2], file.file_key, file.other_key, file.feed.destination, file.message.sent_at, row_count(file)
+        keys = file.file_key, file.other_key
+        if len({(file.feed.feed_id, key) for key in keys} & archive.ledger) == 2:
+            yield *file.ids[:2], *keys, file.feed.destination, file.message.sent_at, row_count(file)
 
 
 def file_identity_conflicts(archive):
@@ -224,7 +229,9 @@ def file_identity_conflicts(archive):
 def header_versions(archive):
     with_header = (file for file in archive.single_files if file.header)
     versions = Counter()
-    for (feed_id, *header), group in grouped(with_header, lambda f: (f.ids[0], *(cell or "" for cell in f.header))).items():
+    for (feed_id, *header), group in grouped(
+        with_header, lambda f: (f.ids[0], *(cell or "" for cell in f.header))
+    ).items():
         versions[feed_id] += 1
         times, wanted = [file.message.received_at for file in group], group[0].feed.input_columns
         missing = list(dict.fromkeys(name for name in wanted if name not in header))

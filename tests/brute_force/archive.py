@@ -127,7 +127,11 @@ class Archive:
             return text is not None and part is not None and part.lower() in text.lower()
 
         return [
-            Record(feed=feed, message=message, in_run=feed.is_due and (feed.cursor_date or date.min) <= message.arrival_date)
+            Record(
+                feed=feed,
+                message=message,
+                in_run=feed.is_due and (feed.cursor_date or date.min) <= message.arrival_date,
+            )
             for feed in self.feeds
             for message in self.messages
             if message.mailbox == feed.mailbox
@@ -193,7 +197,9 @@ class Archive:
                 url = re.sub(r"^<+|>+$", "", token)
                 if pattern.lower() in url.rpartition("/")[2].lower():
                     options.append((url, url.rpartition("/")[2]))
-            for token in [token for token in link_tokens(first_body(message, "text/html")) if pattern.strip() in token][:1]:
+            for token in [
+                token for token in link_tokens(first_body(message, "text/html")) if pattern.strip() in token
+            ][:1]:
                 if quoted := re.search('"([^"]*)', token):
                     options.append((quoted[1], message.sent_text and (pattern + message.sent_text).strip()))
             (url, key), (_, other_key) = (options + [(None, None)] * 2)[:2]
@@ -233,7 +239,8 @@ class Archive:
         member.ids = (*bundle.ids[:2], member_no)
         name = member.source_name = re.sub("-_", "", path).rpartition("/")[2].partition(".")[0].rpartition("_")[0]
         member.is_unmapped = bool(feed.use_name_map) and name not in name_map
-        member.table_name = f"{feed.destination}.{name_map.get(name, name) if feed.use_name_map else name}" if name else None
+        chosen = name_map.get(name, name) if feed.use_name_map else name
+        member.table_name = f"{feed.destination}.{chosen}" if name else None
         _, records = files.read_member(path, payload)
         names = files.column_names(records[0]) if records else []
         problems = {"skipped": not name, "unreadable": not records, "bad_header": not files.are_usable(names)}

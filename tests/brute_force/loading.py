@@ -1,7 +1,7 @@
 """The ingestion jobs, applying one file after the other to tables in memory."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 from tests.brute_force.archive import HOUR, TODAY, ZONE, arrival
 
@@ -104,7 +104,9 @@ def quarantine_failures(archive):
 
 def failure_digest(archive):
     received = {message.message_id: message.received_at for message in archive.messages}
-    diverted = [(*item.ids, None, item.table_name + "2024_01_10", o) for item, o in all_outcomes(archive) if o == "diverted"]
+    diverted = [
+        (*item.ids, None, item.table_name + "2024_01_10", o) for item, o in all_outcomes(archive) if o == "diverted"
+    ]
     alerts = defaultdict(list)
     for feed_id, message_id, _, _, table, reason in [*quarantine_failures(archive), *diverted]:
         alerts[feed_id, table, reason].append((received[message_id], message_id))
@@ -139,7 +141,7 @@ def retry_missed_files(archive):
     missed = [
         file
         for file in unknown(archive.single_files)
-        if file.feed.if_exists == "append" and file.feed.cursor_date and file.message.arrival_date < file.feed.cursor_date
+        if file.feed.if_exists == "append" and file.message.arrival_date < (file.feed.cursor_date or date.min)
     ]
     for file, outcome in Run(missed).with_outcomes():
         yield *file.ids, file.file_key, outcome, len(file.rows) if outcome == "loaded" else 0

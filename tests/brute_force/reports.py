@@ -99,7 +99,9 @@ def mail_to_reports(archive):
 
 def publish_reports(archive, stats=None):
     for spec, header, rows in wide_reports(archive, stats):
-        totals = {name: sum(row[header.index(name)] or 0 for row in rows) for name in header if name not in ("Date", "Week")}
+        totals = {
+            name: sum(row[header.index(name)] or 0 for row in rows) for name in header if name not in ("Date", "Week")
+        }
         volume, *_, conversions = (total for _, total, _ in MEASURES[spec.channel])
         conversion_total = totals.get(conversions, totals.get("Total_Goal_1_Conversions"))
         size = len(rows), len(header)

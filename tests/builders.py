@@ -93,12 +93,16 @@ def workbook_from_xml(rows, shared_strings="", properties=""):
     """A workbook whose first tab is stored second. Styles 1 to 3 show dates, style 4 a number."""
 
     def relations(*targets):
-        items = (f'<Relationship Id="r{n}" Type="{RELATIONS}/{kind}" Target="{path}"/>' for n, (kind, path) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{RELATIONS}/{kind}" Target="{path}"/>'
+            for n, (kind, path) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     other_tab = '<row><c r="A1"><v>1</v></c></row>'
     tabs = '<sheets><sheet name="Data" r:id="r1"/><sheet name="Notes" r:id="r0"/></sheets>'
-    formats = '<numFmt numFmtId="164" formatCode="dd\\-mmm\\-yyyy"/><numFmt numFmtId="165" formatCode="0 &quot;days&quot;;[Red]0"/>'
+    formats = '<numFmt numFmtId="164" formatCode="dd\\-mmm\\-yyyy"/>'
+    formats += '<numFmt numFmtId="165" formatCode="0 &quot;days&quot;;[Red]0"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 22, 165))
     return zip_bytes(
         ("[Content_Types].xml", "<Types/>"),
@@ -115,7 +119,10 @@ def workbook_from_xml(rows, shared_strings="", properties=""):
         ),
         ("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{other_tab}</sheetData></worksheet>'),
         ("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'),
-        ("xl/styles.xml", f'<styleSheet xmlns="{MAIN}"><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>'),
+        (
+            "xl/styles.xml",
+            f'<styleSheet xmlns="{MAIN}"><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>',
+        ),
         ("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{shared_strings}</sst>'),
     )
 
@@ -123,6 +130,8 @@ def workbook_from_xml(rows, shared_strings="", properties=""):
 def workbook_bytes(*records):
     def row(row_no, cells):
         filled = ((chr(65 + index), cell) for index, cell in enumerate(cells) if cell)
-        return "".join(f'<c r="{column}{row_no}" t="inlineStr"><is><t>{escape(cell)}</t></is></c>' for column, cell in filled)
+        return "".join(
+            f'<c r="{column}{row_no}" t="inlineStr"><is><t>{escape(cell)}</t></is></c>' for column, cell in filled
+        )
 
     return workbook_from_xml("".join(f"<row>{row(*numbered)}</row>" for numbered in enumerate(records, 1)))

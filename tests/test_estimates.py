@@ -37,7 +37,9 @@ def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, arch
     delays = defaultdict(list)
     for match in archive.matches:
         if match.message.sent_at:
-            delays[match.feed.feed_id].append((match.message.received_at - match.message.sent_at) // timedelta(seconds=1))
+            delays[match.feed.feed_id].append(
+                (match.message.received_at - match.message.sent_at) // timedelta(seconds=1)
+            )
     result = rows_of(mail.approx_delivery_delay(spark, data_dir))
     assert sorted(row[0] for row in result) == sorted(delays)
     for feed_id, count, longest, *quantiles in result:
@@ -82,7 +84,10 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark, tmp_path):
 
     stats = [row("weekly", n, 100 * (n % 7) if n < 0 else 10**6) for n in range(-70, 14)]
     folder = write_tables(tmp_path, email_stats=[*stats, row("dormant", -400, 9), row("new", 0, 9)])
-    forecast = {(j, (day - FORECAST_FROM).days): sent for j, day, _, sent, _ in rows_of(models.forecast_daily_sends(spark, folder))}
+    forecast = {
+        (j, (day - FORECAST_FROM).days): sent
+        for j, day, _, sent, _ in rows_of(models.forecast_daily_sends(spark, folder))
+    }
     expected = {(j, n): 100 * (n % 7) * (j == "weekly") for j in ("weekly", "dormant") for n in range(14)}
     assert forecast == pytest.approx(expected)
 
@@ -90,7 +95,9 @@ def test_forecast_repeats_a_steady_week_and_ignores_the_future(spark, tmp_path):
 def variant_conversions(archive):
     conversions = {}
     for row in archive.table("email_stats"):
-        key, count = (row.journey, row.campaign_name, row.variant_id, row.report_date), row.goal_1_click_through_converted_users
+        key, count = (
+            row.journey, row.campaign_name, row.variant_id, row.report_date
+        ), row.goal_1_click_through_converted_users
         if None not in key:
             conversions[key] = conversions.get(key) if count is None else (conversions.get(key) or 0) + count
     return conversions
@@ -108,7 +115,9 @@ def test_predictions_beat_the_training_mean(spark, sample_dir, scale):
     totals = variant_conversions(Archive(sample_dir(scale)))
     mean = fmean(count for key, count in totals.items() if key[3] < DECEMBER.date() and count is not None)
     pairs = [row[4:] for row in rows_of(models.predict_conversions(spark, sample_dir(scale))) if row[4] is not None]
-    error, baseline = fmean(abs(actual - guess) for actual, guess in pairs), fmean(abs(actual - mean) for actual, _ in pairs)
+    error, baseline = fmean(abs(actual - guess) for actual, guess in pairs), fmean(
+        abs(actual - mean) for actual, _ in pairs
+    )
     assert error <= 0.6 * baseline
 
 
@@ -141,18 +150,20 @@ def test_feed_suggestions_with_one_label_or_none(spark, tmp_path, since, suggest
 
 def test_column_mapping_finds_renamed_and_moved_columns_by_their_values(spark, tmp_path):
     def file(number, header, *rows):
-        return message(number, [(f"{number}.csv", csv_bytes(header, *rows))], received_at=NOON + timedelta(hours=number))
+        return message(
+            number, [(f"{number}.csv", csv_bytes(header, *rows))], received_at=NOON + timedelta(hours=number)
+        )
 
     messages = [
         file(1, ["Id", "Total"], ["OD-11", "10.50"], ["OD-12", "7.25"]),
-        file(2, ["Note", "Amount", "Reference"], ["call back", "99.00", "OD-77"]),
+        file(2, ["Note", "Amount", "Order code"], ["call back", "99.00", "OD-77"]),
         file(3, ["Id"], ["OD-13"]),
         file(4, ["Remark", "total ", "Id"]),
     ]
     result = models.suggest_column_mapping(spark, write_tables(tmp_path, feeds=[feed()], mail_messages=messages))
     assert_rows(
         result.select("message_id", "missing_column", "suggested_header"),
-        [(2, "Id", "Reference"), (2, "Total", "Amount"), (3, "Total", None), (4, "Total", "total ")],
+        [(2, "Id", "Order code"), (2, "Total", "Amount"), (3, "Total", None), (4, "Total", "total ")],
     )
 
 

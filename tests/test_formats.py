@@ -125,7 +125,11 @@ file_names = st.text("aé₹ ;,'()%_.", min_size=1, max_size=120).map(lambda nam
 
 
 @thorough
-@given(st.lists(st.tuples(file_names, st.binary(max_size=300)), max_size=3), st.booleans(), st.sampled_from([SMTP, default]))
+@given(
+    st.lists(st.tuples(file_names, st.binary(max_size=300)), max_size=3),
+    st.booleans(),
+    st.sampled_from([SMTP, default]),
+)
 def test_attachments_round_trip(files, is_forwarded, policy):
     mail = email.message_from_bytes(message(1, files, html="<p>é</p>")["raw_message"], policy=policy)
     if is_forwarded:
@@ -147,7 +151,9 @@ def test_attachments_round_trip(files, is_forwarded, policy):
 )
 def test_odd_multiparts_are_cut_as_the_standard_library_does(body):
     raw = b'Content-Type: Multipart/Mixed;\r\n\tBoundary="b"\r\n\r\n' + body
-    expected = [part.get_payload(decode=True) for part in email.message_from_bytes(raw).walk() if not part.is_multipart()]
+    expected = [
+        part.get_payload(decode=True) for part in email.message_from_bytes(raw).walk() if not part.is_multipart()
+    ]
     assert [part["content"] for part in leaves(raw)] == expected
 
 

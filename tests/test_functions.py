@@ -24,7 +24,7 @@ CASES = {
     "html link": (
         lambda html: links.html_link(html, F.lit(" ads ")),
         {
-            '<a href="https://example.com/x">x</a> <a href="https://example.com/ads.csv">y</a>': "https://example.com/ads.csv",
+            '<a href="https://example.com/x">x</a> <a href="https://example.com/ads">y</a>': "https://example.com/ads",
             'https://example.com/ads <a href="https://example.com/ads">': None,
             '<a href="https://example.com/ADS">': None,
         },
@@ -32,7 +32,10 @@ CASES = {
     "unwrap": (links.unwrap_body, {"a=\r\nb<br>c": "abc", "<b=\r\nr>=\n": "=\n"}),
     "bundle link": (
         links.bundle_link,
-        {"Your profile https://example.com/help https://example.com/file/1.zip": "https://example.com/file/1.zip", "file": None},
+        {
+            "Your profile https://example.com/help https://example.com/file/1.zip": "https://example.com/file/1.zip",
+            "file": None,
+        },
     ),
     "url key": (links.url_file_key, {"https://example.com/r/%20ads.xlsx?sig=a%2Fb": "%20ads.xlsx?sig=a%2Fb", "a/": ""}),
     "source name": (
@@ -53,10 +56,16 @@ CASES = {
     "cohort week": (campaigns.cohort_week, {"Active: Week 1 & Day 10": " Week 1 ", "a&b:&": ""}),
     "cohort day": (campaigns.cohort_day, {"Active: Week 1 & Day 10": "Day10"}),
     "cohort name": (campaigns.is_cohort_name, {"a&b:\n&": True, "a:b": False, "a:b:c&d": False, "a:b&c&d": False}),
-    "first number": (campaigns.first_number, {"Week 007, 2": 7, "999999999x": 999999999, "1234567890 1": None, "٣": None}),
+    "first number": (
+        campaigns.first_number, {"Week 007, 2": 7, "999999999x": 999999999, "1234567890 1": None, "٣": None}
+    ),
     "count": (text.parse_count, {"12.0": 12, "-3": -3, "12.00": None, "nan": None, "1\n": None, "1" * 19: None}),
-    "amount": (text.parse_amount, {"1,204.505": Decimal("1204.51"), "-0.005": Decimal("-0.01"), "1.": None, "9" * 17: None}),
-    "iso date": (dates.iso_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-1-5": None, " 2024-01-05": None}),
+    "amount": (
+        text.parse_amount, {"1,204.505": Decimal("1204.51"), "-0.005": Decimal("-0.01"), "1.": None, "9" * 17: None}
+    ),
+    "iso date": (
+        dates.iso_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-1-5": None, " 2024-01-05": None}
+    ),
     "address": (
         headers.bare_address,
         {
@@ -88,7 +97,9 @@ def test_mail_dates(spark):
         **dict.fromkeys(["unknown", "", None]),
     }
     parsed = with_sent_time(local_frame(spark, [{"date_header": header} for header in expected], "date_header string"))
-    assert_rows(parsed, [(header, zoned and datetime.fromisoformat(zoned), zoned) for header, zoned in expected.items()])
+    assert_rows(
+        parsed, [(header, zoned and datetime.fromisoformat(zoned), zoned) for header, zoned in expected.items()]
+    )
 
 
 def test_local_time_and_rounding(spark):

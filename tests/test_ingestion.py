@@ -19,7 +19,11 @@ from tests.builders import NOON, csv_bytes, feed, hosted, message, workbook_byte
 from tests.comparing import assert_rows, rows_of
 
 TODAY_MORNING = NOON + timedelta(hours=15)
-MODES = [feed(1, destination="all"), feed(2, destination="last", if_exists="replace"), feed(3, destination="first", if_exists="fail")]
+MODES = [
+    feed(1, destination="all"),
+    feed(2, destination="last", if_exists="replace"),
+    feed(3, destination="first", if_exists="fail"),
+]
 
 
 def sales(number, name=None, received_at=TODAY_MORNING):
@@ -30,11 +34,17 @@ def sales(number, name=None, received_at=TODAY_MORNING):
 def ids_by_table(warehouse):
     """Read with a plain Parquet reader, so that stale or doubled files would show."""
     destinations = warehouse.destinations
-    return {name: sorted(pq.read_table(destinations.table_path(name))["id"].to_pylist()) for name in destinations.tables()}
+    return {
+        name: sorted(pq.read_table(destinations.table_path(name))["id"].to_pylist()) for name in destinations.tables()
+    }
 
 
 def test_a_run_writes_tables_ledger_failures_and_cursors(spark, tmp_path):
-    feeds = [feed(1), feed(2, subject="empty", destination="raw.empty"), feed(3, subject="broken", last_run_date="2024-01-01")]
+    feeds = [
+        feed(1),
+        feed(2, subject="empty", destination="raw.empty"),
+        feed(3, subject="broken", last_run_date="2024-01-01"),
+    ]
     messages = [
         sales(1),
         message(2, [("none.csv", b"Id,Total")], Subject="empty"),
@@ -79,7 +89,9 @@ def test_a_stop_at_any_step_loses_and_doubles_nothing(spark, tmp_path, monkeypat
     warehouse = Warehouse(spark, str(tmp_path / "out"))
 
     def run(label, *messages):
-        ingestion.ingest_attachments(spark, write_tables(tmp_path / label, feeds=MODES, mail_messages=messages), warehouse.root)
+        ingestion.ingest_attachments(
+            spark, write_tables(tmp_path / label, feeds=MODES, mail_messages=messages), warehouse.root
+        )
 
     def stopping(write):
         def write_or_stop(table, *arguments):
@@ -105,7 +117,11 @@ def test_a_stop_at_any_step_loses_and_doubles_nothing(spark, tmp_path, monkeypat
 def test_backfill_replaces_its_tables_and_ledger_and_leaves_bundles_alone(spark, tmp_path):
     url = "https://dl.example/file/1.zip"
     tables = {
-        "feeds": [*MODES, feed(4, file_type="url_zip_files", destination="crm"), feed(5, file_pattern="gone", destination="gone")],
+        "feeds": [
+            *MODES,
+            feed(4, file_type="url_zip_files", destination="crm"),
+            feed(5, file_pattern="gone", destination="gone"),
+        ],
         "hosted_files": [hosted(url, zip_bytes(("cart_1.csv", b"id\n7")))],
     }
     warehouse = Warehouse(spark, str(tmp_path / "out"))
@@ -115,7 +131,9 @@ def test_backfill_replaces_its_tables_and_ledger_and_leaves_bundles_alone(spark,
     for _ in range(2):
         ingestion.backfill_destinations(spark, data, warehouse.root)
         assert ids_by_table(warehouse) == {"all": ["2", "3"], "last": ["3"], "first": ["2"], "crm.cart": ["7"]}
-        assert_rows(warehouse.ledger().select("feed_id", "message_id"), [(1, 2), (1, 3), (2, 2), (2, 3), (3, 2), (4, 9)])
+        assert_rows(
+            warehouse.ledger().select("feed_id", "message_id"), [(1, 2), (1, 3), (2, 2), (2, 3), (3, 2), (4, 9)]
+        )
 
 
 def test_only_new_links_are_requested_and_each_once(spark, tmp_path):
@@ -147,7 +165,9 @@ def test_drive_files_are_read_by_content_and_loaded_once(spark, tmp_path):
     html = " ".join(f'{url} <a href="{url}">open</a>' for url in [*files, "https://drive.example/help"])
     data = write_tables(
         tmp_path / "in",
-        feeds=[feed(1, file_type="url_drive"), feed(2, file_type="url_drive", input_columns=None, destination="as_sent")],
+        feeds=[
+            feed(1, file_type="url_drive"), feed(2, file_type="url_drive", input_columns=None, destination="as_sent")
+        ],
         mail_messages=[*(message(n, html=html, received_at=TODAY_MORNING) for n in (1, 2)), message(3)],
         hosted_files=[hosted(*item) for item in files.items()],
     )
@@ -193,13 +213,17 @@ def test_rebuilt_cursors_are_stored_and_never_move_back(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     for days in (0, -5):
         entry = {"feed_id": 1, "loaded_at": NOON + timedelta(days=days)}
-        ledger.rebuild_cursors(spark, write_tables(tmp_path / str(days), feeds=[feed()], ingest_ledger=[entry]), warehouse.root)
+        ledger.rebuild_cursors(
+            spark, write_tables(tmp_path / str(days), feeds=[feed()], ingest_ledger=[entry]), warehouse.root
+        )
         assert_rows(warehouse.cursors(), [(1, date(2024, 1, 9), 17)])
 
 
 def test_unreadable_payloads_are_quarantined(spark, tmp_path):
     bundle = zip_bytes(("f/", b""), ("good", b"a"), ("bad", b"\xff"))
-    files = [hosted("bundle", bundle, media_type="application/zip"), hosted("cut", bundle[:40], media_type="application/zip")]
+    files = [
+        hosted("bundle", bundle, media_type="application/zip"), hosted("cut", bundle[:40], media_type="application/zip")
+    ]
     payloads.unpack_archives(spark, write_tables(tmp_path / "in", hosted_files=files), str(tmp_path / "out"))
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
     assert_rows(quarantine.select("url", "member_name"), [("bundle", "bad"), ("cut", None)])

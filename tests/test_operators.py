@@ -29,7 +29,10 @@ def many_partitions(spark):
 @pytest.fixture
 def rows(spark, many_partitions):
     rng = random.Random(1)
-    made = [{"id": n, "key": rng.choice(["hot", "hot", None, str(n % 50)]), "value": rng.choice([1, None])} for n in range(2000)]
+    made = [
+        {"id": n, "key": rng.choice(["hot", "hot", None, str(n % 50)]), "value": rng.choice([1, None])}
+        for n in range(2000)
+    ]
     return local_frame(spark, made, "id bigint, key string, value int")
 
 
@@ -42,7 +45,9 @@ def test_group_values_equal_a_window_and_spread_the_hot_group(rows):
 
 
 def test_salted_lookup_equals_a_left_join(spark, rows):
-    table = local_frame(spark, [{"key": key, "found": 1} for key in ("hot", "7", "absent", None)], "key string, found int")
+    table = local_frame(
+        spark, [{"key": key, "found": 1} for key in ("hot", "7", "absent", None)], "key string, found int"
+    )
     assert_rows(salted_lookup(rows, table, ["key"], ["id"]), rows_of(rows.join(table, "key", "left")))
 
 
@@ -83,9 +88,13 @@ def test_similar_sets_are_exactly_the_similar_pairs(spark, monkeypatch, threshol
     sets = {}
     for number in range(150):
         base = range(rng.choice([1, 4, 5, 12, 30]))
-        sets[number % 2, number] = {str(n) for n in base if n == 0 or rng.random() < 0.9} | set(rng.sample("xyz", number % 3))
+        sets[number % 2, number] = {
+            str(n) for n in base if n == 0 or rng.random() < 0.9
+        } | set(rng.sample("xyz", number % 3))
     elements = [{"scope": scope, "id": n, "element": e} for (scope, n), held in sets.items() for e in [*held, "0"]]
-    result = similarity.similar_sets(local_frame(spark, elements, "scope int, id int, element string"), "scope", ["id"], threshold)
+    result = similarity.similar_sets(
+        local_frame(spark, elements, "scope int, id int, element string"), "scope", ["id"], threshold
+    )
     expected = [
         (scope, a, b, len(one & other) / len(one | other))
         for ((scope, a), one), ((other_scope, b), other) in combinations(sets.items(), 2)
@@ -98,7 +107,10 @@ def test_long_files_come_in_blocks_and_lose_no_row(spark, monkeypatch):
     monkeypatch.setattr(payloads, "BLOCK_CELLS", 6)
     monkeypatch.setattr(python_steps, "FLUSH_BYTES", 1000)
     records = [["a", "b"], *([str(n), "x"] for n in range(20))]
-    files = [{"id": n, "file_format": "csv", "content": content} for n, content in enumerate([csv_bytes(*records)] * 2 + [b"a"] * 2)]
+    files = [
+        {"id": n, "file_format": "csv", "content": content}
+        for n, content in enumerate([csv_bytes(*records)] * 2 + [b"a"] * 2)
+    ]
     blocks = payloads.decode(local_frame(spark, files, "id int, file_format string, content binary").coalesce(1))
     assert_rows(payloads.tables_of(blocks).select("id", "row_count"), [(0, 20), (1, 20), (2, 0), (3, 0)])
     assert blocks.count() == 16

@@ -22,7 +22,14 @@ def sms(day, name, sent, conversions=None, updated=datetime(2024, 1, 3, tzinfo=U
 
 
 def spec(layout, destination=None):
-    return {"report_name": layout, "journey": "j", "channel": "sms", "layout": layout, "tab_name": layout, "destination": destination}
+    return {
+        "report_name": layout,
+        "journey": "j",
+        "channel": "sms",
+        "layout": layout,
+        "tab_name": layout,
+        "destination": destination,
+    }
 
 
 STATS = [
@@ -50,7 +57,9 @@ def test_cohort_report_orders_days_as_text_and_fills_gaps(stats):
 def test_campaign_report_leaves_gaps_and_truncates_spend(stats):
     report = wide_report(stats, SMS, "campaign")
     assert report.columns[:3] + report.columns[-1:] == ["Date", "Total_Sent", "Sent_A_W1&Day_10", "Daily_Spent"]
-    assert rows_of(report) == [(FIRST, 170, 50, 120, None, 4, 0, 4, None, 23), (SECOND, 7, None, None, 7, 2, None, None, 2, 0)]
+    assert rows_of(report) == [
+        (FIRST, 170, 50, 120, None, 4, 0, 4, None, 23), (SECOND, 7, None, None, 7, 2, None, None, 2, 0)
+    ]
 
 
 def test_publishing_again_replaces_tab_and_table_with_the_same_figures(spark, tmp_path):
