@@ -18,7 +18,7 @@ from sortroom.sinks.destinations import MAX_TABLES
 from sortroom.sinks.warehouse import ITEM_ID, Warehouse
 from sortroom.sources.feeds import Feeds
 from sortroom.sources.web import Web
-from sortroom.storage import WorkFolder
+from sortroom.storage import WorkFolder, staging_scope
 
 _STAGED_COLUMNS = (
     *ITEM_ID,
@@ -63,11 +63,13 @@ class Loader:
             warehouse, number, run_id or work.name, self.feeds.clock, work.name, self.advance_cursors, *self._rebuilt()
         )
 
-        inspected = inspect_files(discover_files(mail, self.feeds), self.feeds, self.web, self._ledger(), self.naming)
-        usable_rows = F.when(F.col("status") == "ok", F.col("rows")).alias("rows")
-        # Sorted, so that the job of one table skips the pages of all the others.
-        blocks = inspected.select(*_STAGED_COLUMNS, usable_rows).sortWithinPartitions("table_name")
-        run_together(spark, [lambda: blocks.write.parquet(work.path), batch.record_run])
+        with staging_scope(spark):
+            files = discover_files(mail, self.feeds)
+            inspected = inspect_files(files, self.feeds, self.web, self._ledger(), self.naming)
+            usable_rows = F.when(F.col("status") == "ok", F.col("rows")).alias("rows")
+            # Sorted, so that the job of one table skips the pages of all the others.
+            blocks = inspected.select(*_STAGED_COLUMNS, usable_rows).sortWithinPartitions("table_name")
+            run_together(spark, [lambda: blocks.write.parquet(work.path), batch.record_run])
 
         items = tables_of(spark.read.schema(blocks.schema).parquet(work.path))
         tables = warehouse.destinations.catalog.read_last().where(F.lit(not self.rebuild))

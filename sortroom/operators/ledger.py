@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.dates import local_time
 from sortroom.operators.payloads import decode, records_of, tables_of
-from sortroom.operators.sizing import fits_broadcast
+from sortroom.operators.sizing import fits_broadcast, narrowed
 from sortroom.operators.skew import salted_lookup
 from sortroom.sources.feeds import Feeds
 from sortroom.storage import staged
@@ -32,12 +32,13 @@ def with_key_flags(files: DataFrame, ledger: DataFrame, second_key: bool = True,
         lookups["other_key"] = inherited.selectExpr("feed_id", "file_key AS other_key", "true AS has_other_key")
 
     is_small = fits_broadcast(keyed)
-    flagged = files if is_small or is_stored else staged(files, "files")
+    flagged = files = files if is_small or is_stored else staged(files, "files")
     for key, entries in lookups.items():
         if is_small:
             flagged = flagged.join(F.broadcast(entries.distinct()), ["feed_id", key], "left")
         else:
-            flagged = salted_lookup(flagged, entries.distinct(), ["feed_id", key], spread_by=["message_id"])
+            relevant = narrowed(entries, files.select("feed_id", key)).distinct()
+            flagged = salted_lookup(flagged, relevant, ["feed_id", key], spread_by=["message_id"])
     has_other_key = F.col("has_other_key").isNotNull() if second_key else F.lit(False)
     return flagged.withColumns({"has_key": F.col("has_key").isNotNull(), "has_other_key": has_other_key})
 

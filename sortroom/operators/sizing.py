@@ -35,6 +35,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def narrowed(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """Cut a large table down to a small batch's keys, so that a join need not shuffle all of it.
+
+    If the table is small, or the keys too many to broadcast, it is returned whole.
+    """
+    if fits_broadcast(history) or not fits_broadcast(keys):
+        return history
+    return history.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Share out a small scan whose rows are costly to decode. A large scan is never shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -23,6 +23,8 @@ SETTINGS = {
     # A row may hold a whole message or file, so column batches are kept short.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    # One load generates more classes than the default cache holds, so a stream would recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom.operators.sizing import collect_bounded, local_frame
-from sortroom.storage import child_names, staged
+from sortroom.storage import child_names, staged, staging_scope
 
 MAX_PARTITIONS = 100_000
 
@@ -58,10 +58,11 @@ class KeyedTable:
         def replace_rows(stored: DataFrame, changes: DataFrame) -> DataFrame:
             return stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
 
-        if self.exists():
-            self.merge(staged(rows, "changes"), replace_rows)
-        else:
+        if not self.exists():
             self._write(rows)
+            return
+        with staging_scope(self.spark):
+            self.merge(staged(rows, "changes"), replace_rows)
 
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, part string"

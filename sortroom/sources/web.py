@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -70,36 +71,41 @@ class LiveWeb:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The answers are staged, so that no later step or lost executor repeats a download."""
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
+        request = partial(_request, self.allowed_domains, self.handlers, self.timeout_seconds, self.max_bytes)
+        answer = partial(_with_retries, request, self.attempts, self.pause_seconds)
         outputs = "http_status int, content binary, fetch_error string"
-        return staged(flat_map(requests.repartition(tasks, "url"), self._answer, ["url"], outputs), "downloads")
-
-    def _answer(self, url: str) -> Iterator[dict]:
-        answer = self._request(url)
-        for retry in range(self.attempts - 1):
-            if not answer.get("may_pass"):
-                break
-            time.sleep(self.pause_seconds * 2**retry)
-            answer = self._request(url)
-        yield answer
-
-    def _request(self, url: str) -> dict:
-        """One attempt. Errors never quote the link, whose query string is often a credential."""
-        opener = build_opener(_DomainGuard(self.allowed_domains), *self.handlers)
-        try:
-            with opener.open(url, timeout=self.timeout_seconds) as response:
-                status, content = response.status, response.read(self.max_bytes + 1)
-                announced = response.headers.get("Content-Length", "")
-        except HTTPError as error:
-            return {"http_status": error.code, "may_pass": error.code in RETRIED_STATUSES}
-        except ValueError:
-            return {"fetch_error": "the link is malformed or outside the allowed domains"}
-        except (OSError, HTTPException) as error:
-            return {"fetch_error": type(error).__name__, "may_pass": True}
-        if len(content) > self.max_bytes:
-            return {"http_status": status, "fetch_error": f"larger than {self.max_bytes} bytes"}
-        if announced.isdecimal() and len(content) < int(announced):
-            return {"http_status": status, "fetch_error": "the download was cut off", "may_pass": True}
-        return {"http_status": status, "content": content if status == 200 else None, "weight": len(content)}
+        return staged(flat_map(requests.repartition(tasks, "url"), answer, ["url"], outputs), "downloads")
+
+
+def _with_retries(request: Callable[[str], dict], attempts: int, pause_seconds: float, url: str) -> Iterator[dict]:
+    answer = request(url)
+    for retry in range(attempts - 1):
+        if not answer.get("is_temporary"):
+            break
+        time.sleep(pause_seconds * 2**retry)
+        answer = request(url)
+    yield answer
+
+
+def _request(
+    domains: tuple[str, ...], handlers: tuple[BaseHandler, ...], timeout_seconds: float, max_bytes: int, url: str
+) -> dict:
+    """One attempt. Errors never quote the link, whose query string is often a credential."""
+    try:
+        with build_opener(_DomainGuard(domains), *handlers).open(url, timeout=timeout_seconds) as response:
+            status, content = response.status, response.read(max_bytes + 1)
+            announced = response.headers.get("Content-Length", "")
+    except HTTPError as error:
+        return {"http_status": error.code, "is_temporary": error.code in RETRIED_STATUSES}
+    except ValueError:
+        return {"fetch_error": "the link is malformed or outside the allowed domains"}
+    except (OSError, HTTPException) as error:
+        return {"fetch_error": type(error).__name__, "is_temporary": True}
+    if len(content) > max_bytes:
+        return {"http_status": status, "fetch_error": f"larger than {max_bytes} bytes"}
+    if announced.isdecimal() and len(content) < int(announced):
+        return {"http_status": status, "fetch_error": "the download was cut off", "is_temporary": True}
+    return {"http_status": status, "content": content if status == 200 else None, "weight": len(content)}
 
 
 class _DomainGuard(BaseHandler):

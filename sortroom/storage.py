@@ -6,6 +6,9 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_FOLDER_NAME = 160
 
 _UNSAFE_IN_FOLDER_NAME = re.compile(rb"[^A-Za-z0-9._-]|^[._]")
+_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,16 +48,30 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once, as a Parquet table in the shared folder, and read it back.
 
     Unlike a cache, the table survives the loss of executors, lets each reader prune columns, and
-    tells the optimizer its true size. It is removed when the application ends.
+    tells the optimizer its true size. It is removed when the enclosing ``staging_scope`` ends, or
+    else with the application.
     """
-    spark = frame.sparkSession
-    path = fresh_folder(spark, f"stage-{label}")
+    spark, scope = frame.sparkSession, _scope.get()
+    path = f"{scope or shared_root(spark)}/stage-{label}-{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
+    if scope is None:
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged within a block when it ends, so that a stream does not pile them up."""
+    folder = WorkFolder(spark, shared_root(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.discard()
+
+
 class WorkFolder:
     """A new folder for one run's intermediate data, which only that run can discard."""
 

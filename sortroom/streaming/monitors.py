@@ -17,6 +17,7 @@ from sortroom.functions.dates import local_hour_start, seconds_between
 from sortroom.operators.discovery import FILE_ID, discover_files
 from sortroom.operators.matching import match_mail
 from sortroom.operators.messages import with_headers
+from sortroom.operators.sizing import narrowed
 from sortroom.sinks.keyed import KeyedTable
 from sortroom.sinks.tables import BatchTable
 from sortroom.sources.feeds import ATTACHMENT, Feeds, read_feeds
@@ -83,15 +84,17 @@ def keep_first_deliveries(mail: DataFrame, table: BatchTable) -> DataStreamWrite
     """
     # A message without an id is its own set of copies, which also keeps nulls from piling up.
     copy_key = F.expr("coalesce('id ' || header_id, 'number ' || message_id)")
-    earliest_first = Window.partitionBy("mailbox", "copy_key").orderBy("received_at", "message_id")
+    copies = ["mailbox", "copy_key"]
+    earliest_first = Window.partitionBy(*copies).orderBy("received_at", "message_id")
 
-    def append_new(messages: DataFrame, epoch: int) -> None:
-        seen = table.read().where(F.col("batch") < epoch).select("mailbox", copy_key.alias("copy_key"))
+    def append_new(arrived: DataFrame, epoch: int) -> None:
+        messages = with_headers(arrived, "header_id").withColumn("copy_key", copy_key)
+        seen = table.read().where(F.col("batch") < epoch).withColumn("copy_key", copy_key).select(copies)
         # Spark applies this limit on each input partition too, so copies are dropped before the shuffle.
         firsts = messages.withColumn("rank", F.row_number().over(earliest_first)).where("rank = 1")
-        table.write(firsts.join(seen, ["mailbox", "copy_key"], "left_anti"), epoch)
+        table.write(firsts.join(narrowed(seen, messages.select(copies)), copies, "left_anti"), epoch)
 
-    return with_headers(mail, "header_id").withColumn("copy_key", copy_key).writeStream.foreachBatch(append_new)
+    return mail.writeStream.foreachBatch(append_new)
 
 
 def keep_load_latencies(
@@ -120,6 +123,8 @@ def keep_load_latencies(
             f"explode(sequence(0, {salts - 1})) AS entry_salt",
         )
     )
+    # The interval bounds the state. Spark adds it in the session's zone, so it has an hour to spare
+    # for a change of summer time, and the exact test is on instants.
     is_its_entry = F.expr(
         "feed_id = entry_feed AND file_key = entry_key AND salt = entry_salt"
         f" AND loaded_at >= received_at AND loaded_at <= received_at + INTERVAL {LONGEST_LOAD_HOURS + 1} HOURS"

@@ -75,7 +75,8 @@ def mail_headers(archive):
 def mail_parts(archive):
     for m in archive.messages:
         for p in m.parts:
-            yield m.message_id, p.part_no, p.content_type, p.disposition, p.file_name, *described(p.content), p.body_text
+            declared = p.content_type, p.disposition, p.file_name
+            yield m.message_id, p.part_no, *declared, *described(p.content), p.body_text
 
 
 def match_feeds(archive):

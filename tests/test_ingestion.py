@@ -189,6 +189,13 @@ def test_a_ledger_too_large_to_broadcast_gives_the_same_result(spark, awkward_di
         assert_rows(ledger.reconcile_ledger(spark, data), analysis.reconcile_ledger(archive))
 
 
+def test_a_few_files_are_looked_up_in_a_large_ledger(spark, tmp_path):
+    entries = [{"feed_id": 1, "file_key": f"{number}.csv"} for number in range(2, 200_000)]
+    data = write_tables(tmp_path, feeds=[feed()], mail_messages=[sales(1), sales(2)], ingest_ledger=entries)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        assert_rows(ledger.pending_files(spark, data).select("file_key"), [("1.csv",)])
+
+
 def test_a_missing_ledger_is_empty_and_an_unreadable_one_an_error(spark, tmp_path):
     data = write_tables(tmp_path, feeds=[feed()], mail_messages=[sales(1)], ingest_ledger=None)
     assert ledger.pending_files(spark, data).count() == 1

@@ -118,6 +118,12 @@ def test_long_files_come_in_blocks_and_lose_no_row(spark, monkeypatch):
     assert_rows(payloads.records_of(blocks, with_header=True).select("id", "row_no", "cells"), expected)
 
 
+def test_a_long_history_is_narrowed_only_by_few_keys(spark):
+    history = spark.range(10**7)
+    assert_rows(sizing.narrowed(history, spark.range(-1, 2)), [(0,), (1,)])
+    assert sizing.narrowed(history, spark.range(10**9)) is history
+
+
 def test_oversized_tables_are_neither_broadcast_nor_collected(spark, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_CONFIG_ROWS", 5)
     large, config = spark.range(10**9), spark.range(9)

@@ -1,5 +1,6 @@
 """Mail folders, config sheets and downloads. No test opens a connection."""
 
+import os
 from datetime import UTC, datetime
 from email import message_from_string
 from io import BytesIO
@@ -14,7 +15,7 @@ from sortroom.sources.feeds import read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.tables import SCHEMAS
 from sortroom.sources.web import LiveWeb
-from sortroom.storage import shared_root, staged
+from sortroom.storage import shared_root, staged, staging_scope
 from tests.builders import NOON, csv_bytes, feed, message
 from tests.comparing import assert_rows
 
@@ -89,6 +90,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged(spark.range(3), "test").inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_staged_within_it(spark):
+    kept = staged(spark.range(3), "kept")
+    before = set(os.listdir(shared_root(spark)))
+    with staging_scope(spark):
+        assert staged(kept, "passing").count() == 3
+    assert set(os.listdir(shared_root(spark))) == before
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
