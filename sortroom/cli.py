@@ -86,7 +86,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
             "--allow-domain", action="append", help="download from this domain instead of reading hosted_files"
         )
     elif name.endswith("_dir"):
-        command.add_argument(flag, metavar="PATH")
+        command.add_argument(flag, metavar="PATH", required=name == "output_dir")
     elif default is False:
         command.add_argument(flag, action="store_true")
     elif type(default) in parsers:

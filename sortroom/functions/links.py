@@ -18,7 +18,7 @@ def link_tokens(body: Column) -> Column:
 
 
 def without_angle_brackets(token: Column) -> Column:
-    return F.rtrim(F.ltrim(token, F.lit("<")), F.lit(">"))
+    return F.regexp_replace(token, r"\A<+|(?<!>)>++\z", "")
 
 
 def body_links(body: Column) -> Column:
