@@ -16,7 +16,7 @@ from sortroom.session import run_together
 from sortroom.sinks.batches import Batch, finish_open_batch
 from sortroom.sinks.destinations import MAX_TABLES
 from sortroom.sinks.warehouse import ITEM_ID, Warehouse
-from sortroom.sources.feeds import Feeds
+from sortroom.sources.feeds import BUNDLE, Feeds
 from sortroom.sources.web import Web
 from sortroom.storage import WorkFolder, staging_scope
 
@@ -33,8 +33,8 @@ class Loader:
 
     ``earlier_ledger`` holds keys that were loaded outside this warehouse. With ``rebuild``, ledgers
     and existing tables are ignored, and the feeds' tables and ledger entries are made anew. With
-    ``skip_refused``, a key whose first readable file was refused counts as settled, as it does
-    within one batch; otherwise every run tries it again.
+    ``skip_refused``, the key of a bundle whose members were all refused counts as settled, as it
+    does within one batch; otherwise a later bundle with that key and other members would load.
     """
 
     warehouse: Warehouse
@@ -80,7 +80,7 @@ class Loader:
         if self.rebuild:
             return None
         ledger = self.warehouse.ledger().select("feed_id", "file_key", "message_id")
-        if self.skip_refused:
+        if self.skip_refused and BUNDLE in self.feeds.where("if_exists = 'fail'").kinds:
             ledger = ledger.union(self.warehouse.failures.read().where("reason = 'refused'").select(ledger.columns))
         if self.earlier_ledger is None:
             return ledger

@@ -105,10 +105,11 @@ class BuiltReports:
         return _layouts(self.rows.sparkSession, self.reports)
 
 
-def wide_report(stats: DataFrame, channel: Channel, layout: str) -> DataFrame:
-    """The wide report of one table of statistics, which need not have a ``journey`` column."""
+def wide_report(stats: DataFrame, channel: Channel, layout: str, date_column: str = "report_date") -> DataFrame:
+    """The wide report of one table with a date, ``campaign_name`` and the channel's measures."""
     report = Report("report", "all", channel, layout)
-    built = build_reports({channel: stats.withColumn("journey", F.lit(report.journey))}, [report])
+    keys = {"journey": F.lit(report.journey), "report_date": F.col(date_column).try_cast("date")}
+    built = build_reports({channel: stats.withColumns(keys)}, [report])
     return built.wide(built.reports[0]).orderBy(report.keys)
 
 

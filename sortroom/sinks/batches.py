@@ -22,6 +22,8 @@ from sortroom.session import run_together
 from sortroom.sinks.destinations import MAX_TABLES, Delivery, Table
 from sortroom.sinks.warehouse import ITEM_ID, RUN_SCHEMA, Warehouse
 
+BATCHES_PER_LEDGER_BASE = 100
+
 logger = logging.getLogger(__name__)
 
 
@@ -78,9 +80,10 @@ class Batch:
     def commit(self) -> None:
         """Enter the loaded files in the ledger, and advance the cursors of their feeds."""
         warehouse, written = self.warehouse, self.outcomes(*WRITTEN)
-        if self.rebuilt_feeds and not warehouse.ledger_bases.has(self.number):
-            carried_over = warehouse.ledger().where(~F.col("feed_id").isin(*self.rebuilt_feeds))
-            warehouse.ledger_bases.write(carried_over, self.number)
+        since_base = self.number - warehouse.ledger_bases.last_batch()
+        if since_base > (0 if self.rebuilt_feeds else BATCHES_PER_LEDGER_BASE):
+            carried_over = warehouse.ledger().where(~F.col("feed_id").isin(list(self.rebuilt_feeds)))
+            warehouse.ledger_bases.write(carried_over.hint("rebalance"), self.number)
         entries = written.groupBy("feed_id", "file_key", "message_id", "destination").agg(
             F.sum("row_count").alias("row_count"), F.lit(self.clock.instant).alias("loaded_at")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom.operators.sizing import collect_bounded, local_frame
-from sortroom.storage import child_names, staged, staging_scope
+from sortroom.storage import partition_values, staged, staging_scope
 
 MAX_PARTITIONS = 100_000
 
@@ -30,7 +30,7 @@ class KeyedTable:
     partition: str
 
     def exists(self) -> bool:
-        return any(name.startswith("part=") for name in child_names(self.spark, self.path))
+        return bool(partition_values(self.spark, self.path, "part"))
 
     def create(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless it already has some."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom.operators.sizing import local_frame
-from sortroom.storage import child_names, exists
+from sortroom.storage import exists, partition_values
 
 SAVE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
@@ -45,17 +45,17 @@ class BatchTable:
 
     def last_batch(self) -> int:
         """The newest finished batch, or -1."""
-        names = (name for name in child_names(self.spark, self.path) if name.startswith("batch="))
-        newest_first = sorted((int(name.removeprefix("batch=")) for name in names), reverse=True)
-        return next(filter(self.has, newest_first), -1)
+        return max(self._finished(), default=-1)
 
-    def read(self) -> DataFrame:
-        """All finished batches; empty if there is none."""
-        last = self.last_batch()
+    def read(self, since: int = 0) -> DataFrame:
+        """The finished batches from some number on; empty if there is none."""
         schema = f"{self.schema}, batch bigint"
-        if last < 0:
+        batches = [batch for batch in self._finished() if batch >= since]
+        if not batches:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).where(F.col("batch") <= last)
+        folders = map(self._folder, batches) if since > 0 else [self.path]
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).where(F.col("batch") <= batches[-1])
 
     def read_batch(self, batch: int) -> DataFrame:
         if batch < 0:
@@ -66,5 +66,11 @@ class BatchTable:
         """The newest batch alone, for tables in which every batch is a full snapshot."""
         return self.read_batch(self.last_batch())
 
+    def _finished(self) -> list[int]:
+        batches = sorted(map(int, partition_values(self.spark, self.path, "batch")))
+        while batches and not self.has(batches[-1]):
+            batches.pop()
+        return batches
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"

@@ -36,7 +36,8 @@ class Warehouse:
     * ``runs``: the clock and options of each batch.
     * ``audit``: what each batch did with every file.
     * ``failures``: the dead letters.
-    * ``ledger_entries``: the keys of the loaded files; ``ledger()`` reads the current ones.
+    * ``ledger_entries``: the keys that each batch loaded.
+    * ``ledger_bases``: all entries still valid before a batch, so that ``ledger()`` opens few files.
     * ``feed_state``: the cursors. They are kept apart from the config, which is never written.
     """
 
@@ -52,9 +53,9 @@ class Warehouse:
         self.feed_state = BatchTable(spark, f"{root}/feed_state", CURSOR_SCHEMA)
 
     def ledger(self) -> DataFrame:
-        """The entries that the last rebuild carried over, and all made from then on."""
+        """The entries of the last compacted base, and all made from then on."""
         base = self.ledger_bases.last_batch()
-        recent = self.ledger_entries.read().where(F.col("batch") >= base).drop("batch")
+        recent = self.ledger_entries.read(since=base).drop("batch")
         return recent if base < 0 else recent.unionByName(self.ledger_bases.read_batch(base))
 
     def cursors(self) -> DataFrame | None:

@@ -90,12 +90,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it is missing."""
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a table's ``<column>=<value>`` folders; none if the table is missing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Fetched as one text: a call into the JVM per folder is slow for a table with years of batches.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(children)
+    return re.findall(rf"/{column}=([^/,}}]*)[,}}]", listing)
 
 
 def folder_name(name: str) -> str:

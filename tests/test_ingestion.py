@@ -9,6 +9,7 @@ import pytest
 from sortroom.clock import DEFAULT_CLOCK
 from sortroom.plans import ingestion, ledger, payloads
 from sortroom.session import session_settings
+from sortroom.sinks import batches
 from sortroom.sinks.destinations import Destinations
 from sortroom.sinks.tables import BatchTable, write_table
 from sortroom.sinks.warehouse import Warehouse
@@ -68,7 +69,8 @@ def test_a_run_writes_tables_ledger_failures_and_cursors(spark, tmp_path):
     assert os.listdir(warehouse.work_root) == []
 
 
-def test_later_runs_honour_ledger_cursor_and_modes(spark, tmp_path):
+def test_later_runs_honour_ledger_cursor_and_modes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_LEDGER_BASE", 1)
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     first = [sales(1), sales(2)]
     later = [*first, sales(3), sales(4, name="1.csv"), sales(5, received_at=NOON - timedelta(days=3))]
@@ -82,6 +84,7 @@ def test_later_runs_honour_ledger_cursor_and_modes(spark, tmp_path):
     assert_rows(ingestion.retry_missed_files(spark, data, warehouse.root), [(1, 5, 1, "5.csv", "loaded", 1)])
     assert ids_by_table(warehouse) == {"all": ["1", "2", "3", "5"], "last": ["3"], "first": ["1"]}
     assert_rows(warehouse.cursors(), cursors)
+    assert (warehouse.ledger_bases.last_batch(), warehouse.ledger().count()) == (3, 8)
 
 
 @pytest.mark.parametrize("stop_at", ["audit", "tables", "catalog", "ledger"])

@@ -55,7 +55,8 @@ def test_cohort_report_orders_days_as_text_and_fills_gaps(stats):
 
 
 def test_campaign_report_leaves_gaps_and_truncates_spend(stats):
-    report = wide_report(stats, SMS, "campaign")
+    exported = stats.selectExpr("string(report_date) AS Date", "Campaign_Name", "Sent", "Goal_1_Conversions")
+    report = wide_report(exported, SMS, "campaign", date_column="Date")
     assert report.columns[:3] + report.columns[-1:] == ["Date", "Total_Sent", "Sent_A_W1&Day_10", "Daily_Spent"]
     assert rows_of(report) == [
         (FIRST, 170, 50, 120, None, 4, 0, 4, None, 23), (SECOND, 7, None, None, 7, 2, None, None, 2, 0)
