@@ -73,7 +73,7 @@ class Loader:
 
         items = tables_of(spark.read.schema(blocks.schema).parquet(work.path))
         tables = warehouse.destinations.catalog.read_last().where(F.lit(not self.rebuild))
-        warehouse.audit.write(decide(items, tables, self.feeds.clock.today, per_kind=not self.rebuild), number)
+        warehouse.audit.write(decide(items, tables, self.feeds, per_kind=not self.rebuild), number)
         return batch
 
     def _ledger(self) -> DataFrame | None:

@@ -7,7 +7,6 @@ item of its table and the items that replace that table, and those are aggregate
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from sortroom.operators.discovery import ARRIVAL_ORDER
 from sortroom.operators.sizing import broadcast_if_small
 from sortroom.operators.skew import with_group_values
-from sortroom.sources.feeds import BUNDLE
+from sortroom.sources.feeds import BUNDLE, Feeds
 
 LOAD_ORDER = (*ARRIVAL_ORDER, "feed_id", "item_no")
 
@@ -34,7 +33,7 @@ def mark_first_copies(items: DataFrame) -> DataFrame:
     return keyed.withColumn("is_first_copy", arrival.eqNullSafe(F.col("_first"))).drop("_first")
 
 
-def decide(items: DataFrame, tables: DataFrame, run_date: date, per_kind: bool = True) -> DataFrame:
+def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, per_kind: bool = True) -> DataFrame:
     """Add each inspected item's ``outcome``, and the ``target_table`` that it is written to.
 
     ``tables`` lists the ``table_name`` and ``columns`` of the tables that exist. An item that is
@@ -51,10 +50,19 @@ def decide(items: DataFrame, tables: DataFrame, run_date: date, per_kind: bool =
     With ``per_kind``, attachments, links and bundles each meet the tables as the run found them,
     as they would if each kind were loaded alone.
     """
-    placed = _with_table_history(mark_first_copies(items), ["table_name", "kind"] if per_kind else ["table_name"])
+    table = ["table_name", "kind"] if per_kind else ["table_name"]
+    load = F.when(F.expr("status = 'ok' AND is_first_copy AND NOT is_unmapped"), F.struct(*LOAD_ORDER, "columns"))
+    replace = F.when(F.col("if_exists") == "replace", load)
+    loads = mark_first_copies(items).withColumns({"_load": load, "_replace": replace})
+    if feeds.mixes_bundle_modes:
+        loads = _with_columns_of_last_replace(loads, table)
+    else:
+        loads = loads.withColumn("_replaced_columns", F.expr("CAST(NULL AS array<string>)"))
+    ends = F.min("_load").alias("_first_load"), F.max("_replace").alias("_last_replace")
+    placed = with_group_values(loads, table, *ends, spread_by=["message_id"])
     stored = broadcast_if_small(tables.selectExpr("table_name", "columns AS _stored_columns"))
     placed = placed.join(stored, "table_name", "left")
-    new_columns = "array_except(columns, coalesce(_replace_before.columns, _stored_columns, _first_load.columns))"
+    new_columns = "array_except(columns, coalesce(_replaced_columns, _stored_columns, _first_load.columns))"
     outcome = F.expr(
         f"""CASE
               WHEN status != 'ok' THEN status
@@ -70,7 +78,7 @@ def decide(items: DataFrame, tables: DataFrame, run_date: date, per_kind: bool =
         *(name for name in items.columns if name != "error_text"),
         "is_first_copy",
         "outcome",
-        F.when(F.col("outcome") == "diverted", F.concat("table_name", F.lit(f"{run_date:%Y_%m_%d}")))
+        F.when(F.col("outcome") == "diverted", F.concat("table_name", F.lit(f"{feeds.clock.today:%Y_%m_%d}")))
         .when(F.col("outcome").isin(*WRITTEN), F.col("table_name"))
         .alias("target_table"),
         F.expr(
@@ -84,37 +92,21 @@ def decide(items: DataFrame, tables: DataFrame, run_date: date, per_kind: bool =
     )
 
 
-def _with_table_history(items: DataFrame, table: Sequence[str]) -> DataFrame:
-    """Add the table's first load, its last replacing load, and the last one before this item.
+def _with_columns_of_last_replace(loads: DataFrame, table: Sequence[str]) -> DataFrame:
+    """Add ``_replaced_columns``: those that the table got when it was last replaced before the item.
 
     One table may take most files, so its items are cut by minute of arrival. Only one summary per
     minute meets the table's other minutes. Items that load nothing are scattered.
     """
-    is_applied = F.expr("status = 'ok' AND is_first_copy AND NOT is_unmapped")
-    load = F.when(is_applied, F.struct(*LOAD_ORDER, "columns"))
-    slotted = items.withColumns(
-        {
-            "_load": load,
-            "_replace": F.when(F.col("if_exists") == "replace", load),
-            "_slot": F.when(is_applied, F.expr("unix_seconds(received_at) DIV 60")).otherwise(F.xxhash64("message_id")),
-        }
-    )
-    slots = Window.partitionBy(*table).orderBy("_slot")
-    all_slots = slots.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slotted = loads.selectExpr("*", "coalesce(unix_seconds(_load.received_at) DIV 60, xxhash64(message_id)) AS _slot")
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_earlier_slots = F.max("last").over(earlier.partitionBy(*table).orderBy("_slot"))
+    in_own_slot = F.max("_replace").over(earlier.partitionBy(*table, "_slot").orderBy(*LOAD_ORDER))
     summaries = (
-        slotted.where(is_applied)
+        slotted.where(F.col("_load").isNotNull())
         .groupBy(*table, "_slot")
-        .agg(F.min("_load").alias("first"), F.max("_replace").alias("last"))
-        .select(
-            *table,
-            "_slot",
-            F.min("first").over(all_slots).alias("_first_load"),
-            F.max("last").over(all_slots).alias("_last_replace"),
-            F.max("last").over(slots.rowsBetween(Window.unboundedPreceding, -1)).alias("_replace_before"),
-        )
-    )
-    slot = Window.partitionBy(*table, "_slot").orderBy(*LOAD_ORDER)
-    earlier_in_slot = slot.rowsBetween(Window.unboundedPreceding, -1)
-    return slotted.join(summaries, [*table, "_slot"], "left").withColumn(
-        "_replace_before", F.coalesce(F.max("_replace").over(earlier_in_slot), "_replace_before")
+        .agg(F.max("_replace").alias("last"))
+        .select(*table, "_slot", in_earlier_slots.alias("_carried"))
     )
+    carried = slotted.join(summaries, [*table, "_slot"], "left")
+    return carried.withColumn("_replaced_columns", F.coalesce(in_own_slot, "_carried")["columns"])

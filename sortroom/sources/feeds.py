@@ -71,8 +71,8 @@ class Feeds:
 
     @cached_property
     def searches(self) -> list[Row] | None:
-        """The kind, mailbox and window of each feed; ``None`` if there are too many to list."""
-        searches = self.frame.select("kind", "mailbox", "window_start", "window_end")
+        """The settings of each feed that shape a plan; ``None`` if there are too many to list."""
+        searches = self.frame.select("kind", "mailbox", "window_start", "window_end", "destination", "if_exists")
         rows = searches.limit(MAX_CONFIG_ROWS + 1).collect()
         return rows if len(rows) <= MAX_CONFIG_ROWS else None
 
@@ -85,6 +85,17 @@ class Feeds:
     def has_links(self) -> bool:
         return bool(self.kinds & {LINK, BUNDLE, DRIVE})
 
+    @property
+    def mixes_bundle_modes(self) -> bool:
+        """Whether one feed's bundles may replace a table that another feed's bundles append to."""
+        if self.searches is None:
+            return True
+        replaced, appended = (
+            {feed.destination.split(".")[0] for feed in self.searches if (feed.kind, feed.if_exists) == (BUNDLE, mode)}
+            for mode in ("replace", "append")
+        )
+        return bool(replaced & appended)
+
     def _bounded(self, side: str, day: Column) -> Feeds:
         return Feeds(self.frame.withColumn(side, day), self.clock)
 

@@ -9,7 +9,7 @@ from sortroom.functions import dates
 from sortroom.functions.headers import header_block, header_value
 from sortroom.operators.sizing import spread
 from sortroom.sources.tables import SCHEMAS, parquet_path, read_table
-from sortroom.storage import exists
+from sortroom.storage import exists, is_file
 
 MAIL_TABLE = "mail_messages"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -26,8 +26,11 @@ def stream_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``read_mail``, but as a stream of the files that land there."""
     if folder := _eml_folder(spark, data_dir):
         return read_eml_folder(spark, folder, streaming=True)
-    # Given as a pattern, because a stream's plain path must be a folder and a table may be one file.
-    return spark.readStream.schema(SCHEMAS[MAIL_TABLE]).parquet(parquet_path(data_dir, f"{{{MAIL_TABLE}}}"))
+    path = parquet_path(data_dir, MAIL_TABLE)
+    if is_file(spark, path):
+        # A stream's plain path must be a folder, so a table of one file is given as a pattern.
+        path = parquet_path(data_dir, f"{{{MAIL_TABLE}}}")
+    return spark.readStream.schema(SCHEMAS[MAIL_TABLE]).parquet(path)
 
 
 def read_eml_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -90,6 +90,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a table's ``<column>=<value>`` folders; none if the table is missing."""
     file_system, location = _locate(spark, path)
