@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from io import BytesIO, StringIO
 from zipfile import ZipFile, ZipInfo
 
-from sortroom.formats.workbook import first_sheet_records
+from sortroom.formats.workbook import MAX_CELLS, first_sheet_records
 
 Records = list[list[str | None]]
 
@@ -40,6 +40,8 @@ def csv_records(content: bytes, cr_ends_record: bool = False) -> Records:
     if not records:
         raise ValueError("the file has no header")
     width = len(records[0])
+    if width * len(records) > MAX_CELLS:
+        raise ValueError(f"the table has more than {MAX_CELLS} cells")
     for row_no, record in enumerate(records):
         if len(record) > width:
             raise ValueError(f"row {row_no} has {len(record)} fields, the header {width}")

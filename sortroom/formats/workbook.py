@@ -12,10 +12,11 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 
 # Built-in number formats that show a date or a time (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-MAX_COLUMNS = 16384
+# Padding lets a few bytes describe a vast table. One with more cells than this is unreadable.
+MAX_CELLS = 1 << 28
 STREAM_FROM_BYTES = 1 << 20
 
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\[\]]*\]|[\\_*].')
 _DATE_CODE = re.compile("[dmyhs]", re.IGNORECASE)
 
 
@@ -63,8 +64,8 @@ def first_sheet_records(read_part: Callable[[str], bytes]) -> list[list[str | No
                 values[column] = text
         if values:
             width = len(records[0]) if records else max(values) + 1
-            if width > MAX_COLUMNS:
-                raise ValueError("a cell lies outside the sheet")
+            if width * (len(records) + 1) > MAX_CELLS:
+                raise ValueError(f"the table has more than {MAX_CELLS} cells")
             records.append([values.get(index) for index in range(width)])
     if not records:
         raise ValueError("the first worksheet has no header")
@@ -110,6 +111,8 @@ def _date_styles(styles: Element, namespace: str) -> set[str]:
 
 
 def _column_index(letters: str) -> int:
+    if len(letters) > len("XFD"):
+        raise ValueError("a cell lies outside the sheet")
     number = 0
     for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1

@@ -12,11 +12,12 @@ MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT",
 # Hours from UTC of the zone names in RFC 2822 section 4.3. Any other name means UTC.
 ZONE_HOURS = {"EDT": -4, "EST": -5, "CDT": -5, "CST": -6, "MDT": -6, "MST": -7, "PDT": -7, "PST": -8}
 
+# Possessive throughout, so that no header, however long, makes the search backtrack.
 _MAIL_DATE = (
-    r"(?s)\A\s*(?:[A-Z]+\s*,?\s*)?"
-    r"([0-9]{1,2})[\s-]+([A-Z]{3})[A-Z]*[\s-]+([0-9]{4}|[0-9]{2})\s+"
-    r"([0-9]{1,2}):([0-9]{2})(?::([0-5][0-9]))?\s*"
-    r"(?:([+-])([01][0-9]|2[0-3]):?([0-5][0-9]))?\s*([A-Z]*)\s*\z"
+    r"(?s)\A\s*+(?:[A-Z]++\s*+,?\s*+)?"
+    r"([0-9]{1,2})[\s-]++([A-Z]{3})[A-Z]*+[\s-]++([0-9]{4}|[0-9]{2})\s++"
+    r"([0-9]{1,2}):([0-9]{2})(?::([0-5][0-9]))?\s*+"
+    r"(?:([+-])([01][0-9]|2[0-3]):?([0-5][0-9]))?\s*+([A-Z]*+)\s*+\z"
 )
 _MAIL_DATE_FIELDS = (
     "day int, month string, year int, hour int, minute int, second int,"

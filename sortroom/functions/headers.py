@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sortroom.functions.text import null_if_empty, or_empty, strip
 
 _HEADER_LINE = r"(?:[!-9;-~]*+:|[ \t]|From )[^\n]*+\n"
-_QUOTED_NAME_OR_COMMENT = r'"(?:[^"\\]++|\\.)*+"(?!@)|\([^()]*\)'
+_QUOTED_NAME_OR_COMMENT = r'(?<!\\)"(?:[^"\\]++|\\.)*+"(?!@)|\([^()]*+\)'
 
 
 def header_block(raw_message: Column) -> Column:
@@ -29,8 +29,8 @@ def header_value(block: Column, name: str) -> Column:
 def bare_address(sender: Column) -> Column:
     """The lower-cased address of a From header, without display name or comments."""
     plain = F.regexp_replace(sender, _QUOTED_NAME_OR_COMMENT, "")
-    bracketed = F.regexp_substr(plain, F.lit(r"(?<=<)[^<>]*(?=>[^<]*\z)"))
-    unbracketed = F.regexp_substr(plain, F.lit(r"(?<![^\s,;<>])[^\s,;<>@]*@[^\s,;<>]*"))
+    bracketed = F.regexp_substr(plain, F.lit(r"(?<=<)[^<>]*+(?=>[^<]*+\z)"))
+    unbracketed = F.regexp_substr(plain, F.lit(r"(?<![^\s,;<>])[^\s,;<>@]*+@[^\s,;<>]*"))
     local_name = F.when(~plain.contains("<"), plain)
     return null_if_empty(F.lower(strip(F.coalesce(bracketed, unbracketed, local_name))))
 

@@ -94,6 +94,12 @@ def test_any_format_is_recognised(content):
     assert [table["records"] for table in tables_in("any", content)] == [[["a"]]]
 
 
+def test_small_files_that_describe_vast_tables_are_unreadable():
+    (padded,) = tables_in("csv", b"," * 100_000 + b"\nx" * 100_000)
+    (distant,) = tables_in("excel", workbook_from_xml('<row><c r="ZZZZZZZZ1"><v>1</v></c></row>'))
+    assert "cells" in padded["error"] and "outside the sheet" in distant["error"]
+
+
 def test_an_oversized_entry_fails_alone(monkeypatch):
     monkeypatch.setattr(tabular, "MAX_UNPACKED_BYTES", 1 << 20)
     large, small = tables_in("bundle", zip_bytes(("a", b"a\n" * (1 << 20)), ("b", b"b")))

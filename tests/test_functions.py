@@ -1,5 +1,6 @@
 """Column expressions on hand-picked values."""
 
+import time
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -125,6 +126,18 @@ def test_headers_of_odd_messages(spark):
     assert_rows(with_headers(mail, "subject"), subjects.items())
 
 
+def test_hostile_headers_do_not_stall_the_patterns(spark):
+    # Made up so that a backtracking search would take minutes on each.
+    hostile = [
+        '"x\\' * 200_000, "A" * 200_000 + " " * 200_000, "1 Jan 2024 10:00" + " " * 200_000 + "?", "(<" * 200_000
+    ]
+    values = local_frame(spark, [{"date_header": value} for value in hostile], "date_header string")
+    start = time.monotonic()
+    parsed = with_sent_time(values).select("sent_at", headers.bare_address(F.col("date_header"))).collect()
+    assert [row.sent_at for row in parsed] == [None] * 4
+    assert time.monotonic() - start < 60
+
+
 def test_report_column_name():
     assert report_column_name("Sent", "Flow: Cart - D1:x") == "Sent_Flow_Cart___D1_x"
 
