@@ -20,6 +20,8 @@ from sortroom.sources.feeds import BUNDLE, Feeds
 from sortroom.sources.web import Web
 from sortroom.storage import WorkFolder, staging_scope
 
+BLOCKS_PER_PAGE = 100
+
 _STAGED_COLUMNS = (
     *ITEM_ID,
     *("part_no", "file_key", "kind", "received_at", "sent_at", "destination", "if_exists"),
@@ -67,9 +69,10 @@ class Loader:
             files = discover_files(mail, self.feeds)
             inspected = inspect_files(files, self.feeds, self.web, self._ledger(), self.naming)
             usable_rows = F.when(F.col("status") == "ok", F.col("rows")).alias("rows")
-            # Sorted, so that the job of one table skips the pages of all the others.
+            # Sorted and in short pages, so that the job of one table skips the pages of the others.
             blocks = inspected.select(*_STAGED_COLUMNS, usable_rows).sortWithinPartitions("table_name")
-            run_together(spark, [lambda: blocks.write.parquet(work.path), batch.record_run])
+            writer = blocks.write.option("parquet.page.row.count.limit", BLOCKS_PER_PAGE)
+            run_together(spark, [lambda: writer.parquet(work.path), batch.record_run])
 
         items = tables_of(spark.read.schema(blocks.schema).parquet(work.path))
         tables = warehouse.destinations.catalog.read_last().where(F.lit(not self.rebuild))

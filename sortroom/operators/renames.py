@@ -15,6 +15,8 @@ from sortroom.storage import staged
 TRAITS = ("position", "value", "pattern", "outline")
 # How much each kind of evidence counts towards the confidence.
 WEIGHTS = {"name": 0.25, "position": 0.15, "value": 0.15, "pattern": 0.25, "outline": 0.2}
+# Below both of these, a header more likely belongs to some other file, such as a sign-in page.
+LEAST_CONFIDENCE, LEAST_NAME_SCORE = 0.3, 0.5
 
 
 def suggest_renames(blocks: DataFrame) -> DataFrame:
@@ -49,6 +51,7 @@ def suggest_renames(blocks: DataFrame) -> DataFrame:
         .agg(*shares)
         .withColumn("name_score", _name_likeness(F.col("missing_column"), F.col("suggested_header")))
         .withColumn("confidence", sum(weight * F.col(f"{name}_score") for name, weight in WEIGHTS.items()))
+        .where((F.col("confidence") >= LEAST_CONFIDENCE) | (F.col("name_score") >= LEAST_NAME_SCORE))
     )
     for claimant, rival in (("suggested_header", "missing_column"), ("missing_column", "suggested_header")):
         best_first = Window.partitionBy(*FILE_ID, claimant).orderBy(F.desc("confidence"), rival)

@@ -167,7 +167,7 @@ def _words() -> list[Column]:
 def suggest_column_mapping(spark: SparkSession, data_dir: str, web: Web | None = None) -> DataFrame:
     """For each configured column that a file lacks, the spare header that is probably its new name.
 
-    Returns the ``suggested_header``, null if none is left, its ``confidence`` from 0 to 1, and the
+    Returns the ``suggested_header``, null if none fits, its ``confidence`` from 0 to 1, and the
     scores behind that.
     """
     return suggest_renames(inspect_archive(spark, data_dir, web))

@@ -18,6 +18,7 @@ from sortroom.sinks.tables import BatchTable
 from sortroom.storage import folder_name
 
 MAX_TABLES = 100_000
+LEAST_ROWS_PER_PIECE, MOST_PIECES = 20_000, 32
 
 CATALOG_SCHEMA = "table_name string, columns array<string>, since_batch bigint"
 
@@ -133,12 +134,18 @@ class Destinations:
             if delivery.row_count or delivery.replaces:
                 alike[delivery.table.table_name if delivery.replaces else delivery.table.columns].append(delivery)
         targets = (
-            {"target_table": table.table_name, "load_table": table.folder, "wanted": table.columns, "job": job}
+            {
+                "target_table": delivery.table.table_name,
+                "load_table": delivery.table.folder,
+                "wanted": delivery.table.columns,
+                "pieces": min(MOST_PIECES, delivery.row_count // LEAST_ROWS_PER_PIECE + 1),
+                "job": job,
+            }
             for job, group in enumerate(alike.values())
-            for table in (delivery.table for delivery in group)
+            for delivery in group
         )
         layouts = local_frame(
-            self.spark, targets, "target_table string, load_table string, wanted array<string>, job int"
+            self.spark, targets, "target_table string, load_table string, wanted array<string>, pieces int, job int"
         )
         aligned = blocks.join(broadcast_if_small(layouts), "target_table").selectExpr(
             "*", "transform(wanted, name -> get(positions, int(array_position(columns, name)) - 1)) AS picks"
@@ -182,10 +189,12 @@ def _file_schema(stored_columns: Iterable[str]) -> str:
 def _table_rows(aligned: DataFrame, shape: Table, batch: int) -> DataFrame:
     """Turn aligned blocks into stored rows.
 
-    The rebalance moves whole blocks, and splits a large table over tasks so that files are even.
+    The rebalance moves whole blocks. A small table becomes one file, a larger one is salted into
+    ``pieces``, and adaptive execution splits the pieces that are still too large.
     """
     return (
-        aligned.hint("rebalance", "load_table")
+        aligned.selectExpr("*", "pmod(hash(message_id, rows_before), pieces) AS piece")
+        .hint("rebalance", "load_table", "piece")
         .selectExpr("*", "posexplode(rows) AS (row_index, cells)")
         .selectExpr(
             *(f"cells[picks[{index}]]" for index in range(len(shape.columns))),

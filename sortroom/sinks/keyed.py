@@ -13,6 +13,7 @@ from sortroom.operators.sizing import collect_bounded, local_frame
 from sortroom.storage import partition_values, staged, staging_scope
 
 MAX_PARTITIONS = 100_000
+WRITE_SALTS = 8
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,9 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _write(self, rows: DataFrame) -> None:
-        # The rebalance splits a hot partition over tasks, and packs small ones into one file each.
-        columns = StructType.fromDDL(self.schema).names
-        placed = rows.selectExpr(*columns, f"string({self.partition}) AS part").hint("rebalance", "part")
+        # Salt and rebalance split a hot partition over tasks, and pack small ones into one file each.
+        salt = f"pmod(hash({', '.join(self.keys)}), {WRITE_SALTS}) AS _salt"
+        salted = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"string({self.partition}) AS part", salt)
+        placed = salted.hint("rebalance", "part", "_salt").drop("_salt")
         writer = placed.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")

@@ -159,11 +159,15 @@ def test_column_mapping_finds_renamed_and_moved_columns_by_their_values(spark, t
         file(2, ["Note", "Amount", "Order code"], ["call back", "99.00", "OD-77"]),
         file(3, ["Id"], ["OD-13"]),
         file(4, ["Remark", "total ", "Id"]),
+        file(5, ["<html>"], ["Please sign in."]),
     ]
     result = models.suggest_column_mapping(spark, write_tables(tmp_path, feeds=[feed()], mail_messages=messages))
     assert_rows(
         result.select("message_id", "missing_column", "suggested_header"),
-        [(2, "Id", "Order code"), (2, "Total", "Amount"), (3, "Total", None), (4, "Total", "total ")],
+        [
+            *((2, "Id", "Order code"), (2, "Total", "Amount"), (3, "Total", None), (4, "Total", "total ")),
+            *((5, "Id", None), (5, "Total", None)),
+        ],
     )
 
 
