@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.operators.skew import look_up, with_group_values
 from sortroom.storage import staged
 
-# Once contraction has left at most this many edges (8 MB), one task finishes them. That saves the
-# last passes, each of which would cost a full set of shuffles for next to no data.
-FINISH_EDGES = 500_000
-
 
-def linked_groups(rows: DataFrame, id_column: str, links_column: str, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def linked_groups(rows: DataFrame, id_column: str, links_column: str) -> DataFrame:
     """Add ``group_id``, equal for exactly those rows that are connected by shared links.
 
     ``id_column`` is a unique bigint and ``links_column`` an array, in which nulls link nothing.
@@ -26,25 +18,25 @@ def linked_groups(rows: DataFrame, id_column: str, links_column: str, finish_edg
     """
     mentions = rows.select(F.col(id_column).alias("a"), F.explode(links_column).alias("link")).dropna()
     edges = with_group_values(mentions, ["link"], F.min("a").alias("b"), spread_by=["a"])
-    labels = _component_labels(staged(edges.where("a != b").select("a", "b"), "edges"), finish_edges)
+    labels = component_labels(staged(edges.where("a != b").select("a", "b"), "edges"))
     labelled = rows.join(labels.withColumnRenamed("node", id_column), id_column, "left")
     return labelled.withColumn("group_id", F.coalesce("label", id_column)).drop("label")
 
 
-def _component_labels(edges: DataFrame, finish_edges: int) -> DataFrame:
-    """Label each node of the edges ``a``-``b`` with one node of its component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of the stored edges ``a``-``b`` a ``label``: one node of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020): every node merges into the neighbour with the least hash. A pass removes a
     constant share of the nodes whatever the graph's shape, so few passes are needed.
     """
     merges = []
-    while not merges or edges.count() > finish_edges:
+    while not merges or not edges.isEmpty():
         merged = staged(_least_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merged)
         edges = staged(_between_labels(edges, merged), "edges")
 
-    labels = staged(edges.coalesce(1).mapInArrow(_label_remaining, "node bigint, label bigint"), "labels")
+    labels = merges.pop()
     for merged in reversed(merges):
         followed = look_up(merged, labels.toDF("label", "final_label"), ["label"], spread_by=["node"])
         labels = staged(followed.selectExpr("node", "coalesce(final_label, label) AS label"), "labels")
@@ -52,9 +44,12 @@ def _component_labels(edges: DataFrame, finish_edges: int) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("least"))
-    return ends.groupBy("node").agg(F.min_by("least.node", "least.rank").alias("label"))
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    least = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), least.alias("least"))
+    return ends.groupBy("node").agg(F.min_by("least", rank("least")).alias("label"))
 
 
 def _between_labels(edges: DataFrame, merged: DataFrame) -> DataFrame:
@@ -63,20 +58,3 @@ def _between_labels(edges: DataFrame, merged: DataFrame) -> DataFrame:
         edges = look_up(edges, merged.toDF(end, f"new_{end}"), [end], spread_by=["a", "b"])
     remaining = edges.where("new_a != new_b")
     return remaining.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-
-
-def _label_remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root under its least neighbour and flatten the trees, until no edge joins two."""
-    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-    ends = ends.reshape(-1, 2)
-    root = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(flatter := root[root], root):
-            root = flatter
-        ends = root[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    yield pa.record_batch({"node": nodes, "label": nodes[root]})

@@ -63,8 +63,7 @@ def test_sequence_equals_a_window(rows):
     assert sorted(in_sequence(rows, ["key"], ["id"], ["value"]).collect()) == sorted(expected.collect())
 
 
-@pytest.mark.parametrize("finish_edges", [0, 10**6])
-def test_linked_groups_follow_long_chains_and_hubs(spark, finish_edges):
+def test_linked_groups_follow_long_chains_and_hubs(spark):
     rng = random.Random(2)
     links = [
         *([f"chain {n}", f"chain {n + 1}"] for n in range(150)),
@@ -73,7 +72,7 @@ def test_linked_groups_follow_long_chains_and_hubs(spark, finish_edges):
         *(["a", "b"], ["b", "a"], ["self", "self"], [None, None], [], None),
     ]
     items = [{"id": n, "links": own} for n, own in zip(rng.sample(range(-999, 999), len(links)), links)]
-    result = linked_groups(local_frame(spark, items, "id bigint, links array<string>"), "id", "links", finish_edges)
+    result = linked_groups(local_frame(spark, items, "id bigint, links array<string>"), "id", "links")
     found = grouped(result.collect(), lambda row: row.group_id).values()
     expected = connected(items, lambda item: filter(None, item["links"] or []))
     assert sorted(sorted(row.id for row in group) for group in found) == sorted(
