@@ -7,7 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortroom.llm import decontamination, mixing, secrets, spans, token_counts, url_filter
+from sortroom.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    secrets,
+    spans,
+    token_counts,
+    toxicity,
+    url_filter,
+)
+from sortroom.llm.personal_examples import synthetic_examples
 from sortroom.llm.tables import read_corpus_table
 from sortroom.llm.url_filter import ALLOW, BLOCK, UrlRule
 
@@ -48,6 +60,38 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, model_path: str | N
     return counted.select("doc_id", "n_tokens")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, from a model that has not seen the labels of a held-out third."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    scored = quality.score_quality(docs, quality_model(spark, data_dir))
+    return _predictions(scored, held_out, quality.THRESHOLD)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The model behind ``quality_scores``."""
+    labels = _training_labels(spark, data_dir, "quality", held_out=_in_fold(1, of=3))
+    return quality.fit_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, from a model that has not seen the labels of a held-out quarter."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = toxicity.fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those that share 80% of their word pairs, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the strict patterns find, and a list of all."""
+    model = personal_data.fit_span_model(synthetic_examples(spark))
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir, "documents"), model)
+    return found.select("doc_id", *_span_report(F.col("personal_data"), list(personal_data.STRICT_PATTERNS)))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, with the rule or the terms that decided."""
     judged = url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
@@ -63,6 +107,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _span_report(found: Column, base_kinds: Sequence[str]) -> list[Column]:
     def of_kinds(*kinds: str) -> Column:
         return F.filter(found, lambda span: span.kind.isin(*kinds))

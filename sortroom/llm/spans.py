@@ -17,7 +17,7 @@ _BYTES_PER_CODE_POINT = 4
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: Column | str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot be empty: ``start``, ``end``, ``value``."""
 
     def locate(values: Column) -> Column:
