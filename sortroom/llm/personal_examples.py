@@ -69,7 +69,7 @@ def synthetic_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
         .withColumn("case", pick(cases, "case"))
         .select(
             case.kind.alias("kind"),
-            _filled(F.concat(pick(F.lit(list(LEAD_INS)), "lead")), "lead").alias("lead"),
+            _filled(pick(F.lit(list(LEAD_INS)), "lead"), "lead").alias("lead"),
             pick(case.cues, "cue").alias("cue"),
             _filled(case.format, "value").alias("value"),
             _filled(pick(case.tails, "tail"), "tail").alias("tail"),

@@ -147,7 +147,8 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
     """The text is searched once, for runs of any class. Each class then looks only at those candidates."""
 
     def runs(within: Column, alphabet: str, least_length: int) -> Column:
-        found = spans.matches(within, f"[{_ranges(alphabet)}]{{{least_length},}}")
+        letters = re.escape("".join(sorted(set(alphabet))))
+        found = spans.matches(within, f"[{letters}]{{{least_length},}}")
         allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
         return F.filter(found, lambda run: ~run.value.rlike(allowed)) if allow_list else found
 
@@ -163,9 +164,5 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
     return F.flatten(F.transform(candidates, lambda found: F.concat(*(random_runs(found, kind) for kind in classes))))
 
 
-def _ranges(alphabet: str) -> str:
-    return re.escape("".join(sorted(set(alphabet))))
-
-
 def _span(kind: str, start: Column, end: Column, value_start: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), value_start.alias("value_start"))

@@ -16,6 +16,20 @@ SKETCH_LENGTH = 256
 _BLOCK_SHINGLES = 1024
 
 
+def shingles(text: bytes, length: int) -> np.ndarray:
+    """The sorted, distinct 64-bit hashes of all runs of ``length`` words. Fewer words than that make one."""
+    words = text.lower().split()
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    count = max(len(words) - length + 1, 1)
+    runs = hashes[:count].copy()
+    for offset in range(1, min(length, len(words))):
+        runs *= 0x9E3779B97F4A7C15
+        runs += hashes[offset : offset + count]
+    runs = scrambled(runs)
+    runs.sort()
+    return np.append(runs[:1], runs[1:][runs[1:] != runs[:-1]])
+
+
 @dataclass(frozen=True)
 class Shingling:
     """Texts are linked if the Jaccard similarity of their sets of ``words``-word shingles reaches ``threshold``."""
@@ -24,17 +38,7 @@ class Shingling:
     threshold: Fraction
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes of all shingles. Fewer words than a shingle has make one."""
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        count = max(len(words) - self.words + 1, 1)
-        shingles = hashes[:count].copy()
-        for offset in range(1, min(self.words, len(words))):
-            shingles *= 0x9E3779B97F4A7C15
-            shingles += hashes[offset : offset + count]
-        shingles = scrambled(shingles)
-        shingles.sort()
-        return np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+        return shingles(text, self.words)
 
     def sketches(self, texts: list[bytes]) -> list[dict]:
         """Each set's size, a digest of it, and one byte of its least shingle under each of many orders."""

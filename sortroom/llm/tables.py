@@ -1,4 +1,4 @@
-"""The corpus tables and their declared schemas."""
+"""The corpus tables and the columns that they must have."""
 
 from __future__ import annotations
 

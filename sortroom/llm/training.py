@@ -9,10 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.llm.batches import map_texts
 from sortroom.llm.columns import or_empty
+from sortroom.llm.shingles import shingles
 from sortroom.operators.sizing import local_frame, spread
 from sortroom.storage import staged
 
+_SHINGLE_WORDS, _COMPARED_SHINGLES = 3, 12
 _REMEMBERED_STEPS = 12
 
 
@@ -21,7 +24,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
 
     ``labels`` has ``doc_id`` and ``label``; values other than 0 and 1 are ignored. Texts are taken
     whole, in the order of their hashes, so reruns agree. Copies of a text count once, and not at all
-    if their labels disagree.
+    if their labels disagree. Near copies count once too, or a model would learn a much copied text by heart.
     """
     texts = docs.select("doc_id", or_empty("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     usable = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
@@ -39,7 +42,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
             room -= row.bytes
     keys = local_frame(docs.sparkSession, chosen, candidates.select("doc_id", "text_hash", "label").schema)
     sample = texts.join(F.broadcast(keys), ["doc_id", "text_hash"]).select("text_hash", "text", "label")
-    return spread(staged(sample.distinct(), "sample"))
+    return _without_near_copies(spread(staged(sample.distinct(), "sample")))
 
 
 def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int) -> np.ndarray:
@@ -65,6 +68,21 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Leave out each text that shares most of its least shingle hashes with the texts before it."""
+
+    def least_shingles(texts: list[bytes]) -> list[np.ndarray]:
+        return [shingles(text, _SHINGLE_WORDS)[:_COMPARED_SHINGLES].view(np.int64) for text in texts]
+
+    sketches = sample.select("text_hash", map_texts("text", lambda: least_shingles, "array<bigint>"))
+    seen, kept = set(), []
+    for text_hash, least in sorted(sketches.collect()):
+        if 2 * len(seen.intersection(least)) <= len(least):
+            kept.append({"text_hash": text_hash})
+        seen.update(least)
+    return sample.join(F.broadcast(local_frame(sample.sparkSession, kept, "text_hash bigint")), "text_hash")
+
+
 def _newton_estimate(gradient: np.ndarray, history: deque) -> np.ndarray:
     """The gradient times the inverse Hessian that the last moves and their changes of gradient suggest."""
     if not history:
