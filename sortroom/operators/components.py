@@ -27,12 +27,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the stored edges ``a``-``b`` a ``label``: one node of its component.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into the neighbour with the least hash. A pass removes a
-    constant share of the nodes whatever the graph's shape, so few passes are needed.
+    analysis", 2020): every node merges into a nearby one with a low hash. A pass removes a constant
+    share of the nodes whatever the graph's shape, and a star of any size at once.
     """
     merges = []
     while not merges or not edges.isEmpty():
-        merged = staged(_least_neighbours(edges, seed=len(merges)), "merges")
+        merged = staged(_least_within_two_steps(edges, seed=len(merges)), "merges")
         merges.append(merged)
         edges = staged(_between_labels(edges, merged), "edges")
 
@@ -43,13 +43,16 @@ def component_labels(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _least_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node steps to its least neighbour, and from there to that one's if that is less still."""
+
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    least = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), least.alias("least"))
-    return ends.groupBy("node").agg(F.min_by("least", rank("least")).alias("label"))
+    both_ways = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    steps = staged(both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("near")), "steps")
+    walks = look_up(steps, steps.toDF("near", "far"), ["near"], spread_by=["node"])
+    return walks.select("node", F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near")).alias("label"))
 
 
 def _between_labels(edges: DataFrame, merged: DataFrame) -> DataFrame:
