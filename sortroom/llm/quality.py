@@ -19,11 +19,14 @@ from sortroom.llm.columns import unused_name
 from sortroom.llm.line_features import COLUMNS, LineMeasurer
 from sortroom.llm.training import minimize, sigmoid, training_sample
 
-BAD, GOOD = 0, 1
+BAD, GOOD, HIDDEN = 0, 1, -1
 THRESHOLD = 0.5
 MAX_TRAINING_DOCS = 4_000
 MAX_TRAINING_BYTES = 12 << 20
 
+# The table of a document's lines, and their labels.
+Chain = tuple[np.ndarray, np.ndarray]
+
 _FEATURES = len(COLUMNS) - 1
 _PENALTY = 1.0
 _TRAINING_STEPS = 60
@@ -72,8 +75,9 @@ def fit_quality_model(
     """Learn from whole documents whose ``label`` is 1 for good, on a sample bounded as in ``training_sample``.
 
     A label speaks only for the bulk of a document: its longest lines, up to half of its characters.
-    The other lines are hidden and summed over, so a bad page may have a good footer. Without any
-    labels, every line is as likely good as bad.
+    The other lines are hidden and summed over, so a bad page may have a good footer. To show what a
+    change of label looks like, the bulk of each bad document is also spliced into that of a good one.
+    Without any labels, every line is as likely good as bad.
     """
 
     def prepare() -> Callable[[list[bytes]], list[bytes]]:
@@ -83,7 +87,8 @@ def fit_quality_model(
     sample = training_sample(docs, labels, max_docs, max_bytes)
     rows = sorted(sample.select("text_hash", "label", map_texts("text", prepare, "binary").alias("table")).collect())
     tables = [np.frombuffer(row.table, np.float32).reshape(-1, len(COLUMNS)) for row in rows]
-    return fit_lines(tables, np.array([row.label for row in rows], np.intp))
+    chains = [(table, np.where(_is_bulk(table[:, 0]), row.label, HIDDEN)) for table, row in zip(tables, rows) if len(table)]
+    return fit_chains(chains + _spliced(chains))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -108,15 +113,15 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float =
     return score_quality(packed, model).where(F.col("score") >= threshold).select("document.*")
 
 
-def fit_lines(tables: list[np.ndarray], labels: np.ndarray) -> QualityModel:
+def fit_chains(chains: list[Chain]) -> QualityModel:
     """Maximise the likelihood of the observed line labels, with a penalty on squared parameters."""
-    lines = Lines(tables)
-    if not len(lines.lengths):
+    lines = Lines([table for table, _ in chains])
+    if not chains:
         return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros((3, _FEATURES)), 0.0, np.zeros((2, 2)))
     center, scale = lines.features.mean(axis=0), np.maximum(lines.features.std(axis=0), 0.1)
     inputs = np.column_stack([lines.with_neighbours((lines.features - center) / scale), np.ones(len(lines.lengths))])
-    observed = np.concatenate([_is_bulk(table[:, 0]) for table in tables])
-    allowed = np.array([~observed | (labels[lines.document] == label) for label in (BAD, GOOD)])
+    labels = np.concatenate([labels for _, labels in chains])
+    allowed = np.array([labels != GOOD, labels != BAD])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         evidence, transitions = inputs @ parameters[:-4], parameters[-4:].reshape(2, 2)
@@ -170,12 +175,19 @@ def _running_products(steps: np.ndarray, before: np.ndarray) -> np.ndarray:
 
 def _is_bulk(lengths: np.ndarray) -> np.ndarray:
     """Marks the longest lines that make up half of a document, and all that are as long as one of them."""
-    if not len(lengths):
-        return np.zeros(0, bool)
     longest_first = -np.sort(-lengths)
     return lengths >= longest_first[np.searchsorted(np.cumsum(longest_first, dtype=float), lengths.sum(dtype=float) / 2)]
 
 
+def _spliced(chains: list[Chain]) -> list[Chain]:
+    bad, good = ([table[labels == label] for table, labels in chains if label in labels] for label in (BAD, GOOD))
+    spliced = []
+    for inner, outer in zip(bad, good):
+        before, after = np.array_split(outer, 2)
+        spliced.append((np.vstack([before, inner, after]), np.repeat([GOOD, BAD, GOOD], [len(before), len(inner), len(after)])))
+    return spliced
+
+
 def _scores(lines: Lines, model: QualityModel) -> list[dict]:
     good = forward_backward(lines, model.evidence(lines), model.transitions).good
     shares = (lines.totals(good * lines.lengths) / np.maximum(lines.totals(lines.lengths), 1)).round(9)
