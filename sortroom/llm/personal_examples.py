@@ -54,6 +54,7 @@ HARMLESS_CUES = ("order ", "Invoice no. ", "tracking number ", "ISBN ", "serial:
 UNITS = (" km", " USD", "%", " bytes", " EUR")
 LEAD_INS = ("", "Some ?????? ???? ", "??? ????? ????, ", "???? ????????.\n", "???????? ?? ??? ?????? ", "?? ## ???? (")
 TAILS = ("", ".", " ???? ??????", ", ??? ??", ".\n?????", ") ???", " ?? ##")
+EXPIRY_DATES = (" 0#/2#", " 1# 2#", " 0#/20## ###")
 
 
 def synthetic_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
@@ -93,6 +94,7 @@ def _cases() -> list[dict]:
         for form in forms:
             could_be_an_order = kind in ("payment", "telephone", "identity") and not set(form) & set("~+(")
             cases += [case(kind, form), case(kind, form, CUES[kind]), case(None if could_be_an_order else kind, form, HARMLESS_CUES)]
+    cases += [case("payment", form, ("", *CUES["payment"]), EXPIRY_DATES) for form in TELLING_FORMATS["payment"] if "~" in form]
     for kind, forms in PLAIN_FORMATS.items():
         for form in forms:
             cases += [case(kind, form, CUES[kind]), case(None, form, tails=TAILS + UNITS), case(None, form, HARMLESS_CUES)]
