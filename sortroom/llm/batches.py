@@ -28,12 +28,13 @@ def map_texts(text: Column | str, prepare: Callable[[], Callable[[list[bytes]],
     That function gets chunks of whole texts in UTF-8, with null as the empty text.
     """
     result_type = DataType.fromDDL(data_type)
-    arrow_type = to_arrow_type(result_type)
+    arrow_type, compute = to_arrow_type(result_type), None
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
-        for batch in batches:
-            yield pa.concat_arrays([pa.array(compute(chunk), arrow_type) for chunk in chunks(batch)])
+    def apply(batch: pa.Array) -> pa.Array:
+        nonlocal compute
+        if compute is None:
+            compute = prepare()
+        return pa.concat_arrays([pa.array(compute(chunk), arrow_type) for chunk in chunks(batch)])
 
     return F.arrow_udf(apply, result_type)(utf8(text))
 
