@@ -35,6 +35,7 @@ RECALL = 0.999
 LEAF_SIZE = 64
 BLOCK_BYTES = 2 << 20
 
+_PLACE = ("doc", "label", "block", "load")
 _MAX_BLOCK_DOCS = 512
 _SKETCH_BYTES_PER_TASK = 2 << 20
 
@@ -132,26 +133,27 @@ def _labelled_by_pivot(texts: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def _in_blocks(labelled: DataFrame, block_bytes: int) -> DataFrame:
-    """``doc``, ``label`` and ``block``. Documents with one pivot share a block, or several if they are many.
+    """``doc``, ``label``, ``block``, and ``load``: the share of a full block that the document takes.
 
-    In that case the linked ones are kept apart from the rest, since they need not meet each other.
+    Documents with one pivot share a block, or several if they are many. In that case the linked
+    ones are kept apart from the rest, since they need not meet each other.
     """
     load, is_linked = F.greatest(F.col("bytes") / block_bytes, F.lit(1 / _MAX_BLOCK_DOCS)), F.col("label") == F.col("pivot")
     loads = [F.sum(F.when(own, load).otherwise(0)).alias(name) for name, own in (("linked", is_linked), ("loose", ~is_linked))]
     large = staged(labelled.groupBy("pivot").agg(*loads).where("linked + loose > 1"), "families")
     pieces = F.ceil(F.when(is_linked, F.col("linked")).otherwise(F.col("loose")))
     block = F.xxhash64("pivot", F.pmod(F.xxhash64("doc"), pieces) * 2 + is_linked.cast("int"))
-    return staged(_attach(labelled, large, "pivot").select("doc", "label", block.alias("block")), "blocks")
+    return staged(_attach(labelled, large, "pivot").select("doc", "label", block.alias("block"), load.alias("load")), "blocks")
 
 
 def _open_leaves(members: DataFrame, sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    """Branch until every node is settled or a leaf. Returns the leaves' ``node``, ``doc``, ``block``, ``is_major``.
+    """Branch until every node is settled or a leaf. Returns the members of the leaves, with ``is_major``.
 
     A node is settled if all its members have one label, and small if few lack its most common one.
     A node goes on only if it is much smaller than its ancestor, so the rounds are few.
     """
     leaves = []
-    members = members.select("node", "doc", "label", "block", F.lit(None).cast("long").alias("ancestor_size"))
+    members = members.select("node", *_PLACE, F.lit(None).cast("long").alias("ancestor_size"))
     while True:
         is_inseparable = F.coalesce(F.col("size") > F.col("ancestor_size") * forest.inseparable_share, F.lit(False))
         nodes = staged(
@@ -164,34 +166,35 @@ def _open_leaves(members: DataFrame, sets: DataFrame, forest: Forest, leaf_size:
             "nodes",
         )
         opened = staged(members.join(broadcast_if_small(nodes), "node"), "members")
-        leaves.append(opened.where("is_leaf").selectExpr("node", "doc", "block", "label = major AS is_major"))
+        leaves.append(opened.where("is_leaf").selectExpr("node", *_PLACE, "label = major AS is_major"))
         if nodes.where("NOT is_leaf").isEmpty():
             return reduce(DataFrame.union, leaves)
-        going_on = opened.where("NOT is_leaf").groupBy("doc", "label", "block", F.col("size").alias("ancestor_size"))
+        going_on = opened.where("NOT is_leaf").groupBy(*_PLACE, F.col("size").alias("ancestor_size"))
         members = forest.later.apply(going_on.agg(F.collect_set("node").alias("nodes")).join(sets.select("doc", "sketch"), "doc"))
 
 
 def _links_in_leaves(leaves: DataFrame, placed: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """Links between labels. A tile is a pair of blocks, and gets a text once however many leaves ask for it.
+    """Links between labels. A tile is one block with about one block's load of its guests.
 
-    A member outside its leaf's most common label visits every block of the leaf. The blocks of
-    that label only receive such visits, and never meet each other.
+    A member outside its leaf's most common label is a guest of that label's blocks, which therefore
+    never meet each other. Of two such members, the one with the greater block is the other's guest.
+    However many leaves call for a visit, it is paid once.
     """
-    present = leaves.selectExpr("node", "block AS other", "is_major AS is_host").distinct()
-    visits = leaves.where("NOT is_major").join(present, "node").select("doc", "block", "other", "is_host")
-    visits = staged(visits.distinct(), "visits")
-    hosts = visits.where("is_host").selectExpr("other AS block", "block AS other").distinct().join(placed, "block")
-    guests = visits.select("doc", "other").join(broadcast_if_small(placed), "doc")
+    present = leaves.groupBy("node", F.col("block").alias("host")).agg(F.bool_or("is_major").alias("has_major"))
+    called_for = leaves.where("NOT is_major").join(present, "node").where("has_major OR host <= block")
+    visits = staged(called_for.selectExpr("doc", "label", "load", "host AS block").distinct(), "visits")
+    tiles = staged(visits.groupBy("block").agg(F.ceil(F.sum("load")).alias("tiles")), "tiles")
+    guests = _attach(visits, tiles, "block").selectExpr("*", "pmod(xxhash64(doc, block), tiles) AS tile", "true AS is_guest")
+    hosts = placed.join(tiles, "block").selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile", "false AS is_guest")
 
     def compare(tile: pa.Table) -> pa.Table:
         return shingling.links_in_tile(tile)
 
     return (
         guests.unionByName(hosts)
-        .distinct()
         .join(texts.select("doc", "text"), "doc")
-        .selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "block", "label", "text")
-        .groupBy("low", "high")
+        .select("block", "tile", "is_guest", "label", "text")
+        .groupBy("block", "tile")
         .applyInArrow(compare, "a bigint, b bigint")
     )
 

@@ -63,7 +63,7 @@ class Shingling:
         return pa.array(linked, pa.bool_())
 
     def links_in_tile(self, tile: pa.Table) -> pa.Table:
-        """Compare the texts of one block with each other, or those of two blocks across.
+        """Compare every text of a tile that ``is_guest`` with every one that is not.
 
         Texts with the same ``label`` are known to be connected, and so are those that a link found
         here has joined. They are not compared, so a tile returns fewer links than it has texts.
@@ -72,22 +72,21 @@ class Shingling:
         sizes = np.array([len(shingles) for shingles in sets])
         distinct, numbered = np.unique(np.concatenate(sets), return_inverse=True)
         sets, is_marked = np.split(numbered, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
-        labels, blocks = tile["label"].to_numpy().copy(), tile["block"].to_numpy()
-        sides = blocks if blocks.min() < blocks.max() else np.arange(len(sets))
+        labels, is_guest = tile["label"].to_numpy().copy(), tile["is_guest"].to_numpy()
 
         links = []
-        for at, own in enumerate(sets):
-            others = at + np.flatnonzero((labels[at:] != labels[at]) & (sides[at:] != sides[at]))
-            others = others[self._reaches_threshold(np.minimum(sizes[others], len(own)), sizes[others] + len(own))]
-            if not len(others):
+        for guest in np.flatnonzero(is_guest):
+            has_fitting_size = self._reaches_threshold(np.minimum(sizes, sizes[guest]), sizes + sizes[guest])
+            hosts = np.flatnonzero(~is_guest & (labels != labels[guest]) & has_fitting_size)
+            if not len(hosts):
                 continue
-            is_marked[own] = True
-            hits = is_marked[np.concatenate([sets[other] for other in others])]
-            is_marked[own] = False
-            shared = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-            joined = np.unique(labels[others[self._reaches_threshold(shared, sizes[others] + len(own))]])
-            links += [(labels[at], label) for label in joined]
-            labels[np.isin(labels, joined)] = labels[at]
+            is_marked[sets[guest]] = True
+            hits = is_marked[np.concatenate([sets[host] for host in hosts])]
+            is_marked[sets[guest]] = False
+            shared = np.add.reduceat(hits, np.cumsum(sizes[hosts]) - sizes[hosts], dtype=np.int64)
+            joined = np.unique(labels[hosts[self._reaches_threshold(shared, sizes[hosts] + sizes[guest])]])
+            links += [(labels[guest], label) for label in joined]
+            labels[np.isin(labels, joined)] = labels[guest]
         return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
 
     def _reaches_threshold(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
