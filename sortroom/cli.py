@@ -15,7 +15,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from sortroom.clock import DEFAULT_ZONE, RunClock
-from sortroom.plans import bundles, campaigns, curation, ingestion, ledger, mail, models, payloads, quality, reports
+from sortroom.plans import (
+    bundles,
+    campaigns,
+    curation,
+    ingestion,
+    ledger,
+    mail,
+    models,
+    named,
+    payloads,
+    quality,
+    repairs,
+    reports,
+)
 from sortroom.session import build_session
 from sortroom.sources.web import LiveWeb
 from sortroom.streaming import ingestion as stream_ingestion
@@ -23,7 +36,7 @@ from sortroom.streaming import monitors
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingestion, reports, bundles, mail, payloads, quality, ledger, curation, campaigns, models)
+_MODULES = (ingestion, named, repairs, reports, bundles, mail, payloads, quality, ledger, curation, campaigns, models)
 
 
 def jobs() -> dict[str, Job]:

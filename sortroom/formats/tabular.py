@@ -1,63 +1,78 @@
-"""The records of one CSV file, workbook or ZIP archive.
+"""The records of one CSV file, workbook or ZIP archive, read as a stream.
 
-Every reader returns the header and the data rows as text, with ``None`` for an empty cell. No
-type is inferred, so ``007`` and ``NA`` stay as they were written.
+Every reader yields the header and then the data rows as text, with ``None`` for an empty cell. No
+type is inferred, so ``007`` and ``NA`` stay as they were written. A row may be shorter than the
+header; it is padded only when Spark reads its cells.
 """
 
 from __future__ import annotations
 
 import csv
 import re
+import sys
 from collections.abc import Callable, Iterator
-from io import BytesIO, StringIO
+from io import BytesIO, StringIO, TextIOWrapper
+from itertools import chain, islice
+from typing import BinaryIO
 from zipfile import ZipFile, ZipInfo
 
-from sortroom.formats.workbook import MAX_CELLS, first_sheet_records
+from sortroom.formats.workbook import first_sheet_records
 
-Records = list[list[str | None]]
+Record = list[str | None]
 
-# An entry that would unpack to more than this is reported as unreadable instead of exhausting
-# the worker's memory, as a ZIP bomb would.
-MAX_UNPACKED_BYTES = 1 << 30
 ZIP_SIGNATURE = b"PK\x03\x04"
 WORKBOOK_MANIFEST = b"[Content_Types].xml"
+# A table that weighs more is not remembered from the pass that checks it, but read again.
+KEPT_BYTES = 16 << 20
 
+_CHUNK_LENGTH = 1 << 16
 # Lone surrogates cannot come out of valid UTF-8, which makes them safe markers.
 _END_MARKER = "\ud800"
 _CARRIAGE_RETURN_MARKER = "\ud801"
 _LONE_CARRIAGE_RETURN = re.compile("\r(?!\n)")
 
 
-def csv_records(content: bytes, cr_ends_record: bool = False) -> Records:
-    """Read UTF-8 CSV with RFC 4180 quoting, skipping empty lines and padding short records."""
-    text, hidden = content.decode("utf-8-sig"), 0
-    if not cr_ends_record:
-        text, hidden = _LONE_CARRIAGE_RETURN.subn(_CARRIAGE_RETURN_MARKER, text)
-    csv.field_size_limit(MAX_UNPACKED_BYTES)
-    *records, last = filter(None, csv.reader(StringIO(f"{text}\n{_END_MARKER}", newline="")))
-    if last != [_END_MARKER]:
-        raise ValueError("a quote is left open")
-    if not records:
-        raise ValueError("the file has no header")
-    width = len(records[0])
-    if width * len(records) > MAX_CELLS:
-        raise ValueError(f"the table has more than {MAX_CELLS} cells")
-    for row_no, record in enumerate(records):
+def csv_records(stream: BinaryIO, cr_ends_record: bool = False) -> Iterator[Record]:
+    """Read UTF-8 CSV with RFC 4180 quoting, skipping empty lines."""
+    text, hidden = TextIOWrapper(stream, "utf-8-sig", newline="\n"), 0
+
+    def chunks() -> Iterator[StringIO]:
+        nonlocal hidden
+        while chunk := text.read(_CHUNK_LENGTH) + text.readline():
+            if not cr_ends_record:
+                chunk, found = _LONE_CARRIAGE_RETURN.subn(_CARRIAGE_RETURN_MARKER, chunk)
+                hidden += found
+            yield StringIO(chunk, newline="")
+        yield StringIO(f"\n{_END_MARKER}")
+
+    csv.field_size_limit(sys.maxsize)
+    width = 0
+    for row_no, record in enumerate(filter(None, csv.reader(chain.from_iterable(chunks())))):
+        if record[-1].endswith(_END_MARKER):
+            if record != [_END_MARKER]:
+                raise ValueError("a quote is left open")
+            break
+        width = width or len(record)
         if len(record) > width:
             raise ValueError(f"row {row_no} has {len(record)} fields, the header {width}")
-        if hidden or len(record) < width or "" in record:
-            fields = [field.replace(_CARRIAGE_RETURN_MARKER, "\r") or None for field in record]
-            records[row_no] = fields + [None] * (width - len(fields))
-    return records
+        if hidden or "" in record:
+            record = [field.replace(_CARRIAGE_RETURN_MARKER, "\r") or None for field in record]
+        yield record
+    if not width:
+        raise ValueError("the file has no header")
+
+
+def workbook_records(stream: BinaryIO) -> Iterator[Record]:
+    return first_sheet_records(ZipFile(stream))
 
 
-def workbook_records(content: bytes) -> Records:
-    archive = ZipFile(BytesIO(content))
-    return first_sheet_records(lambda name: _unpacked(archive, archive.getinfo(name)))
+def weight_of(record: Record) -> int:
+    """Roughly the bytes that a record takes in Python."""
+    return 64 * (len(record) + 1) + sum(map(len, filter(None, record)))
 
 
 def tables_in(file_format: str, content: bytes) -> Iterator[dict]:
-    """Yield each table of a file with its ``records``, or with the ``error`` that prevents them.
+    """Yield each table of a file with its ``header``, ``row_count`` and lazy ``rows``, or with an ``error``.
 
     ``csv``, ``excel`` and ``ledger`` files hold one table. Of a ``zip`` only the first entry is
     read, as CSV. A ``bundle`` gives every entry, read as CSV or workbook by its leading bytes.
@@ -69,13 +84,25 @@ def tables_in(file_format: str, content: bytes) -> Iterator[dict]:
     if file_format in ("zip", "bundle"):
         yield from _archive_tables(content, first_only=file_format == "zip")
     elif file_format == "excel":
-        yield _attempt(lambda: {"records": workbook_records(content)})
+        yield _attempt(_checked, lambda: workbook_records(BytesIO(content)))
     elif file_format in ("csv", "ledger"):
-        yield _attempt(lambda: {"records": csv_records(content, file_format == "ledger")})
+        yield _attempt(_checked, lambda: csv_records(BytesIO(content), file_format == "ledger"))
     else:
         yield {"error": f"unknown file format {file_format!r}"}
 
 
+def _checked(read: Callable[[], Iterator[Record]]) -> dict:
+    """Read a table to its end before giving any row, since a fault in the last record spoils all."""
+    records = read()
+    header, kept, row_count, weight = next(records), [], 0, 0
+    for record in records:
+        row_count += 1
+        if weight <= KEPT_BYTES:
+            weight += weight_of(record)
+            kept.append(record)
+    return {"header": header, "row_count": row_count, "rows": kept if weight <= KEPT_BYTES else islice(read(), 1, None)}
+
+
 def _archive_tables(content: bytes, first_only: bool) -> Iterator[dict]:
     opened = _attempt(lambda: {"archive": ZipFile(BytesIO(content))})
     if "error" in opened:
@@ -89,10 +116,10 @@ def _archive_tables(content: bytes, first_only: bool) -> Iterator[dict]:
     def read(entry: ZipInfo) -> dict:
         if entry.filename.endswith("/"):
             return {"member_format": "folder", "error": "the entry is a folder"}
-        data = _unpacked(archive, entry)
-        if data.startswith(ZIP_SIGNATURE) and not first_only:
-            return {"member_format": "workbook", "records": workbook_records(data)}
-        return {"member_format": "csv", "records": csv_records(data)}
+        if not first_only and archive.open(entry).read(len(ZIP_SIGNATURE)) == ZIP_SIGNATURE:
+            packed = archive.read(entry)
+            return {"member_format": "workbook", **_checked(lambda: workbook_records(BytesIO(packed)))}
+        return {"member_format": "csv", **_checked(lambda: csv_records(archive.open(entry)))}
 
     for member_no, entry in enumerate(entries):
         # A forged size must still fit a bigint.
@@ -101,18 +128,9 @@ def _archive_tables(content: bytes, first_only: bool) -> Iterator[dict]:
         yield {**member, "member_format": "unreadable", **_attempt(read, entry)}
 
 
-def _unpacked(archive: ZipFile, entry: ZipInfo) -> bytes:
-    if entry.file_size > MAX_UNPACKED_BYTES:
-        raise ValueError(f"the entry unpacks to {entry.file_size} bytes")
-    with archive.open(entry) as stream:
-        return stream.read(entry.file_size + 1)
-
-
 def _attempt(read: Callable[..., dict], *arguments) -> dict:
     """Turn whatever damaged bytes make a decoder raise into an error of that one table."""
     try:
         return read(*arguments)
-    except MemoryError:
-        raise
     except Exception as error:
         return {"error": f"{type(error).__name__}: {error}"}

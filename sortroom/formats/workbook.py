@@ -4,37 +4,35 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from functools import cache, partial
-from io import BytesIO
 from xml.etree.ElementTree import Element, fromstring, iterparse
+from zipfile import ZipFile
 
 # Built-in number formats that show a date or a time (ECMA-376 part 1, 18.8.30).
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
-# Padding lets a few bytes describe a vast table. One with more cells than this is unreadable.
-MAX_CELLS = 1 << 28
 STREAM_FROM_BYTES = 1 << 20
 
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\[\]]*\]|[\\_*].')
 _DATE_CODE = re.compile("[dmyhs]", re.IGNORECASE)
 
 
-def first_sheet_records(read_part: Callable[[str], bytes]) -> list[list[str | None]]:
-    """The non-empty rows of the first worksheet in tab order, cut or padded to the header."""
-    book_path = _targets(read_part, "", "officeDocument").popitem()[1]
-    book = fromstring(read_part(book_path))
+def first_sheet_records(archive: ZipFile) -> Iterator[list[str | None]]:
+    """The non-empty rows of the first worksheet in tab order, cut to the header."""
+    book_path = _targets(archive, "", "officeDocument").popitem()[1]
+    book = fromstring(archive.read(book_path))
     namespace = book.tag.removesuffix("workbook")
-    related = _targets(read_part, book_path, "worksheet", "sharedStrings", "styles")
+    related = _targets(archive, book_path, "worksheet", "sharedStrings", "styles")
     tab_ids = [value for tab in book.iter(f"{namespace}sheet") for key, value in tab.items() if key.endswith("}id")]
     sheet_path = [related[key] for tab in tab_ids if (key := ("worksheet", tab)) in related][0]
 
     strings, date_styles = [], set()
     for (kind, _), path in related.items():
         if kind == "sharedStrings":
-            strings = [_text(item, namespace) for item in _elements(read_part(path), f"{namespace}si")]
+            strings = [_text(item, namespace) for item in _elements(archive, path, f"{namespace}si")]
         elif kind == "styles":
-            date_styles = _date_styles(fromstring(read_part(path)), namespace)
+            date_styles = _date_styles(fromstring(archive.read(path)), namespace)
     from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iter(f"{namespace}workbookPr"))
 
     cell_tag, value_tag = f"{namespace}c", f"{namespace}v"
@@ -54,8 +52,8 @@ def first_sheet_records(read_part: Callable[[str], bytes]) -> list[list[str | No
         is_date = kind == "n" and cell.get("s", "0") in date_styles
         return date_text(stored) if is_date else stored
 
-    records: list[list[str | None]] = []
-    for row in _elements(read_part(sheet_path), f"{namespace}row"):
+    width = 0
+    for row in _elements(archive, sheet_path, f"{namespace}row"):
         values, column = {}, -1
         for cell in row.iter(cell_tag):
             letters = cell.get("r", "").rstrip("0123456789")
@@ -63,20 +61,17 @@ def first_sheet_records(read_part: Callable[[str], bytes]) -> list[list[str | No
             if text := cell_text(cell):
                 values[column] = text
         if values:
-            width = len(records[0]) if records else max(values) + 1
-            if width * (len(records) + 1) > MAX_CELLS:
-                raise ValueError(f"the table has more than {MAX_CELLS} cells")
-            records.append([values.get(index) for index in range(width)])
-    if not records:
+            width = width or max(values) + 1
+            yield [values.get(index) for index in range(min(width, max(values) + 1))]
+    if not width:
         raise ValueError("the first worksheet has no header")
-    return records
 
 
-def _targets(read_part: Callable[[str], bytes], part: str, *kinds: str) -> dict[tuple[str, str], str]:
+def _targets(archive: ZipFile, part: str, *kinds: str) -> dict[tuple[str, str], str]:
     """The paths that a part refers to, by kind and id of the relationship."""
     folder, name = posixpath.split(part)
     targets = {}
-    for relationship in fromstring(read_part(posixpath.join(folder, "_rels", f"{name}.rels"))):
+    for relationship in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
         kind = relationship.get("Type", "").rpartition("/")[2]
         if kind in kinds:
             path = posixpath.normpath(posixpath.join(folder, relationship.get("Target", "")))
@@ -84,15 +79,18 @@ def _targets(read_part: Callable[[str], bytes], part: str, *kinds: str) -> dict[
     return targets
 
 
-def _elements(xml: bytes, tag: str) -> Iterator[Element]:
-    """The elements with a tag. A large part is streamed, so it is never held as one tree."""
-    if len(xml) < STREAM_FROM_BYTES:
-        yield from fromstring(xml).iter(tag)
+def _elements(archive: ZipFile, path: str, tag: str) -> Iterator[Element]:
+    """The elements with a tag. A large part is streamed, and each element is dropped once it was read."""
+    if archive.getinfo(path).file_size < STREAM_FROM_BYTES:
+        yield from fromstring(archive.read(path)).iter(tag)
         return
-    for _, element in iterparse(BytesIO(xml)):
-        if element.tag == tag:
+    ancestors = []
+    for event, element in iterparse(archive.open(path), ("start", "end")):
+        if event == "start":
+            ancestors.append(element)
+        elif ancestors.pop().tag == tag and ancestors:
             yield element
-            element.clear()
+            ancestors[-1].clear()
 
 
 def _text(item: Element, namespace: str) -> str:

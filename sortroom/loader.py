@@ -7,14 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators.discovery import discover_files
-from sortroom.operators.inspection import Naming, inspect_files
+from sortroom.operators.inspection import Naming, inspect_mail
 from sortroom.operators.outcomes import decide
 from sortroom.operators.payloads import tables_of
-from sortroom.operators.sizing import collect_bounded
 from sortroom.session import run_together
 from sortroom.sinks.batches import Batch, finish_open_batch
-from sortroom.sinks.destinations import MAX_TABLES
 from sortroom.sinks.warehouse import ITEM_ID, Warehouse
 from sortroom.sources.feeds import BUNDLE, Feeds
 from sortroom.sources.web import Web
@@ -25,7 +22,8 @@ BLOCKS_PER_PAGE = 100
 _STAGED_COLUMNS = (
     *ITEM_ID,
     *("part_no", "file_key", "kind", "received_at", "sent_at", "destination", "if_exists"),
-    *("status", "error_text", "is_unmapped", "table_name", "columns", "positions", "row_count", "rows_before"),
+    *("status", "error_text", "is_unmapped", "has_usable_name"),
+    *("table_name", "columns", "positions", "row_count", "rows_before"),
 )
 
 
@@ -37,6 +35,7 @@ class Loader:
     and existing tables are ignored, and the feeds' tables and ledger entries are made anew. With
     ``skip_refused``, the key of a bundle whose members were all refused counts as settled, as it
     does within one batch; otherwise a later bundle with that key and other members would load.
+    For ``fail_per_kind``, see ``decide``.
     """
 
     warehouse: Warehouse
@@ -47,6 +46,7 @@ class Loader:
     advance_cursors: bool = True
     rebuild: bool = False
     skip_refused: bool = False
+    fail_per_kind: bool = False
 
     def load(self, mail: DataFrame, run_id: str | None = None) -> Batch:
         """Finish what a stopped run left, then load the new files in some mail as one batch."""
@@ -66,8 +66,8 @@ class Loader:
         )
 
         with staging_scope(spark):
-            files = discover_files(mail, self.feeds)
-            inspected = inspect_files(files, self.feeds, self.web, self._ledger(), self.naming)
+            inspected = inspect_mail(mail, self.feeds, self.web, self._ledger(), self.naming)
+            inspected = warehouse.destinations.admit(inspected)
             usable_rows = F.when(F.col("status") == "ok", F.col("rows")).alias("rows")
             # Sorted and in short pages, so that the job of one table skips the pages of the others.
             blocks = inspected.select(*_STAGED_COLUMNS, usable_rows).sortWithinPartitions("table_name")
@@ -75,8 +75,8 @@ class Loader:
             run_together(spark, [lambda: writer.parquet(work.path), batch.record_run])
 
         items = tables_of(spark.read.schema(blocks.schema).parquet(work.path))
-        tables = warehouse.destinations.catalog.read_last().where(F.lit(not self.rebuild))
-        warehouse.audit.write(decide(items, tables, self.feeds, per_kind=not self.rebuild), number)
+        tables = warehouse.destinations.existing(self.feeds).where(F.lit(not self.rebuild))
+        warehouse.audit.write(decide(items, tables, self.feeds, self.fail_per_kind), number)
         return batch
 
     def _ledger(self) -> DataFrame | None:
@@ -92,5 +92,5 @@ class Loader:
     def _rebuilt(self) -> tuple[tuple[int, ...], tuple[str, ...]]:
         if not self.rebuild:
             return (), ()
-        feeds = collect_bounded(self.feeds.frame.select("feed_id", "destination"), MAX_TABLES, "feeds to rebuild")
+        feeds = self.feeds.frame.select("feed_id", "destination").collect()
         return tuple(feed.feed_id for feed in feeds), tuple(sorted({feed.destination for feed in feeds}))

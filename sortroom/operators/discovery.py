@@ -126,8 +126,15 @@ def _bundle_link() -> Column:
 
 
 def _drive_files() -> Column:
-    """The distinct addresses in a notice. They share its key, as a bundle's members do."""
+    """The distinct addresses in a notice, numbered down from -1 to leave room for the ids of drive files.
+
+    Each has a key of its own, so one that loads never hides one that failed. The notice's key is the
+    other one, under which earlier tools recorded all of them.
+    """
     urls = F.array_distinct(F.transform(links.link_tokens(_preferred_body()), links.bare_url))
     key = links.drive_file_key(F.col("file_pattern"), F.col("sent_text"))
-    at_least_one = F.when(F.array_size(urls) > 0, urls).otherwise(F.expr("array(string(NULL))"))
-    return F.transform(at_least_one, lambda url, index: _file(item_no=index, url=url, file_key=key))
+
+    def as_file(url: Column, index: Column) -> Column:
+        return _file(part_no=index, item_no=-1 - index, url=url, file_key=F.concat(key, F.lit(" "), url), other_key=key)
+
+    return F.transform(F.when(F.array_size(urls) > 0, urls).otherwise(F.expr("array(string(NULL))")), as_file)

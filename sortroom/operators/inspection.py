@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.functions.names import STAMP_COLUMN, member_column_names, member_source_name
 from sortroom.functions.text import all_differ_ignoring_case
+from sortroom.operators.discovery import FILE_ID, discover_files
 from sortroom.operators.ledger import mark_known
 from sortroom.operators.payloads import decode, download, records_of
-from sortroom.operators.sizing import broadcast_if_small
+from sortroom.operators.sizing import broadcast_if_small, fits_broadcast
+from sortroom.sources.drive import SharedDrive
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, DRIVE, INVALID, LINK, Feeds
 from sortroom.sources.web import Web
 from sortroom.storage import staged
@@ -34,15 +37,15 @@ class Naming:
     spell_digits: bool = True
 
 
-def inspect_files(
-    files: DataFrame,
+def inspect_mail(
+    mail: DataFrame,
     feeds: Feeds,
     web: Web | None = None,
     ledger: DataFrame | None = None,
     naming: Naming = Naming(),
     keep_rows: bool = True,
 ) -> DataFrame:
-    """Fetch and decode discovered files. Returns their blocks, each with a status.
+    """Find, fetch and decode the feeds' files. Returns their blocks, each with a status.
 
     An item is an attachment, a linked file or a bundle member; ``item_no`` tells the items of a
     message apart, and is -1 for a bundle that fails as a whole. Its ``status`` is the first that
@@ -50,7 +53,21 @@ def inspect_files(
     missing_columns and ok. An ok item goes to ``table_name``, where the cells at ``positions``
     become ``columns``. Files in the ``ledger`` are neither downloaded nor decoded.
     """
-    files = _with_content(files, feeds, web, ledger)
+    found = []
+    if feeds.has_links:
+        linking = feeds.of_kind(LINK, BUNDLE, DRIVE)
+        found.append(_linked_files(discover_files(mail, linking), linking, web, ledger))
+    if not found or feeds.kinds & {ATTACHMENT, INVALID}:
+        found.append(_attached_files(mail, feeds.of_kind(ATTACHMENT, INVALID), ledger))
+    return _inspect(reduce(DataFrame.unionByName, found), feeds, naming, keep_rows)
+
+
+def inspect_links(links: DataFrame, feeds: Feeds, web: Web, keep_rows: bool = True) -> DataFrame:
+    """As ``inspect_mail``, for some links that were discovered before."""
+    return _inspect(_linked_files(links, feeds, web, None), feeds, Naming(), keep_rows)
+
+
+def _inspect(files: DataFrame, feeds: Feeds, naming: Naming, keep_rows: bool) -> DataFrame:
     is_wanted = ~F.col("is_known") & F.col("sent_at").isNotNull()
     blocks = decode(
         files.withColumns({"is_fetched": F.col("content").isNotNull(), "content": F.when(is_wanted, F.col("content"))}),
@@ -69,7 +86,7 @@ def conformed_rows(blocks: DataFrame) -> DataFrame:
     """One row per data row of the ok items: ``cells`` in the order of ``columns``, and the stamp."""
     records = records_of(blocks.where(F.col("status") == "ok"))
     return records.withColumns(
-        {"cells": F.expr("transform(positions, position -> cells[position])"), STAMP_COLUMN: F.col("sent_at")}
+        {"cells": F.expr("transform(positions, position -> get(cells, position))"), STAMP_COLUMN: F.col("sent_at")}
     )
 
 
@@ -83,25 +100,30 @@ def is_usable_header(column_names: Column) -> Column:
     return (F.array_size(column_names) > 0) & all_differ_ignoring_case(column_names, STAMP_COLUMN)
 
 
-def _with_content(files: DataFrame, feeds: Feeds, web: Web | None, ledger: DataFrame | None) -> DataFrame:
-    """Look the files up in the ledger, and download those that are linked and still needed."""
-    no_answer = {"http_status": F.expr("int(NULL)"), "fetch_error": F.expr("string(NULL)"), "has_link": F.lit(True)}
-    if not feeds.has_links:
-        return mark_known(files, ledger, second_key=False).withColumns(no_answer)
+def _attached_files(mail: DataFrame, feeds: Feeds, ledger: DataFrame | None) -> DataFrame:
+    """Attachments with their content. Their bytes are never staged.
+
+    A ledger too large to broadcast meets only their names, in a pass of its own.
+    """
+    files = discover_files(mail, feeds)
+    if ledger is None or fits_broadcast(ledger):
+        marked = mark_known(files, ledger, second_key=False)
+    else:
+        names = mark_known(discover_files(mail, feeds, content=False), ledger, second_key=False)
+        known = staged(names.where("is_known").select(*FILE_ID, "is_known"), "known")
+        marked = files.join(broadcast_if_small(known), list(FILE_ID), "left").fillna({"is_known": False})
+    return marked.selectExpr("*", "int(NULL) AS http_status", "string(NULL) AS fetch_error", "true AS has_link")
+
+
+def _linked_files(links: DataFrame, feeds: Feeds, web: Web | None, ledger: DataFrame | None) -> DataFrame:
+    """Look links up in the ledger, and download those that are still needed."""
     if web is None:
         raise ValueError("feeds with links need a web to download from")
-
-    # Links are read twice, to list the requests and to take the answers; mail is parsed once.
-    files = staged(files, "files")
-    links = files.where(F.col("kind") != ATTACHMENT)
-    marked = mark_known(links, ledger, second_key=LINK in feeds.kinds, is_stored=True)
+    # Links are read several times, to list the requests and to take the answers; mail is parsed once.
+    links = staged(web.list_files(links) if isinstance(web, SharedDrive) else links, "links")
+    marked = mark_known(links, ledger, second_key=bool(feeds.kinds & {LINK, DRIVE}), is_stored=True)
     needed_url = F.when(~F.col("is_known") & F.col("sent_at").isNotNull(), F.col("url"))
-    wanted = marked.withColumns({"has_link": F.col("url").isNotNull(), "url": needed_url})
-    linked = download(wanted, web, links.count())
-    if ATTACHMENT not in feeds.kinds:
-        return linked
-    attached = mark_known(files.where(F.col("kind") == ATTACHMENT), ledger, second_key=False, is_stored=True)
-    return attached.withColumns(no_answer).unionByName(linked)
+    return download(marked.withColumns({"has_link": F.col("url").isNotNull(), "url": needed_url}), web)
 
 
 def _with_configured_columns(blocks: DataFrame) -> DataFrame:

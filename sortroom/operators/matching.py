@@ -25,7 +25,7 @@ def match_mail(mail: DataFrame, feeds: Feeds, *settings: str, sent_time: bool =
     the feed's texts, ignoring case. The window tests the arrival, never the Date header.
     """
     headers = ["sender", "subject", *["date_header"] * sent_time]
-    messages = with_headers(mail.where(_scan_filter(feeds)), *headers)
+    messages = with_headers(searched_mail(mail, feeds), *headers)
     matches = messages.join(_searches(feeds, *settings), _is_match(feeds)).drop("_search")
     return with_sent_time(matches) if sent_time else matches
 
@@ -51,13 +51,13 @@ def _is_match(feeds: Feeds) -> Column:
     )
 
 
-def _scan_filter(feeds: Feeds) -> Column:
-    """The mailboxes and arrival times that any feed asks for, as literals that reach the scan.
+def searched_mail(mail: DataFrame, feeds: Feeds) -> DataFrame:
+    """The mail in the mailboxes and arrival times that any feed asks for, by literals that reach the scan.
 
     This is what lets a daily run read a day's row groups instead of the whole archive.
     """
     if feeds.searches is None:
-        return F.lit(True)
+        return mail
     windows = {}
     for search in feeds.searches:
         if search.mailbox is not None:
@@ -82,4 +82,10 @@ def _scan_filter(feeds: Feeds) -> Column:
         return F.expr(" AND ".join(bounds) or "true")
 
     wanted = (F.col("mailbox").isin(names) & within(*window) for window, names in mailboxes.items())
-    return reduce(or_, wanted, F.lit(False))
+    mail = mail.where(reduce(or_, wanted, F.lit(False)))
+    if "filed_on" not in mail.columns:
+        return mail
+    # Only a filter on nothing but paths skips files. A day to spare allows for the folders' time zone.
+    is_old = {start: F.coalesce(F.date_add("filed_on", 1) < F.lit(str(start)).cast("date"), F.lit(False)) for start, _ in mailboxes}
+    by_path = (F.col("mailbox").isin(names) & ~is_old[start] for (start, _), names in mailboxes.items())
+    return mail.where(reduce(or_, by_path, F.lit(False)))

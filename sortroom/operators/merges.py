@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.operators.sizing import broadcast_if_small
 from sortroom.operators.skew import aggregate_by
 
 
@@ -33,9 +32,3 @@ def keep_newest(stored: DataFrame, changes: DataFrame, keys: Sequence[str], prec
     )
     action = "CASE WHEN before IS NULL THEN 'inserted' WHEN winner > before THEN 'updated' ELSE merge_action END"
     return merged.selectExpr(*keys, "winner.*", f"{action} AS merge_action").select(stored.columns)
-
-
-def unmerged_rows(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows reported after everything that the stored total of their key already counts."""
-    marks = broadcast_if_small(totals.select(*keys, "merged_through"))
-    return rows.join(marks, list(keys), "left").where("merged_through IS NULL OR updated_datetime > merged_through")

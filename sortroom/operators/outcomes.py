@@ -22,7 +22,7 @@ LOAD_ORDER = (*ARRIVAL_ORDER, "feed_id", "item_no")
 HELD = ("loaded", "diverted")
 WRITTEN = (*HELD, "replaced")
 UNUSABLE = ("no_date", "no_link", "fetch_failed", "unreadable", "bad_header", "missing_columns")
-FAILED = (*UNUSABLE, "bad_config", "unmapped", "refused")
+FAILED = (*UNUSABLE, "bad_config", "unmapped", "bad_table_name", "refused")
 
 
 def mark_first_copies(items: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def mark_first_copies(items: DataFrame) -> DataFrame:
     return keyed.withColumn("is_first_copy", arrival.eqNullSafe(F.col("_first"))).drop("_first")
 
 
-def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, per_kind: bool = True) -> DataFrame:
+def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, fail_per_kind: bool = False) -> DataFrame:
     """Add each inspected item's ``outcome``, and the ``target_table`` that it is written to.
 
     ``tables`` lists the ``table_name`` and ``columns`` of the tables that exist. An item that is
@@ -41,17 +41,19 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, per_kind: bool = T
 
     * repeat: an earlier readable file has its key, so a bad file never blocks its resend;
     * unmapped: a strict name map does not know the member;
+    * bad_table_name: the destinations cannot hold a table of that name;
     * refused: its feed's mode is fail and the table exists by then;
     * diverted: it is an appended member with a column that its table lacks at that point, and goes
       to the table's name plus the run date;
     * replaced: a later item replaces the table, so its rows need not be written;
     * loaded.
 
-    With ``per_kind``, attachments, links and bundles each meet the tables as the run found them,
-    as they would if each kind were loaded alone.
+    All kinds share one order. With ``fail_per_kind``, though, a table that this batch creates refuses
+    only the items of the kind that created it, as if attachments, links and bundles were loaded alone.
     """
-    table = ["table_name", "kind"] if per_kind else ["table_name"]
-    load = F.when(F.expr("status = 'ok' AND is_first_copy AND NOT is_unmapped"), F.struct(*LOAD_ORDER, "columns"))
+    table = ["table_name"]
+    is_loadable = F.expr("status = 'ok' AND is_first_copy AND NOT is_unmapped AND has_usable_name")
+    load = F.when(is_loadable, F.struct(*LOAD_ORDER, "columns"))
     replace = F.when(F.col("if_exists") == "replace", load)
     loads = mark_first_copies(items).withColumns({"_load": load, "_replace": replace})
     if feeds.mixes_bundle_modes:
@@ -59,7 +61,11 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, per_kind: bool = T
     else:
         loads = loads.withColumn("_replaced_columns", F.expr("CAST(NULL AS array<string>)"))
     ends = F.min("_load").alias("_first_load"), F.max("_replace").alias("_last_replace")
-    placed = with_group_values(loads, table, *ends, spread_by=["message_id"])
+    kinds = sorted(feeds.kinds) if fail_per_kind else []
+    firsts = (F.min(F.when(F.col("kind") == kind, F.col("_load"))).alias(f"_first_{kind}") for kind in kinds)
+    first_rival = "".join(f"IF(kind = '{kind}', _first_{kind}, NULL), " for kind in kinds)
+    placed = with_group_values(loads, table, *ends, *firsts, spread_by=["message_id"])
+    placed = placed.withColumn("_rival", F.expr(f"coalesce({first_rival}_first_load)"))
     stored = broadcast_if_small(tables.selectExpr("table_name", "columns AS _stored_columns"))
     placed = placed.join(stored, "table_name", "left")
     new_columns = "array_except(columns, coalesce(_replaced_columns, _stored_columns, _first_load.columns))"
@@ -68,7 +74,8 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, per_kind: bool = T
               WHEN status != 'ok' THEN status
               WHEN NOT is_first_copy THEN 'repeat'
               WHEN is_unmapped THEN 'unmapped'
-              WHEN if_exists = 'fail' AND (_stored_columns IS NOT NULL OR _load > _first_load) THEN 'refused'
+              WHEN NOT has_usable_name THEN 'bad_table_name'
+              WHEN if_exists = 'fail' AND (_stored_columns IS NOT NULL OR _load > _rival) THEN 'refused'
               WHEN kind = '{BUNDLE}' AND if_exists = 'append' AND size({new_columns}) > 0 THEN 'diverted'
               WHEN _load < _last_replace THEN 'replaced'
               ELSE 'loaded'
@@ -84,6 +91,7 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, per_kind: bool = T
         F.expr(
             f"""CASE outcome
                  WHEN 'unmapped' THEN 'the name map has no entry for ' || table_name
+                 WHEN 'bad_table_name' THEN table_name || ' is not of the form dataset.table'
                  WHEN 'refused' THEN table_name || ' exists and the write mode is fail'
                  WHEN 'diverted' THEN table_name || ' lacks ' || array_join({new_columns}, ', ')
                  ELSE error_text

@@ -7,12 +7,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sortroom.formats.tabular import tables_in
+from sortroom.formats.tabular import tables_in, weight_of
 from sortroom.operators.python_steps import flat_map
-from sortroom.operators.skew import with_group_values
+from sortroom.operators.skew import salted_lookup
 from sortroom.sources.web import Web
+from sortroom.storage import staged
 
-BLOCK_CELLS = 20_000
+BLOCK_BYTES = 1 << 20
+HOT_LINK_USES = 1_000
 FEW_LINKS_PER_CORE = 2_000
 
 _TABLE_FIELDS = (
@@ -21,43 +23,52 @@ _TABLE_FIELDS = (
 )
 
 
-def download(files: DataFrame, web: Web, link_count: int) -> DataFrame:
+def download(files: DataFrame, web: Web) -> DataFrame:
     """Add the ``content`` behind each row's ``url``. A link is requested once, however often used.
 
-    Spark sizes tasks by bytes and would leave a few thousand small files to one core, so for a low
-    ``link_count`` the answers are dealt out to all cores.
+    ``files`` is read several times, so it should come from a stored table. The bytes cross one
+    shuffle, on their way to the rows. Only if some link is used very often are the rows salted, at
+    the price of a second one. Spark sizes tasks by bytes and would leave a few thousand small files
+    to one core, so few links are dealt out to all cores.
     """
-    answered = with_group_values(
-        files.drop("content"),
-        ["url"],
-        spread_by=["message_id"],
-        extend=lambda requests: web.fetch(requests.where(F.col("url").isNotNull())),
-    )
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return answered.repartition(min(cores, link_count)) if 1 < link_count < cores * FEW_LINKS_PER_CORE else answered
+    spark, files = files.sparkSession, files.drop("content")
+    uses = files.where(F.col("url").isNotNull()).groupBy("url").count()
+    requests = staged(uses, "requests")
+    links, most_uses = requests.agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    answers = web.fetch(requests.select("url"))
+    if most_uses > HOT_LINK_USES:
+        return salted_lookup(files, answers, ["url"], spread_by=["message_id"])
+
+    # Rows without a link get a key that matches nothing, so that they do not meet in one task.
+    scattered = files.withColumn("url", F.expr("coalesce(url, ' ' || message_id)"))
+    tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if links < tasks * FEW_LINKS_PER_CORE:
+        scattered = scattered.repartition(tasks, "url")
+    return scattered.hint("shuffle_hash").join(answers, "url", "left")
 
 
 def decode(files: DataFrame, keep_rows: bool = True) -> DataFrame:
     """Replace ``content`` by the tables in it, read as the row's ``file_format`` says.
 
     A table comes as blocks, each with the ``header``, the ``row_count`` of the whole table, some
-    ``rows`` and the number of ``rows_before`` them, so a long file never makes one huge Spark row.
-    Every table has a first block, and without ``keep_rows`` no other. What cannot be read gives one
-    block with an ``error``. The tables of an archive also have the ``member_*`` columns.
+    ``rows`` and the number of ``rows_before`` them, so a long file is never held as a whole.
+    Rows may be shorter than the header. Every table has a first block, and without ``keep_rows`` no
+    other. What cannot be read gives one block with an ``error``. The tables of an archive also have
+    the ``member_*`` columns.
     """
 
     def blocks(file_format: str, content: bytes | None) -> Iterator[dict]:
         tables = [{"error": "there is no content"}] if content is None else tables_in(file_format, content)
         for table in tables:
-            header, *rows = table.pop("records", [None])
-            table.update(header=header, row_count=len(rows) if header else None, rows_before=0)
-            if not (rows and keep_rows):
-                yield table
-                continue
-            step = max(1, BLOCK_CELLS // len(header))
-            for start in range(0, len(rows), step):
-                block = rows[start : start + step]
-                yield {**table, "rows_before": start, "rows": block, "weight": 64 * len(block) * len(header)}
+            rows = table.pop("rows", ())
+            block, weight, rows_before = [], 0, 0
+            for record in rows if keep_rows else ():
+                if weight >= BLOCK_BYTES:
+                    yield {**table, "rows_before": rows_before, "rows": block, "weight": weight}
+                    block, weight, rows_before = [], 0, rows_before + len(block)
+                block.append(record)
+                weight += weight_of(record)
+            yield {**table, "rows_before": rows_before, "rows": block, "weight": weight}
 
     outputs = _TABLE_FIELDS + (", rows array<array<string>>" if keep_rows else "")
     return flat_map(files, blocks, ["file_format", "content"], outputs, drop=["content"])
@@ -69,11 +80,17 @@ def tables_of(blocks: DataFrame) -> DataFrame:
 
 
 def records_of(blocks: DataFrame, with_header: bool = False) -> DataFrame:
-    """One row per record of decoded blocks: ``cells``, and ``row_no``, in which the header is 0."""
-    records, first_row_no = F.col("rows"), F.col("rows_before") + 1
+    """One row per record of decoded blocks: ``cells`` and ``row_no``.
+
+    With the header, which is row 0, all records are padded to its length.
+    """
+    records, first_row_no, cells = F.col("rows"), F.col("rows_before") + 1, F.col("cells")
     if with_header:
         leads = (F.col("rows_before") == 0) & F.col("header").isNotNull()
-        records = F.when(leads, F.array_prepend(F.coalesce(records, F.array()), F.col("header"))).otherwise(records)
+        records = F.when(leads, F.array_prepend(records, F.col("header"))).otherwise(records)
         first_row_no = F.when(leads, 0).otherwise(first_row_no)
+        blocks = blocks.withColumn("_width", F.size("header"))
+        cells = F.expr("IF(size(cells) = _width, cells, cells || array_repeat(string(NULL), _width - size(cells)))")
     exploded = blocks.select("*", F.posexplode(records).alias("_index", "cells"))
-    return exploded.withColumn("row_no", first_row_no + F.col("_index")).drop("rows", "rows_before", "_index")
+    numbered = exploded.withColumns({"cells": cells, "row_no": first_row_no + F.col("_index")})
+    return numbered.drop("rows", "rows_before", "_index", "_width")

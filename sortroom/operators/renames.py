@@ -82,7 +82,7 @@ def _traits(blocks: DataFrame, header_names: Column, name_column: str) -> DataFr
         pattern = F.regexp_replace(pattern, characters, mark)
     hashed = ", ".join(f"'{name}', xxhash64({name})" for name in TRAITS[1:])
     cells = (
-        columns.selectExpr("*", "explode(array_compact(transform(rows, cells -> cells[int(index)]))) AS value")
+        columns.selectExpr("*", "explode(array_compact(transform(rows, cells -> get(cells, int(index))))) AS value")
         .withColumn("pattern", pattern)
         .withColumn("outline", F.regexp_replace("pattern", r"([Aa9])\1++", "$1"))
         .selectExpr("*", f"stack({len(TRAITS) - 1}, {hashed}) AS (trait, trait_value)")

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortroom.operators.skew import with_group_values
+from sortroom.operators.skew import look_up, with_group_values
 from sortroom.storage import staged
 
 BLOCK_ROWS = 256
@@ -21,28 +21,27 @@ def similar_sets(elements: DataFrame, scope: str, owner: Sequence[str], threshol
     ``scope``, the owners as structs ``a`` and ``b`` with ``a < b``, and ``similarity``. Equal sets
     are searched as one, so a heap of copies costs no more than the pairs that it must return.
     """
-    collected = elements.groupBy(scope, F.struct(*owner).alias("owner")).agg(
-        F.sort_array(F.collect_set("element")).alias("elements")
-    )
-    owners = staged(collected.withColumn("set_id", F.sha2(F.to_json(F.struct(scope, "elements")), 256)), "sets")
-    sets = staged(
-        owners.groupBy("set_id", scope).agg(F.first("elements").alias("elements"), F.count("*").alias("copies")),
-        "distinct-sets",
-    )
+    members = staged(elements.select(scope, F.struct(*owner).alias("owner"), "element").distinct(), "elements")
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), scope, "element")) for seed in (1, 2))
+    set_id = F.concat_ws(" ", *digests).alias("set_id")
+    owners = staged(members.groupBy(scope, "owner").agg(set_id, F.count("*").alias("size")), "owners")
+    copies = F.min("owner").alias("owner"), F.count("*").alias("copies")
+    sets = staged(owners.groupBy("set_id", scope, "size").agg(*copies), "sets")
+    contents = staged(look_up(members, sets, [scope, "owner"], spread_by=["element"]).dropna(subset="set_id"), "contents")
 
     equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
-    set_pairs = _verified(_candidates(sets, scope, threshold), sets, threshold).unionByName(equal)
-    return _owner_pairs(set_pairs, owners.drop("elements"), sets.select("set_id", "copies"), scope)
+    set_pairs = _verified(_candidates(contents, scope, threshold), contents, threshold).unionByName(equal)
+    return _owner_pairs(set_pairs, owners, sets, scope)
 
 
-def _candidates(sets: DataFrame, scope: str, threshold: Fraction) -> DataFrame:
+def _candidates(contents: DataFrame, scope: str, threshold: Fraction) -> DataFrame:
     """Pairs that pass the prefix, length and position filters of PPJoin (Xiao et al., 2008).
 
     With elements ordered from rare to common, the first that two similar sets share comes early in
     both. Only those early, rare elements are joined, so one that many sets hold pairs nothing up.
     """
     over, under = threshold.numerator, threshold.denominator
-    elements = sets.selectExpr("set_id", scope, "bigint(size(elements)) AS size", "explode(elements) AS element")
+    elements = contents.select("set_id", scope, "size", "element")
     counted = with_group_values(elements, [scope, "element"], F.count("*").alias("holders"), spread_by=["set_id"])
     from_commonest = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("element"))
     prefixes = staged(
@@ -61,37 +60,55 @@ def _candidates(sets: DataFrame, scope: str, threshold: Fraction) -> DataFrame:
     return (
         smaller.join(larger, [scope, "element", "block"])
         .where(f"a < b AND least(a.remaining, b.remaining) * {over + under} >= (a.size + b.size) * {over}")
-        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
+        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size AS size_a", "b.size AS size_b")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    for side in "ab":
-        candidates = candidates.join(sets.selectExpr(f"set_id AS set_{side}", f"elements AS {side}"), f"set_{side}")
-    # A generator, so that the optimizer does not copy the intersection into the join condition.
-    counts = "inline(array(struct(bigint(size(array_intersect(a, b))) AS shared, size(a) + size(b) AS sizes)))"
+def _verified(candidates: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Count shared elements piece by piece, so that no row holds a whole large set.
+
+    A set is cut by hash into a power of two of pieces. Each piece of the larger set of a pair can
+    then share elements with just one piece of the smaller.
+    """
+
+    def pieces(size: str) -> str:
+        return f"shiftleft(1L, int(ceil(log2(ceil({size} / {BLOCK_ROWS})))))"
+
+    piece = F.expr(f"pmod(xxhash64(element), {pieces('size')}) AS piece")
+    cut = staged(contents.groupBy("set_id", piece).agg(F.collect_list("element").alias("elements")), "pieces")
+    wanted = candidates.selectExpr("*", f"explode(sequence(0L, {pieces('size_b')} - 1)) AS piece_b")
+    met = _with_sides(wanted.withColumn("piece_a", F.expr(f"piece_b % {pieces('size_a')}")), cut, "piece")
     return (
-        candidates.selectExpr("set_a", "set_b", counts)
+        met.groupBy("set_a", "set_b", F.expr("size_a + size_b AS sizes"))
+        .agg(F.expr("coalesce(sum(array_size(array_intersect(elements_a, elements_b))), 0) AS shared"))
         .where(f"shared * {threshold.denominator} >= (sizes - shared) * {threshold.numerator}")
         .selectExpr("set_a", "set_b", "shared / (sizes - shared) AS similarity")
     )
 
 
-def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, copies: DataFrame, scope: str) -> DataFrame:
+def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, sets: DataFrame, scope: str) -> DataFrame:
     """Expand pairs of sets to their owners in tiles, so that no task writes all of a large pair."""
-    blocks = copies.selectExpr("set_id", f"ceil(copies / {BLOCK_ROWS}) AS blocks")
-    members = owners.join(blocks, "set_id").selectExpr(
-        scope, "set_id", "pmod(xxhash64(owner), blocks) AS block", "owner"
-    )
-    bundles = staged(members.groupBy(scope, "set_id", "block").agg(F.collect_list("owner").alias("owners")), "owners")
-    tiles = set_pairs.join(bundles.selectExpr("set_id AS set_a", scope, "owners AS owners_a"), "set_a").join(
-        bundles.selectExpr("set_id AS set_b", "owners AS owners_b"), "set_b"
-    )
+    blocks = sets.selectExpr("set_id", f"ceil(copies / {BLOCK_ROWS}) AS blocks")
+    members = look_up(owners, blocks, ["set_id"], spread_by=["owner"])
+    bundles = members.groupBy("set_id", F.expr("pmod(xxhash64(owner), blocks) AS block"), scope)
+    tiles, tasks = _with_sides(set_pairs, blocks), owners.sparkSession.sparkContext.defaultParallelism
+    for side in "ab":
+        tiles = tiles.selectExpr("*", f"explode(sequence(0L, blocks_{side} - 1)) AS block_{side}").repartition(tasks)
     return (
-        tiles.repartition(tiles.sparkSession.sparkContext.defaultParallelism, "owners_a", "owners_b")
-        .selectExpr(scope, "similarity", "set_a = set_b AS is_same_set", "owners_b", "explode(owners_a) AS one")
-        .selectExpr(scope, "similarity", "is_same_set", "one", "explode(owners_b) AS other")
-        .where("NOT is_same_set OR one < other")
-        .selectExpr(scope, "least(one, other) AS a", "greatest(one, other) AS b", "similarity")
+        _with_sides(tiles, staged(bundles.agg(F.collect_list("owner").alias("owners")), "bundles"), "block")
+        .selectExpr("*", "explode(owners_a) AS one")
+        .selectExpr("*", "explode(owners_b) AS other")
+        .where("set_a != set_b OR one < other")
+        .selectExpr(f"{scope}_a AS {scope}", "least(one, other) AS a", "greatest(one, other) AS b", "similarity")
     )
+
+
+def _with_sides(pairs: DataFrame, table: DataFrame, *more_keys: str) -> DataFrame:
+    """Look both sets of each pair up in a stored table. The columns of a side end in ``_a`` or ``_b``."""
+    table, identity = table.withColumnRenamed("set_id", "set"), pairs.columns
+    pairs = staged(pairs, "pairs")
+    for side in "ab":
+        own = table.toDF(*(f"{name}_{side}" for name in table.columns))
+        pairs = look_up(pairs, own, [f"{name}_{side}" for name in ("set", *more_keys)], spread_by=identity)
+    return pairs

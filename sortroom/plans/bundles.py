@@ -6,6 +6,8 @@ says. Bundles and members that cannot be read go to ``quarantine`` under ``outpu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,51 +15,33 @@ from sortroom.functions.campaigns import spend
 from sortroom.functions.dates import iso_date
 from sortroom.functions.names import STAMP_COLUMN
 from sortroom.functions.text import parse_count
-from sortroom.operators.discovery import discover_files
-from sortroom.operators.inspection import BLOCK_COLUMNS, Naming, cell, conformed_rows, inspect_files
+from sortroom.operators.inspection import BLOCK_COLUMNS, Naming, cell, conformed_rows, inspect_mail
 from sortroom.operators.outcomes import UNUSABLE, mark_first_copies
-from sortroom.operators.sizing import broadcast_if_small
+from sortroom.operators.payloads import tables_of
+from sortroom.operators.sizing import broadcast_if_small, local_frame
 from sortroom.plans.reports import read_catalogue
+from sortroom.session import run_together
 from sortroom.sinks.publishing import publish
 from sortroom.sinks.tables import write_table
-from sortroom.sources.feeds import BUNDLE, Feeds, read_feeds
+from sortroom.sinks.warehouse import ITEM_ID
+from sortroom.sources.feeds import BUNDLE, read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.stats import CHANNELS, Channel, reportable, unit_cost_of
-from sortroom.sources.tables import read_table
+from sortroom.sources.tables import read_optional_table
 from sortroom.sources.web import Web, stored_web
 from sortroom.storage import output_folder, staged
 
 CONVERSIONS_PREFIX = "Goal_one_"
 
+_MEMBER = (*ITEM_ID, "file_key", "source_name")
+
 
 def bundle_campaign_facts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None
 ) -> DataFrame:
     """Type the rows of the e-mail, push and SMS members, and write them to ``campaign_facts``."""
     root = output_folder(spark, output_dir, "bundles")
-    source = F.col("source_name")
-    channel = F.coalesce(*(F.when(source.endswith(f"_{c.name.upper()}"), c.name) for c in CHANNELS))
-    volume = F.coalesce(*(F.when(F.col("channel") == c.name, c.measures[0].cell_prefix) for c in CHANNELS))
-    conversions = F.get(F.filter("columns", lambda name: name.startswith(CONVERSIONS_PREFIX)), 0)
-    members = (
-        _first_members(spark, data_dir, read_feeds(spark, data_dir), root, web, Naming())
-        .withColumn("channel", channel)
-        .where(F.col("channel").isNotNull())
-        .withColumns({"volume_column": volume, "conversions_column": conversions})
-    )
-    facts = conformed_rows(members).select(
-        "feed_id",
-        "message_id",
-        F.col("item_no").alias("member_no"),
-        "row_no",
-        "source_name",
-        "channel",
-        *_day_and_campaign(),
-        parse_count(cell(F.col("volume_column"))).alias("volume"),
-        parse_count(cell(F.col("conversions_column"))).alias("conversions"),
-        STAMP_COLUMN,
-    )
-    return write_table(facts, f"{root}/campaign_facts")
+    return write_table(_campaign_facts(spark, data_dir, root, web), f"{root}/campaign_facts")
 
 
 def mail_to_daily_spend(
@@ -65,7 +49,7 @@ def mail_to_daily_spend(
 ) -> DataFrame:
     """Go from raw export notices to totals and spend per source and day; replaces ``daily_spend``."""
     root = output_folder(spark, output_dir, "bundles")
-    facts = reportable(bundle_campaign_facts(spark, data_dir, root, web))
+    facts = reportable(_campaign_facts(spark, data_dir, root, web))
     days = facts.groupBy("source_name", "report_date", "channel").agg(
         F.count_distinct("campaign_name").alias("campaign_count"),
         F.zeroifnull(F.sum("volume")).alias("volume"),
@@ -80,44 +64,81 @@ def mail_to_reports(
 ) -> DataFrame:
     """Publish the report catalogue from the mailed bundles, without prepared statistics tables.
 
-    A member of a feed that uses the name map counts for the journey and channel of the report that
-    the map names it after. Returns the size and grand totals of each report.
+    A member counts for the journey and channel of the report that has its mapped name, or else its
+    own, and only once if several feeds share its message. One that belongs to no report is quarantined.
+    A report without members keeps its tab and table. Returns the size and totals of those published.
     """
     root = output_folder(spark, output_dir, "bundles")
-    feeds = read_feeds(spark, data_dir).where("use_name_map")
-    specs = read_table(spark, data_dir, "report_specs").selectExpr("report_name AS mapped_name", "journey", "channel")
-    members = (
-        _first_members(spark, data_dir, feeds, root, web, Naming(spell_digits=False))
-        .join(broadcast_if_small(read_table(spark, data_dir, "table_name_map")), "source_name")
-        .join(broadcast_if_small(specs), "mapped_name")
-        .withColumn("lower_columns", F.transform("columns", lambda name: F.lower(name)))
+    catalogue = read_catalogue(spark, data_dir)
+    targets = ({**vars(report), "channel": report.channel.name} for report in catalogue)
+    targets = local_frame(spark, targets, "report_name string, journey string, channel string")
+    blocks, firsts = _members(spark, data_dir, web, Naming(spell_digits=False))
+    routed = staged(
+        firsts.groupBy("message_id", "item_no", "file_key", "source_name")
+        .agg(F.min("feed_id").alias("feed_id"))
+        .join(broadcast_if_small(read_optional_table(spark, data_dir, "table_name_map")), "source_name", "left")
+        .withColumn("report_name", F.coalesce("mapped_name", "source_name"))
+        .join(broadcast_if_small(targets), "report_name", "left"),
+        "routes",
     )
+    homeless = routed.where("journey IS NULL").selectExpr(*_MEMBER, "'no_report'", "'no report is named ' || report_name")
+    write_table(_failures(blocks).union(homeless), f"{root}/quarantine")
+
+    placed = routed.where("journey IS NOT NULL").select(*ITEM_ID, "journey", "channel")
+    members = blocks.join(broadcast_if_small(placed), list(ITEM_ID))
+    rows = conformed_rows(members.withColumn("lower_columns", F.transform("columns", lambda name: F.lower(name))))
     measures = (parse_count(cell(name, "lower_columns")).alias(name) for c in CHANNELS for name in c.columns)
-    typed = write_table(
-        conformed_rows(members).select("channel", "journey", *_day_and_campaign(), *measures, STAMP_COLUMN),
-        f"{root}/campaign_stats",
-    )
+    typed = rows.select("channel", "journey", *_day_and_campaign(), *measures, STAMP_COLUMN)
+    typed = write_table(typed, f"{root}/campaign_stats")
 
     def stats_of(channel: Channel) -> DataFrame:
         own = typed.where(F.col("channel") == channel.name)
         return own.select("journey", "report_date", "campaign_name", *channel.columns, STAMP_COLUMN)
 
-    return publish({c: stats_of(c) for c in CHANNELS}, read_catalogue(spark, data_dir), root).summary()
+    supplied = set(placed.select("journey", "channel").distinct().collect())
+    reports = [report for report in catalogue if (report.journey, report.channel.name) in supplied]
+    return publish({c: stats_of(c) for c in CHANNELS}, reports, root).summary()
+
+
+def _campaign_facts(spark: SparkSession, data_dir: str, root: str, web: Web | None) -> DataFrame:
+    blocks, firsts = _members(spark, data_dir, web, Naming())
+    set_aside = partial(write_table, _failures(blocks), f"{root}/quarantine")
+    firsts, _ = run_together(spark, [partial(staged, firsts.select(*ITEM_ID), "first-copies"), set_aside])
+    source = F.col("source_name")
+    channel = F.coalesce(*(F.when(source.endswith(f"_{c.name.upper()}"), c.name) for c in CHANNELS))
+    volume = F.coalesce(*(F.when(F.col("channel") == c.name, c.measures[0].cell_prefix) for c in CHANNELS))
+    conversions = F.get(F.filter("columns", lambda name: name.startswith(CONVERSIONS_PREFIX)), 0)
+    members = (
+        blocks.join(broadcast_if_small(firsts), list(ITEM_ID), "left_semi")
+        .withColumn("channel", channel)
+        .where(F.col("channel").isNotNull())
+        .withColumns({"volume_column": volume, "conversions_column": conversions})
+    )
+    return conformed_rows(members).select(
+        "feed_id",
+        "message_id",
+        F.col("item_no").alias("member_no"),
+        "row_no",
+        "source_name",
+        "channel",
+        *_day_and_campaign(),
+        parse_count(cell(F.col("volume_column"))).alias("volume"),
+        parse_count(cell(F.col("conversions_column"))).alias("conversions"),
+        STAMP_COLUMN,
+    )
 
 
 def _day_and_campaign() -> list[Column]:
     return [iso_date(cell("Date")).alias("report_date"), cell("Campaign_Name").alias("campaign_name")]
 
 
-def _first_members(
-    spark: SparkSession, data_dir: str, feeds: Feeds, root: str, web: Web | None, naming: Naming
-) -> DataFrame:
-    """The blocks of the ok members of each bundle's first readable copy."""
-    feeds = feeds.of_kind(BUNDLE)
-    bundles = discover_files(read_mail(spark, data_dir), feeds)
-    inspected = inspect_files(bundles, feeds, web or stored_web(spark, data_dir), naming=naming)
-    member = ("feed_id", "message_id", "item_no", "file_key", "source_name")
-    blocks = staged(inspected.select(*member, "received_at", "part_no", "error_text", *BLOCK_COLUMNS), "members")
-    failures = blocks.where(F.col("status").isin(*UNUSABLE)).selectExpr(*member, "status AS reason", "error_text")
-    write_table(failures, f"{root}/quarantine")
-    return mark_first_copies(blocks.where("status = 'ok'")).where("is_first_copy")
+def _members(spark: SparkSession, data_dir: str, web: Web | None, naming: Naming) -> tuple[DataFrame, DataFrame]:
+    """The blocks of all members, and without their data the ok members of each bundle's first readable copy."""
+    feeds = read_feeds(spark, data_dir).of_kind(BUNDLE)
+    inspected = inspect_mail(read_mail(spark, data_dir), feeds, web or stored_web(spark, data_dir), naming=naming)
+    blocks = staged(inspected.select(*_MEMBER, "received_at", "part_no", "error_text", *BLOCK_COLUMNS), "members")
+    return blocks, mark_first_copies(tables_of(blocks).where("status = 'ok'")).where("is_first_copy")
+
+
+def _failures(blocks: DataFrame) -> DataFrame:
+    return blocks.where(F.col("status").isin(*UNUSABLE)).selectExpr(*_MEMBER, "status AS reason", "error_text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from sortroom.operators.discovery import ARRIVAL_ORDER, FILE_ID
 from sortroom.operators.inspection import BLOCK_COLUMNS, cell, conformed_rows
 from sortroom.operators.merges import keep_newest, newest_per_key
 from sortroom.operators.payloads import tables_of
+from sortroom.operators.sizing import estimated_bytes
 from sortroom.operators.skew import aggregate_by, in_sequence
 from sortroom.plans.quality import inspect_archive
 from sortroom.session import run_together
@@ -25,6 +27,7 @@ from sortroom.sources.web import Web
 from sortroom.storage import output_folder, staged
 
 ORDER_FIELDS = ("customer_ref", "status", "total", "order_date", "priority")
+LEAST_BUCKETS, BYTES_PER_BUCKET = 8, 64 << 20
 
 
 def repair_loaded_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,20 +49,24 @@ def upsert_orders(
     output_dir: str | None = None,
     web: Web | None = None,
     destination: str = "raw.orders",
-    buckets: int = 8,
+    buckets: int = 0,
 ) -> DataFrame:
     """Merge the mailed order files into the loaded orders, keeping each order's newest version.
 
-    The table ``orders`` is spread over ``buckets`` hash partitions, a number that must stay the
-    same for its lifetime. Rows without an id go to ``unkeyed_orders``.
+    The table ``orders`` is spread over ``buckets`` hash partitions, and rearranged if it had another
+    number. By default it keeps its number, or gets one by its size, so that a few changed orders rewrite
+    a small share of it. Rows without an id go to ``unkeyed_orders``.
     """
     root = output_folder(spark, output_dir, "curated")
     schema = f"{SCHEMAS['loaded_orders']}, merge_action string"
-    table = KeyedTable(spark, f"{root}/orders", schema, ["order_id"], f"pmod(xxhash64(order_id), {buckets})")
+    loaded = read_table(spark, data_dir, "loaded_orders").replace(MISSING_TEXT, None)
+    count = buckets or max(LEAST_BUCKETS, estimated_bytes(loaded) // BYTES_PER_BUCKET)
+    table = KeyedTable(spark, f"{root}/orders", schema, ["order_id"], f"pmod(xxhash64(order_id), {count})")
+    if not buckets:
+        table = replace(table, partition=table.stored_partition() or table.partition)
     precedence = (STAMP_COLUMN, *ORDER_FIELDS)
     has_id = F.col("order_id").isNotNull()
 
-    loaded = read_table(spark, data_dir, "loaded_orders").replace(MISSING_TEXT, None)
     first_load = newest_per_key(loaded.where(has_id), table.keys, precedence)
     create = partial(table.create, first_load.withColumn("merge_action", F.lit("unchanged")))
 

@@ -8,7 +8,7 @@ else by the ``hosted_files`` table.
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ from sortroom.functions.dates import local_date
 from sortroom.functions.names import STAMP_COLUMN
 from sortroom.loader import Loader
 from sortroom.operators.inspection import Naming
-from sortroom.operators.outcomes import FAILED, UNUSABLE, WRITTEN
+from sortroom.operators.outcomes import FAILED, LOAD_ORDER, UNUSABLE, WRITTEN
+from sortroom.operators.skew import with_group_values
 from sortroom.sinks.batches import Batch
-from sortroom.sinks.warehouse import Warehouse
+from sortroom.sinks.warehouse import ITEM_ID, Warehouse
+from sortroom.sources.drive import FILE_PREFIX, SharedDrive
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, DRIVE, INVALID, LINK, Feeds, read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.tables import read_optional_table
@@ -36,6 +38,8 @@ def build_loader(data_dir: str, warehouse: Warehouse, feeds: Feeds, web: Web | N
     spark = warehouse.spark
     if web is None and feeds.has_links:
         web = stored_web(spark, data_dir)
+    if DRIVE in feeds.kinds:
+        web = SharedDrive(read_optional_table(spark, data_dir, "drive_files"), feeds.clock.instant, web)
     name_map = read_optional_table(spark, data_dir, "table_name_map") if BUNDLE in feeds.kinds else None
     earlier_ledger = read_optional_table(spark, data_dir, "ingest_ledger")
     return Loader(warehouse, feeds, web, earlier_ledger, Naming(name_map), **options)
@@ -43,7 +47,8 @@ def build_loader(data_dir: str, warehouse: Warehouse, feeds: Feeds, web: Web | N
 
 def rows_held(loader: Loader) -> DataFrame:
     """The stored rows of a loader's feeds, each with its cells in its own feed's column order."""
-    rows = loader.warehouse.destinations.read_all().join(loader.feeds.settings("output_columns"), "feed_id")
+    feeds = loader.feeds
+    rows = loader.warehouse.destinations.read_all(feeds).join(feeds.settings("output_columns"), "feed_id")
     own_cells = "transform(output_columns, name -> get(cells, int(array_position(columns, name)) - 1))"
     return rows.selectExpr(
         "feed_id",
@@ -56,13 +61,13 @@ def rows_held(loader: Loader) -> DataFrame:
     )
 
 
-def _run_scheduled(
-    spark: SparkSession, data_dir: str, output_dir: str | None, clock: RunClock, web: Web | None, *kinds: str
+def run_scheduled(
+    spark: SparkSession, data_dir: str, output_dir: str | None, clock: RunClock, web: Web | None, *kinds: str, **options
 ) -> tuple[Loader, Batch]:
     """Load the due feeds of some kinds. The loader returned has all feeds of these kinds."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     feeds = read_feeds(spark, data_dir, clock, warehouse.cursors()).of_kind(*kinds)
-    loader = build_loader(data_dir, warehouse, feeds, web)
+    loader = build_loader(data_dir, warehouse, feeds, web, **options)
     return loader, replace(loader, feeds=feeds.scheduled()).load(read_mail(spark, data_dir))
 
 
@@ -70,7 +75,7 @@ def ingest_attachments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: RunClock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Load the new CSV, workbook and ZIP attachments of the due feeds. Returns the rows now held."""
-    loader, _ = _run_scheduled(spark, data_dir, output_dir, clock, None, ATTACHMENT)
+    loader, _ = run_scheduled(spark, data_dir, output_dir, clock, None, ATTACHMENT)
     return rows_held(loader)
 
 
@@ -82,7 +87,7 @@ def ingest_links(
     web: Web | None = None,
 ) -> DataFrame:
     """Download and load the new reports that due feeds' mail links to. Returns the rows now held."""
-    loader, _ = _run_scheduled(spark, data_dir, output_dir, clock, web, LINK)
+    loader, _ = run_scheduled(spark, data_dir, output_dir, clock, web, LINK)
     return rows_held(loader)
 
 
@@ -97,13 +102,13 @@ def ingest_bundles(
 
     A member that brings a new column goes to a dated table. Returns the non-null cells now held.
     """
-    loader, _ = _run_scheduled(spark, data_dir, output_dir, clock, web, BUNDLE)
-    rows = loader.warehouse.destinations.read_all().join(loader.feeds.settings(), "feed_id")
+    loader, _ = run_scheduled(spark, data_dir, output_dir, clock, web, BUNDLE)
+    rows = loader.warehouse.destinations.read_all(loader.feeds).join(loader.feeds.settings(), "feed_id")
     cells = rows.select("*", F.posexplode("cells").alias("index", "cell")).where(F.col("cell").isNotNull())
     return cells.selectExpr(
         "feed_id",
         "message_id",
-        "item_no AS member_no",
+        "int(item_no) AS member_no",
         "row_no",
         "columns[index] AS column_name",
         "table_name",
@@ -134,7 +139,7 @@ def ingest_bundles_lookback(
         .selectExpr(
             "feed_id",
             "message_id",
-            "item_no AS member_no",
+            "int(item_no) AS member_no",
             "IF(outcome = 'replaced', 'loaded', outcome) AS outcome",
             "target_table AS table_name",
             "IF(target_table IS NULL, NULL, row_count) AS row_count",
@@ -149,16 +154,17 @@ def ingest_drive_files(
     clock: RunClock = DEFAULT_CLOCK,
     web: Web | None = None,
 ) -> DataFrame:
-    """Load the files behind the links of shared-drive notices. Returns the outcome of every link.
+    """Load the files behind the links of shared-drive notices. Returns the outcome of every file.
 
-    Each distinct address of a notice is tried, and read as CSV, workbook or ZIP by its content. The
-    notice enters the ledger once one of them loads.
+    A link to a folder of ``drive_files`` gives all its files, with their ids as ``item_no``. Any other
+    link is tried as a file, with a negative number. Files are read as CSV, workbook or ZIP by their
+    content, and each enters the ledger on its own.
     """
-    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, DRIVE)
+    _, batch = run_scheduled(spark, data_dir, output_dir, clock, web, DRIVE)
     return batch.outcomes().selectExpr(
         "feed_id",
         "message_id",
-        "item_no AS link_no",
+        "item_no",
         "file_key",
         "destination",
         "outcome",
@@ -203,9 +209,12 @@ def quarantine_failures(
     clock: RunClock = DEFAULT_CLOCK,
     web: Web | None = None,
 ) -> DataFrame:
-    """Do the scheduled run, and return what it added to the table of failures."""
-    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, *SCHEDULED_KINDS)
-    return batch.failures()
+    """Do the scheduled run, and return what it added to the table of failures.
+
+    Mode fail refuses what the job of each transport would refuse alone.
+    """
+    _, batch = run_scheduled(spark, data_dir, output_dir, clock, web, *SCHEDULED_KINDS, fail_per_kind=True)
+    return batch.failures().withColumn("item_no", F.col("item_no").cast("int"))
 
 
 def failure_digest(
@@ -220,7 +229,7 @@ def failure_digest(
     Failures are reported under the feed's destination and diverted members under their dated table,
     each with the newest case as an example.
     """
-    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, *SCHEDULED_KINDS)
+    _, batch = run_scheduled(spark, data_dir, output_dir, clock, web, *SCHEDULED_KINDS)
     cases = batch.outcomes(*FAILED, "diverted").withColumn("table_name", F.coalesce("target_table", "destination"))
     alerts = cases.groupBy("feed_id", "table_name", F.col("outcome").alias("reason")).agg(
         F.count("*").alias("item_count"),
@@ -242,15 +251,27 @@ def load_audit(
     clock: RunClock = DEFAULT_CLOCK,
     web: Web | None = None,
 ) -> DataFrame:
-    """Load the due attachment and link feeds, and return what the audit table says of each file."""
-    _, batch = _run_scheduled(spark, data_dir, output_dir, clock, web, ATTACHMENT, LINK)
-    return batch.outcomes().select(
+    """Load the due attachment and link feeds, and return what the audit table says of each file.
+
+    Each transport is judged alone: a file counts as refused or replaced only because of its own kind.
+    """
+    _, batch = run_scheduled(spark, data_dir, output_dir, clock, web, ATTACHMENT, LINK, fail_per_kind=True)
+    place = F.struct(*LOAD_ORDER)
+    last_replace = F.max(F.when(F.col("if_exists") == "replace", place)).alias("last_replace")
+    files = with_group_values(batch.outcomes(), ["target_table", "kind"], last_replace, spread_by=["message_id"])
+    outcome = (
+        F.when(F.col("outcome").isin(*UNUSABLE), "failed")
+        .when(place < F.col("last_replace"), "replaced")
+        .when(F.col("outcome").isin(*WRITTEN), "loaded")
+        .otherwise(F.col("outcome"))
+    )
+    return files.select(
         "feed_id",
         "message_id",
         "part_no",
         "file_key",
         "destination",
-        F.when(F.col("outcome").isin(*UNUSABLE), "failed").otherwise(F.col("outcome")).alias("outcome"),
+        outcome.alias("outcome"),
         F.expr("IF(target_table IS NULL, 0, row_count) AS rows_written"),
     )
 
@@ -275,6 +296,46 @@ def retry_missed_files(
     )
 
 
+def retry_missed_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: RunClock = DEFAULT_CLOCK,
+    web: Web | None = None,
+    hours_later: int = 24,
+) -> DataFrame:
+    """Load the due bundles and drive files, and then do ``recover_downloads`` with the clock ``hours_later``."""
+    root = output_folder(spark, output_dir, "warehouse")
+    for kind in (BUNDLE, DRIVE):
+        run_scheduled(spark, data_dir, root, clock, web, kind)
+    later = replace(clock, local_time=clock.local_time + timedelta(hours=hours_later))
+    return recover_downloads(spark, data_dir, root, later, web)
+
+
+def recover_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clock: RunClock = DEFAULT_CLOCK,
+    web: Web | None = None,
+) -> DataFrame:
+    """Load every bundle, and then every drive file, of the whole archive that the ledger still lacks.
+
+    Schedules and cursors are ignored, and cursors stay. Only appending feeds take part, since an old
+    file must not replace a newer one. Returns the outcome of each member and each file of a folder.
+    """
+    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
+    feeds = read_feeds(spark, data_dir, clock).where("if_exists = 'append'")
+    bundles, drive_files = (
+        build_loader(data_dir, warehouse, feeds.of_kind(kind), web, advance_cursors=False).load(read_mail(spark, data_dir))
+        for kind in (BUNDLE, DRIVE)
+    )
+    tried = bundles.outcomes().union(drive_files.outcomes().where(F.col("file_key").startswith(FILE_PREFIX)))
+    return tried.where("outcome NOT IN ('known', 'skipped')").selectExpr(
+        *ITEM_ID, "kind", "outcome", "target_table AS table_name", "IF(target_table IS NULL, 0, row_count) AS rows_loaded"
+    )
+
+
 def backfill_destinations(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sortroom.clock import DEFAULT_CLOCK, RunClock
 from sortroom.operators.discovery import FILE_ID, discover_files
-from sortroom.operators.inspection import inspect_files
+from sortroom.operators.inspection import inspect_links
 from sortroom.operators.ledger import (
     cursors_from_ledger,
     mark_known,
@@ -61,7 +61,7 @@ def double_loaded_links(spark: SparkSession, data_dir: str, web: Web | None = No
     feeds = read_feeds(spark, data_dir).of_kind(LINK)
     links = discover_files(read_mail(spark, data_dir), feeds).where("file_key != other_key")
     doubled = with_key_flags(links, _ledger(spark, data_dir, None)).where("has_key AND has_other_key")
-    return inspect_files(doubled, feeds, web or stored_web(spark, data_dir), keep_rows=False).selectExpr(
+    return inspect_links(doubled, feeds, web or stored_web(spark, data_dir), keep_rows=False).selectExpr(
         "feed_id",
         "message_id",
         "file_key",

@@ -15,7 +15,7 @@ from sortroom.functions.text import ratio
 from sortroom.operators.matching import match_mail
 from sortroom.operators.messages import with_parts
 from sortroom.operators.renames import suggest_renames
-from sortroom.operators.sizing import broadcast_if_small, collect_bounded
+from sortroom.operators.sizing import broadcast_if_small
 from sortroom.plans.campaigns import VARIANT_DAY_KEYS
 from sortroom.plans.quality import inspect_archive
 from sortroom.sources.feeds import read_feeds
@@ -25,11 +25,10 @@ from sortroom.sources.tables import read_table
 from sortroom.sources.web import Web
 from sortroom.storage import staged
 
-SEASON_WEEKS = 12
+SEASON_DECAY_PER_DAY = 0.98
 LEVEL_DECAY_PER_DAY = 0.85
 PRIOR_CLICKS = 20
 WORD_BUCKETS = 1 << 14
-MAX_LABELS = 2_000
 # How often a word counts. File names and links say more about a report than the prose around them.
 WORD_WEIGHTS = {"body": 1, "links": 3, "files": 6}
 
@@ -39,12 +38,10 @@ def forecast_daily_sends(
 ) -> DataFrame:
     """Forecast each journey's e-mail sends and spend from ``first_day`` on, beside the actual sends.
 
-    The forecast is a weekday's usual share of its week, a median that spikes do not move, times an
-    exponentially weighted level. Only earlier days are learnt from.
+    The forecast is a weekday's usual share of its week, a weighted median that spikes do not move,
+    times a weighted level. All earlier days are learnt from, and the older count for less.
     """
-    history_days = 7 * SEASON_WEEKS
-    # Older days only show that the journey has a past, so they share one number.
-    day = F.greatest(F.datediff("report_date", F.lit(first_day)), F.lit(-history_days - 1))
+    day = F.datediff("report_date", F.lit(first_day))
     facts = read_facts(spark, data_dir, EMAIL).withColumn("day", day).where(F.col("day") < horizon_days)
     calendar = (
         facts.groupBy("journey", "day")
@@ -52,16 +49,15 @@ def forecast_daily_sends(
         .groupBy("journey")
         .agg(F.map_from_entries(F.collect_list(F.struct("day", "sent"))).alias("sends"), F.min("day").alias("since"))
         .where("since < 0")
-        .selectExpr(
-            "journey", "sends", f"explode(sequence(greatest(since, {-history_days}), {horizon_days - 1})) AS day"
-        )
+        .selectExpr("journey", "sends", f"explode(sequence(since, {horizon_days - 1})) AS day")
         .selectExpr("journey", "day", "coalesce(try_element_at(sends, day), 0) AS actual_sent")
     )
 
     journey = Window.partitionBy("journey")
     known = F.when(F.col("day") < 0, F.greatest("actual_sent", F.lit(0)))
     week_mean = F.avg(known).over(Window.partitionBy("journey", F.floor(F.col("day") / 7)))
-    usual_share = F.median("share").over(Window.partitionBy("journey", F.pmod("day", F.lit(7))))
+    votes = F.ceil(1000 * F.pow(SEASON_DECAY_PER_DAY, F.abs("day")))
+    usual_share = F.percentile("share", 0.5, votes).over(Window.partitionBy("journey", F.pmod("day", F.lit(7))))
     weight = F.when(F.col("day") < 0, F.pow(LEVEL_DECAY_PER_DAY, -F.col("day")))
     level = ratio(F.sum(weight * known).over(journey), F.sum(weight * F.col("season")).over(journey))
     forecast = (
@@ -134,7 +130,7 @@ def suggest_feed_for_mail(
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
     messages = hashing.transform(messages.withColumn("words", F.concat(*repeated)))
     training, recent = messages.where("is_past AND matched_feed_id IS NOT NULL"), messages.where("NOT is_past")
-    known = collect_bounded(training.select("matched_feed_id").distinct(), MAX_LABELS, "feeds to tell apart")
+    known = training.select("matched_feed_id").distinct().collect()
     if not known:
         return recent.selectExpr("message_id", "matched_feed_id", "bigint(NULL) suggested_feed_id", "0D confidence")
 

@@ -13,7 +13,7 @@ from sortroom.functions.headers import bare_address
 from sortroom.functions.names import STAMP_COLUMN
 from sortroom.operators.components import linked_groups
 from sortroom.operators.discovery import ARRIVAL_ORDER, FILE_ID, discover_files
-from sortroom.operators.inspection import Naming, conformed_rows, inspect_files
+from sortroom.operators.inspection import Naming, conformed_rows, inspect_mail
 from sortroom.operators.matching import match_mail
 from sortroom.operators.similarity import similar_sets
 from sortroom.operators.skew import in_sequence, salted_lookup, with_group_values
@@ -37,7 +37,7 @@ def inspect_archive(
         feeds = feeds.where(F.col("destination") == destination)
     if web is None and feeds.has_links:
         web = stored_web(spark, data_dir)
-    return inspect_files(discover_files(read_mail(spark, data_dir), feeds), feeds, web, keep_rows=keep_rows)
+    return inspect_mail(read_mail(spark, data_dir), feeds, web, keep_rows=keep_rows)
 
 
 def validate_feed_files(spark: SparkSession, data_dir: str, web: Web | None = None) -> DataFrame:
@@ -58,9 +58,8 @@ def route_bundle_members(spark: SparkSession, data_dir: str, web: Web | None = N
     A bundle that fails as a whole has one row, with ``member_no`` -1.
     """
     feeds = read_feeds(spark, data_dir).of_kind(BUNDLE)
-    bundles = discover_files(read_mail(spark, data_dir), feeds)
-    naming = Naming(read_optional_table(spark, data_dir, "table_name_map"))
-    members = inspect_files(bundles, feeds, web or stored_web(spark, data_dir), naming=naming, keep_rows=False)
+    mail, naming = read_mail(spark, data_dir), Naming(read_optional_table(spark, data_dir, "table_name_map"))
+    members = inspect_mail(mail, feeds, web or stored_web(spark, data_dir), naming=naming, keep_rows=False)
     return members.selectExpr("feed_id", "message_id", "item_no AS member_no", "source_name", "table_name", "status")
 
 

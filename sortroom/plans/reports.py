@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.functions.campaigns import cohort_parts
 from sortroom.functions.names import distinct_names
 from sortroom.operators.frames import fill_zero, pivot_sum, with_row_total
 from sortroom.operators.reports import CAMPAIGN, COHORT, LAYOUTS, Report, build_reports
-from sortroom.operators.sizing import MAX_CONFIG_ROWS, broadcast_if_small, collect_bounded
+from sortroom.operators.sizing import broadcast_if_small
 from sortroom.session import run_together
 from sortroom.sinks.publishing import publish, tab_exports, tab_folders
 from sortroom.sinks.tabs import read_tabs
@@ -25,15 +25,19 @@ from sortroom.storage import output_folder
 DASHBOARD_DAYS = ("Day1", "Day10", "Day2", "Day3", "Day7")
 
 
+def read_specs(spark: SparkSession, data_dir: str) -> list[Row]:
+    """All of ``report_specs``, by name. Each row is configuration that shapes a plan of its own."""
+    return sorted(read_table(spark, data_dir, "report_specs").collect(), key=lambda spec: spec.report_name)
+
+
 def read_catalogue(
     spark: SparkSession, data_dir: str, channels: Sequence[Channel] = CHANNELS, layouts: Sequence[str] = LAYOUTS
 ) -> list[Report]:
     """The entries of ``report_specs`` for some channels and layouts, by name. Others are skipped."""
     by_name = {channel.name: channel for channel in channels}
-    specs = collect_bounded(read_table(spark, data_dir, "report_specs"), MAX_CONFIG_ROWS, "reports")
     return [
         Report(**{**spec.asDict(), "channel": by_name[spec.channel]})
-        for spec in sorted(specs, key=lambda spec: spec.report_name)
+        for spec in read_specs(spark, data_dir)
         if spec.channel in by_name and spec.layout in layouts
     ]
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from sortroom.clock import RunClock
 from sortroom.operators.outcomes import FAILED, HELD, LOAD_ORDER, WRITTEN
-from sortroom.operators.sizing import collect_bounded, local_frame
+from sortroom.operators.sizing import broadcast_if_small, local_frame
 from sortroom.session import run_together
-from sortroom.sinks.destinations import MAX_TABLES, Delivery, Table
+from sortroom.sinks.destinations import Delivery, Table
 from sortroom.sinks.warehouse import ITEM_ID, RUN_SCHEMA, Warehouse
 
 BATCHES_PER_LEDGER_BASE = 100
@@ -104,14 +104,9 @@ class Batch:
             F.bool_or(F.col("if_exists") == "replace").alias("replaces"),
             F.sum("row_count").alias("row_count"),
         )
-        headers, tables, blocks = run_together(
-            self.warehouse.spark,
-            [
-                lambda: collect_bounded(headers, MAX_TABLES, "distinct table headers in one batch"),
-                destinations.tables,
-                lambda: self.warehouse.spark.read.parquet(self.blocks_path),
-            ],
-        )
+        spark = self.warehouse.spark
+        headers, blocks = run_together(spark, [headers.collect, lambda: spark.read.parquet(self.blocks_path)])
+        tables = destinations.tables(also={header.target_table for header in headers})
 
         replaced = {header.target_table for header in headers if header.replaces} | set(self.rebuilt_tables)
         deliveries = {name: Delivery(Table(name, (), self.number), replaces=True) for name in replaced & tables.keys()}
@@ -120,7 +115,7 @@ class Batch:
             delivery = deliveries.setdefault(name, Delivery(tables.get(name, Table(name, (), self.number))))
             delivery.add(header.table_name, header.columns, header.row_count)
 
-        targets = held.select(*ITEM_ID, "table_name", "target_table")
+        targets = broadcast_if_small(held.select(*ITEM_ID, "table_name", "target_table"))
         destinations.write(blocks.join(targets, [*ITEM_ID, "table_name"]), deliveries.values(), self.number)
         for name, delivery in deliveries.items():
             tables[name] = delivery.table
@@ -132,11 +127,12 @@ class Batch:
 
 
 def finish_open_batch(warehouse: Warehouse) -> int:
-    """Complete the batch that a stopped run left behind, if any. Returns the next free number."""
+    """Complete what a stopped run left behind, if anything. Returns the next free batch number."""
+    warehouse.destinations.restore()
     decided, finished = warehouse.audit.last_batch(), warehouse.ledger_entries.last_batch()
     if decided > finished:
         batch = Batch.stored(warehouse, decided)
         batch.write_data()
         batch.commit()
         logger.info("finished batch %d of a stopped run; %s is no longer needed", decided, batch.blocks_path)
-    return max(decided, finished) + 1
+    return max(decided, finished, warehouse.destinations.catalog.last_batch()) + 1

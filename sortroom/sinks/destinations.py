@@ -5,24 +5,25 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.functions.names import STAMP_COLUMN, distinct_names
 from sortroom.functions.text import quoted
-from sortroom.operators.sizing import broadcast_if_small, collect_bounded, local_frame
+from sortroom.operators.sizing import broadcast_if_small, local_frame
 from sortroom.session import run_together
+from sortroom.sinks.swaps import SwapJournal
 from sortroom.sinks.tables import BatchTable
-from sortroom.storage import folder_name
+from sortroom.sources.feeds import Feeds
+from sortroom.storage import exists, folder_name
 
-MAX_TABLES = 100_000
 LEAST_ROWS_PER_PIECE, MOST_PIECES = 20_000, 32
 
 CATALOG_SCHEMA = "table_name string, columns array<string>, since_batch bigint"
 
-_SOURCE_TYPE = "struct<feed_id: bigint, message_id: bigint, item_no: int, file_key: string, row_no: bigint>"
+_SOURCE_TYPE = "struct<feed_id: bigint, message_id: bigint, item_no: bigint, file_key: string, row_no: bigint>"
 _OWN_COLUMNS = (STAMP_COLUMN, "load_source", "load_table", "load_batch")
 
 
@@ -75,9 +76,23 @@ class Destinations:
         self.spark = spark
         self.path = f"{root}/tables"
         self.catalog = BatchTable(spark, f"{root}/catalog", CATALOG_SCHEMA)
+        self._journal = SwapJournal(spark, f"{root}/journal")
 
-    def tables(self) -> dict[str, Table]:
-        rows = collect_bounded(self.catalog.read_last(), MAX_TABLES, "destination tables")
+    def admit(self, items: DataFrame) -> DataFrame:
+        """Spell inspected items' names as they are stored, and add ``has_usable_name``. Here any name will do."""
+        return items.withColumn("has_usable_name", F.lit(True))
+
+    def restore(self) -> None:
+        """Make the tables whole again after a stop."""
+        self._journal.finish()
+
+    def existing(self, feeds: Feeds) -> DataFrame:
+        """The ``table_name`` and ``columns`` of at least those tables that some feeds may write to."""
+        return self.catalog.read_last()
+
+    def tables(self, also: Iterable[str] = ()) -> dict[str, Table]:
+        """The tables that were loaded. ``also`` names some that others may have made; here there are none."""
+        rows = self.catalog.read_last().collect()
         return {row.table_name: Table(row.table_name, tuple(row.columns), row.since_batch) for row in rows}
 
     def table_path(self, table_name: str) -> str:
@@ -85,43 +100,45 @@ class Destinations:
 
     def read(self, table_name: str, with_source: bool = False) -> DataFrame:
         """One table. Rows from before a column was added are null in it."""
-        columns = self.tables()[table_name].stored_columns
-        rows = self._scan(self.table_path(table_name), _file_schema(columns)).drop("load_batch")
+        rows = self.stored_rows(self.tables()[table_name]).drop("load_batch")
         return rows if with_source else rows.drop("load_source")
 
-    def read_all(self) -> DataFrame:
-        """The rows of all tables in one scan: the source, ``table_name``, ``columns`` and ``cells``."""
-        tables = self.tables().values()
-        is_case_sensitive = self.spark.conf.get("spark.sql.caseSensitive") == "true"
-        scan_name = str if is_case_sensitive else str.lower
-        scanned = dict.fromkeys(scan_name(name) for table in tables for name in table.stored_columns)
-        index = {name: position for position, name in enumerate(scanned)}
-        layouts = local_frame(
-            self.spark,
-            (
-                {
-                    **vars(table),
-                    "load_table": table.folder,
-                    "positions": [index[scan_name(name)] for name in table.stored_columns],
-                }
-                for table in tables
-            ),
-            "load_table string, table_name string, columns array<string>, positions array<int>",
-        )
-        rows = self._scan(self.path if tables else None, f"{_file_schema(scanned)}, load_table string")
-        values = f"CAST(array({', '.join(map(quoted, scanned))}) AS array<string>) AS scanned"
+    def stored_rows(self, table: Table) -> DataFrame:
+        """A table as it is stored, with ``load_source`` and ``load_batch``."""
+        return self._scan([table], self.catalog.last_batch()).where(f"load_batch >= {table.since_batch}").drop("load_table")
+
+    def read_all(self, feeds: Feeds | None = None) -> DataFrame:
+        """The rows of all tables, or of those of some feeds: the source, ``table_name``, ``columns`` and ``cells``.
+
+        Tables with the same columns share one scan.
+        """
+        tables = [table for table in self.tables().values() if feeds is None or feeds.may_load(table.table_name)]
+        alike, last_batch = defaultdict(list), self.catalog.last_batch()
+        for table in tables:
+            alike[table.columns].append(table)
+
+        def cells_of(group: Sequence[Table]) -> DataFrame:
+            cells = f"CAST(array({', '.join(map(quoted, group[0].stored_columns))}) AS array<string>) AS cells"
+            return self._scan(group, last_batch).selectExpr(*_OWN_COLUMNS, cells)
+
+        layouts = ({**vars(table), "load_table": table.folder} for table in tables)
         return (
-            rows.selectExpr("load_table", "load_source", STAMP_COLUMN, values)
-            .join(broadcast_if_small(layouts), "load_table")
-            .selectExpr(
-                "load_source.*",
-                "table_name",
-                "columns",
-                "transform(positions, position -> scanned[position]) AS cells",
-                STAMP_COLUMN,
-            )
+            reduce(DataFrame.union, map(cells_of, alike.values() or [[Table("", (), 0)]]))
+            .join(broadcast_if_small(local_frame(self.spark, layouts, f"load_table string, {CATALOG_SCHEMA}")), "load_table")
+            .where("load_batch >= since_batch")
+            .select("load_source.*", "table_name", "columns", "cells", STAMP_COLUMN)
         )
 
+    def rewrite(self, table: Table, batches: Iterable[int], rows: DataFrame) -> None:
+        """Put rows in the shape of ``stored_rows`` in place of some batches of a table."""
+        self._journal.replace(self.table_path(table.table_name), "load_batch", rows, list(map(str, batches)))
+
+    def clear(self, table: Table) -> None:
+        """Overwrite a table that the catalog no longer lists with nothing."""
+        nothing = local_frame(self.spark, [], f"{_file_schema(())}, load_batch bigint")
+        writer = nothing.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.table_path(table.table_name), "overwrite", ["load_batch"])
+
     def write(self, blocks: DataFrame, deliveries: Collection[Delivery], batch: int) -> None:
         """Write one batch of decoded blocks to their ``target_table``. Doing so again changes nothing.
 
@@ -174,11 +191,13 @@ class Destinations:
         """Store the catalog after a batch, which is what shows its rows to ``read``."""
         self.catalog.write(local_frame(self.spark, map(vars, tables), CATALOG_SCHEMA).coalesce(1), batch)
 
-    def _scan(self, path: str | None, schema: str) -> DataFrame:
-        schema = f"{schema}, load_batch bigint"
-        if path is None:
+    def _scan(self, alike: Sequence[Table], last_batch: int) -> DataFrame:
+        schema = f"{_file_schema(alike[0].stored_columns)}, load_table string, load_batch bigint"
+        paths = [path for table in alike if exists(self.spark, path := self.table_path(table.table_name))]
+        if not paths:
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path).where(F.col("load_batch") <= self.catalog.last_batch())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).where(f"load_batch <= {last_batch}")
 
 
 def _file_schema(stored_columns: Iterable[str]) -> str:
@@ -197,9 +216,9 @@ def _table_rows(aligned: DataFrame, shape: Table, batch: int) -> DataFrame:
         .hint("rebalance", "load_table", "piece")
         .selectExpr("*", "posexplode(rows) AS (row_index, cells)")
         .selectExpr(
-            *(f"cells[picks[{index}]]" for index in range(len(shape.columns))),
+            *(f"get(cells, picks[{index}])" for index in range(len(shape.columns))),
             "sent_at",
-            "struct(feed_id, message_id, item_no, file_key, rows_before + row_index + 1 AS row_no)",
+            "struct(feed_id, message_id, bigint(item_no) AS item_no, file_key, rows_before + row_index + 1 AS row_no)",
             "load_table",
             f"bigint({batch})",
         )

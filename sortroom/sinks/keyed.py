@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sortroom.operators.sizing import collect_bounded, local_frame
-from sortroom.storage import partition_values, staged, staging_scope
+from sortroom.operators.sizing import local_frame
+from sortroom.sinks.swaps import SwapJournal
+from sortroom.storage import partition_values, read_note, staged, staging_scope, write_note
 
-MAX_PARTITIONS = 100_000
+# A merge that touches more partitions finds them by a join instead of listing them in its plan.
+MAX_LISTED_PARTITIONS = 10_000
 WRITE_SALTS = 8
 
 
@@ -20,8 +22,9 @@ WRITE_SALTS = 8
 class KeyedTable:
     """A table with one row per key, of which a merge rewrites only the partitions that it touches.
 
-    ``partition`` is a SQL expression over the keys that is never null. Spark swaps the rewritten
-    partitions in when the job commits, so a lost executor still finds the old files to read.
+    ``partition`` is a SQL expression over the keys that is never null. It is stored in
+    ``<path>.state``, and a table that was made with another is rearranged before a merge. That folder
+    also holds the journal from which an interrupted merge is completed.
     """
 
     spark: SparkSession
@@ -31,27 +34,46 @@ class KeyedTable:
     partition: str
 
     def exists(self) -> bool:
-        return bool(partition_values(self.spark, self.path, "part"))
+        self._journal.finish()
+        return bool(partition_values(self.spark, self.path, "part")) and not self._layout().get("is_being_created")
+
+    def stored_partition(self) -> str | None:
+        """The expression that the stored rows are arranged by, if it is known."""
+        return self._layout().get("partition")
 
     def create(self, rows: DataFrame) -> None:
         """Fill the table with its first rows, unless it already has some."""
         if not self.exists():
-            self._write(rows)
+            self._set_layout(is_being_created=True)
+            writer = self._placed(rows).write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, "overwrite", ["part"])
+            self._set_layout(partition=self.partition)
 
     def read(self) -> DataFrame:
         return self._scan().drop("part")
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the touched partitions by ``combine(their rows, changes)``.
+        """Replace the touched partitions by ``combine(their rows, changes)``, which must keep every key.
 
         ``changes`` is read twice, so stage it first if it is costly to compute.
         """
         if not self.exists():
-            self._write(combine(self.read(), changes))
+            self.create(combine(self.read(), changes))
             return
+        if self.stored_partition() != self.partition:
+            self._set_layout()
+            self._journal.replace(self.path, "part", self._placed(self.read()), touched=None)
+            self._set_layout(partition=self.partition)
+
         partitions = changes.selectExpr(f"string({self.partition}) AS part").distinct()
-        if touched := [row.part for row in collect_bounded(partitions, MAX_PARTITIONS, "touched partitions")]:
-            self._write(combine(self._scan().where(F.col("part").isin(touched)).drop("part"), changes))
+        listed = [row.part for row in partitions.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+        if not listed:
+            return
+        if len(listed) > MAX_LISTED_PARTITIONS:
+            touched = self._scan().join(partitions, "part", "left_semi")
+        else:
+            touched = self._scan().where(F.col("part").isin(listed))
+        self._journal.replace(self.path, "part", self._placed(combine(touched.drop("part"), changes)), touched=())
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, each in place of the one with its key."""
@@ -60,21 +82,29 @@ class KeyedTable:
             return stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
 
         if not self.exists():
-            self._write(rows)
+            self.create(rows)
             return
         with staging_scope(self.spark):
             self.merge(staged(rows, "changes"), replace_rows)
 
+    @property
+    def _journal(self) -> SwapJournal:
+        return SwapJournal(self.spark, f"{self.path}.state")
+
+    def _layout(self) -> dict:
+        return read_note(self.spark, f"{self.path}.state/layout.json")
+
+    def _set_layout(self, **layout: object) -> None:
+        write_note(self.spark, f"{self.path}.state/layout.json", layout)
+
     def _scan(self) -> DataFrame:
         schema = f"{self.schema}, part string"
         if not self.exists():
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _write(self, rows: DataFrame) -> None:
+    def _placed(self, rows: DataFrame) -> DataFrame:
         # Salt and rebalance split a hot partition over tasks, and pack small ones into one file each.
         salt = f"pmod(hash({', '.join(self.keys)}), {WRITE_SALTS}) AS _salt"
         salted = rows.selectExpr(*StructType.fromDDL(self.schema).names, f"string({self.partition}) AS part", salt)
-        placed = salted.hint("rebalance", "part", "_salt").drop("_salt")
-        writer = placed.write.partitionBy("part").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
+        return salted.hint("rebalance", "part", "_salt").drop("_salt")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sortroom.functions.text import MISSING_TEXT
 from sortroom.operators.payloads import decode, records_of
@@ -30,6 +31,11 @@ def export_tab(report: DataFrame, keys: Sequence[str], path: str, null_text: str
     ordered.write.options(**_CSV_OPTIONS, nullValue=null_text).csv(path, mode="overwrite")
 
 
+def read_typed_tab(spark: SparkSession, path: str, schema: StructType, null_text: str = MISSING_TEXT) -> DataFrame:
+    """Read one exported tab back as the report that it was written from."""
+    return spark.read.options(**_CSV_OPTIONS, nullValue=null_text, multiLine=True, maxColumns=len(schema) + 1).csv(path, schema)
+
+
 def read_tabs(spark: SparkSession, root: str, folders: Mapping[str, str]) -> DataFrame:
     """Read exported tabs back as ``report_name``, ``line_no`` and ``cells``; line 0 is the header.
 

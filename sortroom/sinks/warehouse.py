@@ -12,7 +12,7 @@ from sortroom.sinks.tables import BatchTable
 
 ITEM_ID = ("feed_id", "message_id", "item_no")
 
-_ITEM = "feed_id bigint, message_id bigint, item_no int, file_key string, destination string"
+_ITEM = "feed_id bigint, message_id bigint, item_no bigint, file_key string, destination string"
 RUN_SCHEMA = (
     "run_id string, local_time string, zone string, work_folder string, advance_cursors boolean,"
     " rebuilt_feeds array<bigint>, rebuilt_tables array<string>"
@@ -32,7 +32,7 @@ CURSOR_SCHEMA = "feed_id bigint, last_run_date date, last_run_hour int"
 class Warehouse:
     """Everything that ingestion stores, under one root. One run at a time may write to it.
 
-    * ``destinations``: the loaded rows.
+    * ``destinations``: the loaded rows, by default as Parquet folders under the root.
     * ``runs``: the clock and options of each batch.
     * ``audit``: what each batch did with every file.
     * ``failures``: the dead letters.
@@ -41,10 +41,10 @@ class Warehouse:
     * ``feed_state``: the cursors. They are kept apart from the config, which is never written.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, destinations: Destinations | None = None) -> None:
         self.spark, self.root = spark, root
         self.work_root = f"{root}/work"
-        self.destinations = Destinations(spark, root)
+        self.destinations = destinations or Destinations(spark, root)
         self.runs = BatchTable(spark, f"{root}/runs", RUN_SCHEMA)
         self.audit = BatchTable(spark, f"{root}/audit", AUDIT_SCHEMA)
         self.failures = BatchTable(spark, f"{root}/failures", FAILURE_SCHEMA)
@@ -71,14 +71,13 @@ class Warehouse:
         merged = stored.unionByName(cursors.select(stored.columns)).groupBy("feed_id").agg(latest)
         self.feed_state.write(merged.select("feed_id", "cursor.*"), last + 1)
 
-    def held_items(self) -> DataFrame:
-        """The audit rows of the items that no later batch has replaced, with ``rows_held``."""
+    def held_files(self) -> DataFrame:
+        """The audit rows of the items that no later batch has replaced."""
         tables = self.destinations.catalog.read_last().selectExpr("table_name AS target_table", "since_batch")
-        held = (
-            self.audit.read()
-            .where(F.col("outcome").isin(*HELD))
-            .join(broadcast_if_small(tables), "target_table")
-            .where(F.col("batch") >= F.col("since_batch"))
-        )
+        held = self.audit.read().where(F.col("outcome").isin(*HELD)).join(broadcast_if_small(tables), "target_table")
+        return held.where(F.col("batch") >= F.col("since_batch")).drop("since_batch")
+
+    def held_items(self) -> DataFrame:
+        """``held_files``, with the ``rows_held`` that are counted in the tables."""
         counts = self.destinations.read_all().groupBy(*ITEM_ID).agg(F.count("*").alias("rows_held"))
-        return held.join(counts, list(ITEM_ID), "left").fillna({"rows_held": 0}).drop("since_batch")
+        return self.held_files().join(counts, list(ITEM_ID), "left").fillna({"rows_held": 0})

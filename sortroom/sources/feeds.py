@@ -87,14 +87,22 @@ class Feeds:
 
     @property
     def mixes_bundle_modes(self) -> bool:
-        """Whether one feed's bundles may replace a table that another feed's bundles append to."""
+        """Whether some feed may replace a table that another feed's bundles append to."""
         if self.searches is None:
             return True
-        replaced, appended = (
-            {feed.destination.split(".")[0] for feed in self.searches if (feed.kind, feed.if_exists) == (BUNDLE, mode)}
-            for mode in ("replace", "append")
+
+        def datasets(mode: str, *kinds: str) -> set[str]:
+            own = (feed for feed in self.searches if feed.if_exists == mode and feed.kind in kinds)
+            return {feed.destination.split(".")[0].lower() for feed in own}
+
+        return bool(datasets("replace", ATTACHMENT, LINK, BUNDLE, DRIVE) & datasets("append", BUNDLE))
+
+    def may_load(self, table_name: str) -> bool:
+        """Whether any of the feeds can write to a table."""
+        return self.searches is None or any(
+            table_name.startswith(f"{feed.destination}.") if feed.kind == BUNDLE else table_name == feed.destination
+            for feed in self.searches
         )
-        return bool(replaced & appended)
 
     def _bounded(self, side: str, day: Column) -> Feeds:
         return Feeds(self.frame.withColumn(side, day), self.clock)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from sortroom.functions import dates
 from sortroom.functions.headers import header_block, header_value
 from sortroom.operators.sizing import spread
-from sortroom.sources.tables import SCHEMAS, parquet_path, read_table
-from sortroom.storage import exists, is_file
+from sortroom.sources.tables import BYTES_PER_MICRO_BATCH, NO_AGE_LIMIT, parquet_path, read_table, stream_table
+from sortroom.storage import exists, qualified
 
 MAIL_TABLE = "mail_messages"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,31 +25,31 @@ def read_mail(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, MAIL_TABLE))
 
 
-def stream_mail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``read_mail``, but as a stream of the files that land there."""
+def stream_mail(spark: SparkSession, data_dir: str, batch_bytes: int = BYTES_PER_MICRO_BATCH) -> DataFrame:
+    """As ``read_mail``, but as a stream of the files that land there, about ``batch_bytes`` at a time."""
     if folder := _eml_folder(spark, data_dir):
-        return read_eml_folder(spark, folder, streaming=True)
-    path = parquet_path(data_dir, MAIL_TABLE)
-    if is_file(spark, path):
-        # A stream's plain path must be a folder, so a table of one file is given as a pattern.
-        path = parquet_path(data_dir, f"{{{MAIL_TABLE}}}")
-    return spark.readStream.schema(SCHEMAS[MAIL_TABLE]).parquet(path)
+        return read_eml_folder(spark, folder, spark.readStream.options(**NO_AGE_LIMIT, maxBytesPerTrigger=batch_bytes))
+    return stream_table(spark, data_dir, MAIL_TABLE, batch_bytes)
 
 
-def read_eml_folder(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """Read ``<path>/<mailbox>/<name>.eml`` files in the shape of the mail table.
+def read_eml_folder(spark: SparkSession, path: str, reader: DataStreamReader | None = None) -> DataFrame:
+    """Read the ``.eml`` files at any depth below ``<path>/<mailbox>`` in the shape of the mail table.
 
     A file has no arrival time, so that is taken from the topmost Received header, else from Date,
-    else from the file's own time. The message id is a hash of mailbox and file name.
+    else from the file's own time. The message id is a hash of the path below ``path``. A folder named
+    ``yyyy-MM-dd`` after the day of arrival gives ``filed_on``. Filters on that and on the mailbox skip
+    files without opening them.
     """
-    reader = spark.readStream if streaming else spark.read
     files = (
-        reader.format("binaryFile")
+        (reader or spark.read)
+        .format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .options(pathGlobFilter="*.eml", recursiveFileLookup=True)
         .load(path)
     )
-    location = F.substring_index("path", "/", -2)
+    depth = len(re.findall("[^/]+", qualified(spark, path)))
+    escaped = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")
+    location = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     dated = files.withColumn("block", header_block(F.col("content"))).withColumns(
         {
             "received": dates.mail_date_fields(F.substring_index(header_value(F.col("block"), "received"), ";", -1)),
@@ -58,6 +61,7 @@ def read_eml_folder(spark: SparkSession, path: str, streaming: bool = False) ->
         F.substring_index(location, "/", 1).alias("mailbox"),
         F.coalesce(_instant(F.col("received")), _instant(F.col("sent")), "modificationTime").alias("received_at"),
         F.col("content").alias("raw_message"),
+        dates.iso_date(F.regexp_extract(location, r"/(\d{4}-\d{2}-\d{2})/", 1)).alias("filed_on"),
     )
 
 

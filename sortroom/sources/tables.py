@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sortroom.operators.sizing import local_frame
-from sortroom.storage import exists
+from sortroom.storage import exists, is_file
+
+BYTES_PER_MICRO_BATCH = 64 << 30
+# By default a file stream ignores a file that lands with a time a week older than the newest one's.
+NO_AGE_LIMIT = {"maxFileAge": "1000000d"}
 
 _STATS = "campaign_name string, journey string, variant_id bigint, report_date date, {}, updated_datetime timestamp"
 
 SCHEMAS = {
     "mail_messages": "message_id bigint, mailbox string, received_at timestamp, raw_message binary",
     "hosted_files": "url string, http_status int, media_type string, payload binary",
+    "drive_files": (
+        "file_id bigint, url string, file_name string, http_status int, available_at timestamp, payload binary"
+    ),
     "feeds": (
         "feed_id bigint, feed_name string, mailbox string, sender string, subject string,"
         " file_type string, file_pattern string, use_name_map boolean, report_names string,"
@@ -70,6 +77,15 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return local_frame(spark, [], SCHEMAS[name])
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BYTES_PER_MICRO_BATCH) -> DataFrame:
+    """The files of ``<name>.parquet`` as a stream, in place and about ``batch_bytes`` at a time."""
+    path = parquet_path(data_dir, name)
+    if is_file(spark, path):
+        # A stream's plain path must be a folder, so a table of one file is given as a pattern.
+        path = parquet_path(data_dir, f"{{{name}}}")
+    return spark.readStream.schema(SCHEMAS[name]).options(**NO_AGE_LIMIT, maxBytesPerTrigger=batch_bytes).parquet(path)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a hand-kept sheet: columns go by name, and a mistyped cell is null.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException
+from itertools import islice
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -16,11 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortroom.operators.python_steps import flat_map
+from sortroom.operators.sizing import fits_broadcast
 from sortroom.sources.tables import read_table
 from sortroom.storage import staged
 
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
 
+# Together just under what one binary value can hold.
+_CHUNK_BYTES, _MOST_CHUNKS = 1 << 20, 2047
+
 
 class Web(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
@@ -33,7 +38,10 @@ class Web(Protocol):
 
 @dataclass(frozen=True)
 class StoredWeb:
-    """Answers from a table of ``url``, ``http_status`` and ``payload``, such as a mirror."""
+    """Answers from a table of ``url``, ``http_status`` and ``payload``, such as a mirror.
+
+    Few requests are broadcast, so that the payloads which nobody asked for never leave the scan.
+    """
 
     responses: DataFrame
 
@@ -44,7 +52,7 @@ class StoredWeb:
             F.when(F.col("http_status") == 200, F.col("payload")).alias("content"),
             F.lit(None).cast("string").alias("fetch_error"),
         )
-        return requests.join(answers, "url")
+        return answers.join(F.broadcast(requests) if fits_broadcast(requests) else requests.hint("shuffle_hash"), "url")
 
 
 def stored_web(spark: SparkSession, data_dir: str) -> StoredWeb:
@@ -56,13 +64,11 @@ class LiveWeb:
     """Downloads on the executors.
 
     Links come from untrusted mail, so only ``allowed_domains`` and their subdomains are contacted,
-    also after a redirect, and time and size are limited. ``handlers`` are extra ``urllib``
-    handlers, as for a proxy.
+    also after a redirect. ``handlers`` are extra ``urllib`` handlers, as for a proxy.
     """
 
     allowed_domains: tuple[str, ...]
     timeout_seconds: float = 60
-    max_bytes: int = 512 << 20
     attempts: int = 3
     pause_seconds: float = 1
     connections: int | None = None
@@ -71,7 +77,7 @@ class LiveWeb:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The answers are staged, so that no later step or lost executor repeats a download."""
         tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        request = partial(_request, self.allowed_domains, self.handlers, self.timeout_seconds, self.max_bytes)
+        request = partial(_request, self.allowed_domains, self.handlers, self.timeout_seconds)
         answer = partial(_with_retries, request, self.attempts, self.pause_seconds)
         outputs = "http_status int, content binary, fetch_error string"
         return staged(flat_map(requests.repartition(tasks, "url"), answer, ["url"], outputs), "downloads")
@@ -87,13 +93,12 @@ def _with_retries(request: Callable[[str], dict], attempts: int, pause_seconds:
     yield answer
 
 
-def _request(
-    domains: tuple[str, ...], handlers: tuple[BaseHandler, ...], timeout_seconds: float, max_bytes: int, url: str
-) -> dict:
+def _request(domains: tuple[str, ...], handlers: tuple[BaseHandler, ...], timeout_seconds: float, url: str) -> dict:
     """One attempt. Errors never quote the link, whose query string is often a credential."""
     try:
         with build_opener(_DomainGuard(domains), *handlers).open(url, timeout=timeout_seconds) as response:
-            status, content = response.status, response.read(max_bytes + 1)
+            chunks = iter(partial(response.read, _CHUNK_BYTES), b"")
+            status, content = response.status, b"".join(islice(chunks, _MOST_CHUNKS + 1))
             announced = response.headers.get("Content-Length", "")
     except HTTPError as error:
         return {"http_status": error.code, "is_temporary": error.code in RETRIED_STATUSES}
@@ -101,8 +106,8 @@ def _request(
         return {"fetch_error": "the link is malformed or outside the allowed domains"}
     except (OSError, HTTPException) as error:
         return {"fetch_error": type(error).__name__, "is_temporary": True}
-    if len(content) > max_bytes:
-        return {"http_status": status, "fetch_error": f"larger than {max_bytes} bytes"}
+    if len(content) > _MOST_CHUNKS * _CHUNK_BYTES:
+        return {"http_status": status, "fetch_error": "larger than the 2 GB that a Spark value can hold"}
     if announced.isdecimal() and len(content) < int(announced):
         return {"http_status": status, "fetch_error": "the download was cut off", "is_temporary": True}
     return {"http_status": status, "content": content if status == 200 else None, "weight": len(content)}

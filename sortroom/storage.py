@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,19 @@ _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a session on a single machine may do without one; it gets a temporary folder.
+    Only a session on a single machine may do without one; it gets a temporary folder, which goes
+    when the application ends.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sortroom-"))
+    folder = tempfile.mkdtemp(prefix="sortroom-")
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -95,6 +100,32 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system's scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a few values as a JSON file, without running a job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """The values of ``write_note``; none if the note is missing or its writing was cut short."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return {}
+    with closing(file_system.open(location)) as stream:
+        content = stream.readAllBytes()
+    try:
+        return json.loads(content)
+    except ValueError:
+        return {}
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """The values of a table's ``<column>=<value>`` folders; none if the table is missing."""
     file_system, location = _locate(spark, path)

@@ -11,15 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sortroom.clock import DEFAULT_CLOCK, RunClock
 from sortroom.loader import Loader
+from sortroom.operators.matching import searched_mail
 from sortroom.operators.sizing import spread
 from sortroom.plans.ingestion import build_loader, rows_held
 from sortroom.sinks.batches import Batch, finish_open_batch
 from sortroom.sinks.warehouse import Warehouse
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, LINK, read_feeds
 from sortroom.sources.mail import read_mail, stream_mail
+from sortroom.sources.tables import BYTES_PER_MICRO_BATCH
 from sortroom.sources.web import Web
-from sortroom.storage import fresh_folder, output_folder
-from sortroom.streaming.replay import REPLAY_BATCHES, replay, run_available
+from sortroom.storage import output_folder
+from sortroom.streaming.replay import REPLAY_BATCHES, History, replay, run_available
 
 
 def ingest_stream(mail: DataFrame, make_loader: Callable[[], Loader]) -> DataStreamWriter:
@@ -52,11 +54,13 @@ def watch_mail(
     clock: RunClock = DEFAULT_CLOCK,
     web: Web | None = None,
     every_seconds: int = 0,
+    batch_bytes: int = BYTES_PER_MICRO_BATCH,
 ) -> DataFrame:
     """Load the mail files that have landed since the last call, for feeds of every kind.
 
     With ``every_seconds`` the job keeps running and looks that often, its clock moving on with the
-    time. Returns the warehouse's items and rows so far, per feed and outcome.
+    time. A backlog is taken ``batch_bytes`` at a time, oldest files first. Returns the warehouse's
+    items and rows so far, per feed and outcome.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
 
@@ -64,7 +68,8 @@ def watch_mail(
         now = RunClock.now(clock.zone) if every_seconds else clock
         return build_loader(data_dir, warehouse, read_feeds(spark, data_dir, now), web)
 
-    writer, checkpoint = ingest_stream(stream_mail(spark, data_dir), make_loader), f"{warehouse.root}/checkpoint"
+    writer = ingest_stream(stream_mail(spark, data_dir, batch_bytes), make_loader)
+    checkpoint = f"{warehouse.root}/checkpoint"
     if every_seconds:
         query = writer.trigger(processingTime=f"{every_seconds} seconds").start(checkpointLocation=checkpoint)
         query.awaitTermination()
@@ -86,8 +91,8 @@ def _replay_archive(
 ) -> Loader:
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     loader = build_loader(data_dir, warehouse, read_feeds(spark, data_dir, clock).of_kind(kind), web)
-    archive = (read_mail(spark, data_dir), "received_at")
-    replay([archive], lambda mail: ingest_stream(mail, lambda: loader), fresh_folder(spark, "replay"), batches)
+    archive = History(searched_mail(read_mail(spark, data_dir), loader.feeds), "received_at", ["message_id"])
+    replay([archive], lambda mail: ingest_stream(mail, lambda: loader), f"{warehouse.root}/replay/{kind}", batches)
     return loader
 
 
@@ -130,7 +135,7 @@ def stream_ingest_bundles(
         .selectExpr(
             "feed_id",
             "message_id",
-            "item_no AS member_no",
+            "int(item_no) AS member_no",
             "target_table AS table_name",
             "outcome = 'diverted' AS diverted",
             "rows_held AS row_count",

@@ -1,7 +1,8 @@
 """Streams that keep a stored table current: arrivals, spend, first deliveries and load latency.
 
 Each ``keep_*`` function takes streaming frames and returns a writer that is ready to start. Each
-``stream_*`` job replays the stored input tables through one of them and returns its table.
+``stream_*`` job runs the stored input tables through one of them and returns its table. Table and
+progress lie under ``output_dir``, so a later call goes on where the last one ended.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from sortroom.functions.campaigns import spend
 from sortroom.functions.dates import local_hour_start, seconds_between
 from sortroom.operators.discovery import FILE_ID, discover_files
-from sortroom.operators.matching import match_mail
+from sortroom.operators.matching import match_mail, searched_mail
 from sortroom.operators.messages import with_headers
 from sortroom.operators.sizing import narrowed
 from sortroom.sinks.keyed import KeyedTable
 from sortroom.sinks.tables import BatchTable
 from sortroom.sources.feeds import ATTACHMENT, Feeds, read_feeds
-from sortroom.sources.mail import read_mail
+from sortroom.sources.mail import read_mail, stream_mail
 from sortroom.sources.stats import EMAIL, SMS, as_facts, unit_cost_of
-from sortroom.sources.tables import SCHEMAS, read_optional_table, read_table
-from sortroom.storage import fresh_folder
-from sortroom.streaming.replay import REPLAY_BATCHES, replay
+from sortroom.sources.tables import BYTES_PER_MICRO_BATCH, SCHEMAS, read_optional_table, stream_table
+from sortroom.storage import output_folder
+from sortroom.streaming.replay import REPLAY_BATCHES, History, replay, run_available
 
 LATE_AFTER_SECONDS = 3600
 LONGEST_LOAD_HOURS = 96
@@ -135,37 +136,45 @@ def keep_load_latencies(
     return pairs.writeStream.format("parquet").option("path", path)
 
 
-def stream_feed_arrivals(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_feed_arrivals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BYTES_PER_MICRO_BATCH
+) -> DataFrame:
     """Stream the archive into a table of messages, bytes and late arrivals per feed and hour."""
-    root = fresh_folder(spark, "arrivals")
-    table = arrivals_table(spark, f"{root}/feed_arrivals")
-    job = partial(keep_feed_arrivals, feeds=read_feeds(spark, data_dir), table=table)
-    replay([(read_mail(spark, data_dir), "received_at")], job, root, batches, stateful=True)
+    path = f"{output_folder(spark, output_dir, 'monitors')}/feed_arrivals"
+    table = arrivals_table(spark, path)
+    writer = keep_feed_arrivals(stream_mail(spark, data_dir, batch_bytes), read_feeds(spark, data_dir), table)
+    run_available(spark, writer, f"{path}.state/checkpoint", stateful=True)
     return table.read()
 
 
-def stream_daily_spend(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the e-mail and SMS statistics, as they were reported, into a table of daily spend."""
-    root = fresh_folder(spark, "spend")
-    table = spend_table(spark, f"{root}/daily_spend")
-    stats = [(read_table(spark, data_dir, channel.table), "updated_datetime") for channel in (EMAIL, SMS)]
-    replay(stats, partial(keep_daily_spend, table=table), root, batches, stateful=True)
+def stream_daily_spend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BYTES_PER_MICRO_BATCH
+) -> DataFrame:
+    """Stream the e-mail and SMS statistics into a table of daily spend."""
+    path = f"{output_folder(spark, output_dir, 'monitors')}/daily_spend"
+    table = spend_table(spark, path)
+    email, sms = (stream_table(spark, data_dir, channel.table, batch_bytes) for channel in (EMAIL, SMS))
+    run_available(spark, keep_daily_spend(email, sms, table), f"{path}.state/checkpoint", stateful=True)
     return table.read()
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the archive into a mail table without redelivered copies."""
-    root = fresh_folder(spark, "deliveries")
-    table = first_deliveries_table(spark, f"{root}/first_deliveries")
-    replay([(read_mail(spark, data_dir), "received_at")], partial(keep_first_deliveries, table=table), root, batches)
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the archive in arrival order into a mail table without redelivered copies."""
+    path = f"{output_folder(spark, output_dir, 'monitors')}/first_deliveries"
+    table, mail = first_deliveries_table(spark, path), History(read_mail(spark, data_dir), "received_at", ["message_id"])
+    replay([mail], partial(keep_first_deliveries, table=table), f"{path}.state", batches)
     return table.read().select("message_id", "mailbox", "header_id", "received_at")
 
 
-def stream_load_latency(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream mail and ledger side by side into a table of the time that each load took."""
-    root = fresh_folder(spark, "latency")
-    path = f"{root}/load_latency"
-    ledger = read_optional_table(spark, data_dir, "ingest_ledger")
-    job = partial(keep_load_latencies, feeds=read_feeds(spark, data_dir), path=path)
-    replay([(read_mail(spark, data_dir), "received_at"), (ledger, "loaded_at")], job, root, batches, stateful=True)
+def stream_load_latency(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream mail and ledger side by side, in time order, into a table of the time that each load took."""
+    path = f"{output_folder(spark, output_dir, 'monitors')}/load_latency"
+    feeds, ledger = read_feeds(spark, data_dir), read_optional_table(spark, data_dir, "ingest_ledger")
+    mail = searched_mail(read_mail(spark, data_dir), feeds.of_kind(ATTACHMENT))
+    histories = [History(mail, "received_at", ["message_id"]), History(ledger, "loaded_at", ledger.columns)]
+    replay(histories, partial(keep_load_latencies, feeds=feeds, path=path), f"{path}.state", batches, stateful=True)
     return spark.read.schema(LATENCY_SCHEMA).parquet(path)

@@ -1,19 +1,32 @@
-"""Run a streaming job over what has arrived, or replay stored tables through it."""
+"""Run a streaming job over what has arrived, or replay stored tables through it in time order."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sortroom.operators.sizing import estimated_bytes
 from sortroom.session import run_together, session_settings
+from sortroom.sources.tables import BYTES_PER_MICRO_BATCH, NO_AGE_LIMIT
+from sortroom.storage import exists
 
 REPLAY_BATCHES = 3
 
 
+@dataclass(frozen=True)
+class History:
+    """A stored table, the column that orders it in time, and the columns that tell its rows apart."""
+
+    rows: DataFrame
+    time_column: str
+    keys: Sequence[str]
+
+
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, stateful: bool = False) -> None:
     """Process all that has arrived since the checkpoint, then stop.
 
@@ -31,36 +44,47 @@ def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str
 
 
 def replay(
-    tables: Sequence[tuple[DataFrame, str]],
+    histories: Sequence[History],
     job: Callable[..., DataStreamWriter],
     root: str,
     batches: int = REPLAY_BATCHES,
     stateful: bool = False,
 ) -> None:
-    """Feed stored tables to a streaming job in slices of time, as when a new stream catches up.
+    """Feed stored tables to a job that needs them in time order, which their files need not be in.
 
-    Each table comes with the name of its time column. Slices are about equally large, and land one
-    after the other under ``root``. After each, the job is started from its checkpoint and stops
-    again, so one slice's size bounds a batch, and nothing but saved progress links the batches.
+    They are cut into at least ``batches`` slices of time, and into more if those would be large.
+    Slices land one after the other under ``root``. After each, the job is started from its checkpoint
+    and stops again. A later call with the same root lands only the rows that have not landed yet.
     """
-    spark = tables[0][0].sparkSession
-    leading, leading_time = tables[0]
-    shares = [index / batches for index in range(1, batches)]
-    cuts = sorted(set(leading.select(F.unix_seconds(leading_time).alias("at")).approxQuantile("at", shares, 0.01)))
-    folders = [f"{root}/landing-{index}" for index in range(len(tables))]
-
-    def land(table: DataFrame, time_column: str, folder: str, start: float | None, end: float | None) -> None:
-        moment = F.col(time_column)
+    spark = histories[0].rows.sparkSession
+    folders = [f"{root}/landing-{index}" for index in range(len(histories))]
+    waiting = [_not_landed(history, folder) for history, folder in zip(histories, folders)]
+    slices = max(batches, estimated_bytes(histories[0].rows) // BYTES_PER_MICRO_BATCH + 1)
+    times = waiting[0].select(F.unix_seconds(histories[0].time_column).alias("at"))
+    shares = [index / slices for index in range(1, slices)]
+    cuts = sorted(set(times.approxQuantile("at", shares, 0.03 / slices))) if shares else []
+
+    def land(history: History, rows: DataFrame, folder: str, start: float | None, end: float | None) -> None:
+        moment = F.col(history.time_column)
         if start is not None:
-            table = table.where(moment >= F.timestamp_seconds(F.lit(start)))
+            rows = rows.where(moment >= F.timestamp_seconds(F.lit(start)))
         if end is not None:
-            table = table.where(moment.isNull() | (moment < F.timestamp_seconds(F.lit(end))))
-        table.write.parquet(folder, mode="append")
+            rows = rows.where(moment.isNull() | (moment < F.timestamp_seconds(F.lit(end))))
+        if cuts or not (exists(spark, folder) and rows.isEmpty()):
+            rows.write.parquet(folder, mode="append")
 
     writer = None
     for start, end in zip([None, *cuts], [*cuts, None]):
-        run_together(spark, [partial(land, *table, folder, start, end) for table, folder in zip(tables, folders)])
+        run_together(spark, [partial(land, *source, start, end) for source in zip(histories, waiting, folders)])
         if writer is None:
-            streams = (spark.readStream.schema(table.schema).parquet(path) for (table, _), path in zip(tables, folders))
-            writer = job(*streams)
+            readers = (spark.readStream.schema(rows.schema).options(**NO_AGE_LIMIT) for rows in waiting)
+            writer = job(*(reader.parquet(folder) for reader, folder in zip(readers, folders)))
         run_available(spark, writer, f"{root}/checkpoint", stateful)
+
+
+def _not_landed(history: History, folder: str) -> DataFrame:
+    rows, key = history.rows, F.struct(*history.keys)
+    if not exists(rows.sparkSession, folder):
+        return rows
+    landed = rows.sparkSession.read.schema(rows.schema).parquet(folder).select(key.alias("_landed")).distinct()
+    return rows.join(landed, key == F.col("_landed"), "left_anti")

@@ -80,6 +80,7 @@ def write_awkward_tables(folder, seed=7):
         **_ledgers(rng, web),
         loaded_orders=[_order(rng) for _ in range(150)] * 2,
         **_statistics(rng),
+        drive_files=[_drive_file(rng, 2**40 + number) for number in range(80)],
     )
 
 
@@ -154,6 +155,12 @@ def _bundle(rng, web):
     }
 
 
+def _drive_file(rng, file_id):
+    outages = [None, None, *(datetime(2024, 1, day, 4, 30, second, tzinfo=UTC) for day in (10, 11) for second in (0, 1))]
+    folder = f"https://dl.example/{rng.randrange(2)}/sales.csv?day={rng.randrange(25)}"
+    return {**hosted(folder, _payload(rng), rng.choice([200] * 9 + [403])), "file_id": file_id, "available_at": rng.choice(outages)}
+
+
 def _ledgers(rng, web):
     link_keys = [url.rpartition("/")[2] for url in web if not url.endswith("xlsx")]
     sent_times = [day + time - delay for day in DAYS[::2] for time in TIMES for delay in DELAYS[1:]]

@@ -162,10 +162,10 @@ class Archive:
             status=next((name for name, applies in problems.items() if applies), None),
         )
 
-    def _validated(self, file):
+    def _validated(self, file, file_type=None):
         file.header = file.rows = None
         if file.status is None:
-            records = files.READERS[file.feed.file_type.removeprefix("url_")](file.payload)
+            records = files.READERS[file_type or file.feed.file_type.removeprefix("url_")](file.payload)
             file.header = records and records[0]
             if records is None:
                 file.status = "unreadable"
@@ -206,6 +206,18 @@ class Archive:
             found.append(self._validated(self._file(match, "link", key, self.download(url), 0, url, other_key)))
         return found
 
+    def drive_files(self, now):
+        found, stored = [], self.table("drive_files")
+        for match in self.matches_of("url_drive"):
+            message = match.message
+            urls = {re.sub(r"^<+|>+$", "", token) for token in link_tokens(message.preferred.body_text)}
+            notice_key = message.sent_text and (match.feed.file_pattern or "").lower() + message.sent_text
+            for row in (row for row in stored if row.url in urls):
+                payload = row.payload if row.http_status == 200 and (row.available_at or now) <= now else None
+                file = self._file(match, "drive", row.file_id, payload, row.file_id, row.url, notice_key)
+                found.append(self._validated(file, "excel" if (payload or b"").startswith(b"PK\x03\x04") else "csv"))
+        return found
+
     @cached_property
     def single_files(self):
         return sorted(self.attachments + self.links, key=arrival)

@@ -1,7 +1,7 @@
 """The ingestion jobs, applying one file after the other to tables in memory."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from tests.brute_force.archive import HOUR, TODAY, ZONE, arrival
 
@@ -9,9 +9,9 @@ WRITTEN = ("loaded", "replaced", "diverted")
 
 
 class Run:
-    def __init__(self, files, strict=False):
+    def __init__(self, files, strict=False, columns=(), suffix="2024_01_10"):
         self.outcome, self.written_to, self.kept = {}, {}, []
-        self.tables, self.columns = defaultdict(list), {}
+        self.tables, self.columns, self.suffix = defaultdict(list), dict(columns), suffix
         self.items = [item for file in files for item in file.items]
         seen = set()
         for file in sorted(files, key=arrival):
@@ -34,7 +34,7 @@ class Run:
             self.outcome.update({old.ids: "replaced" for old in self.tables.pop(table, [])})
             self.columns.pop(table, None)
         has_new_column = not set(item.columns) <= set(self.columns.setdefault(table, item.columns))
-        target = table + "2024_01_10" if has_new_column and item.kind == "bundle" else table
+        target = table + self.suffix if has_new_column and item.kind == "bundle" else table
         self.tables[target].append(item)
         self.written_to[item.ids] = target
         return "loaded" if target == table else "diverted"
@@ -62,8 +62,7 @@ def scheduled(files):
 
 
 def all_outcomes(archive):
-    kinds = (archive.attachments, archive.links, archive.bundles)
-    return [pair for files in kinds for pair in scheduled(files).with_outcomes()]
+    return scheduled(archive.attachments + archive.links + archive.bundles).with_outcomes()
 
 
 def ingest_attachments(archive):
@@ -94,7 +93,12 @@ def ingest_bundles_lookback(archive):
 
 
 def quarantine_failures(archive):
-    for item, outcome in all_outcomes(archive):
+    kinds = (archive.attachments, archive.links, archive.bundles)
+    return _failures(archive, [pair for files in kinds for pair in scheduled(files).with_outcomes()])
+
+
+def _failures(archive, outcomes):
+    for item, outcome in outcomes:
         if outcome not in (*WRITTEN, "repeat", "skipped"):
             yield *item.ids, item.file_key, item.feed.destination, outcome
     for match in archive.matches:
@@ -108,13 +112,13 @@ def failure_digest(archive):
         (*item.ids, None, item.table_name + "2024_01_10", o) for item, o in all_outcomes(archive) if o == "diverted"
     ]
     alerts = defaultdict(list)
-    for feed_id, message_id, _, _, table, reason in [*quarantine_failures(archive), *diverted]:
+    for feed_id, message_id, _, _, table, reason in [*_failures(archive, all_outcomes(archive)), *diverted]:
         alerts[feed_id, table, reason].append((received[message_id], message_id))
     return [(*key, len(cases), min(cases)[0], *max(cases)) for key, cases in alerts.items()]
 
 
 def run_due_feeds(archive):
-    failures = Counter(row[0] for row in quarantine_failures(archive))
+    failures = Counter(row[0] for row in _failures(archive, all_outcomes(archive)))
     written = [item for item, outcome in all_outcomes(archive) if outcome in WRITTEN]
     for feed in archive.feeds:
         sizes = [len(item.rows) for item in written if item.feed is feed]
@@ -167,3 +171,46 @@ def stream_ingest_links(archive):
 def stream_ingest_bundles(archive):
     for table, member in Run(unknown(archive.bundles)).held():
         yield *member.ids, table, table != member.table_name, len(member.rows)
+
+
+def _recovered(archive, now, earlier_runs=()):
+    loaded = {(item.feed.feed_id, item.file_key) for run in earlier_runs for item, outcome in run.with_outcomes() if outcome in WRITTEN}
+    columns = {table: names for run in earlier_runs for table, names in run.columns.items()}
+    for files in (archive.bundles, archive.drive_files(now)):
+        missed = [file for file in unknown(files) if file.feed.if_exists == "append" and (file.feed.feed_id, file.file_key) not in loaded]
+        run = Run(missed, columns=columns, suffix=f"{now:%Y_%m_%d}")
+        for item, outcome in run.with_outcomes():
+            if outcome != "skipped":
+                yield *item.ids, item.kind, outcome, run.written_to.get(item.ids), len(item.rows) if outcome in WRITTEN else 0
+
+
+def recover_downloads(archive):
+    return _recovered(archive, datetime(2024, 1, 10, HOUR, tzinfo=ZONE))
+
+
+def retry_missed_downloads(archive):
+    now = datetime(2024, 1, 10, HOUR, tzinfo=ZONE)
+    return _recovered(archive, now + timedelta(days=1), [scheduled(archive.bundles), scheduled(archive.drive_files(now))])
+
+
+def merge_dated_tables(archive):
+    by_table = defaultdict(list)
+    for table, member in scheduled(archive.bundles).held():
+        by_table[member.table_name].append((member, table != member.table_name))
+    for table, members in by_table.items():
+        own = {name.lower() for member, is_moved in members if not is_moved for name in member.columns}
+        rows = [dict(zip(map(str.lower, member.columns), row)) for member, _ in members for row in member.rows]
+        moved = sum(len(member.rows) for member, is_moved in members if is_moved)
+        for name in {name.lower() for member, _ in members for name in member.columns}:
+            yield table, name, name not in own, len(rows), moved, sum(row.get(name) is not None for row in rows)
+
+
+def reload_corrected_files(archive):
+    others = {feed.destination for feed in archive.feeds if feed.is_valid and feed.if_exists != "append"}
+    last = {(file.feed.feed_id, file.file_key): file for file in archive.readable_files}
+    versions = [(old, last[old.feed.feed_id, old.file_key]) for table, old in Run(archive.single_files).held() if table not in others]
+    sizes = Counter(new.table_name for _, new in versions for _ in new.rows)
+    for old, new in versions:
+        if old.rows != new.rows:
+            files = old.message.message_id, new.message.message_id, new.part_no, new.message.sent_at
+            yield old.feed.feed_id, old.file_key, old.table_name, *files, len(old.rows), len(new.rows), sizes[old.table_name]

@@ -85,16 +85,17 @@ cohort_sms_report = partial(_cells, "cohort", "sms")
 
 def mail_to_reports(archive):
     specs = {spec.report_name: spec for spec in archive.table("report_specs")}
-    report_of = {row.source_name: specs.get(row.mapped_name) for row in archive.table("table_name_map")}
-    stats = {channel: [] for channel in MEASURES}
-    for member in Run(archive.bundles).kept:
-        if member.status == "ok" and member.feed.use_name_map and (spec := report_of.get(member.source_name)):
+    name_map = {row.source_name: row.mapped_name for row in archive.table("table_name_map")}
+    stats, supplied = {channel: [] for channel in MEASURES}, set()
+    for member in {member.ids[1:]: member for member in Run(archive.bundles).kept}.values():
+        if member.status == "ok" and (spec := specs.get(name_map.get(member.source_name, member.source_name))):
+            supplied.add((spec.journey, spec.channel))
             for cells in member.rows:
                 row = {name.lower().replace("goal_one", "goal_1"): cell for name, cell in zip(member.columns, cells)}
                 counts = {column: whole_number(row.get(column)) for column, _, _ in MEASURES[spec.channel]}
                 keys = {"report_date": strict_date(row.get("date")), "campaign_name": row.get("campaign_name")}
                 stats[spec.channel].append(SimpleNamespace(journey=spec.journey, **keys, **counts))
-    return publish_reports(archive, stats)
+    return [row for row in publish_reports(archive, stats) if (specs[row[0]].journey, specs[row[0]].channel) in supplied]
 
 
 def publish_reports(archive, stats=None):

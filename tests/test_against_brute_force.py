@@ -2,16 +2,17 @@
 
 import pytest
 
-from sortroom.plans import bundles, curation, ingestion, ledger, mail, payloads, quality, reports
+from sortroom.plans import bundles, curation, ingestion, ledger, mail, payloads, quality, repairs, reports
 from sortroom.streaming import ingestion as stream_ingestion
 from sortroom.streaming import monitors
 from tests.brute_force import analysis, loading
 from tests.brute_force import reports as plain_reports
 from tests.comparing import assert_rows
 
+BATCH_MODULES = (mail, payloads, quality, ledger, curation, bundles, reports, ingestion, repairs)
 PAIRS = {
     name: (job, getattr(plain, name))
-    for module in (mail, payloads, quality, ledger, curation, bundles, reports, ingestion, stream_ingestion, monitors)
+    for module in (*BATCH_MODULES, stream_ingestion, monitors)
     for name, job in vars(module).items()
     for plain in (analysis, loading, plain_reports)
     if getattr(job, "__module__", None) == module.__name__ and not name.startswith("_") and hasattr(plain, name)

@@ -1,6 +1,7 @@
 """The byte-level helpers. All damaged input here is made up for the tests."""
 
 import email
+import tracemalloc
 from email.message import EmailMessage
 from email.policy import SMTP, default
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from sortroom.formats import tabular, workbook
 from sortroom.formats.mime import decode_words, leaves
-from sortroom.formats.tabular import csv_records, tables_in, workbook_records
+from sortroom.formats.tabular import tables_in
 from sortroom.functions.names import distinct_names
 from sortroom.storage import folder_name
 from tests.builders import csv_bytes, message, workbook_bytes, workbook_from_xml, zip_bytes
@@ -18,6 +19,18 @@ from tests.builders import csv_bytes, message, workbook_bytes, workbook_from_xml
 thorough = settings(deadline=None, database=None, derandomize=True)
 
 
+def padded_records(table):
+    return [record + [None] * (len(table["header"]) - len(record)) for record in [table["header"], *table["rows"]]]
+
+
+def csv_records(content):
+    return padded_records(*tables_in("csv", content))
+
+
+def workbook_records(content):
+    return padded_records(*tables_in("excel", content))
+
+
 @pytest.mark.parametrize(
     ("content", "records"),
     [
@@ -80,7 +93,7 @@ def test_unreadable_workbook_gives_one_error(content):
 def test_later_entries_never_stand_in_for_the_first():
     for archive in (zip_bytes(("folder/", b""), ("a.csv", b"a")), zip_bytes()):
         (table,) = tables_in("zip", archive)
-        assert "records" not in table
+        assert "rows" not in table
 
 
 def test_bundle_members_are_read_by_content():
@@ -91,19 +104,37 @@ def test_bundle_members_are_read_by_content():
 
 @pytest.mark.parametrize("content", [b"a", workbook_bytes(["a"]), zip_bytes(("x", b"a"))])
 def test_any_format_is_recognised(content):
-    assert [table["records"] for table in tables_in("any", content)] == [[["a"]]]
+    assert [padded_records(table) for table in tables_in("any", content)] == [[["a"]]]
+
+
+def test_a_wide_header_over_short_rows_is_not_padded_in_memory():
+    (wide,) = tables_in("csv", b"," * 100_000 + b"\nx" * 100_000)
+    assert len(wide["header"]) == 100_001 and list(wide["rows"]) == [["x"]] * 100_000
 
 
-def test_small_files_that_describe_vast_tables_are_unreadable():
-    (padded,) = tables_in("csv", b"," * 100_000 + b"\nx" * 100_000)
+def test_a_cell_outside_the_sheet_is_unreadable():
     (distant,) = tables_in("excel", workbook_from_xml('<row><c r="ZZZZZZZZ1"><v>1</v></c></row>'))
-    assert "cells" in padded["error"] and "outside the sheet" in distant["error"]
+    assert "outside the sheet" in distant["error"]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "excel", "zip", "bundle"])
+def test_a_large_table_gives_all_rows_without_being_held(monkeypatch, file_format):
+    monkeypatch.setattr(tabular, "KEPT_BYTES", 1 << 16)
+    records = [["a", "b"], *([str(number), "é\nx" * 60] for number in range(15_000))]
+    content = workbook_bytes(*records) if file_format in ("excel", "bundle") else csv_bytes(*records)
+    content = zip_bytes(("member", content)) if file_format in ("zip", "bundle") else content
+    tracemalloc.start()
+    (table,) = tables_in(file_format, content)
+    matching = sum(row == records[row_no] for row_no, row in enumerate(table["rows"], 1))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matching == table["row_count"] == 15_000 and peak < 2 << 20
 
 
-def test_an_oversized_entry_fails_alone(monkeypatch):
-    monkeypatch.setattr(tabular, "MAX_UNPACKED_BYTES", 1 << 20)
-    large, small = tables_in("bundle", zip_bytes(("a", b"a\n" * (1 << 20)), ("b", b"b")))
-    assert "unpacks to" in large["error"] and small["records"] == [["b"]]
+def test_a_bad_last_record_of_a_large_member_gives_no_rows_and_fails_alone(monkeypatch):
+    monkeypatch.setattr(tabular, "KEPT_BYTES", 1 << 16)
+    large, small = tables_in("bundle", zip_bytes(("a", b"a\n" * 100_000 + b"1,2"), ("b", b"b")))
+    assert "2 fields" in large["error"] and "rows" not in large and padded_records(small) == [["b"]]
 
 
 @thorough
@@ -111,7 +142,7 @@ def test_an_oversized_entry_fails_alone(monkeypatch):
 def test_damaged_files_never_raise(file_format, offset, damage):
     content = workbook_bytes(["a"], ["1"])
     for table in tables_in(file_format, content[:offset] + damage + content[offset + len(damage) :]):
-        assert ("records" in table) != ("error" in table)
+        assert ("rows" in table) != ("error" in table)
 
 
 @pytest.mark.parametrize(

@@ -1,19 +1,25 @@
 """What loading leaves in the warehouse, across runs and across stops."""
 
 import os
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from sortroom.clock import DEFAULT_CLOCK
-from sortroom.plans import ingestion, ledger, payloads
+from sortroom.operators import inspection
+from sortroom.operators import ledger as ledger_steps
+from sortroom.operators import payloads as payload_steps
+from sortroom.plans import ingestion, ledger, payloads, quality, repairs
 from sortroom.session import session_settings
 from sortroom.sinks import batches
 from sortroom.sinks.destinations import Destinations
+from sortroom.sinks.swaps import SwapJournal
 from sortroom.sinks.tables import BatchTable, write_table
 from sortroom.sinks.warehouse import Warehouse
 from sortroom.sources.web import stored_web
+from sortroom.storage import staged
 from tests.brute_force import analysis, loading
 from tests.brute_force.archive import Archive
 from tests.builders import NOON, csv_bytes, feed, hosted, message, workbook_bytes, write_tables, zip_bytes
@@ -177,13 +183,115 @@ def test_drive_files_are_read_by_content_and_loaded_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     outcomes = ingestion.ingest_drive_files(spark, data, warehouse.root).where("feed_id = 1").groupBy("outcome").count()
     assert_rows(outcomes, [("loaded", 3), ("repeat", 3), ("fetch_failed", 2), ("no_link", 1)])
-    assert_rows(ingestion.ingest_drive_files(spark, data, warehouse.root).select("outcome").distinct(), [("known",)])
+    again = ingestion.ingest_drive_files(spark, data, warehouse.root).where("feed_id = 1").groupBy("outcome").count()
+    assert_rows(again, [("known", 6), ("fetch_failed", 2)])
     for name, columns in (("raw.sales", ["id", "total"]), ("as_sent", ["Id", "Total"])):
         table = warehouse.destinations.read(name).drop("updated_datetime")
         assert table.columns == columns
         assert_rows(table, [("1", "x"), ("2", "x"), ("3", "x")])
 
 
+def test_a_link_that_failed_loads_once_it_is_served_also_behind_the_cursor(spark, tmp_path):
+    files = {
+        "https://drive.example/a": b"Id,Total\n1,x",
+        "https://dl.example/file/1.zip": zip_bytes(("cart_1", b"id\n1")),
+        "https://drive.example/b": b"Id,Total\n2,x",
+        "https://dl.example/file/2.zip": zip_bytes(("cart_1", b"id\n2")),
+    }
+    a, one, b, two = files
+    tables = {
+        "feeds": [feed(1, file_type="url_drive", subject="drive"), feed(2, file_type="url_zip_files", destination="crm")],
+        "mail_messages": [message(1, text=f"{a} {b}", Subject="drive"), message(2, html=f"Nightly {one} "), message(3, html=f"Nightly {two} ")],
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    outage = [hosted(url, payload, 200 if url in (a, one) else 503) for url, payload in files.items()]
+    ingestion.run_scheduled(spark, write_tables(tmp_path / "a", **tables, hosted_files=outage), warehouse.root, DEFAULT_CLOCK, None, "bundle", "drive")
+    assert ids_by_table(warehouse) == {"raw.sales": ["1"], "crm.cart": ["1"]}
+
+    cursors, served = rows_of(warehouse.cursors()), [hosted(*item) for item in files.items()]
+    for _ in range(2):
+        recovered = ingestion.recover_downloads(spark, write_tables(tmp_path / "b", **tables, hosted_files=served), warehouse.root)
+        assert ids_by_table(warehouse) == {"raw.sales": ["1", "2"], "crm.cart": ["1", "2"]}
+    assert recovered.isEmpty() and rows_of(warehouse.cursors()) == cursors
+
+
+def test_replace_and_fail_hold_across_transports(spark, tmp_path):
+    url = "https://dl.example/sales.csv"
+    feeds = [*MODES[1:], *({**own, "feed_id": own["feed_id"] + 2, "file_type": "url_csv"} for own in MODES[1:])]
+    messages = [sales(1), message(2, text=url, received_at=TODAY_MORNING)]
+    data = write_tables(tmp_path / "in", feeds=feeds, mail_messages=messages, hosted_files=[hosted(url, b"Id,Total\n2,9")])
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    summary = ingestion.run_due_feeds(spark, data, warehouse.root)
+    assert ids_by_table(warehouse) == {"last": ["2"], "first": ["1"]}
+    assert_rows(summary.select("feed_id", "files_loaded"), [(2, 1), (3, 1), (4, 1), (5, 0)])
+
+
+def test_file_bytes_cross_one_shuffle_and_are_never_staged(spark, tmp_path, monkeypatch):
+    url = "https://dl.example/sales.csv"
+    data = write_tables(
+        tmp_path,
+        feeds=[feed(1), feed(2, file_type="url_csv")],
+        mail_messages=[sales(1), sales(2), message(3, text=url), message(4, text=url)],
+        hosted_files=[hosted(url, b"Id,Total\n3")],
+        ingest_ledger=[{"feed_id": 1, "file_key": "1.csv"}],
+    )
+
+    def stage_no_bytes(frame, label):
+        assert "content" not in frame.columns or frame.where("content IS NOT NULL").isEmpty()
+        return staged(frame, label)
+
+    for module in (inspection, ledger_steps, payload_steps):
+        monkeypatch.setattr(module, "staged", stage_no_bytes)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(ingestion.run_due_feeds(spark, data).select("files_loaded"), [(1,), (1,)])
+        rows = quality.conform_feed_rows(spark, data)
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(?:content|payload|rows)#", plan)) == 1
+    monkeypatch.setattr(payload_steps, "HOT_LINK_USES", 1)
+    assert_rows(quality.conform_feed_rows(spark, data), rows_of(rows))
+
+
+def interrupted(*_):
+    raise InterruptedError
+
+
+def test_a_stopped_fold_of_dated_tables_is_finished_without_doubling(spark, tmp_path, monkeypatch):
+    url = "https://dl.example/file/1.zip"
+    members = [("cart_1", b"id\n1"), ("cart_2", b"ID,new\n2,x\n2,x"), ("cart_3", b"id,NEW,blank\n3,y")]
+    data = write_tables(
+        tmp_path / "in",
+        feeds=[feed(file_type="url_zip_files", destination="crm")],
+        mail_messages=[message(1, html=f"Nightly {url} ")],
+        hosted_files=[hosted(url, zip_bytes(*members))],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(repairs, "run_together", lambda _, steps: interrupted([step() for step in steps]))
+        repairs.merge_dated_tables(spark, data, warehouse.root)
+    merged = repairs.merge_dated_tables(spark, data, warehouse.root)
+    assert_rows(merged.drop("table_name"), [("id", False, 4, 3, 4), ("new", True, 4, 3, 3), ("blank", True, 4, 3, 0)])
+    repairs.fold_dated_tables(warehouse)
+    assert ids_by_table(warehouse) == {"crm.cart": ["1", "2", "2", "3"]}
+    assert not list((tmp_path / "out" / "tables" / "load_table=crm.cart2024_01_10").rglob("*.parquet"))
+
+
+def test_corrections_survive_a_stop_and_apply_once(spark, tmp_path, monkeypatch):
+    emptied = message(4, [("2.csv", b"Id,Total")], received_at=TODAY_MORNING)
+    broken = message(5, [("1.csv", b"Id")], received_at=TODAY_MORNING)
+    resent = {**sales(6), "message_id": 7}
+    data = write_tables(
+        tmp_path / "in", feeds=MODES, mail_messages=[sales(1), sales(2), sales(3, "1.csv"), emptied, broken, sales(6), resent]
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SwapJournal, "_copy", interrupted)
+        repairs.reload_corrected_files(spark, data, warehouse.root)
+    for _ in range(2):
+        corrections = repairs.reload_corrected_files(spark, data, warehouse.root).drop("updated_datetime")
+        assert_rows(corrections, [(1, "1.csv", "all", 1, 3, 1, 1, 1, 2), (1, "2.csv", "all", 2, 4, 1, 1, 0, 2)])
+        assert ids_by_table(warehouse) == {"all": ["3", "6"], "last": ["6"], "first": ["1"]}
+
+
 def test_a_ledger_too_large_to_broadcast_gives_the_same_result(spark, awkward_dir):
     data = awkward_dir()
     archive = Archive(data)

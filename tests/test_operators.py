@@ -103,7 +103,7 @@ def test_similar_sets_are_exactly_the_similar_pairs(spark, monkeypatch, threshol
 
 
 def test_long_files_come_in_blocks_and_lose_no_row(spark, monkeypatch):
-    monkeypatch.setattr(payloads, "BLOCK_CELLS", 6)
+    monkeypatch.setattr(payloads, "BLOCK_BYTES", 500)
     monkeypatch.setattr(python_steps, "FLUSH_BYTES", 1000)
     records = [["a", "b"], *([str(n), "x"] for n in range(20))]
     files = [

@@ -8,9 +8,11 @@ import pytest
 
 from sortroom.operators.reports import wide_report
 from sortroom.operators.sizing import local_frame
-from sortroom.plans import campaigns, curation, reports
+from sortroom.plans import bundles, campaigns, curation, reports
+from sortroom.sinks import keyed
+from sortroom.sinks.swaps import SwapJournal
 from sortroom.sources.stats import SMS
-from tests.builders import write_tables
+from tests.builders import NOON, feed, hosted, message, write_tables, zip_bytes
 from tests.comparing import assert_rows, rows_of
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -114,7 +116,67 @@ def test_incremental_refresh_leaves_untouched_months_alone(spark, tmp_path):
     untouched = tmp_path / "out" / "daily_totals" / "part=2023-10"
     files = sorted(untouched.iterdir())
 
-    late = write_tables(tmp_path / "b", sms_stats=[sms(november.date(), "c", 50)])
+    late = write_tables(tmp_path / "b", sms_stats=[*old, sms(november.date(), "c", 50)])
     result = campaigns.refresh_report_incrementally(spark, late, str(tmp_path / "out"))
     assert_rows(result, [("j", october.date(), 50, 0, 7, 7, False), ("j", november.date(), 100, 0, 14, 7, True)])
     assert sorted(untouched.iterdir()) == files
+
+
+def test_rows_that_come_late_or_at_the_same_instant_are_counted_once(spark, tmp_path):
+    reported = datetime(2024, 1, 3, tzinfo=UTC)
+    rows = [sms(FIRST, "c", 100, updated=reported), sms(FIRST, "c", 50, updated=reported), sms(FIRST, "c", 7, updated=reported.replace(day=2))]
+    for call, known in enumerate([rows[:1], rows, rows]):
+        data = write_tables(tmp_path / str(call), sms_stats=known)
+        result = campaigns.refresh_report_incrementally(spark, data, str(tmp_path / "out"))
+    assert_rows(result, [("j", FIRST, 157, 0, 21, 14, True)])
+
+
+def test_another_bucket_count_duplicates_no_order(spark, tmp_path):
+    old = [{"order_id": str(number), "updated_datetime": NOON.replace(day=1)} for number in range(40)]
+    mailed = "Id,Total\n" + "".join(f"{number},1\n" for number in range(10))
+    data = write_tables(
+        tmp_path / "in",
+        feeds=[feed(destination="raw.orders", output_columns="order_id,total")],
+        mail_messages=[message(1, [("a.csv", mailed.encode())])],
+        loaded_orders=old,
+    )
+    for buckets in (2, 16, 0):
+        orders = curation.upsert_orders(spark, data, str(tmp_path / "out"), buckets=buckets)
+        assert_rows(orders.groupBy("merge_action").count(), [("updated", 10), ("unchanged", 30)])
+    assert len(list((tmp_path / "out" / "orders").glob("part=*"))) > 8
+
+
+@pytest.mark.parametrize("max_listed", [0, 10])
+def test_a_stop_during_the_swap_of_a_partition_loses_nothing(spark, tmp_path, monkeypatch, max_listed):
+    def lose_partition(*_):
+        for file in (tmp_path / "table" / "part=1").iterdir():
+            file.unlink()
+        raise InterruptedError
+
+    monkeypatch.setattr(keyed, "MAX_LISTED_PARTITIONS", max_listed)
+    table = keyed.KeyedTable(spark, str(tmp_path / "table"), "id bigint, state string", ["id"], "id % 2")
+    table.create(spark.range(4).selectExpr("id", "'old' AS state"))
+    untouched = sorted((tmp_path / "table" / "part=0").iterdir())
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SwapJournal, "_copy", lose_partition)
+        table.upsert(spark.range(3, 4).selectExpr("id", "'new' AS state"))
+    assert_rows(table.read(), [(0, "old"), (1, "old"), (2, "old"), (3, "new")])
+    assert sorted((tmp_path / "table" / "part=0").iterdir()) == untouched
+
+
+def test_every_mailed_member_is_reported_or_quarantined_and_other_reports_stay(spark, tmp_path):
+    out, url = tmp_path / "out", "https://dl.example/file/1.zip"
+    member = b"Date,Campaign Name,Sent,Goal 1 Conversions\n2024-01-01,c,100,3"
+    data = write_tables(
+        tmp_path / "in",
+        feeds=[feed(1, file_type="url_zip_files", use_name_map=False), feed(2, file_type="url_zip_files", use_name_map=True)],
+        mail_messages=[message(1, html=f"Nightly {url} ")],
+        hosted_files=[hosted(url, zip_bytes(("Cart_SMS_1", member), ("campaign_1", member), ("Lost_SMS_1", member), ("Bad_1", b"")))],
+        table_name_map=[{"source_name": "Cart_SMS", "mapped_name": "campaign"}],
+        report_specs=[spec("campaign", "a.mailed"), {**spec("cohort", "a.other"), "journey": "k"}],
+        sms_stats=[{**row, "journey": "k"} for row in STATS],
+    )
+    reports.publish_reports(spark, data, str(out))
+    assert_rows(bundles.mail_to_reports(spark, data, str(out)), [("campaign", "a.mailed", 1, 6, 200, 6, 28)])
+    assert_rows(pq.read_table(out / "quarantine", columns=["source_name", "reason"]), [("Lost_SMS", "no_report"), ("Bad", "unreadable")])
+    assert pq.read_table(out / "reports" / "a.other").num_rows == 2

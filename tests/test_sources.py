@@ -10,13 +10,14 @@ from urllib.response import addinfourl
 
 import pytest
 
+from sortroom.operators.matching import searched_mail
 from sortroom.operators.sizing import local_frame
 from sortroom.sources.feeds import read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.tables import SCHEMAS
 from sortroom.sources.web import LiveWeb
 from sortroom.storage import shared_root, staged, staging_scope
-from tests.builders import NOON, csv_bytes, feed, message
+from tests.builders import NOON, csv_bytes, feed, message, write_tables
 from tests.comparing import assert_rows
 
 
@@ -31,6 +32,23 @@ def test_eml_files_get_their_mailbox_and_arrival(spark, tmp_path):
     assert mail.select("message_id").distinct().count() == 2
 
 
+def test_nested_eml_folders_keep_their_mailbox_and_are_pruned_unopened(spark, tmp_path):
+    root = tmp_path / "in + 100%"
+    paths = ["reports/2024/2024-01-09/9.eml", "reports/2024/9.eml", "a+b é/2024/9.eml", "reports/2023/2023-05-01/9.eml"]
+    for path in (root / "mail_messages" / name for name in paths):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(message(0)["raw_message"])
+    mail = read_mail(spark, str(root))
+    assert_rows(mail.groupBy("mailbox").count(), [("reports", 3), ("a+b é", 1)])
+    assert mail.select("message_id").distinct().count() == 4
+
+    # The files are listed already, so opening one of these would now fail.
+    for name in paths[2:]:
+        (root / "mail_messages" / name).unlink()
+    feeds = read_feeds(spark, write_tables(tmp_path / "config", feeds=[feed(last_run_date="2024-01-09")]))
+    assert len(searched_mail(mail, feeds.scheduled()).collect()) == 2
+
+
 def test_config_is_read_from_a_sheet_by_column_name(spark, tmp_path):
     names = sorted(field.split()[0] for field in SCHEMAS["feeds"].split(","))
     settings = feed(7, input_columns="Id, Total (₹)", run_gap="soon", use_name_map="TRUE")
@@ -59,7 +77,7 @@ def test_live_downloads_are_guarded_retried_and_never_raise(spark):
                 "flaky": (503 if self.seen.count("flaky") < 3 else 200, "", b"third"),
                 "moved": (302, "Location: https://cdn.shop.example/ok", b""),
                 "lure": (302, "Location: https://intranet.example/ok", b""),
-                "huge": (200, "", b"x" * 11),
+                "huge": (200, "", b"x" * 3_000_000),
                 "cut": (200, "Content-Length: 9", b"x"),
             }.get(name, (200, "", b"data"))
             response = addinfourl(BytesIO(body), message_from_string(headers), request.full_url, status)
@@ -73,7 +91,7 @@ def test_live_downloads_are_guarded_retried_and_never_raise(spark):
         "https://shop.example/flaky": (200, b"third", None),
         "https://shop.example/expired": (403, None, None),
         "https://shop.example/down?signature=made-up": (None, None, "TimeoutError"),
-        "https://shop.example/huge": (200, None, "larger than 10 bytes"),
+        "https://shop.example/huge": (200, b"x" * 3_000_000, None),
         "https://shop.example/cut": (200, None, "the download was cut off"),
         "https://shop.example/lure": refused,
         "https://myshop.example/ok": refused,
@@ -81,7 +99,7 @@ def test_live_downloads_are_guarded_retried_and_never_raise(spark):
         "file://shop.example/etc/hostname": refused,
         "(https://shop.example/ok": refused,
     }
-    web = LiveWeb(("shop.example",), max_bytes=10, pause_seconds=0, handlers=(CannedWeb(),))
+    web = LiveWeb(("shop.example",), pause_seconds=0, handlers=(CannedWeb(),))
     answers = web.fetch(local_frame(spark, [{"url": url} for url in expected], "url string"))
     assert_rows(answers, [(url, *answer) for url, answer in expected.items()])
 
