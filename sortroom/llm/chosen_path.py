@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
 from sortroom.llm.batches import scrambled
-from sortroom.llm.shingles import SKETCH_LENGTH
+from sortroom.llm.shingles import SKETCH_LENGTH, sketch_table
 
 _FIRST_LEVELS, _LATER_LEVELS = 6, 4
 # Below the first levels a pair at the threshold expects more than one shared child, so its chance
 # to stay together has a floor however deep a tree gets.
 _LATER_GROWTH = 1.15
 _DEEPEST_ROUND = 25
+# The part of the allowed misses that may come from pairs whose sketches happen to look unlike.
+_SKETCH_MISSES = 0.001
 _ROWS_AT_ONCE = 512
 
 
@@ -47,7 +49,7 @@ class Descent:
             for batch in batches:
                 for start in range(0, len(batch), _ROWS_AT_ONCE):
                     rows = batch.slice(start, _ROWS_AT_ONCE)
-                    sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(len(rows), -1)
+                    sketches = sketch_table(rows["sketch"])
                     owners = np.repeat(np.arange(len(rows)), rows["nodes"].value_lengths().to_numpy())
                     owners, nodes = self.walk(sketches, owners, rows["nodes"].flatten().to_numpy().view(np.uint64))
                     yield rows.select(names).take(owners).append_column("node", pa.array(nodes.view(np.int64)))
@@ -97,15 +99,24 @@ class Forest:
         """A node that keeps more of its ancestor's documents than this holds texts too alike to be split."""
         return (0.9 * self.threshold) ** _LATER_LEVELS
 
+    @property
+    def least_agreement(self) -> int:
+        """The sketches of a pair at the threshold hardly ever agree in fewer tokens than this."""
+        return int(np.searchsorted(np.cumsum(self._agreement_chances()), (1 - self.recall) * _SKETCH_MISSES))
+
     def trees(self) -> int:
-        """How many trees the recall takes. They share one sketch, whose agreement for a pair is binomial."""
-        agreeing = np.arange(SKETCH_LENGTH + 1)
-        ways = np.array([float(math.comb(SKETCH_LENGTH, count)) for count in agreeing])
-        chances = ways * self.threshold**agreeing * (1 - self.threshold) ** (SKETCH_LENGTH - agreeing)
-        agreement, survival = agreeing / SKETCH_LENGTH, np.ones(len(agreeing))
+        """How many trees the recall takes, given that they all share one sketch."""
+        agreeing, chances = np.arange(SKETCH_LENGTH + 1), self._agreement_chances()
+        survival = (agreeing >= self.least_agreement).astype(float)
         for descent in [self.later] * _DEEPEST_ROUND + [self.first]:
-            survival = descent.survival(agreement, survival)
+            survival = descent.survival(agreeing / SKETCH_LENGTH, survival)
         for count in range(1, 10_000):
             if chances @ (1 - survival) ** count <= 1 - self.recall:
                 return count
-        raise ValueError(f"sketches of {SKETCH_LENGTH} tokens cannot give a recall of {self.recall} at {self.threshold}")
+        raise ValueError(f"{SKETCH_LENGTH} tokens cannot give a recall of {self.recall} at {self.threshold}")
+
+    def _agreement_chances(self) -> np.ndarray:
+        """The binomial chance that the sketches of a pair at the threshold agree in 0, 1, 2, ... tokens."""
+        agreeing = np.arange(SKETCH_LENGTH + 1)
+        ways = np.array([float(math.comb(SKETCH_LENGTH, count)) for count in agreeing])
+        return ways * self.threshold**agreeing * (1 - self.threshold) ** (SKETCH_LENGTH - agreeing)

@@ -5,8 +5,9 @@
 3. Each other document is compared with the most central member of its nodes. That settles a group
    of near copies with one comparison per copy, however large the group is.
 4. Nodes with documents that are not yet connected branch on until they are small, or too alike to
-   be split. They are then compared exhaustively, in tiles of bounded size that all trees share.
-5. The links are closed into components.
+   be split. Their sketches are then compared exhaustively, in tiles of bounded size.
+5. Texts are kept in blocks. A document visits each block in which some sketch is like its own.
+6. The links are closed into components.
 
 Every link is confirmed on the full sets. Only ids travel through the trees, and only the texts of
 candidates are ever shuffled.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sortroom.llm.batches import map_texts, utf8
 from sortroom.llm.chosen_path import Forest
+from sortroom.llm.leaves import needed_visits
 from sortroom.llm.shingles import Shingling
 from sortroom.operators.components import component_labels
 from sortroom.operators.sizing import MAX_BROADCAST_BYTES, broadcast_if_small, estimated_bytes
@@ -32,7 +34,7 @@ from sortroom.storage import staged
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.999
-LEAF_SIZE = 64
+LEAF_SIZE = 512
 BLOCK_BYTES = 2 << 20
 
 _PLACE = ("doc", "label", "block", "load")
@@ -71,11 +73,13 @@ def find_near_duplicates(
     pivots = _pivots(nodes)
     texts = staged(docs.join(broadcast_if_small(pivots), "doc"), "candidates")
     placed = _in_blocks(_labelled_by_pivot(texts, shingling), block_bytes)
-    leaves = _open_leaves(nodes.join(broadcast_if_small(placed), "doc"), sets, forest, leaf_size)
+    sketches = sets.select("doc", "sketch")
+    leaves = _open_leaves(nodes.join(broadcast_if_small(placed), "doc"), sketches, forest, leaf_size)
+    visits = staged(needed_visits(leaves.join(sketches, "doc"), leaf_size, forest.least_agreement), "visits")
 
     repeated = staged(sets.where("doc < last_copy").select("digest", F.col("doc").alias("original")), "copies")
     copies = _attach(sketched.select("doc", "digest"), repeated, "digest").select("doc", "original")
-    links = copies.union(placed.select("doc", "label")).union(_links_in_leaves(leaves, placed, texts, shingling))
+    links = copies.union(placed.select("doc", "label")).union(_links_of_visits(visits, placed, texts, shingling))
     return _with_components(sketched.select("doc", "n_shingles"), links.toDF("a", "b").where("a != b"))
 
 
@@ -138,54 +142,49 @@ def _in_blocks(labelled: DataFrame, block_bytes: int) -> DataFrame:
     Documents with one pivot share a block, or several if they are many. In that case the linked
     ones are kept apart from the rest, since they need not meet each other.
     """
-    load, is_linked = F.greatest(F.col("bytes") / block_bytes, F.lit(1 / _MAX_BLOCK_DOCS)), F.col("label") == F.col("pivot")
-    loads = [F.sum(F.when(own, load).otherwise(0)).alias(name) for name, own in (("linked", is_linked), ("loose", ~is_linked))]
-    large = staged(labelled.groupBy("pivot").agg(*loads).where("linked + loose > 1"), "families")
+    loaded = labelled.withColumn("load", F.greatest(F.col("bytes") / block_bytes, F.lit(1 / _MAX_BLOCK_DOCS)))
+    is_linked = F.col("label") == F.col("pivot")
+    families = loaded.groupBy("pivot").agg(
+        F.sum(F.when(is_linked, F.col("load")).otherwise(0)).alias("linked"),
+        F.sum(F.when(~is_linked, F.col("load")).otherwise(0)).alias("loose"),
+    )
+    large = staged(families.where("linked + loose > 1"), "families")
     pieces = F.ceil(F.when(is_linked, F.col("linked")).otherwise(F.col("loose")))
     block = F.xxhash64("pivot", F.pmod(F.xxhash64("doc"), pieces) * 2 + is_linked.cast("int"))
-    return staged(_attach(labelled, large, "pivot").select("doc", "label", block.alias("block"), load.alias("load")), "blocks")
+    return staged(_attach(loaded, large, "pivot").withColumn("block", block).select(*_PLACE), "blocks")
 
 
-def _open_leaves(members: DataFrame, sets: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
-    """Branch until every node is settled or a leaf. Returns the members of the leaves, with ``is_major``.
+def _open_leaves(members: DataFrame, sketches: DataFrame, forest: Forest, leaf_size: int) -> DataFrame:
+    """Branch until every node is settled or a leaf. Returns the leaves as ``needed_visits`` takes them.
 
     A node is settled if all its members have one label, and small if few lack its most common one.
     A node goes on only if it is much smaller than its ancestor, so the rounds are few.
     """
+    size, alike = F.col("size"), F.col("alike")
+    is_inseparable = F.coalesce(size > F.col("ancestor_size") * forest.inseparable_share, F.lit(False))
+    is_leaf = (size - alike <= leaf_size) | is_inseparable
+    census = F.sum("count").alias("size"), F.max("count").alias("alike"), F.max_by("label", "count").alias("major")
+
     leaves = []
     members = members.select("node", *_PLACE, F.lit(None).cast("long").alias("ancestor_size"))
     while True:
-        is_inseparable = F.coalesce(F.col("size") > F.col("ancestor_size") * forest.inseparable_share, F.lit(False))
-        nodes = staged(
-            members.groupBy("node", "ancestor_size", "label")
-            .count()
-            .groupBy("node", "ancestor_size")
-            .agg(F.sum("count").alias("size"), F.max("count").alias("alike"), F.max_by("label", "count").alias("major"))
-            .where("alike < size")
-            .select("node", "size", "major", ((F.col("size") - F.col("alike") <= leaf_size) | is_inseparable).alias("is_leaf")),
-            "nodes",
-        )
-        opened = staged(members.join(broadcast_if_small(nodes), "node"), "members")
-        leaves.append(opened.where("is_leaf").selectExpr("node", *_PLACE, "label = major AS is_major"))
+        nodes = members.groupBy("node", "ancestor_size", "label").count().groupBy("node", "ancestor_size").agg(*census)
+        nodes = staged(nodes.where(alike < size).withColumn("is_leaf", is_leaf).drop("ancestor_size"), "nodes")
+        opened = members.join(broadcast_if_small(nodes), "node")
         if nodes.where("NOT is_leaf").isEmpty():
-            return reduce(DataFrame.union, leaves)
-        going_on = opened.where("NOT is_leaf").groupBy(*_PLACE, F.col("size").alias("ancestor_size"))
-        members = forest.later.apply(going_on.agg(F.collect_set("node").alias("nodes")).join(sets.select("doc", "sketch"), "doc"))
+            return reduce(DataFrame.unionByName, leaves, opened)
+        opened = staged(opened, "members")
+        leaves.append(opened.where("is_leaf"))
+        going_on = opened.where("NOT is_leaf").groupBy(*_PLACE, size.alias("ancestor_size"))
+        members = forest.later.apply(going_on.agg(F.collect_set("node").alias("nodes")).join(sketches, "doc"))
 
 
-def _links_in_leaves(leaves: DataFrame, placed: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
-    """Links between labels. A tile is one block with about one block's load of its guests.
-
-    A member outside its leaf's most common label is a guest of that label's blocks, which therefore
-    never meet each other. Of two such members, the one with the greater block is the other's guest.
-    However many leaves call for a visit, it is paid once.
-    """
-    present = leaves.groupBy("node", F.col("block").alias("host")).agg(F.bool_or("is_major").alias("has_major"))
-    called_for = leaves.where("NOT is_major").join(present, "node").where("has_major OR host <= block")
-    visits = staged(called_for.selectExpr("doc", "label", "load", "host AS block").distinct(), "visits")
+def _links_of_visits(visits: DataFrame, placed: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """Links between labels, from full sets. A tile is one block with about one block's load of its guests."""
     tiles = staged(visits.groupBy("block").agg(F.ceil(F.sum("load")).alias("tiles")), "tiles")
-    guests = _attach(visits, tiles, "block").selectExpr("*", "pmod(xxhash64(doc, block), tiles) AS tile", "true AS is_guest")
-    hosts = placed.join(tiles, "block").selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile", "false AS is_guest")
+    own_tile, every_tile = "pmod(xxhash64(doc, block), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS tile"
+    guests = _attach(visits, tiles, "block").selectExpr("*", own_tile, "true AS is_guest")
+    hosts = placed.join(broadcast_if_small(tiles), "block").selectExpr("*", every_tile, "false AS is_guest")
 
     def compare(tile: pa.Table) -> pa.Table:
         return shingling.links_in_tile(tile)

@@ -30,6 +30,11 @@ def shingles(text: bytes, length: int) -> np.ndarray:
     return np.append(runs[:1], runs[1:][runs[1:] != runs[:-1]])
 
 
+def sketch_table(sketches: pa.Array) -> np.ndarray:
+    """One row of tokens for each sketch."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, SKETCH_LENGTH)
+
+
 @dataclass(frozen=True)
 class Shingling:
     """Texts are linked if the Jaccard similarity of their sets of ``words``-word shingles reaches ``threshold``."""
