@@ -11,6 +11,7 @@ import csv
 import re
 import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 from io import BytesIO, StringIO, TextIOWrapper
 from itertools import chain, islice
 from typing import BinaryIO
@@ -19,9 +20,10 @@ from zipfile import ZipFile, ZipInfo
 from sortroom.formats.workbook import first_sheet_records
 
 Record = list[str | None]
+Opener = Callable[[], BinaryIO]
 
 ZIP_SIGNATURE = b"PK\x03\x04"
-WORKBOOK_MANIFEST = b"[Content_Types].xml"
+WORKBOOK_MANIFEST = "[Content_Types].xml"
 # A table that weighs more is not remembered from the pass that checks it, but read again.
 KEPT_BYTES = 16 << 20
 
@@ -71,26 +73,33 @@ def weight_of(record: Record) -> int:
     return 64 * (len(record) + 1) + sum(map(len, filter(None, record)))
 
 
-def tables_in(file_format: str, content: bytes) -> Iterator[dict]:
+def tables_in(file_format: str, content: bytes | Opener) -> Iterator[dict]:
     """Yield each table of a file with its ``header``, ``row_count`` and lazy ``rows``, or with an ``error``.
 
     ``csv``, ``excel`` and ``ledger`` files hold one table. Of a ``zip`` only the first entry is
     read, as CSV. A ``bundle`` gives every entry, read as CSV or workbook by its leading bytes.
-    ``any`` is whichever of ``csv``, ``excel`` and ``zip`` the content turns out to be.
+    ``any`` is whichever of ``csv``, ``excel`` and ``zip`` the content turns out to be. A file
+    that is not in memory is given as a function that opens it.
     """
+    open_file = content if callable(content) else partial(BytesIO, content)
     if file_format == "any":
-        is_workbook = WORKBOOK_MANIFEST in content
-        file_format = ("excel" if is_workbook else "zip") if content.startswith(ZIP_SIGNATURE) else "csv"
+        file_format = _attempt(_recognised, open_file).get("file_format", "zip")
     if file_format in ("zip", "bundle"):
-        yield from _archive_tables(content, first_only=file_format == "zip")
+        yield from _archive_tables(open_file, first_only=file_format == "zip")
     elif file_format == "excel":
-        yield _attempt(_checked, lambda: workbook_records(BytesIO(content)))
+        yield _attempt(_checked, lambda: workbook_records(open_file()))
     elif file_format in ("csv", "ledger"):
-        yield _attempt(_checked, lambda: csv_records(BytesIO(content), file_format == "ledger"))
+        yield _attempt(_checked, lambda: csv_records(open_file(), file_format == "ledger"))
     else:
         yield {"error": f"unknown file format {file_format!r}"}
 
 
+def _recognised(open_file: Opener) -> dict:
+    if open_file().read(len(ZIP_SIGNATURE)) != ZIP_SIGNATURE:
+        return {"file_format": "csv"}
+    return {"file_format": "excel" if WORKBOOK_MANIFEST in ZipFile(open_file()).namelist() else "zip"}
+
+
 def _checked(read: Callable[[], Iterator[Record]]) -> dict:
     """Read a table to its end before giving any row, since a fault in the last record spoils all."""
     records = read()
@@ -103,8 +112,8 @@ def _checked(read: Callable[[], Iterator[Record]]) -> dict:
     return {"header": header, "row_count": row_count, "rows": kept if weight <= KEPT_BYTES else islice(read(), 1, None)}
 
 
-def _archive_tables(content: bytes, first_only: bool) -> Iterator[dict]:
-    opened = _attempt(lambda: {"archive": ZipFile(BytesIO(content))})
+def _archive_tables(open_file: Opener, first_only: bool) -> Iterator[dict]:
+    opened = _attempt(lambda: {"archive": ZipFile(open_file())})
     if "error" in opened:
         yield opened
         return

@@ -16,6 +16,7 @@ from sortroom.operators.payloads import decode, download, records_of
 from sortroom.operators.sizing import broadcast_if_small, fits_broadcast
 from sortroom.sources.drive import SharedDrive
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, DRIVE, INVALID, LINK, Feeds
+from sortroom.sources.large_files import NO_LARGE_FILE
 from sortroom.sources.web import Web
 from sortroom.storage import staged
 
@@ -69,10 +70,9 @@ def inspect_links(links: DataFrame, feeds: Feeds, web: Web, keep_rows: bool = Tr
 
 def _inspect(files: DataFrame, feeds: Feeds, naming: Naming, keep_rows: bool) -> DataFrame:
     is_wanted = ~F.col("is_known") & F.col("sent_at").isNotNull()
-    blocks = decode(
-        files.withColumns({"is_fetched": F.col("content").isNotNull(), "content": F.when(is_wanted, F.col("content"))}),
-        keep_rows,
-    )
+    is_fetched = F.expr("content IS NOT NULL OR large_file IS NOT NULL")
+    wanted = files.withColumns({"is_fetched": is_fetched, "content": F.when(is_wanted, F.col("content"))})
+    blocks = decode(wanted, keep_rows)
     settings = feeds.settings(
         "destination", "if_exists", "input_columns", "output_columns", "has_usable_columns", "use_name_map"
     )
@@ -112,7 +112,8 @@ def _attached_files(mail: DataFrame, feeds: Feeds, ledger: DataFrame | None) ->
         names = mark_known(discover_files(mail, feeds, content=False), ledger, second_key=False)
         known = staged(names.where("is_known").select(*FILE_ID, "is_known"), "known")
         marked = files.join(broadcast_if_small(known), list(FILE_ID), "left").fillna({"is_known": False})
-    return marked.selectExpr("*", "int(NULL) AS http_status", "string(NULL) AS fetch_error", "true AS has_link")
+    no_download = "int(NULL) AS http_status", NO_LARGE_FILE, "string(NULL) AS fetch_error"
+    return marked.selectExpr("*", *no_download, "true AS has_link")
 
 
 def _linked_files(links: DataFrame, feeds: Feeds, web: Web | None, ledger: DataFrame | None) -> DataFrame:

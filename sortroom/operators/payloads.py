@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sortroom.formats.tabular import tables_in, weight_of
 from sortroom.operators.python_steps import flat_map
 from sortroom.operators.skew import salted_lookup
+from sortroom.sources.large_files import open_large_file
 from sortroom.sources.web import Web
 from sortroom.storage import staged
 
@@ -24,7 +26,7 @@ _TABLE_FIELDS = (
 
 
 def download(files: DataFrame, web: Web) -> DataFrame:
-    """Add the ``content`` behind each row's ``url``. A link is requested once, however often used.
+    """Add the answer to each row's ``url``. A link is requested once, however often used.
 
     ``files`` is read several times, so it should come from a stored table. The bytes cross one
     shuffle, on their way to the rows. Only if some link is used very often are the rows salted, at
@@ -48,7 +50,7 @@ def download(files: DataFrame, web: Web) -> DataFrame:
 
 
 def decode(files: DataFrame, keep_rows: bool = True) -> DataFrame:
-    """Replace ``content`` by the tables in it, read as the row's ``file_format`` says.
+    """Replace ``content``, or a download's ``large_file``, by the tables in it, read as ``file_format`` says.
 
     A table comes as blocks, each with the ``header``, the ``row_count`` of the whole table, some
     ``rows`` and the number of ``rows_before`` them, so a long file is never held as a whole.
@@ -57,8 +59,9 @@ def decode(files: DataFrame, keep_rows: bool = True) -> DataFrame:
     the ``member_*`` columns.
     """
 
-    def blocks(file_format: str, content: bytes | None) -> Iterator[dict]:
-        tables = [{"error": "there is no content"}] if content is None else tables_in(file_format, content)
+    def blocks(file_format: str, content: bytes | None, large_file: dict | None = None) -> Iterator[dict]:
+        source = partial(open_large_file, large_file["path"]) if large_file else content
+        tables = [{"error": "there is no content"}] if source is None else tables_in(file_format, source)
         for table in tables:
             rows = table.pop("rows", ())
             block, weight, rows_before = [], 0, 0
@@ -71,7 +74,8 @@ def decode(files: DataFrame, keep_rows: bool = True) -> DataFrame:
             yield {**table, "rows_before": rows_before, "rows": block, "weight": weight}
 
     outputs = _TABLE_FIELDS + (", rows array<array<string>>" if keep_rows else "")
-    return flat_map(files, blocks, ["file_format", "content"], outputs, drop=["content"])
+    bodies = [name for name in ("content", "large_file") if name in files.columns]
+    return flat_map(files, blocks, ["file_format", *bodies], outputs, drop=bodies)
 
 
 def tables_of(blocks: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ What cannot be read goes to the table ``quarantine`` under ``output_dir``, and n
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from sortroom.sinks.tables import write_table
 from sortroom.sources.feeds import BUNDLE, LINK, read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.tables import read_table
-from sortroom.sources.web import Web, stored_web
+from sortroom.sources.web import LiveWeb, Web, stored_web
 from sortroom.storage import output_folder, staged
 
 CSV_MEDIA_TYPE = "text/csv"
@@ -27,14 +29,16 @@ WORKBOOK_MEDIA_TYPE_END = "spreadsheetml.sheet"
 
 def fetch_links(spark: SparkSession, data_dir: str, output_dir: str | None = None, web: Web | None = None) -> DataFrame:
     """Request every linked report once, keep the answers in ``downloads``, and list the dead links."""
+    root = output_folder(spark, output_dir, "links")
+    if isinstance(web, LiveWeb) and not web.large_files_dir:
+        web = replace(web, large_files_dir=f"{root}/large_files")
     files = discover_files(read_mail(spark, data_dir), read_feeds(spark, data_dir).of_kind(LINK, BUNDLE))
     uses = files.where(F.col("url").isNotNull()).groupBy("url").agg(F.count("*").alias("use_count"))
     requests = staged(uses, "requests")
     answers = (web or stored_web(spark, data_dir)).fetch(requests.select("url"))
-    described = answers.withColumns(
-        {"size_bytes": F.length("content").cast("bigint"), "sha256": F.sha2("content", 256)}
-    )
-    stored = write_table(described, f"{output_folder(spark, output_dir, 'links')}/downloads")
+    size_bytes = F.coalesce(F.length("content"), "large_file.size_bytes")
+    sha256 = F.coalesce(F.sha2("content", 256), "large_file.sha256")
+    stored = write_table(answers.withColumns({"size_bytes": size_bytes, "sha256": sha256}), f"{root}/downloads")
     return requests.join(stored, "url", "left").select(
         "url", "use_count", "http_status", F.col("sha256").isNotNull().alias("fetched"), "size_bytes", "sha256"
     )

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from http.client import HTTPException
-from itertools import islice
+from itertools import chain
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -18,21 +18,21 @@ from pyspark.sql import functions as F
 
 from sortroom.operators.python_steps import flat_map
 from sortroom.operators.sizing import fits_broadcast
+from sortroom.sources.large_files import LARGE_FILE_TYPE, NO_LARGE_FILE, store_large_file
 from sortroom.sources.tables import read_table
-from sortroom.storage import staged
+from sortroom.storage import made_folder, qualified, staged, staging_folder
 
 RETRIED_STATUSES = (429, 500, 502, 503, 504)
 
-# Together just under what one binary value can hold.
-_CHUNK_BYTES, _MOST_CHUNKS = 1 << 20, 2047
+_CHUNK_BYTES = 1 << 20
 
 
 class Web(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add ``http_status``, ``content`` and ``fetch_error`` to rows with distinct ``url`` values.
+        """Add ``http_status``, ``content``, ``large_file`` and ``fetch_error`` to rows with distinct ``url`` values.
 
-        ``content`` is null unless the download succeeded. A request that got no answer at all may
-        be left out.
+        A download that succeeded has either its ``content`` or the ``large_file`` that holds it. A
+        request that got no answer at all may be left out.
         """
 
 
@@ -50,6 +50,7 @@ class StoredWeb:
             "url",
             "http_status",
             F.when(F.col("http_status") == 200, F.col("payload")).alias("content"),
+            F.expr(NO_LARGE_FILE),
             F.lit(None).cast("string").alias("fetch_error"),
         )
         return answers.join(F.broadcast(requests) if fits_broadcast(requests) else requests.hint("shuffle_hash"), "url")
@@ -65,6 +66,9 @@ class LiveWeb:
 
     Links come from untrusted mail, so only ``allowed_domains`` and their subdomains are contacted,
     also after a redirect. ``handlers`` are extra ``urllib`` handlers, as for a proxy.
+
+    A download may have any size. Beyond ``inline_bytes`` it is streamed to ``large_files_dir``, or else
+    to the shared folder for the length of the run. PyArrow must be able to reach that file system.
     """
 
     allowed_domains: tuple[str, ...]
@@ -73,44 +77,71 @@ class LiveWeb:
     pause_seconds: float = 1
     connections: int | None = None
     handlers: tuple[BaseHandler, ...] = ()
+    inline_bytes: int = 32 << 20
+    large_files_dir: str | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The answers are staged, so that no later step or lost executor repeats a download."""
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        request = partial(_request, self.allowed_domains, self.handlers, self.timeout_seconds)
-        answer = partial(_with_retries, request, self.attempts, self.pause_seconds)
-        outputs = "http_status int, content binary, fetch_error string"
-        return staged(flat_map(requests.repartition(tasks, "url"), answer, ["url"], outputs), "downloads")
-
-
-def _with_retries(request: Callable[[str], dict], attempts: int, pause_seconds: float, url: str) -> Iterator[dict]:
-    answer = request(url)
-    for retry in range(attempts - 1):
-        if not answer.get("is_temporary"):
-            break
-        time.sleep(pause_seconds * 2**retry)
-        answer = request(url)
-    yield answer
-
-
-def _request(domains: tuple[str, ...], handlers: tuple[BaseHandler, ...], timeout_seconds: float, url: str) -> dict:
-    """One attempt. Errors never quote the link, whose query string is often a credential."""
-    try:
-        with build_opener(_DomainGuard(domains), *handlers).open(url, timeout=timeout_seconds) as response:
-            chunks = iter(partial(response.read, _CHUNK_BYTES), b"")
-            status, content = response.status, b"".join(islice(chunks, _MOST_CHUNKS + 1))
-            announced = response.headers.get("Content-Length", "")
-    except HTTPError as error:
-        return {"http_status": error.code, "is_temporary": error.code in RETRIED_STATUSES}
-    except ValueError:
-        return {"fetch_error": "the link is malformed or outside the allowed domains"}
-    except (OSError, HTTPException) as error:
-        return {"fetch_error": type(error).__name__, "is_temporary": True}
-    if len(content) > _MOST_CHUNKS * _CHUNK_BYTES:
-        return {"http_status": status, "fetch_error": "larger than the 2 GB that a Spark value can hold"}
-    if announced.isdecimal() and len(content) < int(announced):
-        return {"http_status": status, "fetch_error": "the download was cut off", "is_temporary": True}
-    return {"http_status": status, "content": content if status == 200 else None, "weight": len(content)}
+        spark, kept = requests.sparkSession, self.large_files_dir
+        folder = qualified(spark, made_folder(spark, kept) if kept else staging_folder(spark, "large-files"))
+        dealt = requests.repartition(self.connections or spark.sparkContext.defaultParallelism, "url")
+        outputs = f"http_status int, content binary, large_file {LARGE_FILE_TYPE}, fetch_error string"
+        download = _Downloader(
+            (_DomainGuard(self.allowed_domains), *self.handlers),
+            self.timeout_seconds,
+            [self.pause_seconds * 2**retry for retry in range(self.attempts - 1)],
+            self.inline_bytes,
+            folder,
+        )
+        return staged(flat_map(dealt, download, ["url"], outputs), "downloads")
+
+
+@dataclass(frozen=True)
+class _Downloader:
+    """The part of ``LiveWeb`` that travels to the tasks. ``pauses`` are the seconds before each retry."""
+
+    handlers: tuple[BaseHandler, ...]
+    timeout_seconds: float
+    pauses: list[float]
+    inline_bytes: int
+    folder: str
+
+    def __call__(self, url: str) -> Iterator[dict]:
+        answer = self._request(url)
+        for pause in self.pauses:
+            if not answer.get("is_temporary"):
+                break
+            time.sleep(pause)
+            answer = self._request(url)
+        yield answer
+
+    def _request(self, url: str) -> dict:
+        """One attempt. Errors never quote the link, whose query string is often a credential."""
+        try:
+            with build_opener(*self.handlers).open(url, timeout=self.timeout_seconds) as response:
+                if response.status != 200:
+                    return {"http_status": response.status}
+                size, body = self._body(iter(partial(response.read, _CHUNK_BYTES), b""))
+                announced = response.headers.get("Content-Length", "")
+        except HTTPError as error:
+            return {"http_status": error.code, "is_temporary": error.code in RETRIED_STATUSES}
+        except ValueError:
+            return {"fetch_error": "the link is malformed or outside the allowed domains"}
+        except (OSError, HTTPException) as error:
+            return {"fetch_error": type(error).__name__, "is_temporary": True}
+        if announced.isdecimal() and size < int(announced):
+            return {"http_status": 200, "fetch_error": "the download was cut off", "is_temporary": True}
+        return {"http_status": 200, **body}
+
+    def _body(self, chunks: Iterator[bytes]) -> tuple[int, dict]:
+        head, size = [], 0
+        for chunk in chunks:
+            head.append(chunk)
+            size += len(chunk)
+            if size > self.inline_bytes:
+                stored = store_large_file(self.folder, chain(head, chunks))
+                return stored["size_bytes"], {"large_file": stored}
+        return size, {"content": b"".join(head), "weight": size}
 
 
 class _DomainGuard(BaseHandler):

@@ -56,13 +56,25 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
     tells the optimizer its true size. It is removed when the enclosing ``staging_scope`` ends, or
     else with the application.
     """
-    spark, scope = frame.sparkSession, _scope.get()
-    path = f"{scope or shared_root(spark)}/stage-{label}-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    path = staging_folder(frame.sparkSession, label)
+    frame.write.parquet(path, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def staging_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as a staged table."""
+    scope = _scope.get()
+    path = made_folder(spark, f"{scope or shared_root(spark)}/stage-{label}-{uuid.uuid4().hex}")
     if scope is None:
         file_system, location = _locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return path
+
+
+def made_folder(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
 
 
 @contextmanager

@@ -101,7 +101,7 @@ def test_live_downloads_are_guarded_retried_and_never_raise(spark):
     }
     web = LiveWeb(("shop.example",), pause_seconds=0, handlers=(CannedWeb(),))
     answers = web.fetch(local_frame(spark, [{"url": url} for url in expected], "url string"))
-    assert_rows(answers, [(url, *answer) for url, answer in expected.items()])
+    assert_rows(answers.drop("large_file"), [(url, *answer) for url, answer in expected.items()])
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
