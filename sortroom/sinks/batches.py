@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sortroom.clock import RunClock
 from sortroom.operators.outcomes import FAILED, HELD, LOAD_ORDER, WRITTEN
-from sortroom.operators.sizing import broadcast_if_small, local_frame
+from sortroom.operators.sizing import MAX_BROADCAST_BYTES, estimated_bytes, local_frame
 from sortroom.session import run_together
 from sortroom.sinks.destinations import Delivery, Table
 from sortroom.sinks.warehouse import ITEM_ID, RUN_SCHEMA, Warehouse
@@ -115,8 +115,11 @@ class Batch:
             delivery = deliveries.setdefault(name, Delivery(tables.get(name, Table(name, (), self.number))))
             delivery.add(header.table_name, header.columns, header.row_count)
 
-        targets = broadcast_if_small(held.select(*ITEM_ID, "table_name", "target_table"))
-        destinations.write(blocks.join(targets, [*ITEM_ID, "table_name"]), deliveries.values(), self.number)
+        # Decoded rows cross one shuffle: that of the join if the batch is large, else a rebalance.
+        targets = held.select(*ITEM_ID, "table_name", "target_table")
+        is_small = estimated_bytes(targets) <= MAX_BROADCAST_BYTES
+        routed = blocks.join(targets.hint("broadcast" if is_small else "shuffle_hash"), [*ITEM_ID, "table_name"])
+        destinations.write(routed, deliveries.values(), self.number, is_small)
         for name, delivery in deliveries.items():
             tables[name] = delivery.table
             logger.info("batch %d wrote %d rows to %s", self.number, delivery.row_count, name)

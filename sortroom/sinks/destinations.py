@@ -105,7 +105,8 @@ class Destinations:
 
     def stored_rows(self, table: Table) -> DataFrame:
         """A table as it is stored, with ``load_source`` and ``load_batch``."""
-        return self._scan([table], self.catalog.last_batch()).where(f"load_batch >= {table.since_batch}").drop("load_table")
+        rows = self._scan([table], self.catalog.last_batch())
+        return rows.where(f"load_batch >= {table.since_batch}").drop("load_table")
 
     def read_all(self, feeds: Feeds | None = None) -> DataFrame:
         """The rows of all tables, or of those of some feeds: the source, ``table_name``, ``columns`` and ``cells``.
@@ -121,10 +122,11 @@ class Destinations:
             cells = f"CAST(array({', '.join(map(quoted, group[0].stored_columns))}) AS array<string>) AS cells"
             return self._scan(group, last_batch).selectExpr(*_OWN_COLUMNS, cells)
 
-        layouts = ({**vars(table), "load_table": table.folder} for table in tables)
+        described = ({**vars(table), "load_table": table.folder} for table in tables)
+        layouts = local_frame(self.spark, described, f"load_table string, {CATALOG_SCHEMA}")
         return (
             reduce(DataFrame.union, map(cells_of, alike.values() or [[Table("", (), 0)]]))
-            .join(broadcast_if_small(local_frame(self.spark, layouts, f"load_table string, {CATALOG_SCHEMA}")), "load_table")
+            .join(broadcast_if_small(layouts), "load_table")
             .where("load_batch >= since_batch")
             .select("load_source.*", "table_name", "columns", "cells", STAMP_COLUMN)
         )
@@ -139,12 +141,15 @@ class Destinations:
         writer = nothing.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.table_path(table.table_name), "overwrite", ["load_batch"])
 
-    def write(self, blocks: DataFrame, deliveries: Collection[Delivery], batch: int) -> None:
+    def write(self, blocks: DataFrame, deliveries: Collection[Delivery], batch: int, rebalance: bool = True) -> None:
         """Write one batch of decoded blocks to their ``target_table``. Doing so again changes nothing.
 
         Cells are aligned to their table's columns by name. Tables with the same columns share one
         job, which reads only the blocks routed to them; a table that is replaced has its own. A
         table that receives no rows gets a file that only holds its schema.
+
+        ``rebalance`` moves whole blocks, so that a small table becomes one file and a larger one is
+        salted into pieces, which adaptive execution splits if they are still too large.
         """
         alike = defaultdict(list)
         for delivery in deliveries:
@@ -171,6 +176,9 @@ class Destinations:
         def write_rows(job: int, group: Sequence[Delivery]) -> None:
             routed_as = sorted({name for delivery in group for name in delivery.routed_as})
             own = aligned.where(f"job = {job}").where(F.col("table_name").isin(routed_as))
+            if rebalance:
+                piece = "pmod(hash(message_id, rows_before), pieces) AS piece"
+                own = own.selectExpr("*", piece).hint("rebalance", "load_table", "piece")
             rows = _table_rows(own, group[0].table, batch)
             if group[0].replaces:
                 writer = rows.drop("load_table").write.option("partitionOverwriteMode", "static")
@@ -206,15 +214,9 @@ def _file_schema(stored_columns: Iterable[str]) -> str:
 
 
 def _table_rows(aligned: DataFrame, shape: Table, batch: int) -> DataFrame:
-    """Turn aligned blocks into stored rows.
-
-    The rebalance moves whole blocks. A small table becomes one file, a larger one is salted into
-    ``pieces``, and adaptive execution splits the pieces that are still too large.
-    """
+    """Turn aligned blocks into stored rows."""
     return (
-        aligned.selectExpr("*", "pmod(hash(message_id, rows_before), pieces) AS piece")
-        .hint("rebalance", "load_table", "piece")
-        .selectExpr("*", "posexplode(rows) AS (row_index, cells)")
+        aligned.selectExpr("*", "posexplode(rows) AS (row_index, cells)")
         .selectExpr(
             *(f"get(cells, picks[{index}])" for index in range(len(shape.columns))),
             "sent_at",

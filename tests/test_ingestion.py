@@ -1,8 +1,13 @@
 """What loading leaves in the warehouse, across runs and across stops."""
 
+import hashlib
 import os
 import re
 from datetime import date, timedelta
+from email.message import Message
+from io import BytesIO
+from urllib.request import BaseHandler
+from urllib.response import addinfourl
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,8 +23,8 @@ from sortroom.sinks.destinations import Destinations
 from sortroom.sinks.swaps import SwapJournal
 from sortroom.sinks.tables import BatchTable, write_table
 from sortroom.sinks.warehouse import Warehouse
-from sortroom.sources.web import stored_web
-from sortroom.storage import staged
+from sortroom.sources.web import LiveWeb, stored_web
+from sortroom.storage import shared_root, staged
 from tests.brute_force import analysis, loading
 from tests.brute_force.archive import Archive
 from tests.builders import NOON, csv_bytes, feed, hosted, message, workbook_bytes, write_tables, zip_bytes
@@ -200,17 +205,33 @@ def test_a_link_that_failed_loads_once_it_is_served_also_behind_the_cursor(spark
     }
     a, one, b, two = files
     tables = {
-        "feeds": [feed(1, file_type="url_drive", subject="drive"), feed(2, file_type="url_zip_files", destination="crm")],
-        "mail_messages": [message(1, text=f"{a} {b}", Subject="drive"), message(2, html=f"Nightly {one} "), message(3, html=f"Nightly {two} ")],
+        "feeds": [
+            feed(1, file_type="url_drive", subject="drive"), feed(2, file_type="url_zip_files", destination="crm")
+        ],
+        "mail_messages": [
+            message(1, text=f"{a} {b}", Subject="drive"),
+            message(2, html=f"Nightly {one} "),
+            message(3, html=f"Nightly {two} "),
+        ],
     }
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     outage = [hosted(url, payload, 200 if url in (a, one) else 503) for url, payload in files.items()]
-    ingestion.run_scheduled(spark, write_tables(tmp_path / "a", **tables, hosted_files=outage), warehouse.root, DEFAULT_CLOCK, None, "bundle", "drive")
+    ingestion.run_scheduled(
+        spark,
+        write_tables(tmp_path / "a", **tables, hosted_files=outage),
+        warehouse.root,
+        DEFAULT_CLOCK,
+        None,
+        "bundle",
+        "drive",
+    )
     assert ids_by_table(warehouse) == {"raw.sales": ["1"], "crm.cart": ["1"]}
 
     cursors, served = rows_of(warehouse.cursors()), [hosted(*item) for item in files.items()]
     for _ in range(2):
-        recovered = ingestion.recover_downloads(spark, write_tables(tmp_path / "b", **tables, hosted_files=served), warehouse.root)
+        recovered = ingestion.recover_downloads(
+            spark, write_tables(tmp_path / "b", **tables, hosted_files=served), warehouse.root
+        )
         assert ids_by_table(warehouse) == {"raw.sales": ["1", "2"], "crm.cart": ["1", "2"]}
     assert recovered.isEmpty() and rows_of(warehouse.cursors()) == cursors
 
@@ -219,7 +240,9 @@ def test_replace_and_fail_hold_across_transports(spark, tmp_path):
     url = "https://dl.example/sales.csv"
     feeds = [*MODES[1:], *({**own, "feed_id": own["feed_id"] + 2, "file_type": "url_csv"} for own in MODES[1:])]
     messages = [sales(1), message(2, text=url, received_at=TODAY_MORNING)]
-    data = write_tables(tmp_path / "in", feeds=feeds, mail_messages=messages, hosted_files=[hosted(url, b"Id,Total\n2,9")])
+    data = write_tables(
+        tmp_path / "in", feeds=feeds, mail_messages=messages, hosted_files=[hosted(url, b"Id,Total\n2,9")]
+    )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     summary = ingestion.run_due_feeds(spark, data, warehouse.root)
     assert ids_by_table(warehouse) == {"last": ["2"], "first": ["1"]}
@@ -251,6 +274,45 @@ def test_file_bytes_cross_one_shuffle_and_are_never_staged(spark, tmp_path, monk
     assert_rows(quality.conform_feed_rows(spark, data), rows_of(rows))
 
 
+def test_downloads_beyond_the_size_of_a_row_are_streamed_through_the_shared_folder(spark, tmp_path):
+    bodies = {
+        "https://dl.example/small": b"Id,Total\n1,x",
+        "https://dl.example/csv": b"Id,Total\n2," + b"x" * 2_500_000,
+        "https://dl.example/workbook": workbook_bytes(["Id", "Total"], ["3", "x"]),
+        "https://dl.example/zip": zip_bytes(("a.csv", b"Id,Total\n4,x")),
+    }
+
+    class CannedWeb(BaseHandler):
+        handler_order = 100
+
+        def https_open(self, request):
+            response = addinfourl(BytesIO(bodies[request.full_url]), Message(), request.full_url, 200)
+            response.msg = "canned"
+            return response
+
+    web = LiveWeb(("dl.example",), handlers=(CannedWeb(),), inline_bytes=50)
+    feeds = [feed(1, file_type="url_drive"), feed(2, file_type="url_csv")]
+    messages = [message(number, text=url) for number, url in enumerate(bodies)]
+    data = write_tables(tmp_path / "in", feeds=feeds, mail_messages=messages)
+    warehouse, shared = Warehouse(spark, str(tmp_path / "out")), os.listdir(shared_root(spark))
+    ingestion.ingest_drive_files(spark, data, warehouse.root, web=web)
+    assert ids_by_table(warehouse) == {"raw.sales": ["1", "2", "3", "4"]}
+    assert sorted(os.listdir(shared_root(spark))) == sorted(shared)
+
+    fetched = payloads.fetch_links(spark, data, str(tmp_path / "kept é"), web).select("url", "size_bytes", "sha256")
+    assert_rows(fetched, [(url, len(body), hashlib.sha256(body).hexdigest()) for url, body in bodies.items()])
+    kept = {file.read_bytes() for file in (tmp_path / "kept é" / "large_files").iterdir()}
+    assert kept == {body for body in bodies.values() if len(body) > 50}
+
+
+def test_a_batch_too_large_to_broadcast_loads_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MAX_BROADCAST_BYTES", 0)
+    data = write_tables(tmp_path / "in", feeds=MODES, mail_messages=[sales(1), sales(2), sales(3, "1.csv")])
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    ingestion.ingest_attachments(spark, data, warehouse.root)
+    assert ids_by_table(warehouse) == {"all": ["1", "2"], "last": ["2"], "first": ["1"]}
+
+
 def interrupted(*_):
     raise InterruptedError
 
@@ -280,7 +342,9 @@ def test_corrections_survive_a_stop_and_apply_once(spark, tmp_path, monkeypatch)
     broken = message(5, [("1.csv", b"Id")], received_at=TODAY_MORNING)
     resent = {**sales(6), "message_id": 7}
     data = write_tables(
-        tmp_path / "in", feeds=MODES, mail_messages=[sales(1), sales(2), sales(3, "1.csv"), emptied, broken, sales(6), resent]
+        tmp_path / "in", feeds=MODES, mail_messages=[
+            sales(1), sales(2), sales(3, "1.csv"), emptied, broken, sales(6), resent
+        ]
     )
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
