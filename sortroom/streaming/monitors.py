@@ -30,6 +30,7 @@ from sortroom.streaming.replay import REPLAY_BATCHES, History, replay, run_avail
 
 LATE_AFTER_SECONDS = 3600
 LONGEST_LOAD_HOURS = 96
+BATCHES_PER_KEY_BASE, KEY_BUCKETS = 50, 4096
 LATENCY_SCHEMA = (
     "feed_id bigint, message_id bigint, part_no int, loaded_at timestamp, file_key string, latency_seconds bigint"
 )
@@ -80,17 +81,31 @@ def first_deliveries_table(spark: SparkSession, path: str) -> BatchTable:
 def keep_first_deliveries(mail: DataFrame, table: BatchTable) -> DataStreamWriter:
     """Store each message once per mailbox, by Message-ID. A message without one is always kept.
 
-    The table itself is the memory of what was seen. Streaming de-duplication would keep an
-    arbitrary copy of a micro-batch instead of the first.
+    Streaming de-duplication would keep an arbitrary copy of a micro-batch instead of the first, so
+    the memory is the table's recent batches, and a base into which all earlier keys are compacted.
+    The base is sorted by hash bucket, and a micro-batch reads only the buckets of its own keys.
     """
-    # A message without an id is its own set of copies, which also keeps nulls from piling up.
-    copy_key = F.expr("coalesce('id ' || header_id, 'number ' || message_id)")
-    copies = ["mailbox", "copy_key"]
+    copies = ["bucket", "mailbox", "copy_key"]
+    bases = BatchTable(table.spark, f"{table.path}.state/keys", "bucket int, mailbox string, copy_key string")
     earliest_first = Window.partitionBy(*copies).orderBy("received_at", "message_id")
 
+    def keyed(messages: DataFrame) -> DataFrame:
+        # A message without an id is its own set of copies, which also keeps nulls from piling up.
+        named = messages.selectExpr("*", "coalesce('id ' || header_id, 'number ' || message_id) AS copy_key")
+        return named.selectExpr("*", f"pmod(hash(mailbox, copy_key), {KEY_BUCKETS}) AS bucket")
+
+    def seen_before(epoch: int) -> DataFrame:
+        base = bases.last_batch()
+        recent = table.read(since=base).where(F.col("batch") < epoch)
+        return keyed(recent).select(copies).union(bases.read_batch(base))
+
     def append_new(arrived: DataFrame, epoch: int) -> None:
-        messages = with_headers(arrived, "header_id").withColumn("copy_key", copy_key)
-        seen = table.read().where(F.col("batch") < epoch).withColumn("copy_key", copy_key).select(copies)
+        if epoch - bases.last_batch() > BATCHES_PER_KEY_BASE:
+            bases.write(seen_before(epoch).repartitionByRange("bucket").sortWithinPartitions("bucket"), epoch)
+        messages, seen = keyed(with_headers(arrived, "header_id")), seen_before(epoch)
+        if bases.last_batch() >= 0:
+            (buckets,) = messages.agg(F.collect_set("bucket")).first()
+            seen = seen.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
         # Spark applies this limit on each input partition too, so copies are dropped before the shuffle.
         firsts = messages.withColumn("rank", F.row_number().over(earliest_first)).where("rank = 1")
         table.write(firsts.join(narrowed(seen, messages.select(copies)), copies, "left_anti"), epoch)
@@ -163,7 +178,8 @@ def stream_drop_redeliveries(
 ) -> DataFrame:
     """Stream the archive in arrival order into a mail table without redelivered copies."""
     path = f"{output_folder(spark, output_dir, 'monitors')}/first_deliveries"
-    table, mail = first_deliveries_table(spark, path), History(read_mail(spark, data_dir), "received_at", ["message_id"])
+    table = first_deliveries_table(spark, path)
+    mail = History(read_mail(spark, data_dir), "received_at", ["message_id"])
     replay([mail], partial(keep_first_deliveries, table=table), f"{path}.state", batches)
     return table.read().select("message_id", "mailbox", "header_id", "received_at")
 
