@@ -74,15 +74,15 @@ def mail_to_reports(
     targets = local_frame(spark, targets, "report_name string, journey string, channel string")
     blocks, firsts = _members(spark, data_dir, web, Naming(spell_digits=False))
     routed = staged(
-        firsts.groupBy("message_id", "item_no", "file_key", "source_name")
-        .agg(F.min("feed_id").alias("feed_id"))
+        _under_first_feed(firsts.select(*_MEMBER))
         .join(broadcast_if_small(read_optional_table(spark, data_dir, "table_name_map")), "source_name", "left")
         .withColumn("report_name", F.coalesce("mapped_name", "source_name"))
         .join(broadcast_if_small(targets), "report_name", "left"),
         "routes",
     )
-    homeless = routed.where("journey IS NULL").selectExpr(*_MEMBER, "'no_report'", "'no report is named ' || report_name")
-    write_table(_failures(blocks).union(homeless), f"{root}/quarantine")
+    complaint = "'no report is named ' || report_name"
+    homeless = routed.where("journey IS NULL").selectExpr(*_MEMBER, "'no_report'", complaint)
+    write_table(_under_first_feed(_failures(blocks)).union(homeless), f"{root}/quarantine")
 
     placed = routed.where("journey IS NOT NULL").select(*ITEM_ID, "journey", "channel")
     members = blocks.join(broadcast_if_small(placed), list(ITEM_ID))
@@ -128,6 +128,12 @@ def _campaign_facts(spark: SparkSession, data_dir: str, root: str, web: Web | No
     )
 
 
+def _under_first_feed(members: DataFrame) -> DataFrame:
+    """One row for a member that several feeds have taken from the same message."""
+    others = [name for name in members.columns if name != "feed_id"]
+    return members.groupBy(others).agg(F.min("feed_id").alias("feed_id")).select(members.columns)
+
+
 def _day_and_campaign() -> list[Column]:
     return [iso_date(cell("Date")).alias("report_date"), cell("Campaign_Name").alias("campaign_name")]
 

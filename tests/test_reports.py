@@ -124,7 +124,11 @@ def test_incremental_refresh_leaves_untouched_months_alone(spark, tmp_path):
 
 def test_rows_that_come_late_or_at_the_same_instant_are_counted_once(spark, tmp_path):
     reported = datetime(2024, 1, 3, tzinfo=UTC)
-    rows = [sms(FIRST, "c", 100, updated=reported), sms(FIRST, "c", 50, updated=reported), sms(FIRST, "c", 7, updated=reported.replace(day=2))]
+    rows = [
+        sms(FIRST, "c", 100, updated=reported),
+        sms(FIRST, "c", 50, updated=reported),
+        sms(FIRST, "c", 7, updated=reported.replace(day=2)),
+    ]
     for call, known in enumerate([rows[:1], rows, rows]):
         data = write_tables(tmp_path / str(call), sms_stats=known)
         result = campaigns.refresh_report_incrementally(spark, data, str(tmp_path / "out"))
@@ -169,14 +173,24 @@ def test_every_mailed_member_is_reported_or_quarantined_and_other_reports_stay(s
     member = b"Date,Campaign Name,Sent,Goal 1 Conversions\n2024-01-01,c,100,3"
     data = write_tables(
         tmp_path / "in",
-        feeds=[feed(1, file_type="url_zip_files", use_name_map=False), feed(2, file_type="url_zip_files", use_name_map=True)],
+        feeds=[
+            feed(1, file_type="url_zip_files", use_name_map=False),
+            feed(2, file_type="url_zip_files", use_name_map=True),
+        ],
         mail_messages=[message(1, html=f"Nightly {url} ")],
-        hosted_files=[hosted(url, zip_bytes(("Cart_SMS_1", member), ("campaign_1", member), ("Lost_SMS_1", member), ("Bad_1", b"")))],
+        hosted_files=[
+            hosted(
+                url, zip_bytes(("Cart_SMS_1", member), ("campaign_1", member), ("Lost_SMS_1", member), ("Bad_1", b""))
+            )
+        ],
         table_name_map=[{"source_name": "Cart_SMS", "mapped_name": "campaign"}],
         report_specs=[spec("campaign", "a.mailed"), {**spec("cohort", "a.other"), "journey": "k"}],
         sms_stats=[{**row, "journey": "k"} for row in STATS],
     )
     reports.publish_reports(spark, data, str(out))
     assert_rows(bundles.mail_to_reports(spark, data, str(out)), [("campaign", "a.mailed", 1, 6, 200, 6, 28)])
-    assert_rows(pq.read_table(out / "quarantine", columns=["source_name", "reason"]), [("Lost_SMS", "no_report"), ("Bad", "unreadable")])
+    assert_rows(
+        pq.read_table(out / "quarantine", columns=["source_name", "reason"]),
+        [("Lost_SMS", "no_report"), ("Bad", "unreadable")],
+    )
     assert pq.read_table(out / "reports" / "a.other").num_rows == 2
