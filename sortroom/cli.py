@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from fractions import Fraction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,10 +37,13 @@ from sortroom.streaming import monitors
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (ingestion, named, repairs, reports, bundles, mail, payloads, quality, ledger, curation, campaigns, models)
+JOB_MODULES = (
+    *(ingestion, named, repairs, reports, bundles, mail, payloads, quality, ledger, curation, campaigns, models),
+    *(stream_ingestion, monitors),
+)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions that need only a session and a data folder and return a frame, by command."""
 
     def is_job(function: Job) -> bool:
@@ -49,16 +53,16 @@ def jobs() -> dict[str, Job]:
 
     return {
         name.replace("_", "-"): function
-        for module in (*_MODULES, stream_ingestion, monitors)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("sortroom", description="Load mailed reports and publish campaign reports.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("sortroom", description="Run one job on a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -70,8 +74,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     if "as_of" in options:
         as_of, zone = options.pop("as_of"), options.pop("zone")
