@@ -1,7 +1,10 @@
 """URL rules and the weighted vocabulary. All addresses are made up for the tests."""
 
 import re
+import runpy
+import sys
 
+from sortroom import cli
 from sortroom.llm.queries import URL_RULES, url_verdicts
 from sortroom.llm.url_filter import ALLOW, BLOCK, SOFT_TERMS, STRICT_TERMS, UrlRule, UrlVocabulary, judge_urls
 from tests.comparing import assert_rows
@@ -23,7 +26,9 @@ def plain_verdict(url):
 
 
 def test_verdicts_equal_plain_python(spark, sample_dir):
-    expected = [(page_id, *plain_verdict(url)) for page_id, url in stored_column(sample_dir("sf0.1"), "pages", "url").items()]
+    expected = [
+        (page_id, *plain_verdict(url)) for page_id, url in stored_column(sample_dir("sf0.1"), "pages", "url").items()
+    ]
     assert {(None, ALLOW), (None, BLOCK)} <= {row[-2:] for row in expected}
     assert_rows(url_verdicts(spark, sample_dir("sf0.1")).select("page_id", "host", "path", "rule", "verdict"), expected)
 
@@ -41,7 +46,9 @@ def test_the_longest_rule_decides(spark):
         None: ("", "", None, ALLOW),
     }
     judged = judge_urls(pages(spark, list(expected)), URL_RULES)
-    assert_rows(judged.select("url", "host", "path", "rule", "verdict"), [(url, *rest) for url, rest in expected.items()])
+    assert_rows(
+        judged.select("url", "host", "path", "rule", "verdict"), [(url, *rest) for url, rest in expected.items()]
+    )
     tied = [UrlRule(ALLOW, "example"), UrlRule(BLOCK, "example")]
     assert judge_urls(pages(spark, ["http://example/"]), tied).first().verdict == BLOCK
 
@@ -64,3 +71,11 @@ def test_odd_rows_and_an_empty_vocabulary(spark):
     assert [row.verdict for row in rows] == [ALLOW] * len(ODD_ROWS)
     assert_own_columns_stay(rows)
     assert judge_urls(pages(spark, [])).collect() == []
+
+
+def test_the_command_line_saves_the_verdicts(spark, tmp_path, monkeypatch):
+    pages(spark, ["http://casino.example/"]).write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(sys, "argv", ["llm", "url-verdicts", str(tmp_path), "--save", str(tmp_path / "out.parquet")])
+    runpy.run_module("sortroom.llm", run_name="__main__")
+    assert stored_column(tmp_path, "out", "verdict") == {0: BLOCK}
