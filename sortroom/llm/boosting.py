@@ -80,8 +80,10 @@ class BoostedTrees:
         def descend(leaf: Column, split: Column) -> Column:
             return 2 * leaf + (features[split.feature] > split.bound).cast("int")
 
-        trees = constant([asdict(tree) for tree in self.trees], _TREES_TYPE)
-        margin = F.aggregate(trees, F.lit(0.0), lambda total, tree: total + tree.leaves[F.aggregate(tree.splits, F.lit(0), descend)])
+        def add_leaf(total: Column, tree: Column) -> Column:
+            return total + tree.leaves[F.aggregate(tree.splits, F.lit(0), descend)]
+
+        margin = F.aggregate(constant([asdict(tree) for tree in self.trees], _TREES_TYPE), F.lit(0.0), add_leaf)
         return 1 / (1 + F.exp(-(margin * self.slope + self.intercept)))
 
     def _margins(self, features: np.ndarray) -> np.ndarray:
@@ -94,7 +96,12 @@ def _bounds(column: np.ndarray) -> np.ndarray:
 
 
 def _fit_tree(
-    bins: list[np.ndarray], bounds: list[np.ndarray], residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+    bins: list[np.ndarray],
+    bounds: list[np.ndarray],
+    residuals: np.ndarray,
+    curvatures: np.ndarray,
+    depth: int,
+    rate: float,
 ) -> Tree:
     leaf, splits = np.zeros(len(residuals), np.intp), []
     for level in range(depth):
@@ -102,7 +109,8 @@ def _fit_tree(
         for own_bins, own_bounds in zip(bins, bounds):
             width = len(own_bounds) + 1
             cells = leaf * width + own_bins
-            pull, mass = (np.bincount(cells, sums, width << level).reshape(-1, width).cumsum(axis=1) for sums in (residuals, curvatures))
+            pull = np.bincount(cells, residuals, width << level).reshape(-1, width).cumsum(axis=1)
+            mass = np.bincount(cells, curvatures, width << level).reshape(-1, width).cumsum(axis=1)
             below = pull**2 / (mass + _LEAF_PENALTY)
             above = (pull[:, -1:] - pull) ** 2 / (mass[:, -1:] - mass + _LEAF_PENALTY)
             gains.append((below + above).sum(axis=0)[:-1])

@@ -80,9 +80,10 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     marked, passages = _with_passages(docs, benchmark, window_words)
 
     def in_code_points(words: Column) -> Column:
-        return F.transform(
-            passages, lambda span: F.struct(words[span.start].start.alias("start"), words[span.end - 1].end.alias("end"))
-        )
+        def bounds(span: Column) -> Column:
+            return F.struct(words[span.start].start.alias("start"), words[span.end - 1].end.alias("end"))
+
+        return F.transform(passages, bounds)
 
     text = F.col("text")
     cut = spans.replaced(text, let(spans.matches(text, WORD), in_code_points), "")

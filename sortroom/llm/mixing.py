@@ -107,7 +107,7 @@ def _source_key() -> Column:
 
 def _targets(histogram: DataFrame, weights: DataFrame, total_share: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take up the rest."""
-    positive = weights.where(F.col("weight") > 0).groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
+    positive = weights.where("weight > 0").groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
     totals = histogram.groupBy("key").agg(F.sum("words").alias("source_size"))
     sources = staged(totals.join(positive, "key", "left").fillna(0, ["weight"]), "sources")
     weight, most = F.col("weight").cast("double"), F.col("source_size") * float(max_copies)
@@ -157,7 +157,8 @@ def _balance(histogram: DataFrame, targets: DataFrame) -> DataFrame:
                 F.sum(F.col("words") * rate * (1 - rate / max_copies) * F.col("size")).alias("curvature"),
             )
         )
-        state = staged(sums.withColumns({"multiplier": stepped, "low": low, "high": high, "is_open": is_open}), "newton")
+        moved = sums.withColumns({"multiplier": stepped, "low": low, "high": high, "is_open": is_open})
+        state = staged(moved, "newton")
         if state.where("is_open").isEmpty():
             # Single precision hides the last digits, which depend on the order of summation.
             return state.select(*targets.columns, multiplier.cast("float").cast("double").alias("multiplier"))
@@ -213,7 +214,8 @@ def _deciding_buckets(rated: DataFrame, state: DataFrame, shift: int) -> DataFra
         .where(F.col("is_open") & (F.shiftright(F.col("priority") - F.col("cutoff"), shift + _BITS_PER_PASS) == 0))
         .groupBy("key", "missing", F.shiftright("priority", shift).alias("bucket"))
         .agg(F.sum("size").alias("words"), F.min("priority").alias("least"), F.max("priority").alias("most"))
-        .withColumns({"before": F.sum("words").over(in_order) - F.col("words"), "next": F.lead("bucket").over(in_order)})
+        .withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+        .withColumn("next", F.lead("bucket").over(in_order))
         .where("before < missing AND (before + words >= missing OR next IS NULL)")
         .drop("missing", "next")
     )

@@ -36,7 +36,10 @@ GENERATORS = (
     ("network", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     ("payment", r"(?<![0-9])[0-9]{4}([\x20.-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])"),
     ("payment", r"(?<![0-9])[0-9]{4}([\x20-]?)[0-9]{6}\1[0-9]{5}(?![0-9])"),
-    ("telephone", r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"),
+    (
+        "telephone",
+        r"(?<![0-9])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    ),
     ("telephone", r"(?<![0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,14}(?![0-9])"),
     ("identity", r"(?<![0-9])[0-9]{3}([\x20-]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     ("bank", r"(?<!\w)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[0-9]{1,3})?(?!\w)"),
@@ -83,7 +86,9 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def fit_span_model(examples: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, miss_cost: float = 2.0) -> SpanModel:
+def fit_span_model(
+    examples: DataFrame, max_candidates: int = MAX_TRAINING_CANDIDATES, miss_cost: float = 2.0
+) -> SpanModel:
     """Learn from rows of ``text`` and its true ``spans`` (``kind``, ``start``, ``end``).
 
     Spark proposes and describes the candidates, and at most ``max_candidates`` are collected. Three
@@ -109,8 +114,11 @@ def fit_span_model(examples: DataFrame, max_candidates: int = MAX_TRAINING_CANDI
     costs = np.where(labels[:, None], miss_cost * ~selected, selected)
     # Of equally good thresholds, the nearest to the one that perfect calibration would call for.
     preference = np.abs(_THRESHOLDS - 1 / (1 + miss_cost))
-    best = {kind: np.lexsort((preference, costs[held_out & (kinds == kind)].sum(axis=0)))[0] for kind in set(kinds[labels])}
-    return SpanModel(trees, {str(kind): float(_THRESHOLDS[at]) for kind, at in sorted(best.items())})
+    thresholds = {}
+    for kind in sorted(set(kinds[labels])):
+        own_costs = costs[held_out & (kinds == kind)].sum(axis=0)
+        thresholds[str(kind)] = float(_THRESHOLDS[np.lexsort((preference, own_costs))[0]])
+    return SpanModel(trees, thresholds)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -132,9 +140,12 @@ def redact_personal_data(docs: DataFrame, model: SpanModel, mask: str = MASK) ->
 
 def luhn_remainder(value: Column) -> Column:
     """The Luhn sum of the digits in a string, modulo ten: 0 for a valid number."""
+
+    def term(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)
+
     digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)).cast("array<int>")
-    terms = F.transform(digits, lambda digit, at: F.when(at % 2 == 0, digit).otherwise(2 * digit - 9 * (digit > 4).cast("int")))
-    return F.aggregate(terms, F.lit(0), lambda total, term: (total + term) % 10)
+    return F.aggregate(F.transform(digits, term), F.lit(0), lambda total, added: (total + added) % 10)
 
 
 def _personal_spans(text: Column, model: SpanModel) -> Column:
@@ -164,14 +175,18 @@ def _candidates(text: Column) -> Column:
     """What the generators propose: ``kind``, ``start``, ``end`` and ``features``."""
 
     def propose(generator: Column) -> Column:
-        return F.transform(spans.matches(text, generator.pattern), lambda match: match.withField("kind", generator.kind))
+        found = spans.matches(text, generator.pattern)
+        return F.transform(found, lambda match: match.withField("kind", generator.kind))
 
     def describe(found: Column) -> Column:
-        described = spans.with_excerpts(text, lambda excerpt: F.transform(found, lambda match: _described(match, excerpt)))
-        return F.when(F.size(found) > 0, described).otherwise(F.array())
+        def in_context(excerpt: Callable[[Column, Column], Column]) -> Column:
+            return F.transform(found, lambda match: _described(match, excerpt))
+
+        return F.when(F.size(found) > 0, spans.with_excerpts(text, in_context)).otherwise(F.array())
 
     generators = [{"kind": kind, "pattern": pattern} for kind, pattern in GENERATORS]
-    return let(F.flatten(F.transform(constant(generators, "array<struct<kind string, pattern string>>"), propose)), describe)
+    proposed = F.transform(constant(generators, "array<struct<kind string, pattern string>>"), propose)
+    return let(F.flatten(proposed), describe)
 
 
 def _described(match: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
@@ -190,4 +205,5 @@ def _described(match: Column, excerpt: Callable[[Column, Column], Column]) -> Co
 
 
 def _span(kind: Column, place: Column, probability: Column) -> Column:
-    return F.struct(kind.alias("kind"), place.start.alias("start"), place.end.alias("end"), probability.alias("probability"))
+    bounds = place.start.alias("start"), place.end.alias("end")
+    return F.struct(kind.alias("kind"), *bounds, probability.alias("probability"))

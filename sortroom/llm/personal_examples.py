@@ -56,6 +56,8 @@ LEAD_INS = ("", "Some ?????? ???? ", "??? ????? ????, ", "???? ????????.\n", "??
 TAILS = ("", ".", " ???? ??????", ", ??? ??", ".\n?????", ") ???", " ?? ##")
 EXPIRY_DATES = (" 0#/2#", " 1# 2#", " 0#/20## ###")
 
+_ALPHABETS = {"#": string.digits, "?": string.ascii_lowercase, "^": string.hexdigits[:16]}
+
 
 def synthetic_examples(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     """``count`` rows of ``text`` and the ``spans`` of personal data in it: one, or none. Reruns agree."""
@@ -93,16 +95,19 @@ def _cases() -> list[dict]:
     for kind, forms in TELLING_FORMATS.items():
         for form in forms:
             could_be_an_order = kind in ("payment", "telephone", "identity") and not set(form) & set("~+(")
-            cases += [case(kind, form), case(kind, form, CUES[kind]), case(None if could_be_an_order else kind, form, HARMLESS_CUES)]
-    cases += [case("payment", form, ("", *CUES["payment"]), EXPIRY_DATES) for form in TELLING_FORMATS["payment"] if "~" in form]
+            cases += [case(kind, form), case(kind, form, CUES[kind])]
+            cases.append(case(None if could_be_an_order else kind, form, HARMLESS_CUES))
+    valid_cards = (form for form in TELLING_FORMATS["payment"] if "~" in form)
+    cases += [case("payment", form, ("", *CUES["payment"]), EXPIRY_DATES) for form in valid_cards]
     for kind, forms in PLAIN_FORMATS.items():
         for form in forms:
-            cases += [case(kind, form, CUES[kind]), case(None, form, tails=TAILS + UNITS), case(None, form, HARMLESS_CUES)]
+            cases.append(case(kind, form, CUES[kind]))
+            cases += [case(None, form, tails=TAILS + UNITS), case(None, form, HARMLESS_CUES)]
     return cases
 
 
 def _filled(form: Column, salt: str) -> Column:
-    alphabets = constant({"#": string.digits, "?": string.ascii_lowercase, "^": string.hexdigits[:16]}, "map<string, string>")
+    alphabets = constant(_ALPHABETS, "map<string, string>")
 
     def draw(mark: Column, at: Column) -> Column:
         alphabet = F.try_element_at(alphabets, mark)

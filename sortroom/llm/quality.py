@@ -87,7 +87,8 @@ def fit_quality_model(
     sample = training_sample(docs, labels, max_docs, max_bytes)
     rows = sorted(sample.select("text_hash", "label", map_texts("text", prepare, "binary").alias("table")).collect())
     tables = [np.frombuffer(row.table, np.float32).reshape(-1, len(COLUMNS)) for row in rows]
-    chains = [(table, np.where(_is_bulk(table[:, 0]), row.label, HIDDEN)) for table, row in zip(tables, rows) if len(table)]
+    labelled = ((table, row.label) for table, row in zip(tables, rows) if len(table))
+    chains = [(table, np.where(_is_bulk(table[:, 0]), label, HIDDEN)) for table, label in labelled]
     return fit_chains(chains + _spliced(chains))
 
 
@@ -125,9 +126,11 @@ def fit_chains(chains: list[Chain]) -> QualityModel:
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         evidence, transitions = inputs @ parameters[:-4], parameters[-4:].reshape(2, 2)
-        free, bound = forward_backward(lines, evidence, transitions), forward_backward(lines, evidence, transitions, allowed)
+        free = forward_backward(lines, evidence, transitions)
+        bound = forward_backward(lines, evidence, transitions, allowed)
         gradient = np.concatenate([(free.good - bound.good) @ inputs, (free.moves - bound.moves).ravel()])
-        return free.log_total - bound.log_total + _PENALTY / 2 * parameters @ parameters, gradient + _PENALTY * parameters
+        penalty = _PENALTY / 2 * parameters @ parameters
+        return free.log_total - bound.log_total + penalty, gradient + _PENALTY * parameters
 
     best = minimize(objective, np.zeros(inputs.shape[1] + 4), _TRAINING_STEPS)
     return QualityModel(center, scale, best[:-5].reshape(3, _FEATURES), float(best[-5]), best[-4:].reshape(2, 2))
@@ -142,7 +145,9 @@ class Posterior:
     log_total: float
 
 
-def forward_backward(lines: Lines, evidence: np.ndarray, transitions: np.ndarray, allowed: np.ndarray | bool = True) -> Posterior:
+def forward_backward(
+    lines: Lines, evidence: np.ndarray, transitions: np.ndarray, allowed: np.ndarray | bool = True
+) -> Posterior:
     """Sum over the labellings of each document's lines that use only ``allowed[label, line]``."""
     evidence = np.clip(evidence, -_MAX_EVIDENCE, _MAX_EVIDENCE)
     emissions = sigmoid(np.array([-evidence, evidence])) * allowed
@@ -176,7 +181,8 @@ def _running_products(steps: np.ndarray, before: np.ndarray) -> np.ndarray:
 def _is_bulk(lengths: np.ndarray) -> np.ndarray:
     """Marks the longest lines that make up half of a document, and all that are as long as one of them."""
     longest_first = -np.sort(-lengths)
-    return lengths >= longest_first[np.searchsorted(np.cumsum(longest_first, dtype=float), lengths.sum(dtype=float) / 2)]
+    covered = np.cumsum(longest_first, dtype=float)
+    return lengths >= longest_first[np.searchsorted(covered, covered[-1] / 2)]
 
 
 def _spliced(chains: list[Chain]) -> list[Chain]:
@@ -184,7 +190,8 @@ def _spliced(chains: list[Chain]) -> list[Chain]:
     spliced = []
     for inner, outer in zip(bad, good):
         before, after = np.array_split(outer, 2)
-        spliced.append((np.vstack([before, inner, after]), np.repeat([GOOD, BAD, GOOD], [len(before), len(inner), len(after)])))
+        labels = np.repeat([GOOD, BAD, GOOD], [len(before), len(inner), len(after)])
+        spliced.append((np.vstack([before, inner, after]), labels))
     return spliced
 
 

@@ -56,10 +56,10 @@ def without_covered(spans: Column, is_firm: Callable[[Column], Column]) -> Colum
     """Drop the spans that lie within another one, unless they are firm. Of equal spans a firm one covers the rest."""
 
     def uncovered(ordered: Column) -> Column:
-        return let(
-            running(ordered["end"], F.greatest),
-            lambda reach: F.filter(ordered, lambda span, at: is_firm(span) | (at == 0) | (span.end > F.get(reach, at - 1))),
-        )
+        def beyond(reach: Column) -> Column:
+            return F.filter(ordered, lambda span, at: is_firm(span) | (at == 0) | (span.end > F.get(reach, at - 1)))
+
+        return let(running(ordered["end"], F.greatest), beyond)
 
     return let(sorted_by(spans, lambda span: [span.start, -span.end, ~is_firm(span)]), uncovered)
 

@@ -102,9 +102,10 @@ def fit_toxicity_model(
     """
     sample = training_sample(docs, labels, max_docs, max_bytes)
     toxic_docs, other_docs = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
-    counts = sample.select(utf8("text").alias("text"), "label").mapInArrow(_count_ngrams, "ngram bigint, toxic bigint, other bigint")
     telling = (
-        counts.groupBy("ngram")
+        sample.select(utf8("text").alias("text"), "label")
+        .mapInArrow(_count_ngrams, "ngram bigint, toxic bigint, other bigint")
+        .groupBy("ngram")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .withColumn("chi_square", _signed_chi_square(toxic_docs, other_docs))
         .where(F.col("chi_square") >= _LEAST_CHI_SQUARE)

@@ -69,7 +69,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlV
     """
     vocabulary = vocabulary or UrlVocabulary()
     url = or_empty("url")
-    parts = {"host": ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    parts = {"host": ascii_lower(host), "path": path}
     rule_name, terms_name = unused_name(pages, "fitting"), unused_name(pages, "terms")
     found = map_texts(url, lambda: _term_finder(vocabulary), "strict array<string>, soft array<string>, weight double")
 

@@ -21,18 +21,25 @@ def words(rng, count):
 
 def prose(seed, sentences=6):
     rng = random.Random(seed)
-    made = (" ".join(words(rng, rng.randint(5, 14))).capitalize() + rng.choice([". ", ". ", ".\n"]) for _ in range(sentences))
+    made = (
+        " ".join(words(rng, rng.randint(5, 14))).capitalize() + rng.choice([". ", ". ", ".\n"])
+        for _ in range(sentences)
+    )
     return "".join(made).strip()
 
 
 def documents(spark, texts):
     """A frame of texts that are numbered from 0, or of pairs of id and text."""
     pairs = (text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts))
-    return local_frame(spark, ({"doc_id": doc_id, "text": text} for doc_id, text in pairs), "doc_id bigint, text string")
+    return local_frame(
+        spark, ({"doc_id": doc_id, "text": text} for doc_id, text in pairs), "doc_id bigint, text string"
+    )
 
 
 def labels(spark, values):
-    return local_frame(spark, ({"doc_id": n, "label": label} for n, label in enumerate(values)), "doc_id bigint, label int")
+    return local_frame(
+        spark, ({"doc_id": n, "label": label} for n, label in enumerate(values)), "doc_id bigint, label int"
+    )
 
 
 def with_clashing_columns(frame):

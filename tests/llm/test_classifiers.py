@@ -80,7 +80,10 @@ def test_ngrams_are_those_within_padded_words():
     texts = ["Abc, ABC abcd", "", "é-x", "abcdefghijk"]
     owners, _ = toxicity.NgramReader()([text.encode() for text in texts])
     padded = [[f" {word} " for word in text.lower().replace(",", " ").replace("-", " ").split()] for text in texts]
-    expected = [{word[at : at + n] for word in own for n in toxicity.NGRAM_LENGTHS for at in range(len(word) - n + 1)} for own in padded]
+    expected = [
+        {word[at : at + n] for word in own for n in toxicity.NGRAM_LENGTHS for at in range(len(word) - n + 1)}
+        for own in padded
+    ]
     assert np.bincount(owners).tolist() == list(map(len, expected))
 
 
@@ -96,25 +99,34 @@ def test_toxicity_survives_inflection_and_is_found_at_the_end_of_a_long_text(spa
     ("query", "column", "folds", "fold", "least_balanced_accuracy"),
     [(quality_scores, "quality", 3, 1, 0.98), (toxicity_scores, "toxic", 4, 2, 0.94)],
 )
-def test_held_out_labels_are_predicted_and_never_read(spark, sample_dir, tmp_path, query, column, folds, fold, least_balanced_accuracy):
+def test_held_out_labels_are_predicted_and_never_read(
+    spark, sample_dir, tmp_path, query, column, folds, fold, least_balanced_accuracy
+):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % folds == fold
 
     folder = sample_dir("sf0.1")
     rows, truth = query(spark, folder).collect(), stored_column(folder, "labels", column)
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
-    recalls = [np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]) for label in (0, 1)]
+    recalls = [
+        np.mean([row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label])
+        for label in (0, 1)
+    ]
     assert np.mean(recalls) >= least_balanced_accuracy
 
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     flipped = F.when(F.col("doc_id").isin(list(filter(is_held_out, truth))), 1 - F.col(column)).otherwise(F.col(column))
-    spark.read.parquet(f"{folder}/labels.parquet").withColumn(column, flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    spark.read.parquet(f"{folder}/labels.parquet").withColumn(column, flipped).write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     assert_rows(query(spark, str(tmp_path)), rows)
 
 
 def test_the_training_sample_is_bounded_and_free_of_copies(spark):
     original = prose(700, 40)
-    texts = ["disputed", "disputed", "unlabelled", None, original, original, f"{original} More.", *map(prose, range(20))]
+    texts = [
+        "disputed", "disputed", "unlabelled", None, original, original, f"{original} More.", *map(prose, range(20))
+    ]
     docs, marks = documents(spark, texts), labels(spark, [0, 1, None, *[1] * 24])
     sampled = [row.text for row in training_sample(docs.union(docs), marks, 100, 10**6).collect()]
     assert sorted(text[:50] for text in sampled) == sorted(text[:50] for text in ["", original, *texts[7:]])

@@ -11,7 +11,15 @@ from sortroom.llm.decontamination import cut_contaminated, drop_contaminated, fi
 from sortroom.llm.queries import benchmark_contamination
 from sortroom.session import session_settings
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, assert_own_columns_stay, documents, in_order, plan_of, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    assert_own_columns_stay,
+    documents,
+    in_order,
+    plan_of,
+    with_clashing_columns,
+)
 
 
 def benchmark(spark, texts):
@@ -39,7 +47,9 @@ def test_hits_equal_plain_python_on_either_join(spark, max_broadcast_bytes):
     rng = random.Random(7)
 
     def made_up(length):
-        return "".join(rng.choice(["a", "A", "b", "é", "É", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(length))
+        return "".join(
+            rng.choice(["a", "A", "b", "é", "É", "7"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(length)
+        )
 
     items = [None, "", "?!", "x", "É É", "b b 7", *map(made_up, [4, 5, 9, 30, 30]), ODD_TEXTS[-1][-60:]]
     texts = [*ODD_TEXTS, *map(made_up, [*range(12), 127, 128, 129, 131, 132, 256, 3000])]
@@ -56,7 +66,9 @@ def test_the_query_equals_sql(spark, sample_dir):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        expected = database.sql(files("sortroom.llm").joinpath("sql/benchmark_contamination.sql").read_text()).to_arrow_table()
+        expected = database.sql(
+            files("sortroom.llm").joinpath("sql/benchmark_contamination.sql").read_text()
+        ).to_arrow_table()
     assert any(expected["contaminated"].to_pylist())
     assert_rows(benchmark_contamination(spark, folder), rows_of(expected))
 
@@ -70,7 +82,9 @@ def test_passages_are_cut_and_the_rest_stays_as_written(spark):
 def test_odd_rows_are_dropped_only_if_hit(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = drop_contaminated(docs, benchmark(spark, [(None, "NO id"), (1, "x"), (1, "x")])).collect()
-    assert sorted(map(str, (row[:2] for row in kept))) == sorted(str(row) for row in ODD_ROWS if row[1] not in ("no id", "x"))
+    assert sorted(map(str, (row[:2] for row in kept))) == sorted(
+        str(row) for row in ODD_ROWS if row[1] not in ("no id", "x")
+    )
     assert_own_columns_stay(kept)
     assert drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_ROWS)
     assert find_contamination(docs, benchmark(spark, [])).count() == len(set(ODD_ROWS))

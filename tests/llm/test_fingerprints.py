@@ -27,7 +27,9 @@ def plain_fingerprint(text, scheme):
     slots = []
     for factor in permutations(scheme.slots).ravel().tolist():
         slot = factor << 32
-        for _, kmer, _ in sorted(sorted(occurrences, key=lambda occurrence: occurrence[2] * factor % 2**32)[: scheme.picks]):
+        for _, kmer, _ in sorted(
+            sorted(occurrences, key=lambda occurrence: occurrence[2] * factor % 2**32)[: scheme.picks]
+        ):
             slot = mix(slot ^ kmer)
         slots.append(f"{slot % 2**32:08x}")
     return "".join(slots)
@@ -61,6 +63,8 @@ def test_odd_rows_get_fingerprints(spark):
     rows = with_fingerprints(with_clashing_columns(documents(spark, ODD_ROWS))).collect()
     assert len(rows) == len(ODD_ROWS) and {len(row.fingerprint) for row in rows} == {512}
     texts = {row.text or "" for row in rows}
-    assert len({(row.text or "", row.fingerprint) for row in rows}) == len({row.fingerprint for row in rows}) == len(texts)
+    assert len(
+        {(row.text or "", row.fingerprint) for row in rows}
+    ) == len({row.fingerprint for row in rows}) == len(texts)
     assert_own_columns_stay(rows, replaced=["fingerprint"])
     assert with_fingerprints(documents(spark, [])).collect() == []

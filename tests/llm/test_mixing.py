@@ -33,8 +33,13 @@ def plain_targets(sizes):
 def corpus(spark):
     rng = random.Random(11)
     sources = ["hot"] * 6 + ["Z", "Z", "a", "a", "\uff5e", "😀", "😀", "", None]
-    rows = [{"doc_id": n, "text": "w\x0b" * int(rng.lognormvariate(3, 1.2)), "source": rng.choice(sources)} for n in range(4000)]
-    rows += [{"doc_id": -1, "text": None, "source": "silent"}, {"doc_id": -2, "text": "a\xa0b " * 50_000, "source": "single"}]
+    rows = [
+        {"doc_id": n, "text": "w\x0b" * int(rng.lognormvariate(3, 1.2)), "source": rng.choice(sources)}
+        for n in range(4000)
+    ]
+    rows += [
+        {"doc_id": -1, "text": None, "source": "silent"}, {"doc_id": -2, "text": "a\xa0b " * 50_000, "source": "single"}
+    ]
     return local_frame(spark, rows, SCHEMA)
 
 
@@ -75,13 +80,21 @@ def test_rounding_misses_a_target_by_half_a_document_at_most(mixed):
 def test_the_mixed_corpus_is_the_same_however_it_is_partitioned_and_joined(spark, corpus, mixed):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         copies = mix_sources(corpus.repartition(3), cyclic_weights(corpus)).select("doc_id", "copy_no").collect()
-    assert sorted(copies) == sorted((row.doc_id, n) for rows in mixed.values() for row in rows for n in range(row.copies))
+    assert sorted(copies) == sorted(
+        (row.doc_id, n) for rows in mixed.values() for row in rows for n in range(row.copies)
+    )
 
 
 def test_odd_rows_and_sources_without_weight(spark):
-    rows = [{"doc_id": doc_id, "text": text, "source": "unwanted" if doc_id == 3 else None} for doc_id, text in ODD_ROWS]
-    weights = local_frame(spark, [{"source": None, "weight": 1}, {"source": "absent", "weight": 9}], "source string, weight int")
-    copies = mix_sources(with_clashing_columns(local_frame(spark, rows, SCHEMA)), weights, total_share=9, max_copies=3).collect()
+    rows = [
+        {"doc_id": doc_id, "text": text, "source": "unwanted" if doc_id == 3 else None} for doc_id, text in ODD_ROWS
+    ]
+    weights = local_frame(
+        spark, [{"source": None, "weight": 1}, {"source": "absent", "weight": 9}], "source string, weight int"
+    )
+    copies = mix_sources(
+        with_clashing_columns(local_frame(spark, rows, SCHEMA)), weights, total_share=9, max_copies=3
+    ).collect()
     wanted = [row for row in ODD_ROWS if row[0] != 3 and (row[1] or "").split()]
     assert Counter(row[:2] for row in copies) == Counter(wanted * 3)
     assert_own_columns_stay(copies)

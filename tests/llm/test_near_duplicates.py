@@ -9,15 +9,20 @@ import pytest
 
 from sortroom.llm import near_duplicates
 from sortroom.llm.chosen_path import Forest
+from sortroom.llm.leaves import needed_visits
 from sortroom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from sortroom.llm.shingles import Shingling
+from sortroom.llm.shingles import SKETCH_LENGTH, Shingling
+from sortroom.operators.sizing import local_frame
+from sortroom.session import session_settings
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, assert_own_columns_stay, documents, with_clashing_columns
 
 
 def plain_groups(texts, length):
     split = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1)) if words} for words in split]
+    sets = [
+        {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1)) if words} for words in split
+    ]
     component = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if component[a] != component[b] and one and 9 * len(one & other) >= 4 * (len(one) + len(other)):
@@ -62,10 +67,32 @@ def test_deep_trees_small_tiles_and_salted_joins_change_nothing(spark, monkeypat
     assert_rows(found, plain_groups(texts, 2))
 
 
+@pytest.mark.parametrize("piece_size", [4, 100])
+def test_exactly_the_alike_pairs_of_a_leaf_call_for_a_visit(spark, piece_size):
+    rng, members = random.Random(12), []
+    for node, (size, alike) in enumerate([(2, 1), (5, 4), (9, 1), (40, 25)]):
+        for doc in range(100 * node, 100 * node + size):
+            place = {"doc": doc, "label": -1 if doc % 100 < alike else doc, "block": doc, "load": 1.0}
+            sketch = bytes(rng.choices([0, 1], k=SKETCH_LENGTH))
+            members.append({"node": node, "size": size, "alike": alike, "major": -1, **place, "sketch": sketch})
+    expected = [
+        (one["doc"], other["doc"])
+        for one, other in combinations(members, 2)
+        if one["node"] == other["node"] and one["label"] != other["label"]
+        if sum(a == b for a, b in zip(one["sketch"], other["sketch"])) >= 128
+    ]
+    schema = "node long, size long, alike long, major long, doc long, label long, block long, load double"
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        visits = needed_visits(local_frame(spark, members, f"{schema}, sketch binary"), piece_size, least_agreement=128)
+        assert_rows(visits.selectExpr("least(doc, block) AS a", "greatest(doc, block) AS b"), expected)
+
+
 @pytest.mark.parametrize("recall", [0.7, 0.99])
 def test_pairs_at_the_threshold_meet_as_often_as_promised(recall):
     forest, pairs = Forest(0.8, recall), 500
-    texts = [" ".join(f"{pair}_{n}" for n in range(first, first + 45)).encode() for pair in range(pairs) for first in (0, 5)]
+    texts = [
+        " ".join(f"{pair}_{n}" for n in range(first, first + 45)).encode() for pair in range(pairs) for first in (0, 5)
+    ]
     sketches = np.array([list(own["sketch"]) for own in Shingling(1, Fraction(4, 5)).sketches(texts)], np.uint8)
     owners, nodes = np.divmod(np.arange(len(texts) * forest.trees()), forest.trees())
     # Each pair has trees of its own, since the promise is an average over all possible trees.

@@ -14,7 +14,15 @@ from sortroom.llm.personal_examples import EXAMPLES, synthetic_examples
 from sortroom.llm.queries import personal_data_scan
 from sortroom.operators.sizing import local_frame
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, assert_own_columns_stay, documents, in_order, plan_of, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    ODD_TEXTS,
+    assert_own_columns_stay,
+    documents,
+    in_order,
+    plan_of,
+    with_clashing_columns,
+)
 
 
 def digits(value):
@@ -49,7 +57,26 @@ def model(spark):
 
 def test_strict_spans_equal_plain_python(spark, tmp_path):
     rng = random.Random(5)
-    pieces = ["a", "_", "@", ".", ".", "x.y", "+1", " ", "-", "(", "255.1.", "1.0", "256", "0000", "4111", "000000000001", "é", "😀"]
+    pieces = [
+        "a",
+        "_",
+        "@",
+        ".",
+        ".",
+        "x.y",
+        "+1",
+        " ",
+        "-",
+        "(",
+        "255.1.",
+        "1.0",
+        "256",
+        "0000",
+        "4111",
+        "000000000001",
+        "é",
+        "😀",
+    ]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(rng.choices(pieces, k=length)) for length in [*[80] * 300, 20_000])]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [(doc_id, *plain_report(text)) for doc_id, text in enumerate(texts)]
@@ -68,13 +95,14 @@ def test_format_and_context_decide_beyond_the_strict_patterns(spark, model):
         "Paid by card 4111 1111 1111 1111 12 27": "Paid by card # 12 27",
         "They were born 1984-03-12 in town": "They were born # in town",
         "seen from 2001:db8:85a3::7334 twice": "seen from # twice",
+        "A strict match such as logo@2x.png always goes": "A strict match such as # always goes",
     }
     harmless = [
         "Your order 2025550143 has shipped",
         "Published 1984-03-12 at 10:45:30",
         "Pi is about 3.14159265358979 and e is less",
         "The war of 1914-1918 cost 1.250.000 lives",
-        "See logo@2x.png and tracking number 9400111899223197",
+        "See café@2x.png and tracking number 9400111899223197",
     ]
     docs = documents(spark, [*redacted, *harmless])
     assert in_order(redact_personal_data(docs, model, "#"), "text") == [*redacted.values(), *harmless]
@@ -83,7 +111,11 @@ def test_format_and_context_decide_beyond_the_strict_patterns(spark, model):
 def test_unseen_examples_are_judged_well(spark, model):
     unseen = synthetic_examples(spark, EXAMPLES + 2000).offset(EXAMPLES)
     rows = find_personal_data(unseen, model).collect()
-    covered = [any(got.start <= true.start and got.end >= true.end for got in row.personal_data) for row in rows for true in row.spans]
+    covered = [
+        any(got.start <= true.start and got.end >= true.end for got in row.personal_data)
+        for row in rows
+        for true in row.spans
+    ]
     needless = [any(got.probability < 1 for got in row.personal_data) for row in rows if not row.spans]
     assert np.mean(covered) > 0.97 and np.mean(needless) < 0.03
 
@@ -91,10 +123,16 @@ def test_unseen_examples_are_judged_well(spark, model):
 def test_trees_learn_an_interaction_and_run_natively(spark):
     features = np.random.default_rng(6).integers(0, 6, (600, 3)).astype(float)
     truth = (features[:, 0] > 1) ^ (features[:, 2] > 3)
-    trees = BoostedTrees.fit(features[:300], truth[:300], rounds=15, depth=3).calibrated(features[300:400], truth[300:400])
+    trees = BoostedTrees.fit(
+        features[:300], truth[:300], rounds=15, depth=3
+    ).calibrated(features[300:400], truth[300:400])
     assert ((trees.predict(features[400:]) > 0.5) == truth[400:]).all()
-    rows = local_frame(spark, ({"doc_id": n, "own": own} for n, own in enumerate(features)), "doc_id int, own array<double>")
-    assert in_order(rows.withColumn("chance", trees.probability(F.col("own"))), "chance") == pytest.approx(trees.predict(features))
+    rows = local_frame(
+        spark, ({"doc_id": n, "own": own} for n, own in enumerate(features)), "doc_id int, own array<double>"
+    )
+    assert in_order(
+        rows.withColumn("chance", trees.probability(F.col("own"))), "chance"
+    ) == pytest.approx(trees.predict(features))
 
 
 def test_hostile_runs_neither_stall_nor_overflow_the_stack(spark, model):

@@ -11,7 +11,9 @@ from sortroom.storage import staged
 from tests.llm.corpus import assert_own_columns_stay, documents, labels, prose, with_clashing_columns, words
 
 QUESTION = prose("question", 3)
-CLEAN = [(n, prose(n, 12)) for n in range(40)] + [(40, prose("long", 3000)), (None, prose("no id", 12)), (5, prose(5, 12))]
+CLEAN = [(n, prose(n, 12)) for n in range(40)] + [
+    (40, prose("long", 3000)), (None, prose("no id", 12)), (5, prose(5, 12))
+]
 JUNK = [(100 + n, "$$$ ".join(words(random.Random(n), 80))) for n in range(10)] + [(110, None), (111, "")]
 COPIES = [(200, prose(0, 12)), (201, prose(1, 12) + " Ti.")]
 LEAKS = [(300, f"{prose(300, 12)}\n{QUESTION}")]

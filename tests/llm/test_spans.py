@@ -24,6 +24,8 @@ def test_matches_are_located_and_replaced_in_code_points(spark):
     texts = ["".join(rng.choices("aab😀é\ufeff ", k=length)) for length in [*range(60), 50_000]]
     text = F.col("text")
     overlapping = F.concat(spans.matches(text, "a+"), spans.matches(text, "ab"))
-    found = documents(spark, texts).withColumns({"runs": spans.matches(text, "a+"), "cut": spans.replaced(text, overlapping, "#")})
+    found = documents(spark, texts).withColumns(
+        {"runs": spans.matches(text, "a+"), "cut": spans.replaced(text, overlapping, "#")}
+    )
     assert in_order(found, "runs") == [[(*run.span(), run[0]) for run in re.finditer("a+", own)] for own in texts]
     assert in_order(found, "cut") == [re.sub("(a+b?)+", "#", own) for own in texts]

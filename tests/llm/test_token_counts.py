@@ -49,7 +49,9 @@ def test_ties_and_unknown_characters(vocabulary, seed, byte_fallback):
 
 def test_odd_rows_are_counted(spark, vocabulary):
     odd = [*ODD_ROWS, (20, "z" * 100_000)]
-    rows, count = with_token_counts(with_clashing_columns(documents(spark, odd)), vocabulary).collect(), real_counter(vocabulary)
+    rows, count = with_token_counts(
+        with_clashing_columns(documents(spark, odd)), vocabulary
+    ).collect(), real_counter(vocabulary)
     assert [row.n_tokens for row in rows] == [count(text) for _, text in odd] and rows[0].n_tokens == 0
     assert_own_columns_stay(rows)
     assert with_token_counts(documents(spark, []), vocabulary).collect() == []
