@@ -52,7 +52,8 @@ def _least_within_two_steps(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.selectExpr("inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
     steps = staged(both_ways.groupBy("node").agg(F.min_by("other", rank("other")).alias("near")), "steps")
     walks = look_up(steps, steps.toDF("near", "far"), ["near"], spread_by=["node"])
-    return walks.select("node", F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near")).alias("label"))
+    label = F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near"))
+    return walks.select("node", label.alias("label"))
 
 
 def _between_labels(edges: DataFrame, merged: DataFrame) -> DataFrame:

@@ -85,7 +85,10 @@ def searched_mail(mail: DataFrame, feeds: Feeds) -> DataFrame:
     mail = mail.where(reduce(or_, wanted, F.lit(False)))
     if "filed_on" not in mail.columns:
         return mail
-    # Only a filter on nothing but paths skips files. A day to spare allows for the folders' time zone.
-    is_old = {start: F.coalesce(F.date_add("filed_on", 1) < F.lit(str(start)).cast("date"), F.lit(False)) for start, _ in mailboxes}
-    by_path = (F.col("mailbox").isin(names) & ~is_old[start] for (start, _), names in mailboxes.items())
+
+    def filed_since(start: date) -> Column:
+        """Only a filter on nothing but paths skips files. A day to spare allows for the folders' time zone."""
+        return F.coalesce(F.date_add("filed_on", 1) >= F.lit(str(start)).cast("date"), F.lit(True))
+
+    by_path = (F.col("mailbox").isin(names) & filed_since(start) for (start, _), names in mailboxes.items())
     return mail.where(reduce(or_, by_path, F.lit(False)))

@@ -27,7 +27,8 @@ def similar_sets(elements: DataFrame, scope: str, owner: Sequence[str], threshol
     owners = staged(members.groupBy(scope, "owner").agg(set_id, F.count("*").alias("size")), "owners")
     copies = F.min("owner").alias("owner"), F.count("*").alias("copies")
     sets = staged(owners.groupBy("set_id", scope, "size").agg(*copies), "sets")
-    contents = staged(look_up(members, sets, [scope, "owner"], spread_by=["element"]).dropna(subset="set_id"), "contents")
+    in_sets = look_up(members, sets, [scope, "owner"], spread_by=["element"])
+    contents = staged(in_sets.dropna(subset="set_id"), "contents")
 
     equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
     set_pairs = _verified(_candidates(contents, scope, threshold), contents, threshold).unionByName(equal)

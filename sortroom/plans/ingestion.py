@@ -326,13 +326,18 @@ def recover_downloads(
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     feeds = read_feeds(spark, data_dir, clock).where("if_exists = 'append'")
+    mail = read_mail(spark, data_dir)
     bundles, drive_files = (
-        build_loader(data_dir, warehouse, feeds.of_kind(kind), web, advance_cursors=False).load(read_mail(spark, data_dir))
+        build_loader(data_dir, warehouse, feeds.of_kind(kind), web, advance_cursors=False).load(mail)
         for kind in (BUNDLE, DRIVE)
     )
     tried = bundles.outcomes().union(drive_files.outcomes().where(F.col("file_key").startswith(FILE_PREFIX)))
     return tried.where("outcome NOT IN ('known', 'skipped')").selectExpr(
-        *ITEM_ID, "kind", "outcome", "target_table AS table_name", "IF(target_table IS NULL, 0, row_count) AS rows_loaded"
+        *ITEM_ID,
+        "kind",
+        "outcome",
+        "target_table AS table_name",
+        "IF(target_table IS NULL, 0, row_count) AS rows_loaded",
     )
 
 

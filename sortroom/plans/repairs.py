@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import replace
 from functools import partial
 
@@ -33,6 +34,9 @@ CORRECTION_SCHEMA = (
     " updated_datetime timestamp, rows_removed bigint, rows_added bigint, received_at timestamp, load_batch bigint"
 )
 
+_VERSION = (*FILE_KEY, "message_id", "part_no")
+_LOWER_COLUMNS = "transform(columns, name -> lower(name))"
+
 
 def merge_dated_tables(
     spark: SparkSession,
@@ -50,8 +54,11 @@ def merge_dated_tables(
 
     tables = warehouse.destinations.catalog.read_last()
     items = warehouse.audit.read().join(broadcast_if_small(tables.drop("columns")), "table_name")
-    own_columns = items.where("outcome = 'loaded' AND batch >= since_batch").selectExpr("table_name", "explode(columns) AS name")
-    own_columns = own_columns.selectExpr("table_name", "lower(name) AS column_name", "false AS added").distinct()
+    own_columns = (
+        items.where("outcome = 'loaded' AND batch >= since_batch")
+        .selectExpr("table_name", f"explode({_LOWER_COLUMNS}) AS column_name", "false AS added")
+        .distinct()
+    )
     moved = items.where("outcome = 'diverted'").selectExpr(*ITEM_ID, "true AS is_moved").distinct()
     counts = (
         warehouse.destinations.read_all()
@@ -64,7 +71,7 @@ def merge_dated_tables(
         .agg(*(F.sum(name).alias(name) for name in ("row_count", "moved_rows", "filled_cells")))
     )
     return (
-        tables.selectExpr("table_name", "posexplode(transform(columns, name -> lower(name))) AS (position, column_name)")
+        tables.selectExpr("table_name", f"posexplode({_LOWER_COLUMNS}) AS (position, column_name)")
         .join(own_columns, ["table_name", "column_name"], "left")
         .join(counts, ["table_name", "position"], "left")
         .fillna({"added": True, "row_count": 0, "moved_rows": 0, "filled_cells": 0})
@@ -80,13 +87,14 @@ def fold_dated_tables(warehouse: Warehouse) -> None:
     """
     spark, destinations, batch = warehouse.spark, warehouse.destinations, finish_open_batch(warehouse)
     tables = destinations.tables()
-    diversions = warehouse.audit.read().where("outcome = 'diverted'").groupBy("table_name").agg(F.collect_set("target_table"))
-    folds = {
-        main: dated for main, names in diversions.collect() if (dated := [tables[name] for name in sorted(names) if name in tables])
-    }
+    diversions = warehouse.audit.read().where("outcome = 'diverted'").select("table_name", "target_table").distinct()
+    folds = defaultdict(list)
+    for main, dated in sorted(diversions.collect()):
+        if dated in tables:
+            folds[tables.get(main, Table(main, (), batch))].append(tables[dated])
     if not folds:
         return
-    moves = [partial(_fold, destinations, tables.get(main, Table(main, (), batch)), folds[main], batch) for main in folds]
+    moves = [partial(_fold, destinations, main, dated, batch) for main, dated in folds.items()]
     tables |= {table.table_name: table for table in run_together(spark, moves)}
     retired = [tables.pop(table.table_name) for dated in folds.values() for table in dated]
     destinations.publish(tables.values(), batch)
@@ -131,15 +139,26 @@ def reload_corrected_files(
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     if finish_open_batch(warehouse) == 0:
         backfill_destinations(spark, data_dir, warehouse.root, clock, web)
-    destinations, record = warehouse.destinations, BatchTable(spark, f"{warehouse.root}/corrections", CORRECTION_SCHEMA)
+    record = BatchTable(spark, f"{warehouse.root}/corrections", CORRECTION_SCHEMA)
     feeds = _only_appended_to(read_feeds(spark, data_dir, clock)).single_file()
     inspected = inspect_mail(read_mail(spark, data_dir), feeds, web or stored_web(spark, data_dir))
-    blocks = staged(inspected.where("status = 'ok'").select(*FILE_KEY, *ARRIVAL_ORDER, "row_count", *BLOCK_COLUMNS), "versions")
+    readable = inspected.where("status = 'ok'").select(*FILE_KEY, *ARRIVAL_ORDER, "row_count", *BLOCK_COLUMNS)
+    _apply_corrections(warehouse, record, feeds, staged(readable, "versions"))
+
+    in_force = record.read().join(_loaded_versions(warehouse, record), [*_VERSION, "load_batch"], "left_semi")
+    sizes = warehouse.destinations.read_all(feeds).groupBy("table_name").count().toDF("destination", "destination_rows")
+    sized = in_force.join(sizes, "destination", "left").fillna({"destination_rows": 0})
+    return sized.select(*record.read().columns, "destination_rows").drop("received_at", "load_batch", "batch")
 
+
+def _apply_corrections(warehouse: Warehouse, record: BatchTable, feeds: Feeds, blocks: DataFrame) -> None:
+    """Swap in the newest versions among some readable blocks, and only then record them."""
+    destinations = warehouse.destinations
     resent = staged(_resent_files(_loaded_versions(warehouse, record), tables_of(blocks)), "resent")
-    version = [*FILE_KEY, "message_id", "part_no"]
-    new_rows = conformed_rows(blocks.join(broadcast_if_small(resent.select(*version, "destination", "load_batch")), version))
-    corrections = staged(resent.join(_changed_files(destinations, feeds, resent, new_rows), list(FILE_KEY), "left_semi"), "corrections")
+    places = broadcast_if_small(resent.select(*_VERSION, "destination", "load_batch"))
+    new_rows = conformed_rows(blocks.join(places, list(_VERSION)))
+    changed = _changed_files(destinations, feeds, resent, new_rows)
+    corrections = staged(resent.join(changed, list(FILE_KEY), "left_semi"), "corrections")
 
     tables = destinations.tables()
     if touched := corrections.groupBy("destination").agg(F.collect_set("load_batch")).collect():
@@ -147,11 +166,6 @@ def reload_corrected_files(
             _swap_files(destinations, tables[name], batches, corrections.where(F.col("destination") == name), new_rows)
         record.write(corrections, record.last_batch() + 1)
 
-    in_force = record.read().join(_loaded_versions(warehouse, record), [*version, "load_batch"], "left_semi")
-    sizes = destinations.read_all(feeds).groupBy(F.col("table_name").alias("destination")).agg(F.count("*").alias("destination_rows"))
-    sized = in_force.join(sizes, "destination", "left").fillna({"destination_rows": 0})
-    return sized.select(*record.read().columns, "destination_rows").drop("received_at", "load_batch", "batch")
-
 
 def _only_appended_to(feeds: Feeds) -> Feeds:
     others = feeds.frame.where("is_valid AND if_exists != 'append'").select("destination")
@@ -160,9 +174,12 @@ def _only_appended_to(feeds: Feeds) -> Feeds:
 
 def _loaded_versions(warehouse: Warehouse, record: BatchTable) -> DataFrame:
     """For each file that the tables hold, the version that was loaded or that last corrected it."""
-    held = warehouse.held_files().selectExpr(*FILE_KEY, "target_table AS destination", "batch AS load_batch", *ARRIVAL_ORDER, "row_count")
     place = [*FILE_KEY, "destination", "load_batch"]
-    corrected = record.read().withColumnRenamed("rows_added", "row_count").join(held, place, "left_semi").select(held.columns)
+    held = warehouse.held_files().selectExpr(
+        *FILE_KEY, "target_table AS destination", "batch AS load_batch", *ARRIVAL_ORDER, "row_count"
+    )
+    recorded = record.read().withColumnRenamed("rows_added", "row_count")
+    corrected = recorded.join(held, place, "left_semi").select(held.columns)
     newest = F.max(F.struct(*ARRIVAL_ORDER, "row_count")).alias("version")
     return aggregate_by(held.union(corrected), place, newest).select(*place, "version.*")
 
@@ -193,7 +210,9 @@ def _changed_files(destinations: Destinations, feeds: Feeds, resent: DataFrame,
     return unmatched.union(resent.where("rows_removed != rows_added").select(*FILE_KEY)).distinct()
 
 
-def _swap_files(destinations: Destinations, table: Table, batches: list[int], files: DataFrame, new_rows: DataFrame) -> None:
+def _swap_files(
+    destinations: Destinations, table: Table, batches: list[int], files: DataFrame, new_rows: DataFrame
+) -> None:
     """Rewrite only the batches of a table that hold corrected files."""
     keys = broadcast_if_small(files.select(F.struct(*FILE_KEY).alias("load_table")))
     stored = destinations.stored_rows(table).where(F.col("load_batch").isin(batches))

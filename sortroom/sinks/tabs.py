@@ -33,7 +33,8 @@ def export_tab(report: DataFrame, keys: Sequence[str], path: str, null_text: str
 
 def read_typed_tab(spark: SparkSession, path: str, schema: StructType, null_text: str = MISSING_TEXT) -> DataFrame:
     """Read one exported tab back as the report that it was written from."""
-    return spark.read.options(**_CSV_OPTIONS, nullValue=null_text, multiLine=True, maxColumns=len(schema) + 1).csv(path, schema)
+    reader = spark.read.options(**_CSV_OPTIONS, nullValue=null_text, multiLine=True, maxColumns=len(schema) + 1)
+    return reader.csv(path, schema)
 
 
 def read_tabs(spark: SparkSession, root: str, folders: Mapping[str, str]) -> DataFrame:

@@ -35,7 +35,8 @@ class SharedDrive:
         own = {"url": address, "file_key": address, "item_no": F.col("file_id"), "part_no": F.lit(0)}
         is_listed = F.col("file_id").isNotNull()
         listed = links.join(broadcast_if_small(listing), ["url", "kind"], "left")
-        return listed.withColumns({name: F.when(is_listed, own[name]).otherwise(F.col(name)) for name in own}).drop("file_id")
+        changed = {name: F.when(is_listed, value).otherwise(F.col(name)) for name, value in own.items()}
+        return listed.withColumns(changed).drop("file_id")
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         responses = self.files.select(

@@ -156,9 +156,15 @@ def _bundle(rng, web):
 
 
 def _drive_file(rng, file_id):
-    outages = [None, None, *(datetime(2024, 1, day, 4, 30, second, tzinfo=UTC) for day in (10, 11) for second in (0, 1))]
+    outages = [
+        None, None, *(datetime(2024, 1, day, 4, 30, second, tzinfo=UTC) for day in (10, 11) for second in (0, 1))
+    ]
     folder = f"https://dl.example/{rng.randrange(2)}/sales.csv?day={rng.randrange(25)}"
-    return {**hosted(folder, _payload(rng), rng.choice([200] * 9 + [403])), "file_id": file_id, "available_at": rng.choice(outages)}
+    return {
+        **hosted(folder, _payload(rng), rng.choice([200] * 9 + [403])),
+        "file_id": file_id,
+        "available_at": rng.choice(outages),
+    }
 
 
 def _ledgers(rng, web):

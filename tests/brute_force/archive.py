@@ -210,7 +210,7 @@ class Archive:
         found, stored = [], self.table("drive_files")
         for match in self.matches_of("url_drive"):
             message = match.message
-            urls = {re.sub(r"^<+|>+$", "", token) for token in link_tokens(message.preferred.body_text)}
+            urls = {re.search("https?:[^\"'<>]*", token)[0] for token in link_tokens(message.preferred.body_text)}
             notice_key = message.sent_text and (match.feed.file_pattern or "").lower() + message.sent_text
             for row in (row for row in stored if row.url in urls):
                 payload = row.payload if row.http_status == 200 and (row.available_at or now) <= now else None

@@ -174,14 +174,25 @@ def stream_ingest_bundles(archive):
 
 
 def _recovered(archive, now, earlier_runs=()):
-    loaded = {(item.feed.feed_id, item.file_key) for run in earlier_runs for item, outcome in run.with_outcomes() if outcome in WRITTEN}
+    loaded = {
+        (item.feed.feed_id, item.file_key)
+        for run in earlier_runs
+        for item, outcome in run.with_outcomes()
+        if outcome in WRITTEN
+    }
     columns = {table: names for run in earlier_runs for table, names in run.columns.items()}
     for files in (archive.bundles, archive.drive_files(now)):
-        missed = [file for file in unknown(files) if file.feed.if_exists == "append" and (file.feed.feed_id, file.file_key) not in loaded]
+        missed = [
+            file
+            for file in unknown(files)
+            if file.feed.if_exists == "append" and (file.feed.feed_id, file.file_key) not in loaded
+        ]
         run = Run(missed, columns=columns, suffix=f"{now:%Y_%m_%d}")
         for item, outcome in run.with_outcomes():
             if outcome != "skipped":
-                yield *item.ids, item.kind, outcome, run.written_to.get(item.ids), len(item.rows) if outcome in WRITTEN else 0
+                yield *item.ids, item.kind, outcome, run.written_to.get(item.ids), len(
+                    item.rows
+                ) if outcome in WRITTEN else 0
 
 
 def recover_downloads(archive):
@@ -190,7 +201,9 @@ def recover_downloads(archive):
 
 def retry_missed_downloads(archive):
     now = datetime(2024, 1, 10, HOUR, tzinfo=ZONE)
-    return _recovered(archive, now + timedelta(days=1), [scheduled(archive.bundles), scheduled(archive.drive_files(now))])
+    return _recovered(
+        archive, now + timedelta(days=1), [scheduled(archive.bundles), scheduled(archive.drive_files(now))]
+    )
 
 
 def merge_dated_tables(archive):
@@ -208,9 +221,15 @@ def merge_dated_tables(archive):
 def reload_corrected_files(archive):
     others = {feed.destination for feed in archive.feeds if feed.is_valid and feed.if_exists != "append"}
     last = {(file.feed.feed_id, file.file_key): file for file in archive.readable_files}
-    versions = [(old, last[old.feed.feed_id, old.file_key]) for table, old in Run(archive.single_files).held() if table not in others]
+    versions = [
+        (old, last[old.feed.feed_id, old.file_key])
+        for table, old in Run(archive.single_files).held()
+        if table not in others
+    ]
     sizes = Counter(new.table_name for _, new in versions for _ in new.rows)
     for old, new in versions:
         if old.rows != new.rows:
             files = old.message.message_id, new.message.message_id, new.part_no, new.message.sent_at
-            yield old.feed.feed_id, old.file_key, old.table_name, *files, len(old.rows), len(new.rows), sizes[old.table_name]
+            yield old.feed.feed_id, old.file_key, old.table_name, *files, len(old.rows), len(new.rows), sizes[
+                old.table_name
+            ]

@@ -95,7 +95,9 @@ def mail_to_reports(archive):
                 counts = {column: whole_number(row.get(column)) for column, _, _ in MEASURES[spec.channel]}
                 keys = {"report_date": strict_date(row.get("date")), "campaign_name": row.get("campaign_name")}
                 stats[spec.channel].append(SimpleNamespace(journey=spec.journey, **keys, **counts))
-    return [row for row in publish_reports(archive, stats) if (specs[row[0]].journey, specs[row[0]].channel) in supplied]
+    return [
+        row for row in publish_reports(archive, stats) if (specs[row[0]].journey, specs[row[0]].channel) in supplied
+    ]
 
 
 def publish_reports(archive, stats=None):

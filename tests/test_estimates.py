@@ -51,6 +51,13 @@ def test_delay_quantiles_are_within_half_a_percent_of_rank(spark, data_dir, arch
             assert bisect_left(ordered, value) < math.ceil((share + 0.005) * count)
 
 
+def test_the_forecast_learns_from_days_long_past(spark, tmp_path):
+    day = {"journey": "j", "campaign_name": "c", "total_sent": 100}
+    stats = [{**day, "report_date": FORECAST_FROM - timedelta(days=age)} for age in range(99, 120)]
+    forecast = models.forecast_daily_sends(spark, write_tables(tmp_path, email_stats=stats))
+    assert forecast.where("forecast_sent > 0 AND forecast_sent < 1").count() == 14
+
+
 def daily_sends(archive):
     sends = Counter()
     for row in archive.table("email_stats"):
