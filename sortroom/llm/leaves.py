@@ -34,13 +34,14 @@ def needed_visits(leaves: DataFrame, piece_size: int, least_agreement: int) -> D
 def _in_tiles(leaves: DataFrame, piece_size: int) -> DataFrame:
     """A small leaf is one tile. A larger one is cut into pieces, and a tile is a left and a right piece.
 
-    The members with the major label fill the last pieces, which never meet each other.
+    The members with the major label fill the last pieces, which never meet each other. Pieces are
+    made of whole blocks, so that not every piece of a leaf calls for the same visit.
     """
     is_major, piece, other = F.col("label") == F.col("major"), F.col("piece"), F.col("other")
     major_pieces = F.ceil(F.col("alike") / piece_size)
     minor_pieces = F.ceil((F.col("size") - F.col("alike")) / piece_size)
     last = F.when(F.col("size") > piece_size, minor_pieces + major_pieces - 1).otherwise(0)
-    draw = F.xxhash64("node", "doc")
+    draw = F.xxhash64("node", "block")
     own_piece = F.when(is_major, last - F.pmod(draw, major_pieces)).otherwise(F.pmod(draw, minor_pieces))
     last_partner = F.when(is_major, minor_pieces - 1).otherwise(last)
     return (
