@@ -74,6 +74,7 @@ class PieceCounter(dict):
     def __init__(self, vocabulary: UnigramVocabulary) -> None:
         self._scores, self._byte_fallback = vocabulary.scores, vocabulary.byte_fallback
         self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
+        self._alphabet = frozenset(piece for piece in self._scores if len(piece) == 1)
         self._normalize = SentencePieceProcessor(model_proto=vocabulary.model).normalize
         self._automaton = ahocorasick.Automaton()
         for piece, score in self._scores.items():
@@ -87,7 +88,7 @@ class PieceCounter(dict):
         return [sum(map(self.__getitem__, self._words(self._normalize(decoded(text))))) for text in texts]
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(word)
+        count = self._viterbi(word) if self._alphabet.issuperset(word) else self._viterbi_with_unknowns(word)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
@@ -96,6 +97,15 @@ class PieceCounter(dict):
 
     def _viterbi(self, word: str) -> int:
         """Matches come by their end and then longest first, so only a strictly better one takes over."""
+        # Both lists go by a prefix's last character, so the empty prefix is at index -1.
+        scores, counts = [-math.inf] * len(word) + [0.0], [0] * (len(word) + 1)
+        for end, (length, gain) in self._automaton.iter(word):
+            if (score := scores[end - length] + gain) > scores[end]:
+                scores[end], counts[end] = score, counts[end - length] + 1
+        return counts[len(word) - 1]
+
+    def _viterbi_with_unknowns(self, word: str) -> int:
+        """The same recurrence, in which a character that is no piece may also stand alone, at a penalty."""
         scores, counts = [0.0], [0]
         matches = self._automaton.iter(word)
         none_left = (-1, (0, 0.0))
