@@ -131,6 +131,18 @@ def test_a_large_table_gives_all_rows_without_being_held(monkeypatch, file_forma
     assert matching == table["row_count"] == 15_000 and peak < 2 << 20
 
 
+@pytest.mark.parametrize("file_format", ["csv", "excel", "zip", "bundle"])
+def test_rows_that_are_only_counted_are_not_held(file_format):
+    records = [["a", "b"], *([str(number), "x" * 180] for number in range(10_000))]
+    content = workbook_bytes(*records) if file_format in ("excel", "bundle") else csv_bytes(*records)
+    content = zip_bytes(("member", content)) if file_format in ("zip", "bundle") else content
+    tracemalloc.start()
+    (table,) = tables_in(file_format, content, keep_rows=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (table["header"], table["row_count"]) == (["a", "b"], 10_000) and peak < 2 << 20
+
+
 def test_a_bad_last_record_of_a_large_member_gives_no_rows_and_fails_alone(monkeypatch):
     monkeypatch.setattr(tabular, "KEPT_BYTES", 1 << 16)
     large, small = tables_in("bundle", zip_bytes(("a", b"a\n" * 100_000 + b"1,2"), ("b", b"b")))
