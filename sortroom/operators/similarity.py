@@ -13,38 +13,54 @@ from sortroom.storage import staged
 
 BLOCK_ROWS = 256
 
+_DIGESTS = ("digest_1", "digest_2")
+
 
 def similar_sets(elements: DataFrame, scope: str, owner: Sequence[str], threshold: Fraction) -> DataFrame:
     """All pairs of sets of one ``scope`` whose Jaccard similarity reaches a threshold.
 
-    ``elements`` has the ``owner`` columns that name a set, and one text ``element``. The result has
-    ``scope``, the owners as structs ``a`` and ``b`` with ``a < b``, and ``similarity``. Equal sets
-    are searched as one, so a heap of copies costs no more than the pairs that it must return.
+    ``elements`` has the ``owner`` columns that name a set, and one text or binary ``element``. The result
+    has ``scope``, the owners as structs ``a`` and ``b`` with ``a < b``, and ``similarity``. Equal sets
+    are searched as one, so a heap of copies costs no more than the pairs that it must return. The
+    search moves only numbers; the elements themselves are compared for the pairs that it finds.
     """
-    members = staged(elements.select(scope, F.struct(*owner).alias("owner"), "element").distinct(), "elements")
-    digests = (F.bit_xor(F.xxhash64(F.lit(seed), scope, "element")) for seed in (1, 2))
-    set_id = F.concat_ws(" ", *digests).alias("set_id")
-    owners = staged(members.groupBy(scope, "owner").agg(set_id, F.count("*").alias("size")), "owners")
-    copies = F.min("owner").alias("owner"), F.count("*").alias("copies")
-    sets = staged(owners.groupBy("set_id", scope, "size").agg(*copies), "sets")
-    in_sets = look_up(members, sets, [scope, "owner"], spread_by=["element"])
-    contents = staged(in_sets.dropna(subset="set_id"), "contents")
+    members = staged(_numbered(elements, scope, owner), "elements")
+    digests = (F.bit_xor(F.xxhash64(F.lit(name), scope, "element")).alias(name) for name in _DIGESTS)
+    owners = staged(members.groupBy("set_id", scope, "owner").agg(*digests, F.count("*").alias("size")), "owners")
+    copies = F.min("set_id").alias("set_id"), F.count("*").alias("copies")
+    sets = staged(owners.groupBy(*_DIGESTS, scope, "size").agg(*copies), "sets")
+    hashed = members.select("set_id", F.xxhash64(scope, "element").alias("token"))
+    tokens = staged(hashed.join(sets.select("set_id", scope, "size"), "set_id"), "tokens")
+    candidates = staged(_candidates(tokens, scope, threshold), "candidates")
 
     equal = sets.where("copies > 1").selectExpr("set_id AS set_a", "set_id AS set_b", "1D AS similarity")
-    set_pairs = _verified(_candidates(contents, scope, threshold), contents, threshold).unionByName(equal)
+    set_pairs = _verified(candidates, members, threshold).unionByName(equal)
     return _owner_pairs(set_pairs, owners, sets, scope)
 
 
-def _candidates(contents: DataFrame, scope: str, threshold: Fraction) -> DataFrame:
+def _numbered(elements: DataFrame, scope: str, owner: Sequence[str]) -> DataFrame:
+    """The distinct elements of each owner, under a ``set_id`` that holds once they are stored.
+
+    An owner's rows stay together, so its columns compress well and its aggregates need no row per element.
+    """
+    keys = [*owner, scope]
+    distinct = elements.select(*keys, "element").repartition(*keys).distinct()
+    set_id = F.first("_row").over(Window.partitionBy(*keys).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0))
+    return distinct.withColumn("_row", F.monotonically_increasing_id()).select(
+        set_id.alias("set_id"), scope, F.struct(*owner).alias("owner"), "element"
+    )
+
+
+def _candidates(tokens: DataFrame, scope: str, threshold: Fraction) -> DataFrame:
     """Pairs that pass the prefix, length and position filters of PPJoin (Xiao et al., 2008).
 
     With elements ordered from rare to common, the first that two similar sets share comes early in
     both. Only those early, rare elements are joined, so one that many sets hold pairs nothing up.
+    An element goes by its hash, the ``token``. Two with the same token can add a pair, but lose none.
     """
     over, under = threshold.numerator, threshold.denominator
-    elements = contents.select("set_id", scope, "size", "element")
-    counted = with_group_values(elements, [scope, "element"], F.count("*").alias("holders"), spread_by=["set_id"])
-    from_commonest = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("element"))
+    counted = with_group_values(tokens, ["token"], F.count("*").alias("holders"), spread_by=["set_id"])
+    from_commonest = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("token"))
     prefixes = staged(
         counted.where("holders > 1")
         .withColumn("remaining", F.row_number().over(from_commonest).cast("bigint"))
@@ -53,20 +69,20 @@ def _candidates(contents: DataFrame, scope: str, threshold: Fraction) -> DataFra
         "prefixes",
     )
     smaller = prefixes.where(f"remaining * {over + under} >= 2 * size * {over}").selectExpr(
-        scope, "element", "pmod(xxhash64(set_id), blocks) AS block", "struct(size, set_id, remaining) AS a"
+        scope, "token", "pmod(xxhash64(set_id), blocks) AS block", "struct(size, set_id, remaining) AS a"
     )
     larger = prefixes.selectExpr(
-        scope, "element", "explode(sequence(0L, blocks - 1)) AS block", "struct(size, set_id, remaining) AS b"
+        scope, "token", "explode(sequence(0L, blocks - 1)) AS block", "struct(size, set_id, remaining) AS b"
     )
     return (
-        smaller.join(larger, [scope, "element", "block"])
+        smaller.join(larger, ["token", scope, "block"])
         .where(f"a < b AND least(a.remaining, b.remaining) * {over + under} >= (a.size + b.size) * {over}")
         .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size AS size_a", "b.size AS size_b")
         .distinct()
     )
 
 
-def _verified(candidates: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count shared elements piece by piece, so that no row holds a whole large set.
 
     A set is cut by hash into a power of two of pieces. Each piece of the larger set of a pair can
@@ -76,6 +92,8 @@ def _verified(candidates: DataFrame, contents: DataFrame, threshold: Fraction) -
     def pieces(size: str) -> str:
         return f"shiftleft(1L, int(ceil(log2(ceil({size} / {BLOCK_ROWS})))))"
 
+    sides = (F.struct(F.col(f"set_{side}").alias("set_id"), F.col(f"size_{side}").alias("size")) for side in "ab")
+    contents = members.join(candidates.select(F.inline(F.array(*sides))).distinct(), "set_id")
     piece = F.expr(f"pmod(xxhash64(element), {pieces('size')}) AS piece")
     cut = staged(contents.groupBy("set_id", piece).agg(F.collect_list("element").alias("elements")), "pieces")
     wanted = candidates.selectExpr("*", f"explode(sequence(0L, {pieces('size_b')} - 1)) AS piece_b")
@@ -90,10 +108,10 @@ def _verified(candidates: DataFrame, contents: DataFrame, threshold: Fraction) -
 
 def _owner_pairs(set_pairs: DataFrame, owners: DataFrame, sets: DataFrame, scope: str) -> DataFrame:
     """Expand pairs of sets to their owners in tiles, so that no task writes all of a large pair."""
-    blocks = sets.selectExpr("set_id", f"ceil(copies / {BLOCK_ROWS}) AS blocks")
-    members = look_up(owners, blocks, ["set_id"], spread_by=["owner"])
+    blocks = sets.selectExpr(*_DIGESTS, "set_id", f"ceil(copies / {BLOCK_ROWS}) AS blocks")
+    members = look_up(owners.drop("set_id"), blocks, _DIGESTS, spread_by=["owner"])
     bundles = members.groupBy("set_id", F.expr("pmod(xxhash64(owner), blocks) AS block"), scope)
-    tiles, tasks = _with_sides(set_pairs, blocks), owners.sparkSession.sparkContext.defaultParallelism
+    tiles, tasks = _with_sides(set_pairs, blocks.drop(*_DIGESTS)), owners.sparkSession.sparkContext.defaultParallelism
     for side in "ab":
         tiles = tiles.selectExpr("*", f"explode(sequence(0L, blocks_{side} - 1)) AS block_{side}").repartition(tasks)
     return (

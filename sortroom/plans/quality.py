@@ -213,7 +213,7 @@ def near_duplicate_files(
 ) -> DataFrame:
     """All pairs of a feed's files that share most of their rows, and would double them on append."""
     rows = conformed_rows(inspect_archive(spark, data_dir, web))
-    elements = rows.select(*FILE_ID, F.md5(F.to_json("cells")).alias("element"))
+    elements = rows.select(*FILE_ID, F.unhex(F.md5(F.to_json("cells"))).alias("element"))
     return similar_sets(elements, "feed_id", ["message_id", "part_no"], threshold).selectExpr(
         "feed_id",
         "a.message_id AS message_id_a",

@@ -102,6 +102,32 @@ def test_similar_sets_are_exactly_the_similar_pairs(spark, monkeypatch, threshol
     assert_rows(result.select("scope", "a.id", "b.id", "similarity").toDF(*"sabv"), expected)
 
 
+def test_similar_sets_stay_exact_when_hashes_of_elements_collide(spark, monkeypatch, many_partitions):
+    xxhash64 = F.xxhash64
+
+    def colliding(*columns):
+        return xxhash64(*columns) % 7 if list(map(str, columns)) == ["scope", "element"] else xxhash64(*columns)
+
+    monkeypatch.setattr(F, "xxhash64", colliding)
+    test_similar_sets_are_exactly_the_similar_pairs(spark, monkeypatch, Fraction(4, 5))
+
+
+def test_similar_sets_store_unmatched_elements_only_once(spark, monkeypatch):
+    stage, stored_bytes = similarity.staged, []
+
+    def measured(frame, label):
+        table = stage(frame, label)
+        stored_bytes.append(sizing.estimated_bytes(table))
+        return table
+
+    monkeypatch.setattr(similarity, "staged", measured)
+    elements = spark.range(20_000).selectExpr("1 AS scope", "id DIV 100 AS file", "md5(string(id % 19900)) AS element")
+    near_copy = elements.where("file < 199 OR element != md5('0')")
+    result = similarity.similar_sets(near_copy, "scope", ["file"], Fraction(4, 5))
+    assert_rows(result.select("a.file", "b.file", "similarity").toDF(*"abv"), [(0, 199, 0.99)])
+    assert sum(stored_bytes) < 2 * 32 * 20_000
+
+
 def test_long_files_come_in_blocks_and_lose_no_row(spark, monkeypatch):
     monkeypatch.setattr(payloads, "BLOCK_BYTES", 500)
     monkeypatch.setattr(python_steps, "FLUSH_BYTES", 1000)
