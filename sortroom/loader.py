reload_corrected_files: decode the mail once

Symptom: On a new warehouse the job parsed, downloaded and decoded the whole archive twice, and read the result again for every table it corrected.
Evidence: On 150,000 messages the mail was scanned 4 times and the hosted files twice; the second decoding took 47 of 215 task seconds.
Fix: The corrections take old and new versions from the files that the backfill has just decoded, each table's swap reads only the corrected files, and loaded versions come from one pass over the audit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3061 -> 2670 s, shuffle 2.34 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 4.02 GB, longest task 51 -> 76 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 16212 -> 9363 s, shuffle 15.72 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 49.94 -> 23.45 GB, longest task 109 -> 89 s, peak JVM execution memory of a task 539 -> 539 MB; with hot keys, at 1 GB of input CPU 3925 -> 2431 s, shuffle 2.34 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 4.02 GB, longest task 64 -> 59 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -48,13 +48,17 @@ class Loader:
     skip_refused: bool = False
     fail_per_kind: bool = False
 
-    def load(self, mail: DataFrame, run_id: str | None = None) -> Batch:
-        """Finish what a stopped run left, then load the new files in some mail as one batch."""
-        work = WorkFolder(self.warehouse.spark, self.warehouse.work_root)
+    def load(self, mail: DataFrame, run_id: str | None = None, keep_in: WorkFolder | None = None) -> Batch:
+        """Finish what a stopped run left, then load the new files in some mail as one batch.
+
+        Given ``keep_in``, a new folder under the warehouse's ``work_root``, the decoded files stay there.
+        """
+        work = keep_in or WorkFolder(self.warehouse.spark, self.warehouse.work_root)
         batch = self.prepare(mail, work, run_id)
         batch.write_data()
         batch.commit()
-        work.discard()
+        if keep_in is None:
+            work.discard()
         return batch
 
     def prepare(self, mail: DataFrame, work: WorkFolder, run_id: str | None = None) -> Batch:

@@ -347,15 +347,17 @@ def backfill_destinations(
     output_dir: str | None = None,
     clock: RunClock = DEFAULT_CLOCK,
     web: Web | None = None,
+    keep_in: WorkFolder | None = None,
 ) -> DataFrame:
     """Rebuild all single-file destinations and their ledger from the whole archive.
 
     Returns the files, rows and null cells that each table then holds per local day of message time.
+    For ``keep_in``, see ``Loader.load``.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     feeds = read_feeds(spark, data_dir, clock).single_file()
     loader = Loader(warehouse, feeds, web or stored_web(spark, data_dir), advance_cursors=False, rebuild=True)
-    loader.load(read_mail(spark, data_dir))
+    loader.load(read_mail(spark, data_dir), keep_in=keep_in)
     rows = rows_held(loader).withColumn("updated_date", local_date(F.col(STAMP_COLUMN), clock.zone))
     return rows.groupBy("destination", "updated_date").agg(
         F.count_if(F.col("row_no") == 1).alias("file_count"),

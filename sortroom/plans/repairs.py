@@ -15,7 +15,7 @@ from sortroom.functions.text import quoted
 from sortroom.operators.discovery import ARRIVAL_ORDER
 from sortroom.operators.inspection import BLOCK_COLUMNS, cell, conformed_rows, inspect_mail
 from sortroom.operators.payloads import tables_of
-from sortroom.operators.sizing import broadcast_if_small, pinned
+from sortroom.operators.sizing import broadcast_if_small, narrowed, pinned
 from sortroom.operators.skew import aggregate_by
 from sortroom.plans.ingestion import backfill_destinations, run_scheduled
 from sortroom.session import run_together
@@ -26,7 +26,7 @@ from sortroom.sinks.warehouse import ITEM_ID, Warehouse
 from sortroom.sources.feeds import BUNDLE, Feeds, read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.sources.web import Web, stored_web
-from sortroom.storage import output_folder, staged
+from sortroom.storage import WorkFolder, output_folder, staged
 
 FILE_KEY = ("feed_id", "file_key")
 CORRECTION_SCHEMA = (
@@ -137,51 +137,79 @@ def reload_corrected_files(
     append are corrected, and a new warehouse is backfilled first. Returns the corrections in force.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
-    if finish_open_batch(warehouse) == 0:
-        backfill_destinations(spark, data_dir, warehouse.root, clock, web)
     record = BatchTable(spark, f"{warehouse.root}/corrections", CORRECTION_SCHEMA)
     feeds = _only_appended_to(read_feeds(spark, data_dir, clock)).single_file()
-    inspected = inspect_mail(read_mail(spark, data_dir), feeds, web or stored_web(spark, data_dir))
-    readable = inspected.where("status = 'ok'").select(*FILE_KEY, *ARRIVAL_ORDER, "row_count", *BLOCK_COLUMNS)
-    _apply_corrections(warehouse, record, feeds, staged(readable, "versions"))
-
-    in_force = record.read().join(_loaded_versions(warehouse, record), [*_VERSION, "load_batch"], "left_semi")
+    if finish_open_batch(warehouse) == 0:
+        # The backfill decodes every version of every file. If it stops, the next run needs its folder.
+        work = WorkFolder(spark, warehouse.work_root)
+        backfill_destinations(spark, data_dir, warehouse.root, clock, web, keep_in=work)
+        try:
+            inspected = spark.read.parquet(work.path).join(feeds.settings(), "feed_id", "left_semi")
+            _apply_corrections(warehouse, record, feeds, _readable(inspected), just_loaded=True)
+        finally:
+            work.discard()
+    else:
+        inspected = inspect_mail(read_mail(spark, data_dir), feeds, web or stored_web(spark, data_dir))
+        _apply_corrections(warehouse, record, feeds, staged(_readable(inspected), "versions"), just_loaded=False)
+
+    corrected = narrowed(warehouse.held_files(), record.read().select(*FILE_KEY))
+    in_force = record.read().join(_loaded_versions(corrected, record), [*_VERSION, "load_batch"], "left_semi")
     sizes = warehouse.destinations.read_all(feeds).groupBy("table_name").count().toDF("destination", "destination_rows")
     sized = in_force.join(sizes, "destination", "left").fillna({"destination_rows": 0})
     return sized.select(*record.read().columns, "destination_rows").drop("received_at", "load_batch", "batch")
 
 
-def _apply_corrections(warehouse: Warehouse, record: BatchTable, feeds: Feeds, blocks: DataFrame) -> None:
-    """Swap in the newest versions among some readable blocks, and only then record them."""
+def _readable(inspected: DataFrame) -> DataFrame:
+    return inspected.where("status = 'ok'").select(*FILE_KEY, *ARRIVAL_ORDER, "item_no", "row_count", *BLOCK_COLUMNS)
+
+
+def _apply_corrections(
+    warehouse: Warehouse, record: BatchTable, feeds: Feeds, blocks: DataFrame, just_loaded: bool
+) -> None:
+    """Swap in the newest versions among some readable blocks, and only then record them.
+
+    If the tables were ``just_loaded`` from these blocks, the old versions need not be looked for in them.
+    """
     destinations = warehouse.destinations
-    resent = staged(_resent_files(_loaded_versions(warehouse, record), tables_of(blocks)), "resent")
-    places = broadcast_if_small(resent.select(*_VERSION, "destination", "load_batch"))
-    new_rows = conformed_rows(blocks.join(places, list(_VERSION)))
-    changed = _changed_files(destinations, feeds, resent, new_rows)
+    resent = staged(_resent_files(_loaded_versions(warehouse.held_files(), record), tables_of(blocks)), "resent")
+    old_items = resent.selectExpr("feed_id", "old_message_id AS message_id", "old_part_no AS item_no")
+    if just_loaded:
+        old_rows = conformed_rows(blocks.join(broadcast_if_small(old_items), list(ITEM_ID), "left_semi"))
+    else:
+        old_rows = destinations.read_all(feeds).join(broadcast_if_small(old_items), list(ITEM_ID), "left_semi")
+    changed = _changed_files(resent, old_rows, conformed_rows(_blocks_of(resent, blocks)))
     corrections = staged(resent.join(changed, list(FILE_KEY), "left_semi"), "corrections")
 
     tables = destinations.tables()
     if touched := corrections.groupBy("destination").agg(F.collect_set("load_batch")).collect():
+        new_rows = conformed_rows(staged(_blocks_of(corrections, blocks), "corrected-blocks"))
         for name, batches in touched:
-            _swap_files(destinations, tables[name], batches, corrections.where(F.col("destination") == name), new_rows)
+            is_own = F.col("destination") == name
+            _swap_files(destinations, tables[name], batches, corrections.where(is_own), new_rows.where(is_own))
         record.write(corrections, record.last_batch() + 1)
 
 
+def _blocks_of(versions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The blocks of some resent files, with the table and batch that they belong in."""
+    return blocks.join(broadcast_if_small(versions.select(*_VERSION, "destination", "load_batch")), list(_VERSION))
+
+
 def _only_appended_to(feeds: Feeds) -> Feeds:
     others = feeds.frame.where("is_valid AND if_exists != 'append'").select("destination")
     return replace(feeds, frame=pinned(feeds.frame.join(others, "destination", "left_anti")))
 
 
-def _loaded_versions(warehouse: Warehouse, record: BatchTable) -> DataFrame:
-    """For each file that the tables hold, the version that was loaded or that last corrected it."""
+def _loaded_versions(held_files: DataFrame, record: BatchTable) -> DataFrame:
+    """For some files that the tables hold, the version that was loaded or that last corrected each."""
     place = [*FILE_KEY, "destination", "load_batch"]
-    held = warehouse.held_files().selectExpr(
+    held = held_files.selectExpr(
         *FILE_KEY, "target_table AS destination", "batch AS load_batch", *ARRIVAL_ORDER, "row_count"
     )
-    recorded = record.read().withColumnRenamed("rows_added", "row_count")
-    corrected = recorded.join(held, place, "left_semi").select(held.columns)
+    recorded = record.read().withColumnRenamed("rows_added", "row_count").select(held.columns)
+    versions = held.withColumn("is_held", F.lit(True)).union(recorded.withColumn("is_held", F.lit(False)))
     newest = F.max(F.struct(*ARRIVAL_ORDER, "row_count")).alias("version")
-    return aggregate_by(held.union(corrected), place, newest).select(*place, "version.*")
+    files = aggregate_by(versions, place, newest, F.bool_or("is_held").alias("is_held"))
+    return files.where("is_held").select(*place, "version.*")
 
 
 def _resent_files(loaded: DataFrame, files: DataFrame) -> DataFrame:
@@ -200,10 +228,8 @@ def _resent_files(loaded: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _changed_files(destinations: Destinations, feeds: Feeds, resent: DataFrame, new_rows: DataFrame) -> DataFrame:
+def _changed_files(resent: DataFrame, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The files with a row that only one of the two versions has at that position."""
-    old_items = resent.selectExpr("feed_id", "old_message_id AS message_id", "old_part_no AS item_no")
-    old_rows = destinations.read_all(feeds).join(broadcast_if_small(old_items), list(ITEM_ID), "left_semi")
     filled = "sort_array(filter(zip_with(columns, cells, (name, cell) -> (name, cell)), pair -> pair.cell IS NOT NULL))"
     old, new = (rows.selectExpr(*FILE_KEY, "row_no", f"{filled} AS filled") for rows in (old_rows, new_rows))
     unmatched = old.union(new).groupBy(old.columns).count().where("count = 1").select(*FILE_KEY)
