resume_stopped_run: stop redoing work for files already seen

Symptom: Each of the three runs parsed the archive twice, and sent files that were already loaded through every later shuffle and scan.
Evidence: On 150,000 messages the mail was scanned 6 times (787,510 rows), and the last run shuffled 19 MB to decide on files of which 92% were in the ledger.
Fix: The wanted attachments are staged once for all three runs, which still learn what is loaded from the warehouse alone, and known files go past the joins that decide outcomes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1991 -> 1661 s, shuffle 1.02 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.77 GB, longest task 46 -> 31 s, peak JVM execution memory of a task 336 -> 271 MB; at 6 GB of input CPU 10809 -> 6019 s, shuffle 15.36 -> 13.29 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 16.62 GB, longest task 73 -> 58 s, peak JVM execution memory of a task 440 -> 407 MB; with hot keys, at 1 GB of input CPU 2130 -> 1479 s, shuffle 1.02 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.77 GB, longest task 48 -> 29 s, peak JVM execution memory of a task 336 -> 271 MB.

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sortroom.operators.discovery import Mail, ParsedMail
 from sortroom.operators.inspection import Naming, inspect_mail
 from sortroom.operators.outcomes import decide
 from sortroom.operators.payloads import tables_of
+from sortroom.operators.sizing import split_as_written
 from sortroom.session import run_together
 from sortroom.sinks.batches import Batch, finish_open_batch
 from sortroom.sinks.warehouse import ITEM_ID, Warehouse
-from sortroom.sources.feeds import BUNDLE, Feeds
+from sortroom.sources.feeds import ATTACHMENT, BUNDLE, Feeds
 from sortroom.sources.web import Web
 from sortroom.storage import WorkFolder, staging_scope
 
@@ -48,7 +51,7 @@ class Loader:
     skip_refused: bool = False
     fail_per_kind: bool = False
 
-    def load(self, mail: DataFrame, run_id: str | None = None, keep_in: WorkFolder | None = None) -> Batch:
+    def load(self, mail: Mail, run_id: str | None = None, keep_in: WorkFolder | None = None) -> Batch:
         """Finish what a stopped run left, then load the new files in some mail as one batch.
 
         Given ``keep_in``, a new folder under the warehouse's ``work_root``, the decoded files stay there.
@@ -61,7 +64,7 @@ class Loader:
             work.discard()
         return batch
 
-    def prepare(self, mail: DataFrame, work: WorkFolder, run_id: str | None = None) -> Batch:
+    def prepare(self, mail: Mail, work: WorkFolder, run_id: str | None = None) -> Batch:
         """Decode the mail into a work folder and store the outcome of every file. Loads nothing."""
         warehouse, spark = self.warehouse, self.warehouse.spark
         number = finish_open_batch(warehouse)
@@ -73,10 +76,13 @@ class Loader:
             inspected = inspect_mail(mail, self.feeds, self.web, self._ledger(), self.naming)
             inspected = warehouse.destinations.admit(inspected)
             usable_rows = F.when(F.col("status") == "ok", F.col("rows")).alias("rows")
-            # Sorted and in short pages, so that the job of one table skips the pages of the others.
-            blocks = inspected.select(*_STAGED_COLUMNS, usable_rows).sortWithinPartitions("table_name")
+            # Sorted and in short pages, so that a job for one table or status skips the pages of the others.
+            blocks = inspected.select(*_STAGED_COLUMNS, usable_rows).sortWithinPartitions("table_name", "status")
             writer = blocks.write.option("parquet.page.row.count.limit", BLOCKS_PER_PAGE)
-            run_together(spark, [lambda: writer.parquet(work.path), batch.record_run])
+            # Stored attachments are denser than their mail, so a full split would give a task more to sort.
+            is_dense = isinstance(mail, ParsedMail) and ATTACHMENT in self.feeds.kinds
+            with split_as_written(mail.files) if is_dense else nullcontext():
+                run_together(spark, [lambda: writer.parquet(work.path), batch.record_run])
 
         items = tables_of(spark.read.schema(blocks.schema).parquet(work.path))
         tables = warehouse.destinations.existing(self.feeds).where(F.lit(not self.rebuild))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sortroom.functions import links
 from sortroom.functions.text import contains_ignoring_case
-from sortroom.operators.matching import match_mail
+from sortroom.operators.matching import match_mail, within_windows
 from sortroom.operators.messages import with_parts
 from sortroom.sources.feeds import ATTACHMENT, BUNDLE, DRIVE, INVALID, LINK, Feeds
+from sortroom.storage import staged
 
 # What identifies an attached or linked file, and the order in which files arrived.
 FILE_ID = ("feed_id", "message_id", "part_no")
@@ -18,13 +21,48 @@ ARRIVAL_ORDER = ("received_at", "message_id", "part_no")
 _CARRIED = ("feed_id", "message_id", "received_at", "sent_at", "sender", "kind", "file_format")
 
 
-def discover_files(mail: DataFrame, feeds: Feeds, content: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class ParsedMail:
+    """The stored ``files`` that some ``feeds`` want from some mail.
+
+    It stands in for that mail in loads of any of these feeds, with the same or narrower windows.
+    """
+
+    files: DataFrame
+    feeds: Feeds
+
+    def where(self, condition: Column) -> ParsedMail:
+        """Some of the messages, picked by ``message_id`` or ``received_at``."""
+        return ParsedMail(self.files.where(condition), self.feeds)
+
+    def files_of(self, feeds: Feeds) -> DataFrame:
+        return self.files if _windows(feeds) == _windows(self.feeds) else within_windows(self.files, feeds)
+
+
+Mail = DataFrame | ParsedMail
+
+
+def parse_once(mail: DataFrame, feeds: Feeds) -> Mail:
+    """Find and stage the feeds' files, with the bytes of attachments, for a job that loads its mail several times.
+
+    The files of feeds that share an id could not be told apart later, so for those the mail stays as it is.
+    """
+    ids = [feed_id for feed_id, *_ in _windows(feeds)]
+    if None in ids or len(set(ids)) < len(ids):
+        return mail
+    return ParsedMail(staged(discover_files(mail, feeds), "parsed-mail"), feeds)
+
+
+def discover_files(mail: Mail, feeds: Feeds, content: bool = True) -> DataFrame:
     """One row per file that a feed wants, found in a single pass without a shuffle.
 
     Adds ``part_no``, ``item_no``, ``file_key``, ``other_key``, ``url`` and, if asked for, the
     ``content`` of attachments. A link feed's message gives a row even without a link, and so does
     each message of an invalid feed, so that both can be reported.
     """
+    if isinstance(mail, ParsedMail):
+        files = mail.files_of(feeds)
+        return files if content else files.withColumn("content", F.expr("binary(NULL)"))
     kinds = feeds.kinds
     with_content = content and ATTACHMENT in kinds
     finders = {
@@ -56,6 +94,10 @@ def is_attachment(part: Column) -> Column:
     return part["disposition"].isNotNull() & part["file_name"].isNotNull()
 
 
+def _windows(feeds: Feeds) -> list[tuple]:
+    return feeds.frame.select("feed_id", "window_start", "window_end").collect()
+
+
 def _matched_parts(mail: DataFrame, feeds: Feeds, content: bool, body_text: bool) -> DataFrame:
     matches = match_mail(mail, feeds, "kind", "file_format", "file_pattern", "report_names")
     worth_parsing = F.when(F.col("kind") != INVALID, F.col("raw_message")).alias("raw_message")

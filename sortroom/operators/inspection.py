@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sortroom.functions.names import STAMP_COLUMN, member_column_names, member_source_name
 from sortroom.functions.text import all_differ_ignoring_case
-from sortroom.operators.discovery import FILE_ID, discover_files
+from sortroom.operators.discovery import FILE_ID, Mail, ParsedMail, discover_files
 from sortroom.operators.ledger import mark_known
 from sortroom.operators.payloads import decode, download, records_of
 from sortroom.operators.sizing import broadcast_if_small, fits_broadcast
@@ -39,7 +39,7 @@ class Naming:
 
 
 def inspect_mail(
-    mail: DataFrame,
+    mail: Mail,
     feeds: Feeds,
     web: Web | None = None,
     ledger: DataFrame | None = None,
@@ -100,8 +100,8 @@ def is_usable_header(column_names: Column) -> Column:
     return (F.array_size(column_names) > 0) & all_differ_ignoring_case(column_names, STAMP_COLUMN)
 
 
-def _attached_files(mail: DataFrame, feeds: Feeds, ledger: DataFrame | None) -> DataFrame:
-    """Attachments with their content. Their bytes are never staged.
+def _attached_files(mail: Mail, feeds: Feeds, ledger: DataFrame | None) -> DataFrame:
+    """Attachments with their content. Their bytes are never staged for a single load.
 
     A ledger too large to broadcast meets only their names, in a pass of its own.
     """
@@ -109,7 +109,8 @@ def _attached_files(mail: DataFrame, feeds: Feeds, ledger: DataFrame | None) ->
     if ledger is None or fits_broadcast(ledger):
         marked = mark_known(files, ledger, second_key=False)
     else:
-        names = mark_known(discover_files(mail, feeds, content=False), ledger, second_key=False)
+        names = discover_files(mail, feeds, content=False)
+        names = mark_known(names, ledger, second_key=False, is_stored=isinstance(mail, ParsedMail))
         known = staged(names.where("is_known").select(*FILE_ID, "is_known"), "known")
         marked = files.join(broadcast_if_small(known), list(FILE_ID), "left").fillna({"is_known": False})
     no_download = "int(NULL) AS http_status", NO_LARGE_FILE, "string(NULL) AS fetch_error"

@@ -35,19 +35,29 @@ def unmatched_mail(mail: DataFrame, feeds: Feeds) -> DataFrame:
     return with_headers(mail, "sender", "subject").join(_searches(feeds), _is_match(feeds), "left_anti")
 
 
+def within_windows(files: DataFrame, feeds: Feeds) -> DataFrame:
+    """Of rows that have a ``feed_id`` and ``received_at``, those of some feeds that arrived in the feed's window."""
+    placed = files.join(_searches(feeds), "feed_id").withColumn("mailbox", F.col("_search.mailbox"))
+    return searched_mail(placed, feeds).where(_is_in_window(feeds)).select(files.columns)
+
+
 def _searches(feeds: Feeds, *settings: str) -> DataFrame:
     search = F.struct("mailbox", "sender", "subject", "window_start", "window_end")
     return feeds.settings(search.alias("_search"), *settings)
 
 
-def _is_match(feeds: Feeds) -> Column:
+def _is_in_window(feeds: Feeds) -> Column:
     arrival = local_date(F.col("received_at"), feeds.clock.zone)
     is_outside = (arrival < F.col("_search.window_start")) | (arrival >= F.col("_search.window_end"))
+    return ~F.coalesce(is_outside, F.lit(False))
+
+
+def _is_match(feeds: Feeds) -> Column:
     return (
         (F.col("mailbox") == F.col("_search.mailbox"))
         & contains_ignoring_case(F.col("sender"), F.col("_search.sender"))
         & contains_ignoring_case(F.col("subject"), F.col("_search.subject"))
-        & ~F.coalesce(is_outside, F.lit(False))
+        & _is_in_window(feeds)
     )
 
 

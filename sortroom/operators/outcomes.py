@@ -51,11 +51,14 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, fail_per_kind: boo
     All kinds share one order. With ``fail_per_kind``, though, a table that this batch creates refuses
     only the items of the kind that created it, as if attachments, links and bundles were loaded alone.
     """
+    # Known files bear on no other outcome. Kept apart, they cross no shuffle and are stored in files of their own.
+    is_known = F.col("status") == "known"
+    known = items.where(is_known).selectExpr("*", "false AS is_first_copy", "status AS outcome")
     table = ["table_name"]
     is_loadable = F.expr("status = 'ok' AND is_first_copy AND NOT is_unmapped AND has_usable_name")
     load = F.when(is_loadable, F.struct(*LOAD_ORDER, "columns"))
     replace = F.when(F.col("if_exists") == "replace", load)
-    loads = mark_first_copies(items).withColumns({"_load": load, "_replace": replace})
+    loads = mark_first_copies(items.where(~is_known)).withColumns({"_load": load, "_replace": replace})
     if feeds.mixes_bundle_modes:
         loads = _with_columns_of_last_replace(loads, table)
     else:
@@ -81,7 +84,7 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, fail_per_kind: boo
               ELSE 'loaded'
             END"""
     )
-    return placed.withColumn("outcome", outcome).select(
+    decided = placed.withColumn("outcome", outcome).select(
         *(name for name in items.columns if name != "error_text"),
         "is_first_copy",
         "outcome",
@@ -98,6 +101,7 @@ def decide(items: DataFrame, tables: DataFrame, feeds: Feeds, fail_per_kind: boo
                END AS error_text"""
         ),
     )
+    return decided.unionByName(known, allowMissingColumns=True)
 
 
 def _with_columns_of_last_replace(loads: DataFrame, table: Sequence[str]) -> DataFrame:

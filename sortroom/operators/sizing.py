@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sortroom.session import session_settings
 from sortroom.storage import staged
 
 MAX_BROADCAST_BYTES = 8 << 20
@@ -53,6 +55,14 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(tasks) if tasks > 1 and size < cores * _FULL_SCAN_BYTES_PER_CORE else frame
 
 
+def split_as_written(stored: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, scans give a task about one file of a staged table, as much as one task wrote."""
+    spark, conf = stored.sparkSession, stored.sparkSession._jconf
+    file_bytes = estimated_bytes(stored) // max(1, len(stored.inputFiles())) + conf.filesOpenCostInBytes()
+    split_bytes = min(conf.filesMaxPartitionBytes(), file_bytes)
+    return session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+
+
 def pinned(config: DataFrame) -> DataFrame:
     """Fix a configuration table for the length of a run, so that every step sees the same rows.
 

@@ -17,6 +17,7 @@ from sortroom.clock import DEFAULT_CLOCK, RunClock
 from sortroom.functions.dates import local_date
 from sortroom.functions.names import STAMP_COLUMN
 from sortroom.loader import Loader
+from sortroom.operators.discovery import parse_once
 from sortroom.operators.inspection import Naming
 from sortroom.operators.outcomes import FAILED, LOAD_ORDER, UNUSABLE, WRITTEN
 from sortroom.operators.skew import with_group_values
@@ -377,11 +378,13 @@ def resume_stopped_run(
 
     The first run sees the mail received before ``stop_at``. A second finishes it from stored state
     and loads the rest, and a third finds nothing new. Returns the ledger, with the rows that each
-    entry's file has in its table.
+    entry's file has in its table. The mail is parsed beforehand, once for all three; what is loaded
+    already, each run learns from the warehouse alone.
     """
     root = output_folder(spark, output_dir, "warehouse")
     feeds = read_feeds(spark, data_dir, clock).of_kind(ATTACHMENT).scheduled()
     mail = read_mail(spark, data_dir)
+    mail = parse_once(mail, feeds)
 
     stopped = build_loader(data_dir, Warehouse(spark, root), feeds)
     early_mail = mail.where(F.col("received_at") < F.lit(stop_at))

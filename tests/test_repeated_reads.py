@@ -1,15 +1,26 @@
 """Jobs of several steps parse their mail once. All mail here is made up."""
 
 import os
+from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sortroom.operators import messages
-from sortroom.plans import repairs
+from sortroom.operators.discovery import discover_files, parse_once
+from sortroom.operators.sizing import split_as_written
+from sortroom.plans import ingestion, repairs
+from sortroom.session import session_settings
 from sortroom.sinks.destinations import Destinations
 from sortroom.sinks.warehouse import Warehouse
-from tests.builders import feed, hosted, message, write_tables
-from tests.comparing import assert_rows
+from sortroom.sources.feeds import read_feeds
+from sortroom.sources.mail import read_mail
+from sortroom.storage import staged
+from tests.builders import NOON, feed, hosted, message, write_tables
+from tests.comparing import assert_rows, rows_of
+
+LONG_AGO = NOON - timedelta(days=100)
 
 
 @pytest.fixture
@@ -70,3 +81,41 @@ def test_odd_mail_is_corrected_alike_after_a_whole_and_a_stopped_backfill(spark,
             corrections.select("file_key", "message_id", "rows_removed", "rows_added", "destination_rows"),
             [("filled.csv", 4, 1, 1, 4), ("empty.csv", 7, 0, 2, 4), ("twice.csv", 9, 1, 0, 4)],
         )
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_runs_of_a_recovery_drill_share_the_parsed_mail(spark, tmp_path, parsed_messages, broadcast_limit):
+    mail = [
+        *(report(1, "early.csv", "1,x", received_at=LONG_AGO), report(2, "early.csv", "1,y")),
+        *(report(3, "late.csv", "2,", "2,"), report(4, "empty.csv"), report(5, "undated.csv", "3,x", Date=None)),
+        report(6, "known.csv", "4,x"),
+    ]
+    ledger = [{"feed_id": 1, "file_key": key} for key in ("known.csv", "known.csv", None)]
+    data = write_tables(tmp_path / "in", feeds=[feed()], mail_messages=mail, ingest_ledger=ledger)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        entries = ingestion.resume_stopped_run(spark, data, str(tmp_path / "out"))
+        assert_rows(entries.select("message_id", "rows_held"), [(1, 1), (3, 2), (4, 0)])
+    assert parsed_messages() == len(mail)
+
+    audit_files = (tmp_path / "out" / "audit" / "batch=1").glob("*.parquet")
+    assert ["known"] * 3 in [pq.read_table(file)["outcome"].to_pylist() for file in audit_files]
+
+
+@pytest.mark.parametrize("ids", [(1, 2, 3), (1, 1, 1), (None, 2, 3)])
+def test_parsed_mail_gives_narrower_feeds_the_files_of_the_mail_itself(spark, tmp_path, ids):
+    settings = [{"last_run_date": "2024-01-09", "last_run_hour": 0}, {"run_type": None}, {"file_pattern": "a"}]
+    mail = [report(1, "a.csv", received_at=LONG_AGO), *[report(2, "a.csv")] * 2, report(None, "b.csv")]
+    mail += [{**report(3, "c.csv"), "received_at": None}, {**message(4), "raw_message": None}]
+    data = write_tables(tmp_path, feeds=[feed(n, **own) for n, own in zip(ids, settings)], mail_messages=mail)
+    feeds, raw = read_feeds(spark, data), read_mail(spark, data)
+    parsed = parse_once(raw, feeds)
+    for wanted, content in ((feeds, False), (feeds.scheduled(), True), (feeds.behind_cursor(), True)):
+        assert_rows(discover_files(parsed, wanted, content), rows_of(discover_files(raw, wanted, content)))
+
+
+def test_a_staged_table_can_be_read_by_as_many_tasks_as_wrote_it(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    stored = staged(spark.range(tasks, numPartitions=tasks), "numbers")
+    with split_as_written(stored):
+        assert stored.select(F.spark_partition_id()).distinct().count() == tasks
+    assert stored.select(F.spark_partition_id()).distinct().count() < tasks
