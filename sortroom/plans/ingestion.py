retry_missed_downloads: find the links once for all four loads

Symptom: The bundle run, the drive run and both retries each scanned the mail and parsed their notices again.
Evidence: On 15,000 messages the mail was scanned 4 times, for 60,000 of the 209,853 rows read.
Fix: The links that any of the four loads can want are staged once, and each load takes those of its own feeds and arrival windows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 1287 s, shuffle 0.71 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.02 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3517 -> 3201 s, shuffle 4.73 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 22.01 -> 11.84 GB, longest task 52 -> 52 s, peak JVM execution memory of a task 376 -> 376 MB; with hot keys, at 1 GB of input CPU 1114 -> 1033 s, shuffle 0.71 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.02 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -17,7 +17,7 @@ from sortroom.clock import DEFAULT_CLOCK, RunClock
 from sortroom.functions.dates import local_date
 from sortroom.functions.names import STAMP_COLUMN
 from sortroom.loader import Loader
-from sortroom.operators.discovery import parse_once
+from sortroom.operators.discovery import Mail, parse_once
 from sortroom.operators.inspection import Naming
 from sortroom.operators.outcomes import FAILED, LOAD_ORDER, UNUSABLE, WRITTEN
 from sortroom.operators.skew import with_group_values
@@ -63,13 +63,24 @@ def rows_held(loader: Loader) -> DataFrame:
 
 
 def run_scheduled(
-    spark: SparkSession, data_dir: str, output_dir: str | None, clock: RunClock, web: Web | None, *kinds: str, **options
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    clock: RunClock,
+    web: Web | None,
+    *kinds: str,
+    mail: Mail | None = None,
+    **options,
 ) -> tuple[Loader, Batch]:
-    """Load the due feeds of some kinds. The loader returned has all feeds of these kinds."""
+    """Load the due feeds of some kinds. The loader returned has all feeds of these kinds.
+
+    ``mail`` is the archive, if the caller has read it already.
+    """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     feeds = read_feeds(spark, data_dir, clock, warehouse.cursors()).of_kind(*kinds)
     loader = build_loader(data_dir, warehouse, feeds, web, **options)
-    return loader, replace(loader, feeds=feeds.scheduled()).load(read_mail(spark, data_dir))
+    mail = read_mail(spark, data_dir) if mail is None else mail
+    return loader, replace(loader, feeds=feeds.scheduled()).load(mail)
 
 
 def ingest_attachments(
@@ -307,10 +318,19 @@ def retry_missed_downloads(
 ) -> DataFrame:
     """Load the due bundles and drive files, and then do ``recover_downloads`` with the clock ``hours_later``."""
     root = output_folder(spark, output_dir, "warehouse")
+    feeds = read_feeds(spark, data_dir, clock, Warehouse(spark, root).cursors()).of_kind(BUNDLE, DRIVE)
+    mail = parse_once(read_mail(spark, data_dir), _scheduled_or_recovered(feeds))
     for kind in (BUNDLE, DRIVE):
-        run_scheduled(spark, data_dir, root, clock, web, kind)
+        run_scheduled(spark, data_dir, root, clock, web, kind, mail=mail)
     later = replace(clock, local_time=clock.local_time + timedelta(hours=hours_later))
-    return recover_downloads(spark, data_dir, root, later, web)
+    return recover_downloads(spark, data_dir, root, later, web, mail)
+
+
+def _scheduled_or_recovered(feeds: Feeds) -> Feeds:
+    """The appending feeds over the whole archive, and the other due ones from their cursors on."""
+    appends = F.col("if_exists") == "append"
+    searched = feeds.frame.where(appends | F.col("is_due"))
+    return replace(feeds, frame=searched.withColumn("window_start", F.when(~appends, F.col("cursor_date"))))
 
 
 def recover_downloads(
@@ -319,15 +339,17 @@ def recover_downloads(
     output_dir: str | None = None,
     clock: RunClock = DEFAULT_CLOCK,
     web: Web | None = None,
+    mail: Mail | None = None,
 ) -> DataFrame:
     """Load every bundle, and then every drive file, of the whole archive that the ledger still lacks.
 
     Schedules and cursors are ignored, and cursors stay. Only appending feeds take part, since an old
     file must not replace a newer one. Returns the outcome of each member and each file of a folder.
+    ``mail`` is the archive, if the caller has read it already.
     """
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
     feeds = read_feeds(spark, data_dir, clock).where("if_exists = 'append'")
-    mail = read_mail(spark, data_dir)
+    mail = read_mail(spark, data_dir) if mail is None else mail
     bundles, drive_files = (
         build_loader(data_dir, warehouse, feeds.of_kind(kind), web, advance_cursors=False).load(mail)
         for kind in (BUNDLE, DRIVE)

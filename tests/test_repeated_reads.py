@@ -17,7 +17,7 @@ from sortroom.sinks.warehouse import Warehouse
 from sortroom.sources.feeds import read_feeds
 from sortroom.sources.mail import read_mail
 from sortroom.storage import staged
-from tests.builders import NOON, feed, hosted, message, write_tables
+from tests.builders import NOON, feed, hosted, message, write_tables, zip_bytes
 from tests.comparing import assert_rows, rows_of
 
 LONG_AGO = NOON - timedelta(days=100)
@@ -119,3 +119,37 @@ def test_a_staged_table_can_be_read_by_as_many_tasks_as_wrote_it(spark):
     with split_as_written(stored):
         assert stored.select(F.spark_partition_id()).distinct().count() == tasks
     assert stored.select(F.spark_partition_id()).distinct().count() < tasks
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_run_and_its_retry_share_the_parsed_notices(spark, tmp_path, parsed_messages, broadcast_limit):
+    missed, due, folder = "https://dl.example/file/1.zip", "https://dl.example/file/2.zip", "https://drive.example/f"
+    bundles = {"file_type": "url_zip_files", "last_run_date": "2024-01-08"}
+    feeds = [
+        feed(1, destination="crm", **bundles),
+        feed(2, destination="latest", subject="latest", if_exists="replace", **bundles),
+        feed(3, file_type="url_drive", subject="drive"),
+    ]
+    wanted = [
+        message(1, html=f"Nightly {missed} ", received_at=LONG_AGO),
+        message(2, html=f"Nightly {due} "),
+        message(3, html=f"Nightly {due} ", Subject="latest"),
+        message(4, text=folder, Subject="drive"),
+        message(5, html="Nightly, without a link"),
+    ]
+    unwanted = message(6, html=f"Nightly {missed} ", Subject="latest", received_at=LONG_AGO)
+    drive_file = {"url": folder, "http_status": 200, "payload": b"Id,Total\n1,x"}
+    data = write_tables(
+        tmp_path / "in",
+        feeds=feeds,
+        mail_messages=[*wanted, unwanted, {**message(7), "raw_message": None}],
+        hosted_files=[hosted(url, zip_bytes(("cart_1", b"id\n1"))) for url in (missed, due)],
+        drive_files=[{**drive_file, "file_id": n, "available_at": NOON + timedelta(days=n)} for n in (0, 1, 2)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        retried = ingestion.retry_missed_downloads(spark, data, warehouse.root)
+    tried = retried.select("message_id", "outcome", "rows_loaded")
+    assert_rows(tried, [(1, "loaded", 1), (4, "loaded", 1), (4, "fetch_failed", 0), (5, "no_link", 0)])
+    assert_rows(warehouse.ledger().select("feed_id", "message_id"), [(1, 1), (1, 2), (2, 3), (3, 4), (3, 4)])
+    assert parsed_messages() == len(wanted)
